@@ -5,12 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from cylmart.complaints.rules import changed_rows, latest_resolutions, number_complaints, rows_per_serial
-from cylmart.landing.forms import COMPLAINT_FORM, RESOLUTION_FORM, accepted, read_documents
-from cylmart.landing.ledger import pending_files, record_outcomes
+from cylmart.landing.forms import COMPLAINT_FORM, RESOLUTION_FORM, accepted, documents_of
+from cylmart.landing.ledger import record_outcomes, take_up, unseen
 from cylmart.schemas import COMPLAINTS
 from cylmart.session import in_parallel
-from cylmart.sources.scratch import materialize
-from cylmart.sources.store import Store
+from cylmart.sources.store import Store, Transaction
 
 COMPLAINT_STORE_FORMS = (COMPLAINT_FORM, RESOLUTION_FORM)
 
@@ -23,6 +22,14 @@ class ComplaintLoad:
     resolutions: DataFrame
 
 
+def _store_complaints(transaction: Transaction, parsed: DataFrame) -> ComplaintLoad:
+    stored = transaction[COMPLAINTS]
+    complaints = number_complaints(accepted(documents_of(parsed, COMPLAINT_FORM)), rows_per_serial(stored))
+    resolutions = latest_resolutions(accepted(documents_of(parsed, RESOLUTION_FORM)))
+    transaction.upsert(COMPLAINTS, changed_rows(stored, complaints, resolutions))
+    return ComplaintLoad(complaints, resolutions)
+
+
 def load_complaint_store(files: DataFrame, store: Store) -> ComplaintLoad:
     """Number and store new complaints, then apply resolutions, also to complaints of the same run.
 
@@ -30,18 +37,8 @@ def load_complaint_store(files: DataFrame, store: Store) -> ComplaintLoad:
     one commit, so a run that is repeated or restarted numbers no complaint twice.
     """
     with store.transaction() as transaction:
-        stored = transaction[COMPLAINTS]
-        pending = pending_files(transaction, files, COMPLAINT_STORE_FORMS)
-        filed, answered = in_parallel(
-            store.spark,
-            lambda: materialize(read_documents(pending, COMPLAINT_FORM)),
-            lambda: materialize(read_documents(pending, RESOLUTION_FORM)),
+        parsed = take_up(transaction, unseen(transaction, files), COMPLAINT_STORE_FORMS)
+        load, _ = in_parallel(
+            store.spark, lambda: _store_complaints(transaction, parsed), lambda: record_outcomes(transaction, parsed)
         )
-        complaints = number_complaints(accepted(filed), rows_per_serial(stored))
-        resolutions = latest_resolutions(accepted(answered))
-        in_parallel(
-            store.spark,
-            lambda: transaction.upsert(COMPLAINTS, changed_rows(stored, complaints, resolutions)),
-            lambda: record_outcomes(transaction, filed, answered),
-        )
-    return ComplaintLoad(complaints, resolutions)
+    return load

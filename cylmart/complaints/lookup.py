@@ -10,7 +10,7 @@ from cylmart.sources.tables import Tables
 
 def scan(tables: Tables) -> DataFrame:
     """The whole store, with each complaint's tags as a sorted set."""
-    return tables[COMPLAINTS].withColumn("chiefcomplaints", tag_set("chiefcomplaints"))
+    return tables[COMPLAINTS].withColumn("chiefcomplaints", F.expr(tag_set("chiefcomplaints")))
 
 
 def find(tables: Tables, serialno: str, complaintid: int) -> DataFrame:

@@ -1,46 +1,41 @@
 """Named queries that read the complaint store in `data_dir`, or load its files into a store at `output`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cylmart.complaints import lookup
+from cylmart.complaints import lookup, reports
 from cylmart.complaints.job import load_complaint_store
 from cylmart.complaints.rules import DETAILS, KEY, RESOLUTION
-from cylmart.landing.forms import COMPLAINT_FORM, RESOLUTION_FORM
+from cylmart.landing.forms import COMPLAINT_FORM, RESOLUTION_FORM, in_folders
 from cylmart.schemas import COMPLAINTS
 from cylmart.sources.landing import LandingTable
-from cylmart.sources.scratch import new_location
 from cylmart.sources.store import Store, open_tables
 
 # The serial under which unlabelled tanks are booked.
 CATCH_ALL_SERIAL = "X00-000000"
 
 
-def _store(spark: SparkSession, data_dir: str, output: str | None) -> Store:
-    return Store(spark, output or new_location(spark, "complaints"), seed=data_dir)
-
-
 def complaints_daily_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the daily load and show the whole store as it then stands."""
-    store = _store(spark, data_dir, output)
-    load_complaint_store(LandingTable(data_dir).read(spark), store)
+    store = Store(spark, output, seed=data_dir)
+    load_complaint_store(LandingTable(spark, data_dir).read(), store)
     return lookup.scan(store.read())
 
 
 def complaints_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the complaint files alone, and show the new rows with the file each came from."""
-    files = LandingTable(data_dir).read(spark, [COMPLAINT_FORM.folder])
-    return load_complaint_store(files, _store(spark, data_dir, output)).complaints.select("filepath", *KEY, *DETAILS)
+    files = LandingTable(spark, data_dir).read().where(in_folders([COMPLAINT_FORM]))
+    load = load_complaint_store(files, Store(spark, output, seed=data_dir))
+    return load.complaints.selectExpr("filepath", *KEY, *DETAILS)
 
 
 def resolutions_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the resolution files alone, and show for each row whether it was updated, created or unchanged."""
-    store = _store(spark, data_dir, output)
-    stored = store.read()[COMPLAINTS].selectExpr(*KEY, "true AS wasstored")
-    load = load_complaint_store(LandingTable(data_dir).read(spark, [RESOLUTION_FORM.folder]), store)
-    actions = load.resolutions.join(stored, KEY, "left").selectExpr(*KEY, "if(wasstored, 'updated', 'created') AS action")
-    merged = store.read()[COMPLAINTS].select(*KEY, "customername", "complaintdate", *RESOLUTION)
-    return merged.join(actions, KEY, "left").withColumn("action", F.coalesce("action", F.lit("unchanged")))
+    store = Store(spark, output, seed=data_dir)
+    stored = store.read()[COMPLAINTS].selectExpr(*KEY, "'updated' AS action")
+    load = load_complaint_store(LandingTable(spark, data_dir).read().where(in_folders([RESOLUTION_FORM])), store)
+    actions = load.resolutions.join(stored, KEY, "left").selectExpr(*KEY, "coalesce(action, 'created') AS action")
+    merged = store.read()[COMPLAINTS].selectExpr(*KEY, "customername", "complaintdate", *RESOLUTION)
+    return merged.join(actions, KEY, "left").fillna("unchanged", "action")
 
 
 def complaints_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +55,26 @@ def complaint_query_item(
 ) -> DataFrame:
     """One attribute of all complaints about one cylinder."""
     return lookup.attribute_of(open_tables(spark, data_dir), serialno, attribute)
+
+
+def complaint_tags_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each kind of fault was reported per month, and how often it led to a replacement."""
+    return reports.tags_by_month(open_tables(spark, data_dir)[COMPLAINTS])
+
+
+def complaint_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints set against cylinders sold, to see which products and cylinder types fail most."""
+    tables = open_tables(spark, data_dir)
+    return reports.rate_by_product(tables[COMPLAINTS], tables)
+
+
+def complaint_last_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order, branch and delivery that last brought each complaint's cylinder to a customer."""
+    tables = open_tables(spark, data_dir)
+    return reports.last_deliveries(tables[COMPLAINTS], tables)
+
+
+def cylinders_with_open_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The safety list: cylinders with unresolved complaints, and whether they are still at a customer's."""
+    tables = open_tables(spark, data_dir)
+    return reports.open_complaints(tables[COMPLAINTS], tables)

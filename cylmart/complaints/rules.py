@@ -1,36 +1,38 @@
 """How complaint and resolution documents become rows of the store."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cylmart.landing.forms import ARRIVAL
-from cylmart.operators.joins import stack
-from cylmart.operators.ordering import last_per_key, running_total
+from cylmart.operators.grouping import last_per_key, summarize
+from cylmart.operators.joins import join_summary, stack
+from cylmart.operators.ordering import number_rows
 from cylmart.schemas import COMPLAINTS
 
 KEY = list(COMPLAINTS.key)
 RESOLUTION = ["isreplaced", "maintenancecomments"]
-DETAILS = [name for name in COMPLAINTS.columns if name not in KEY + RESOLUTION]
+DETAILS = [name for name in COMPLAINTS.values if name not in RESOLUTION]
 
 
-def rows_per_serial(store: DataFrame) -> DataFrame:
+def rows_per_serial(complaints: DataFrame) -> DataFrame:
     """(serialno, taken): how many numbers count as used. Rows are counted, so gaps in the numbers are not."""
-    return store.groupBy("serialno").agg(F.count("*").alias("taken"))
+    return summarize(complaints, ["serialno"], taken="count(*)")
 
 
 def number_complaints(complaints: DataFrame, taken: DataFrame) -> DataFrame:
-    """Give each complaint its complaintid: its serial's `taken` plus its position in arrival order.
+    """Give each complaint its complaintid: the sum of its serial's `taken`, plus its position in arrival order.
 
-    The count enters as one more row, which has no arrival time and so comes first, and the ids are a
-    running total. That holds up when one serial, such as that for unlabelled tanks, has most complaints.
+    All complaints are numbered through, by serial and arrival, and each serial's numbers are then shifted.
+    Unlike a window per serial, that holds up when one serial, such as that of unlabelled tanks, has most.
     """
-    counts = taken.join(complaints.select("serialno").distinct(), "serialno", "left_semi")
-    steps = stack(complaints.withColumn("taken", F.lit(1)), counts)
-    return running_total(steps, ["serialno"], ARRIVAL, "taken", "complaintid").where("filepath IS NOT NULL").drop("taken")
+    numbered = number_rows(complaints, ["serialno", *ARRIVAL], "position")
+    starts = stack(numbered.select("serialno", "position"), taken)
+    shifts = summarize(starts, ["serialno"], shift="coalesce(sum(taken), 0) + 1 - min(position)")
+    shifted = join_summary(numbered, shifts.where("shift IS NOT NULL"), "serialno")
+    return shifted.selectExpr("* EXCEPT (position, shift)", "position + shift AS complaintid")
 
 
 def latest_resolutions(resolutions: DataFrame) -> DataFrame:
-    return last_per_key(resolutions.select(*KEY, *RESOLUTION, *ARRIVAL), KEY, ARRIVAL)
+    return last_per_key(resolutions, KEY, ARRIVAL)
 
 
 def changed_rows(store: DataFrame, complaints: DataFrame, resolutions: DataFrame) -> DataFrame:
@@ -39,11 +41,15 @@ def changed_rows(store: DataFrame, complaints: DataFrame, resolutions: DataFrame
     A complaint replaces a stored row wholly, its resolution included. Resolutions apply after
     complaints, and one whose key does not exist makes a row of its own.
     """
-    stored = store.join(resolutions, KEY, "left_semi").select(*KEY, F.struct(*DETAILS).alias("stored"))
-    filed = complaints.select(*KEY, F.struct(*DETAILS).alias("filed"))
-    merged = (
-        stack(stored, filed, resolutions.select(*KEY, *RESOLUTION))
-        .groupBy(*KEY)
-        .agg(*(F.any_value(name, True).alias(name) for name in ["stored", "filed", *RESOLUTION]))
+    details = f"struct({', '.join(DETAILS)})"
+    parts = stack(
+        store.join(resolutions, KEY, "left_semi").selectExpr(*KEY, f"{details} AS stored"),
+        complaints.selectExpr(*KEY, f"{details} AS filed"),
+        resolutions.selectExpr(*KEY, *RESOLUTION),
     )
-    return merged.withColumn("details", F.coalesce("filed", "stored")).select(*KEY, "details.*", *RESOLUTION)
+    return summarize(
+        parts,
+        KEY,
+        details="coalesce(any_value(filed, true), any_value(stored, true))",
+        **{name: f"any_value({name}, true)" for name in RESOLUTION},
+    ).selectExpr(*KEY, "details.*", *RESOLUTION)

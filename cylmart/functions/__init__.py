@@ -1 +1,5 @@
-"""Column expressions shared by the jobs. All are built from Spark's own functions."""
+"""Spark SQL expressions shared by the jobs.
+
+They take and return SQL text, so they fit `selectExpr`, `where` and `spark.sql` alike, and they use
+only Spark's built-in functions: no row ever passes through Python.
+"""

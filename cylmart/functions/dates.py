@@ -1,21 +1,16 @@
 """The business calendar. Nothing here depends on the session's time zone."""
 
+from calendar import monthrange
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 BUSINESS_ZONE = "Asia/Manila"
 # The day as of which the named queries report, unless they are given another.
 REPORTING_DATE = date(2024, 9, 19)
 
 # Spelt out because the standard library's month names follow the machine's locale.
-MONTH_NAMES = (
-    "January", "February", "March", "April", "May", "June",
-    "July", "August", "September", "October", "November", "December",
-)
+MONTH_NAMES = "January February March April May June July August September October November December".split()
 
 _DATE_TEXT = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _MINUTE_TEXT = r"\A(.{10})T([01][0-9]|2[0-3]):[0-5][0-9]\z"
@@ -65,9 +60,7 @@ class Month:
 
     @property
     def last_day(self) -> date:
-        if self.number == 12:
-            return date(self.year, 12, 31)
-        return self.plus(1).first_day - timedelta(days=1)
+        return date(self.year, self.number, monthrange(self.year, self.number)[1])
 
     @property
     def period(self) -> str:
@@ -78,46 +71,54 @@ class Month:
         return f"{self.year:04d}-{self.number:02d}"
 
 
+# The month that the named monthly queries cover, unless they are given another.
+REPORTING_MONTH = Month.before(REPORTING_DATE)
+
+
 def business_today() -> date:
     return datetime.now(ZoneInfo(BUSINESS_ZONE)).date()
 
 
-def business_day(instant: str) -> Column:
+def date_literal(day: date) -> str:
+    return f"DATE '{day.isoformat()}'"
+
+
+def business_day(instant: str) -> str:
     """The local date on which an instant falls."""
-    local_seconds = F.unix_seconds(F.from_utc_timestamp(instant, BUSINESS_ZONE))
-    return F.date_from_unix_date(F.floor(local_seconds / _SECONDS_PER_DAY).cast("int"))
+    local_seconds = f"unix_seconds(from_utc_timestamp({instant}, '{BUSINESS_ZONE}'))"
+    return f"date_from_unix_date(int(floor({local_seconds} / {_SECONDS_PER_DAY})))"
 
 
-def hour_start(instant: str) -> Column:
+def hour_start(instant: str) -> str:
     """An instant cut back to the full hour."""
-    return F.timestamp_seconds(F.floor(F.unix_seconds(instant) / _SECONDS_PER_HOUR) * _SECONDS_PER_HOUR)
+    return f"timestamp_seconds(floor(unix_seconds({instant}) / {_SECONDS_PER_HOUR}) * {_SECONDS_PER_HOUR})"
 
 
-def date_id(day: Column | str) -> Column:
-    """The warehouse's key for a day: yyyyMMdd."""
-    return F.date_format(day, "yyyyMMdd")
+def date_id(day: str) -> str:
+    """The warehouse's key for a day: yyyyMMdd. Arithmetic avoids date_format's detour through a timestamp."""
+    return f"lpad(string(year({day}) * 10000 + month({day}) * 100 + day({day})), 8, '0')"
 
 
-def month_of(day: Column | str) -> Column:
+def month_of(day: str) -> str:
     """A date's month as yyyy-MM."""
-    return F.date_format(day, "yyyy-MM")
+    return f"left(string({day}), 7)"
 
 
-def month_of_date_id(key: str = "dateid") -> Column:
+def month_of_date_id(key: str = "dateid") -> str:
     """A date key's month as yyyy-MM."""
-    return F.concat_ws("-", F.substring(key, 1, 4), F.substring(key, 5, 2))
+    return f"concat(left({key}, 4), '-', substring({key}, 5, 2))"
 
 
-def period_of(day: Column | str) -> Column:
+def period_of(day: str) -> str:
     """A date's month as it is labelled when published, such as December_2023."""
-    return F.date_format(day, "MMMM_yyyy")
+    return f"date_format({day}, 'MMMM_yyyy')"
 
 
-def strict_date(text: Column) -> Column:
+def strict_date(text: str) -> str:
     """The date if the text is a real one written exactly yyyy-MM-dd, otherwise null."""
-    return F.when(text.rlike(_DATE_TEXT), text.try_cast("date"))
+    return f"if({text} RLIKE r'{_DATE_TEXT}', try_cast({text} AS date), NULL)"
 
 
-def day_of_minute_text(text: Column) -> Column:
+def day_of_minute_text(text: str) -> str:
     """The date if the text is a real local time written exactly yyyy-MM-ddTHH:mm, otherwise null."""
-    return strict_date(F.regexp_extract(text, _MINUTE_TEXT, 1))
+    return strict_date(f"regexp_extract({text}, r'{_MINUTE_TEXT}', 1)")

@@ -2,61 +2,48 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-_UNREADABLE = "_unreadable"
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": _UNREADABLE,
-}
-# Everything up to the next number that stands outside a string, then that number.
-_BARE_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
+# A JSON number with a fraction or an exponent, and everything up to the next field that holds one.
+_FRACTION = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
+_UP_TO_FRACTION = rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^":]++|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
+_MAY_HOLD_FRACTION = r":\s*+-?\d++[.eE]"
 
 
-def text_fields(body: Column, names: Iterable[str]) -> Column:
-    """A struct of the named fields as text. Check it with `is_whole_object` before use.
+def _once(value: str, name: str, expression: str) -> str:
+    """`expression`, in which `name` stands for `value`, which is computed only once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
 
-    Names compare exactly, a repeated name keeps its last value, and a value that is not a string is
-    given as JSON text.
-    """
-    schema = ", ".join(f"`{name}` string" for name in [*names, _UNREADABLE])
-    return F.from_json(body, schema, _STANDARD_JSON)
 
+def _with_exact_numbers(body: str) -> str:
+    """The body with fractional field values quoted, so they keep their digits instead of becoming doubles."""
+    quoted = f"""regexp_replace({body}, r'{_UP_TO_FRACTION}', '$1"$2"')"""
+    return f"if({body} RLIKE r'{_MAY_HOLD_FRACTION}', {quoted}, {body})"
 
-def is_whole_object(fields: Column) -> Column:
-    """Whether `text_fields` met a well-formed object at the start of the body."""
-    return fields.isNotNull() & fields[_UNREADABLE].isNull()
 
+def text_fields(body: str, names: Iterable[str]) -> str:
+    """A struct of the named fields as text, or null unless the body is exactly one JSON object.
 
-def is_single_value(body: Column) -> Column:
-    """Whether nothing follows the body's first JSON value, which is where `from_json` stops reading.
+    Names compare exactly, a repeated name keeps its last value, and a value that is not a string is
+    given as JSON text.
 
-    The body is counted as the content of an array. The second count exposes a body that closes that
-    array itself.
+    `from_json` ignores whatever follows the first value. So the body is read as the first element of an
+    array, and counts only if the second is the end mark put there: the body's own hash, which it cannot
+    contain.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
-    followed = F.json_array_length(F.concat(F.lit("["), body, F.lit(",0]")))
-    return alone.eqNullSafe(1) & followed.eqNullSafe(2)
+    fields = ", ".join(f"`{name}`: string" for name in [*names, "_end"])
+    mark = f"string(xxhash64({body}))"
+    marked = f"""concat('[', {_with_exact_numbers(body)}, ',{{"_end":"', {mark}, '"}}]')"""
+    parsed = f"from_json({marked}, 'array<struct<{fields}>>', {_STANDARD_JSON})"
+    return _once(parsed, "parts", f"if(size(parts) = 2 AND get(parts, 1)._end = {mark}, parts[0], NULL)")
 
 
-def object_field(body: Column, name: str) -> Column:
-    """The named field as a map of texts, or null if it is not an object. Repeated keys are all kept.
+def object_entries(body: str, name: str) -> str:
+    """The (key, value) entries of the named field as text, or null if it is not an object.
 
-    Numbers are quoted first, so that they keep their digits instead of passing through a double.
+    A repeated key keeps its last value: entries are sorted by key and place, and each is dropped if the
+    next has the same key.
     """
-    quoted = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
-    return F.from_json(quoted, f"`{name}` map<string,string>", _STANDARD_JSON)[name]
-
-
-def last_entries(column: str) -> Column:
-    """A parsed object's (key, value) entries with only the last value of each repeated key."""
-    by_key = f"sort_array(transform(map_entries({column}), (e, i) -> struct(e.key, i, e.value)))"
-    return F.expr(
-        f"""CASE WHEN size(array_distinct(map_keys({column}))) = size({column}) THEN map_entries({column})
-            ELSE array_compact(zip_with(
-                {by_key}, slice({by_key}, 2, size({column})),
-                (e, following) -> if(e.key <=> following.key, NULL, struct(e.key, e.value))))
-            END"""
-    )
+    parsed = f"from_json({_with_exact_numbers(body)}, '`{name}` map<string,string>', {_STANDARD_JSON}).`{name}`"
+    by_key = f"sort_array(transform(map_entries({parsed}), (entry, place) -> struct(entry.key, place, entry.value)))"
+    return _once(by_key, "entries", "filter(entries, (entry, i) -> entry.key IS DISTINCT FROM get(entries, i + 1).key)")

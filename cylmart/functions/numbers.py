@@ -1,8 +1,5 @@
 """Numbers typed into forms, and sums of money."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 PRICE = "decimal(18,2)"
 MONEY = "decimal(28,2)"
 
@@ -10,27 +7,30 @@ _INTEGER_TEXT = r"\A *[+-]?[0-9]{1,18} *\z"
 _PRICE_TEXT = r"\A *[+-]?[0-9]{1,15}(\.[0-9]+)? *\z"
 
 
-def strict_integer(text: Column) -> Column:
+def strict_integer(text: str) -> str:
     """The value of a signed whole number, which spaces may surround; null for any other text."""
-    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+    return f"if({text} RLIKE r'{_INTEGER_TEXT}', try_cast({text} AS bigint), NULL)"
 
 
-def strict_price(text: Column) -> Column:
+def strict_price(text: str) -> str:
     """A plain decimal number rounded to cents, halves away from zero; null for any other text."""
-    return F.when(text.rlike(_PRICE_TEXT), text.try_cast(PRICE))
+    return f"if({text} RLIKE r'{_PRICE_TEXT}', try_cast({text} AS {PRICE}), NULL)"
+
+
+def money(amount: str) -> str:
+    return f"CAST({amount} AS {MONEY})"
 
 
-def money_sum(amount: Column | str) -> Column:
+def money_sum(amount: str) -> str:
     """The exact sum of the known amounts; null if there is none."""
-    return F.sum(amount).cast(MONEY)
+    return money(f"sum({amount})")
 
 
-def money_total(amount: Column | str) -> Column:
+def money_total(amount: str) -> str:
     """The exact sum of the known amounts; 0 if there is none."""
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY)
+    return money(f"coalesce(sum({amount}), 0)")
 
 
-def ratio(part: Column | str, whole: Column | str) -> Column:
-    """part / whole as a double, null if whole is 0. Decimal division would round to six places."""
-    part, whole = (F.col(value) if isinstance(value, str) else value for value in (part, whole))
-    return F.try_divide(part.cast("double"), whole.cast("double"))
+def ratio(part: str, whole: str) -> str:
+    """part / whole as a double, null if whole is 0. Decimal division would keep only six places."""
+    return f"try_divide(double({part}), double({whole}))"

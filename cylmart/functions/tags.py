@@ -1,22 +1,19 @@
 """The fault tags of a complaint: a set of texts, kept as an array."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # How the complaint form joins the boxes that were ticked.
 TAG_SEPARATOR = ", "
 
 
-def tag_set(tags: Column | str) -> Column:
+def tag_set(tags: str) -> str:
     """The distinct non-null tags in code point order; a null list stays null."""
-    return F.sort_array(F.array_distinct(F.array_compact(tags)))
+    return f"sort_array(array_distinct(array_compact({tags})))"
 
 
-def split_tags(text: Column) -> Column:
+def split_tags(text: str) -> str:
     """The tag set of a form's joined text. No box ticked gives one empty tag."""
-    return tag_set(F.split(text, TAG_SEPARATOR))
+    return tag_set(f"split({text}, '{TAG_SEPARATOR}')")
 
 
-def named_faults(tags: Column | str) -> Column:
+def named_faults(tags: str) -> str:
     """The distinct tags that name a fault, that is, are neither null nor empty."""
-    return F.array_remove(tag_set(tags), "")
+    return f"array_remove({tag_set(tags)}, '')"

@@ -9,99 +9,40 @@ bad_date       a date or time is not a real one in exactly the form's format
 bad_price      a price is not a plain decimal number
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cylmart.functions.dates import day_of_minute_text, strict_date
-from cylmart.functions.json_text import is_single_value, is_whole_object, last_entries, object_field, text_fields
+from cylmart.functions.json_text import object_entries, text_fields
 from cylmart.functions.numbers import strict_integer, strict_price
 from cylmart.functions.tags import split_tags
 
 # Files take effect in this order: by upload time, and by path within a second.
 ARRIVAL = ("landedat", "filepath")
-
-_PRICES = "Prices"
-_PRICE_MAP = "_price_map"
-
-
-@dataclass(frozen=True)
-class Reading:
-    """What a form makes of a document: columns that replace or add to its texts, and its faults in order."""
-
-    columns: dict[str, Column]
-    faults: dict[str, Column]
+ARRIVED = "struct(landedat, filepath)"
 
 
 @dataclass(frozen=True)
 class Form:
+    """What one kind of file must contain. In its SQL, `form.<field>` is a field's text."""
+
     name: str
     folder: str
     # The required JSON fields, each with the column that it becomes.
-    fields: dict[str, str]
-    # Given the name of the struct that holds the fields as text.
-    read: Callable[[str], Reading] = lambda document: Reading({}, {})
-
-
-def _read_order(document: str) -> Reading:
-    orderdate = strict_date(F.col(f"{document}.OrderDate"))
-    lines = F.transform(
-        last_entries(_PRICE_MAP),
-        lambda entry: F.struct(entry["key"].alias("serialno"), strict_price(entry["value"]).alias("price")),
-    )
-    return Reading(
-        {"orderdate": orderdate, "lines": lines},
-        {
-            # The map is that of the last Prices that is an object; the text is that of the last of any kind.
-            "missing_field": F.expr(f"{_PRICE_MAP} IS NULL OR NOT startswith({document}.{_PRICES}, '{{')"),
-            "bad_date": orderdate.isNull(),
-            "bad_price": F.exists(lines, lambda line: line["price"].isNull()),
-        },
-    )
-
-
-def _read_delivery(document: str) -> Reading:
-    logisticsid = strict_integer(F.col(f"{document}.LogisticsID"))
-    deliverydate = strict_date(F.col(f"{document}.DeliveryDate"))
-    pickup_text = F.col(f"{document}.PickUpDate")
-    pickupdate = strict_date(pickup_text)
-    return Reading(
-        {"logisticsid": logisticsid, "deliverydate": deliverydate, "pickupdate": pickupdate},
-        {
-            "bad_id": logisticsid.isNull(),
-            "bad_date": deliverydate.isNull() | (pickupdate.isNull() & (pickup_text != "")),
-        },
-    )
-
-
-def _read_complaint(document: str) -> Reading:
-    moment = F.col(f"{document}.ComplaintDateTime")
-    return Reading(
-        {
-            "complaintdate": F.substring(moment, 1, 10),
-            "complainttime": F.concat(F.substring(moment, 12, 5), F.lit(":00")),
-            "chiefcomplaints": split_tags(F.col(f"{document}.ChiefComplaint")),
-        },
-        {"bad_id": F.col(f"{document}.ComplaintSerialNo") == "", "bad_date": day_of_minute_text(moment).isNull()},
-    )
-
-
-def _read_resolution(document: str) -> Reading:
-    complaintid = strict_integer(F.col(f"{document}.ComplaintID"))
-    return Reading(
-        {"complaintid": complaintid, "isreplaced": F.col(f"{document}.ForReplacement") == "Yes"},
-        {"bad_id": complaintid.isNull() | (F.col(f"{document}.SerialNo") == "")},
-    )
+    fields: Mapping[str, str]
+    # The columns that are more than their field's text.
+    conversions: Mapping[str, str] = field(default_factory=dict)
+    # The reasons for refusing a complete document, in order, each with its condition.
+    faults: Mapping[str, str] = field(default_factory=dict)
 
 
 # The folders and field names are those that the web forms upload.
 CUSTOMER_FORM = Form(
     "customer",
     "sensitive/Customer",
-    {
+    fields={
         "CustomerName": "customername",
         "CustomerType": "customertype",
         "CustomerAddress": "customeraddress",
@@ -116,32 +57,47 @@ CUSTOMER_FORM = Form(
 ORDER_FORM = Form(
     "order",
     "landing/Orders",
-    {
+    fields={
         "BranchName": "branchname",
         "OrderName": "customername",
         "OrderDate": "orderdate",
         "PaymentType": "paymenttype",
         "DocumentReferenceType": "documentreferencetype",
         "DocumentReferenceNumber": "documentreferencenumber",
-        _PRICES: "lines",
+        "Prices": "lines",
+    },
+    conversions={"orderdate": strict_date("form.OrderDate"), "lines": "lines"},
+    faults={
+        # If Prices is repeated, the lines are those of the last object, and the text is the last of any kind.
+        "missing_field": "lines IS NULL OR NOT startswith(form.Prices, '{')",
+        "bad_date": f"{strict_date('form.OrderDate')} IS NULL",
+        "bad_price": "exists(lines, line -> line.price IS NULL)",
     },
-    _read_order,
 )
 DELIVERY_FORM = Form(
     "delivery",
     "landing/Logistics",
-    {
+    fields={
         "LogisticsID": "logisticsid",
         "DriverName": "drivername",
         "DeliveryDate": "deliverydate",
         "PickUpDate": "pickupdate",
     },
-    _read_delivery,
+    conversions={
+        "logisticsid": strict_integer("form.LogisticsID"),
+        "deliverydate": strict_date("form.DeliveryDate"),
+        "pickupdate": strict_date("form.PickUpDate"),
+    },
+    faults={
+        "bad_id": f"{strict_integer('form.LogisticsID')} IS NULL",
+        "bad_date": f"{strict_date('form.DeliveryDate')} IS NULL "
+        f"OR (form.PickUpDate <> '' AND {strict_date('form.PickUpDate')} IS NULL)",
+    },
 )
 COMPLAINT_FORM = Form(
     "complaint",
     "landing/CustomerComplaint",
-    {
+    fields={
         "ComplaintSerialNo": "serialno",
         "CustomerComplaintName": "customername",
         "CustomerComplaintContactNumber": "customercontactnumber",
@@ -150,74 +106,84 @@ COMPLAINT_FORM = Form(
         "ComplaintDetails": "customerreviews",
         "picture": "pictures3path",
     },
-    _read_complaint,
+    conversions={
+        "complaintdate": "left(form.ComplaintDateTime, 10)",
+        "complainttime": "concat(right(form.ComplaintDateTime, 5), ':00')",
+        "chiefcomplaints": split_tags("form.ChiefComplaint"),
+    },
+    faults={
+        "bad_id": "form.ComplaintSerialNo = ''",
+        "bad_date": f"{day_of_minute_text('form.ComplaintDateTime')} IS NULL",
+    },
 )
 RESOLUTION_FORM = Form(
     "resolution",
     "landing/CustomerResolution",
-    {
+    fields={
         "ComplaintID": "complaintid",
         "SerialNo": "serialno",
         "ForReplacement": "isreplaced",
         "ResComment": "maintenancecomments",
     },
-    _read_resolution,
+    conversions={"complaintid": strict_integer("form.ComplaintID"), "isreplaced": "form.ForReplacement = 'Yes'"},
+    faults={"bad_id": f"{strict_integer('form.ComplaintID')} IS NULL OR form.SerialNo = ''"},
 )
 FORMS = (CUSTOMER_FORM, ORDER_FORM, DELIVERY_FORM, COMPLAINT_FORM, RESOLUTION_FORM)
 
+_LINES = (
+    f"transform({object_entries('body', 'Prices')}, "
+    f"entry -> struct(entry.key AS serialno, {strict_price('entry.value')} AS price))"
+)
 
-def _document(form: Form) -> str:
-    return f"_{form.name}"
 
+def in_folders(forms: Sequence[Form]) -> str:
+    """Whether a file lies directly in one of these forms' folders."""
+    folders = ", ".join(f"'{form.folder}'" for form in forms)
+    return f"folder IN ({folders})"
 
-def _with_documents(files: DataFrame, forms: tuple[Form, ...]) -> DataFrame:
-    """Add for each form a struct of its fields as text, null for other folders and for trailing text."""
-    body = F.col("body")
-    documents = []
-    for form in forms:
-        fields = text_fields(body, form.fields)
-        documents.append(F.when((F.col("folder") == form.folder) & is_single_value(body), fields).alias(_document(form)))
-    if ORDER_FORM in forms:
-        documents.append(F.when(F.col("folder") == ORDER_FORM.folder, object_field(body, _PRICES)).alias(_PRICE_MAP))
-    # Passing through a generator keeps later filters from being pushed below it and parsing all over again.
-    return files.select("*", F.inline(F.array(F.struct(*documents))))
+
+def _first_fault(faults: Mapping[str, str]) -> str:
+    cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults.items())
+    return f"CASE {cases} END"
 
 
-def _reason(form: Form, reading: Reading) -> Column:
-    document = _document(form)
-    incomplete = F.expr(" OR ".join(f"{document}.{field} IS NULL" for field in form.fields))
-    first = F.when(~is_whole_object(F.col(document)), "malformed").when(incomplete, "missing_field")
-    return reduce(lambda chain, fault: chain.when(fault[1], fault[0]), reading.faults.items(), first)
+def _reason(form: Form) -> str:
+    incomplete = " OR ".join(f"form.{name} IS NULL" for name in form.fields)
+    unreadable = _first_fault({"malformed": "form IS NULL", "missing_field": incomplete})
+    return f"coalesce({unreadable}, {_first_fault(form.faults)})" if form.faults else unreadable
 
 
-def read_documents(files: DataFrame, form: Form) -> DataFrame:
-    """The files directly in a form's folder, with the form's typed columns and their `reason`.
+def parse(files: DataFrame, forms: Sequence[Form] = FORMS) -> DataFrame:
+    """Read the files of all these forms in one pass, adding `form`, `reason` and an order's `lines`.
 
-    A refused file still has whichever columns could be read.
+    Files in other folders are kept but not read.
     """
-    document = _document(form)
-    reading = form.read(document)
-    texts = {column: F.col(f"{document}.{field}") for field, column in form.fields.items()}
-    parsed = _with_documents(files.where(F.col("folder") == form.folder), (form,))
-    columns = [value.alias(column) for column, value in {**texts, **reading.columns}.items()]
-    return parsed.select("filepath", "folder", "landedat", "body", *columns, _reason(form, reading).alias("reason"))
+    fields = text_fields("body", [name for form in forms for name in form.fields])
+    contents = [f"if({in_folders(forms)}, {fields}, NULL) AS form"]
+    if ORDER_FORM in forms:
+        contents.append(f"if({in_folders([ORDER_FORM])}, {_LINES}, NULL) AS lines")
+    # Passing through a generator keeps later filters from being pushed below it and parsing all over again.
+    parsed = files.selectExpr("*", f"inline(array(struct({', '.join(contents)})))")
+    reasons = " ".join(f"WHEN '{form.folder}' THEN {_reason(form)}" for form in forms)
+    return parsed.selectExpr("*", f"CASE folder {reasons} END AS reason")
+
 
+def documents_of(parsed: DataFrame, form: Form) -> DataFrame:
+    """One form's parsed files with its typed columns. A refused file has whichever could be read."""
+    columns = {**{column: f"form.{name}" for name, column in form.fields.items()}, **form.conversions}
+    typed = (f"{sql} AS {column}" for column, sql in columns.items())
+    return parsed.where(in_folders([form])).selectExpr(*ARRIVAL, "reason", *typed)
 
-def triage(files: DataFrame) -> DataFrame:
-    """Add every file's `status`: 'ok', its reason for being refused, or 'ignored' outside the forms' folders."""
-    verdicts = [
-        F.when(F.col("folder") == form.folder, F.coalesce(_reason(form, form.read(_document(form))), F.lit("ok")))
-        for form in FORMS
-    ]
-    status = F.coalesce(*verdicts, F.lit("ignored"))
-    return _with_documents(files, FORMS).select(*files.columns, status.alias("status"))
+
+def read_documents(files: DataFrame, form: Form) -> DataFrame:
+    """The documents of a single form, straight from the files."""
+    return documents_of(parse(files, [form]), form)
 
 
 def accepted(documents: DataFrame) -> DataFrame:
-    return documents.where("reason IS NULL").drop("reason", "body", "folder")
+    return documents.where("reason IS NULL").drop("reason")
 
 
 def refuse(documents: DataFrame, **faults: str) -> DataFrame:
     """Give documents that have no reason yet the first of these reasons whose condition holds."""
-    cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in faults.items())
-    return documents.withColumn("reason", F.expr(f"coalesce(reason, CASE {cases} END)"))
+    return documents.selectExpr("* EXCEPT (reason)", f"coalesce(reason, {_first_fault(faults)}) AS reason")

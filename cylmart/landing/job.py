@@ -1,18 +1,19 @@
 """Checking submissions without loading them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cylmart.landing.forms import ORDER_FORM, accepted, read_documents, triage
-from cylmart.landing.ledger import record_outcomes, unseen
+from cylmart.landing.forms import FORMS, ORDER_FORM, accepted, in_folders, parse, read_documents
+from cylmart.landing.ledger import unseen
+from cylmart.schemas import PROCESSED_FILES, QUARANTINE
+from cylmart.session import in_parallel
 from cylmart.sources.scratch import materialize
 from cylmart.sources.store import Store
 
 
-def checked_files(files: DataFrame) -> DataFrame:
-    """Every file with its `status`, and as `reason` that of a failed file, which alone keeps its body."""
-    failed = F.expr("status NOT IN ('ok', 'ignored')")
-    return triage(files).withColumns({"reason": F.when(failed, F.col("status")), "body": F.when(failed, F.col("body"))})
+def triage(files: DataFrame) -> DataFrame:
+    """Add every file's `reason`, and its `status`: that reason, 'ok', or 'ignored' outside the forms' folders."""
+    status = f"coalesce(reason, if({in_folders(FORMS)}, 'ok', 'ignored'))"
+    return parse(files).selectExpr(*files.columns, "reason", f"{status} AS status")
 
 
 def run_triage(files: DataFrame, store: Store) -> DataFrame:
@@ -20,9 +21,14 @@ def run_triage(files: DataFrame, store: Store) -> DataFrame:
 
     `store` has to be the check's own: a load would take the files recorded here as already loaded.
     """
-    checked = materialize(checked_files(files))
+    checked = materialize(triage(files).selectExpr("* EXCEPT (body)", "if(reason IS NULL, NULL, body) AS body"))
     with store.transaction() as transaction:
-        record_outcomes(transaction, unseen(transaction, checked.where("status <> 'ignored'")))
+        new = unseen(transaction, checked)
+        in_parallel(
+            store.spark,
+            lambda: transaction.append(PROCESSED_FILES, new.where("status = 'ok'")),
+            lambda: transaction.append(QUARANTINE, new.where("reason IS NOT NULL")),
+        )
     return checked.select("filepath", "folder", "status")
 
 

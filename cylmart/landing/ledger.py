@@ -7,12 +7,12 @@ a file can neither be loaded twice nor be lost. The landing area itself is never
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cylmart.landing.forms import Form
+from cylmart.landing.forms import Form, in_folders, parse
 from cylmart.operators.joins import stack
 from cylmart.schemas import LANDING_FILES, PROCESSED_FILES, QUARANTINE
 from cylmart.session import in_parallel
+from cylmart.sources.scratch import materialize
 from cylmart.sources.store import Transaction
 from cylmart.sources.tables import Tables
 
@@ -26,21 +26,33 @@ def unseen(tables: Tables, files: DataFrame) -> DataFrame:
     return files.join(stack(*seen), "filepath", "left_anti") if seen else files
 
 
-def pending_files(tables: Tables, files: DataFrame, forms: Sequence[Form]) -> DataFrame:
-    """The forms' files that no run has seen, and those in quarantine that are worth another try."""
-    pending = unseen(tables, files.select(*LANDING_FILES.columns))
+def take_up(tables: Tables, new_files: DataFrame, forms: Sequence[Form]) -> DataFrame:
+    """Parse the forms' new files, once for all later steps, with those in quarantine that deserve another try.
+
+    The latter carry the reason that they are `heldfor`.
+    """
+    pending = new_files.selectExpr(*LANDING_FILES.columns, "string(NULL) AS heldfor")
     if QUARANTINE in tables:
-        pending = pending.unionByName(tables[QUARANTINE].where(_MAY_PASS_LATER).drop("reason"))
-    return pending.where(F.col("folder").isin([form.folder for form in forms]))
+        pending = pending.union(tables[QUARANTINE].where(_MAY_PASS_LATER))
+    return materialize(parse(pending.where(in_folders(forms)), forms))
+
+
+def with_refusals(parsed: DataFrame, *resolved: DataFrame) -> DataFrame:
+    """The parsed files, whose `reason` now also covers the names that could not be resolved."""
+    if not resolved:
+        return parsed
+    refusals = stack(*(part.where(_MAY_PASS_LATER).selectExpr("filepath", "reason AS refusal") for part in resolved))
+    judged = parsed.join(refusals, "filepath", "left")
+    return judged.selectExpr("* EXCEPT (reason, refusal)", "coalesce(reason, refusal) AS reason")
 
 
-def record_outcomes(transaction: Transaction, *documents: DataFrame) -> None:
-    """Record accepted documents as processed, and keep refused ones with their body and reason."""
-    outcomes = stack(*(part.select(*QUARANTINE.columns) for part in documents))
-    passed = outcomes.where("reason IS NULL")
-    released = transaction[QUARANTINE].where(_MAY_PASS_LATER).join(passed, "filepath", "left_semi")
+def record_outcomes(transaction: Transaction, parsed: DataFrame, *resolved: DataFrame) -> None:
+    """Record the accepted files that were taken up as processed, and keep refused ones with body and reason."""
+    outcomes = with_refusals(parsed, *resolved)
+    refused = outcomes.where("reason IS NOT NULL AND reason IS DISTINCT FROM heldfor")
+    released = outcomes.where("reason IS NULL AND heldfor IS NOT NULL")
     in_parallel(
         transaction.spark,
-        lambda: transaction.append(PROCESSED_FILES, passed),
-        lambda: transaction.upsert(QUARANTINE, outcomes.where("reason IS NOT NULL"), remove=released),
+        lambda: transaction.append(PROCESSED_FILES, outcomes.where("reason IS NULL")),
+        lambda: transaction.upsert(QUARANTINE, refused, remove=released),
     )

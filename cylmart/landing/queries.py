@@ -4,15 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cylmart.landing.job import order_lines, run_triage
 from cylmart.sources.landing import LandingTable
-from cylmart.sources.scratch import new_location
 from cylmart.sources.store import Store
 
 
 def landing_triage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether each landed file can be loaded, and if not, why. Good and failed files are recorded apart."""
-    return run_triage(LandingTable(data_dir).read(spark), Store(spark, output or new_location(spark, "triage")))
+    return run_triage(LandingTable(spark, data_dir).read(), Store(spark, output))
 
 
 def landing_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the order files say, as typed rows per cylinder, before any name is looked up."""
-    return order_lines(LandingTable(data_dir).read(spark))
+    return order_lines(LandingTable(spark, data_dir).read())

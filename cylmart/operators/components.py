@@ -6,30 +6,28 @@ was given.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import join_summary
 from cylmart.sources.scratch import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's higher neighbours to the lowest of the node and its neighbours."""
-    lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
+    lowest = summarize(edges, ["high"], lowest="min(low)").toDF("low", "lowest")
     return join_summary(edges, lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    relinked = join_summary(edges, lowest, "high").selectExpr("if(low = lowest, high, low) AS high", "lowest AS low")
-    return relinked.distinct()
+    linked = join_summary(edges, summarize(edges, ["high"], lowest="min(low)"), "high")
+    return linked.selectExpr("if(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node has either one link down and none up, or only links up."""
     ends = edges.selectExpr("stack(2, high, 1, low, 0) AS (node, down)")
-    nodes = ends.groupBy("node").agg(F.sum("down").alias("down"), F.count("*").alias("links"))
-    return nodes.where("down > 0 AND links > 1").isEmpty()
+    return summarize(ends, ["node"], down="sum(down)", links="count(*)").where("down > 0 AND links > 1").isEmpty()
 
 
 def connected_components(links: DataFrame) -> DataFrame:

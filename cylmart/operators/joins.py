@@ -25,9 +25,9 @@ def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFr
 def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows that may have a hot key to a summary that was grouped by that key.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and
-    Spark would reuse the summary's grouping instead of shuffling it. Rebalancing the summary, which has
-    one row per key, gives up that saving.
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle made for
+    the join, and Spark would reuse the summary's grouping instead of shuffling it. Rebalancing the
+    summary, which has one row per key, gives up that saving.
     """
     return rows.join(summary.hint("rebalance"), keys, how)
 

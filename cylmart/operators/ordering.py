@@ -1,78 +1,48 @@
 """Order-dependent results without sorting a table, or one key's rows, in a single task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from cylmart.operators.grouping import summarize
 from cylmart.sources.scratch import materialize
 
 # monotonically_increasing_id() holds the partition above this many bits of row number.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order_by)).alias("_picked"))
-    return picked.select(*keys, "_picked.*")
-
-
-def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Each key's first row. Every task sends on only one row per key."""
-    return _pick_per_key(rows, keys, order_by, F.min_by)
-
-
-def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Each key's last row. Every task sends on only one row per key."""
-    return _pick_per_key(rows, keys, order_by, F.max_by)
-
-
-def largest(rows: DataFrame, column: str) -> int:
-    """The largest id in a column, or 0 for an empty table."""
-    return rows.agg(F.coalesce(F.max(column), F.lit(0))).first()[0]
-
-
-def number_rows(rows: DataFrame, order_by: Sequence[str], name: str) -> DataFrame:
-    """Number all rows 1, 2, 3, ... in the order of `order_by`, which must tell them apart.
+def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, first: int = 1) -> DataFrame:
+    """Number all rows without gaps, from `first`, in the order of `order_by`, which must tell them apart.
 
     The rows are sorted in ranges, one per task, and each range starts where the ones before it end.
     The ranges come from a sample, so they are written out before anything relies on them.
     """
     ranges = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    ranges = materialize(ranges.withColumn("_slot", F.monotonically_increasing_id()))
-    part = F.shiftright("_slot", _ROW_BITS)
+    ranges = materialize(ranges.selectExpr("*", "monotonically_increasing_id() AS _slot"))
+    part = f"int(shiftright(_slot, {ROW_BITS}))"
     # One row for each shuffle partition, whatever the size of the table.
-    sizes = dict(ranges.groupBy(part).count().collect())
-    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    start = F.expr(f"array({', '.join(f'{n}L' for n in starts)})")[part.cast("int")]
-    return ranges.withColumn(name, start + F.col("_slot") % (1 << _ROW_BITS)).drop("_slot")
+    sizes = dict(summarize(ranges, [part], size="count(*)").collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
+    start = f"array({', '.join(f'{number}L' for number in starts)})[{part}]"
+    return ranges.selectExpr("* EXCEPT (_slot)", f"{start} + _slot % {1 << ROW_BITS} AS {name}")
 
 
-def running_totals_by_block(
-    rows: DataFrame, keys: Sequence[str], blocks: Sequence[str], order_by: Sequence[str], totals: dict[str, Column]
+def running_totals(
+    rows: DataFrame, keys: Sequence[str], blocks: Sequence[str], order_by: Sequence[str], **amounts: str
 ) -> DataFrame:
-    """Add running totals per key, up to and including each row, where `blocks` cut up each key's rows.
+    """Add each amount's total per key, up to and including each row, in the order of `blocks`, then `order_by`.
 
-    The order is `blocks`, then `order_by`. A window runs within each block, and a second one, over a
-    single row per block, carries the totals from block to block; no task sees more of a key than that.
+    A window runs within each block, and a second one, over a single row per block, carries the totals
+    from block to block; no task sees more of a key than that. Keys and blocks must not be null.
     """
     place = [*keys, *blocks]
-    earlier_blocks = Window.partitionBy(*keys).orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
-    so_far = Window.partitionBy(*place).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    carried = (
-        rows.groupBy(*place)
-        .agg(*(F.sum(amount).alias(name) for name, amount in totals.items()))
-        .select(*place, *(F.sum(name).over(earlier_blocks).alias(f"_carried_{name}") for name in totals))
+    earlier_blocks = (
+        f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(blocks)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     )
-    running = {name: F.sum(amount).over(so_far) + F.expr(f"coalesce(_carried_{name}, 0)") for name, amount in totals.items()}
-    return rows.join(carried, place).withColumns(running).drop(*(f"_carried_{name}" for name in totals))
-
-
-def running_total(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], amount: str, name: str) -> DataFrame:
-    """Add the total of `amount` per key, up to and including each row. Keys must not be null.
-
-    The blocks are ranges of (keys, order_by) of about equal size, so a hot key is cut into many.
-    """
-    ranges = materialize(rows.repartitionByRange(*keys, *order_by).withColumn("_range", F.spark_partition_id()))
-    return running_totals_by_block(ranges, keys, ["_range"], order_by, {name: F.col(amount)}).drop("_range")
+    so_far = f"PARTITION BY {', '.join(place)} ORDER BY {', '.join(order_by)} ROWS UNBOUNDED PRECEDING"
+    carried = summarize(rows, place, **{name: f"sum({amount})" for name, amount in amounts.items()}).selectExpr(
+        *place, *(f"coalesce(sum({name}) OVER ({earlier_blocks}), 0) AS _carried_{name}" for name in amounts)
+    )
+    totals = (f"_carried_{name} + sum({amount}) OVER ({so_far}) AS {name}" for name, amount in amounts.items())
+    return rows.join(carried, place).selectExpr(*rows.columns, *totals)

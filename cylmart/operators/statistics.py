@@ -2,46 +2,54 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cylmart.operators.ordering import running_total
-from cylmart.sources.scratch import materialize
+from cylmart.operators.grouping import summarize
+from cylmart.operators.joins import stack
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# Bands of values a tenth of a percent wide, in the values' order. No decimal type spans more than 175,000.
+_BAND = "coalesce(int(signum(value) * floor(log1p(abs(value)) * 1000)), 0)"
 
-def _quantile(share: float) -> Column:
+
+def _quantile(share: float) -> str:
     """Linear interpolation between the two sorted values around position share * (n - 1), counted from 0."""
-    position = share * (F.col("valuecount") - 1)
-    below = F.min(F.when(F.col("reached") > F.floor(position), F.col("value")))
-    above = F.min(F.when(F.col("reached") > F.ceil(position), F.col("value")))
-    return below + (above - below) * (position - F.floor(position))
+    position = f"{share} * (valuecount - 1)"
+    below = f"min(value) FILTER (WHERE reached > floor({position}))"
+    above = f"min(value) FILTER (WHERE reached > ceil({position}))"
+    return f"{below} + ({above} - {below}) * max({position} % 1)"
 
 
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles: one row per numeric column.
 
     Spark's `summary` only estimates quartiles, and its `percentile` gathers every distinct value in one
-    task. Here equal values are counted first, and the counts are accumulated in ranges.
+    task. Here equal values are counted first, and ranked within narrow bands whose sizes give the rest.
     """
-    pairs = ", ".join(f"'{name}', CAST({name} AS double)" for name in columns)
+    pairs = ", ".join(f"'{name}', double(`{name}`)" for name in columns)
     values = rows.selectExpr(f"stack({len(columns)}, {pairs}) AS (columnname, value)").where("value IS NOT NULL")
-    counts = materialize(values.groupBy("columnname", "value").agg(F.count("*").alias("times")))
-    totals = counts.groupBy("columnname").agg(
-        F.sum("times").alias("valuecount"), F.expr("sum(value * times) / sum(times)").alias("mean")
+    counts = summarize(values, ["columnname", "value"], times="count(*)").selectExpr("*", f"{_BAND} AS band")
+    bands = summarize(counts, ["columnname", "band"], size="sum(times)", total="sum(value * times)").selectExpr(
+        "columnname",
+        "band",
+        "sum(size) OVER (PARTITION BY columnname ORDER BY band) - size AS lower",
+        "sum(size) OVER (PARTITION BY columnname) AS valuecount",
+        "sum(total) OVER (PARTITION BY columnname) / sum(size) OVER (PARTITION BY columnname) AS mean",
+    )
+    ranked = counts.join(F.broadcast(bands), ["columnname", "band"]).selectExpr(
+        "*", "lower + sum(times) OVER (PARTITION BY columnname, band ORDER BY value) AS reached"
     )
-    statistics = (
-        running_total(counts, ["columnname"], ["value"], "times", "reached")
-        # The totals are one row per described column.
-        .join(F.broadcast(totals), "columnname")
-        .groupBy("columnname", "valuecount", "mean")
-        .agg(
-            F.expr("sqrt(try_divide(sum(times * pow(value - mean, 2)), valuecount - 1))").alias("std"),
-            F.min("value").alias("minimum"),
-            *(_quantile(share).alias(name) for name, share in QUARTILES.items()),
-            F.max("value").alias("maximum"),
-        )
+    # Gives a column without any value its row too.
+    names = rows.sparkSession.sql("SELECT explode(:names) AS columnname", {"names": list(columns)})
+    return summarize(
+        stack(ranked, names),
+        ["columnname"],
+        valuecount="coalesce(sum(times), 0)",
+        mean="max(mean)",
+        std="sqrt(try_divide(sum(times * pow(value - mean, 2)), sum(times) - 1))",
+        minimum="min(value)",
+        **{name: _quantile(share) for name, share in QUARTILES.items()},
+        maximum="max(value)",
     )
-    names = rows.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(columns))).alias("columnname"))
-    return names.join(F.broadcast(statistics), "columnname", "left").fillna(0, "valuecount")

@@ -1,42 +1,45 @@
 """Delivery reports, and the cylinder statuses that follow from deliveries."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cylmart.landing.forms import ARRIVAL, DELIVERY_FORM, accepted, read_documents
-from cylmart.operators.ordering import last_per_key
+from cylmart.landing.forms import ARRIVAL, accepted
+from cylmart.operators.grouping import last_per_key, summarize
 from cylmart.orders.lookups import resolve_reports
 from cylmart.schemas import CYLINDERS, DELIVERY_REPORTS, LOGISTICS, ORDER_LINES, ORDERS
-from cylmart.sources.scratch import materialize
 from cylmart.sources.store import Transaction
 from cylmart.sources.tables import Tables
 
 AVAILABLE = "Available"
 UNAVAILABLE = "Unavailable"
 
-_REPORTED = ("driverid", "deliverydate", "pickupdate")
+_REPORTED = f"struct({', '.join(LOGISTICS.values)})"
 
 
-def record_reports(transaction: Transaction, files: DataFrame) -> DataFrame:
+def latest_reports(tables: Tables, reports: DataFrame) -> DataFrame:
+    """For each id that a valid report names, the last report to have landed, whichever run saw it."""
+    reports = accepted(reports).selectExpr(*DELIVERY_REPORTS.columns)
+    rivals = tables[DELIVERY_REPORTS].join(reports.select("logisticsid").distinct(), "logisticsid", "left_semi")
+    return last_per_key(reports.unionByName(rivals), ["logisticsid"], ARRIVAL)
+
+
+def record_reports(transaction: Transaction, parsed: DataFrame) -> DataFrame:
     """Keep the latest valid report per logistics id, and return all report files with their verdicts.
 
-    The latest is the last to have landed, whichever run saw it. A report on an id that does not exist
-    is kept too, because drivers report on orders that the next load will create.
+    A report on an id that does not exist is kept too, because deliveries get reported for orders that
+    the next load will create.
     """
-    documents = materialize(resolve_reports(read_documents(files, DELIVERY_FORM), transaction))
-    reports = accepted(documents).select(*DELIVERY_REPORTS.columns)
-    rivals = transaction[DELIVERY_REPORTS].join(reports.select("logisticsid").distinct(), "logisticsid", "left_semi")
-    transaction.upsert(DELIVERY_REPORTS, last_per_key(reports.unionByName(rivals), ["logisticsid"], ARRIVAL))
-    return documents
+    reports = resolve_reports(parsed, transaction)
+    transaction.upsert(DELIVERY_REPORTS, latest_reports(transaction, reports))
+    return reports
 
 
 def changed_logistics(logistics: DataFrame, reports: DataFrame) -> DataFrame:
-    """The logistics rows that the reports change, as reported, with the stored values in `previous`.
+    """The logistics rows that the reports, one per id, change: as reported, with the stored values in `previous`.
 
     A report sets all three values, so one without a pick-up date clears a stored one.
     """
-    stored = logistics.select("logisticsid", F.struct(*_REPORTED).alias("previous"))
-    return reports.join(stored, "logisticsid").where(F.struct(*_REPORTED) != F.col("previous"))
+    stored = logistics.selectExpr("logisticsid", f"{_REPORTED} AS previous")
+    return reports.join(stored, "logisticsid").where(f"{_REPORTED} <> previous")
 
 
 def apply_reports(transaction: Transaction) -> None:
@@ -48,9 +51,24 @@ def delivered_orders(tables: Tables) -> DataFrame:
     return tables[ORDERS].join(tables[LOGISTICS].where("deliverydate IS NOT NULL"), "logisticsid")
 
 
+def delivered_lines(tables: Tables) -> DataFrame:
+    """The lines of delivered orders, with their order and its logistics row."""
+    return tables[ORDER_LINES].join(delivered_orders(tables), "orderid")
+
+
 def loans(tables: Tables) -> DataFrame:
     """One row per delivered order and cylinder on it, however often the line is repeated."""
-    return tables[ORDER_LINES].select("orderid", "serialno").distinct().join(delivered_orders(tables), "orderid")
+    columns = ("serialno", "orderid", "customerid", "deliverydate", "pickupdate")
+    # Removing repeats first keeps the join free to split an order that has very many lines.
+    lines = tables[ORDER_LINES].select("orderid", "serialno").distinct()
+    return lines.join(delivered_orders(tables), "orderid").selectExpr(*columns)
+
+
+def with_status(cylinders: DataFrame, is_out: str) -> DataFrame:
+    """Set cylinderstatus by whether the cylinder is out, unless that is null; the old one becomes previousstatus."""
+    status = f"CASE ({is_out}) WHEN true THEN '{UNAVAILABLE}' WHEN false THEN '{AVAILABLE}' ELSE previousstatus END"
+    renamed = cylinders.withColumnRenamed("cylinderstatus", "previousstatus")
+    return renamed.selectExpr("* EXCEPT (previousstatus)", f"{status} AS cylinderstatus", "previousstatus")
 
 
 def cylinder_statuses(tables: Tables) -> DataFrame:
@@ -59,23 +77,10 @@ def cylinder_statuses(tables: Tables) -> DataFrame:
     One delivery that was never picked up makes it unavailable, however old. If all were picked up it is
     available. A cylinder that was never delivered keeps its stored status.
     """
-    history = (
-        tables[ORDER_LINES]
-        .join(delivered_orders(tables).selectExpr("orderid", "pickupdate IS NULL AS isout"), "orderid")
-        .groupBy("serialno")
-        .agg(F.max("isout").alias("isout"))
-    )
-    status = F.when(F.col("isout"), UNAVAILABLE).when(~F.col("isout"), AVAILABLE).otherwise(F.col("cylinderstatus"))
-    return tables[CYLINDERS].join(history, "serialno", "left").select(
-        "serialno",
-        "productid",
-        "cylindertypeid",
-        status.alias("cylinderstatus"),
-        F.col("cylinderstatus").alias("previousstatus"),
-    )
-
-
-def refresh_cylinder_statuses(transaction: Transaction) -> None:
-    """Write the cylinders whose status has changed."""
-    changed = cylinder_statuses(transaction).where("cylinderstatus IS DISTINCT FROM previousstatus")
-    transaction.upsert(CYLINDERS, changed)
+    history = summarize(delivered_lines(tables), ["serialno"], isout="max(pickupdate IS NULL)")
+    return with_status(tables[CYLINDERS].join(history, "serialno", "left"), "isout").drop("isout")
+
+
+def write_statuses(transaction: Transaction, cylinders: DataFrame) -> None:
+    """Write those of the cylinders whose status has changed."""
+    transaction.upsert(CYLINDERS, cylinders.where("cylinderstatus IS DISTINCT FROM previousstatus"))

@@ -10,19 +10,22 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cylmart.landing.forms import ARRIVAL, CUSTOMER_FORM, ORDER_FORM, accepted, read_documents
-from cylmart.operators.ordering import first_per_key, largest, number_rows
+from cylmart.functions.dates import date_literal
+from cylmart.landing.forms import ARRIVAL, ORDER_FORM, accepted, documents_of
+from cylmart.operators.grouping import first_per_key, largest
+from cylmart.operators.ordering import number_rows
 from cylmart.orders.lookups import resolve_orders, resolve_registrations
 from cylmart.schemas import CUSTOMERS, DOCUMENT_REFERENCES, LOGISTICS, ORDER_LINES, ORDERS
 from cylmart.session import in_parallel
 from cylmart.sources.scratch import materialize
 from cylmart.sources.store import Transaction
 
+ACTIVE = "Active"
+
 CUSTOMER_KEY = ["customername"]
 DOCUMENT_KEY = ["documentreferencenumber"]
-ORDER_KEY = ["branchid", "customerid", "documentreferencenumber", "orderdate", "paymentid"]
+ORDER_KEY = ["documentreferencenumber", "customerid", "orderdate", "branchid", "paymentid"]
 
 
 @dataclass(frozen=True)
@@ -41,66 +44,60 @@ class Insertion:
 
 def _unstored(firsts: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     # Many stored rows may share a key, such as a placeholder number; they are reduced before the shuffle.
-    return firsts.join(stored.select(*key).distinct(), list(key), "left_anti")
+    return firsts.join(stored.selectExpr(*key).distinct(), list(key), "left_anti")
 
 
-def insert_customers(transaction: Transaction, files: DataFrame) -> Insertion:
+def insert_customers(transaction: Transaction, parsed: DataFrame) -> Insertion:
     """Insert newly registered customers as active. A known name stays as it is."""
     stored = transaction[CUSTOMERS]
     documents, last_id = in_parallel(
         transaction.spark,
-        lambda: materialize(resolve_registrations(read_documents(files, CUSTOMER_FORM), transaction)),
+        lambda: materialize(resolve_registrations(parsed, transaction)),
         lambda: largest(stored, "customerid"),
     )
-    firsts = first_per_key(accepted(documents), CUSTOMER_KEY, ARRIVAL).withColumn("customerstatus", F.lit("Active"))
-    numbered = number_rows(_unstored(firsts, stored, CUSTOMER_KEY), ARRIVAL, "position")
-    inserted = numbered.withColumn("customerid", F.col("position") + last_id)
+    firsts = first_per_key(accepted(documents), CUSTOMER_KEY, ARRIVAL).selectExpr("*", f"'{ACTIVE}' AS customerstatus")
+    inserted = number_rows(_unstored(firsts, stored, CUSTOMER_KEY), ARRIVAL, "customerid", last_id + 1)
     transaction.append(CUSTOMERS, inserted)
     return Insertion(documents, firsts, inserted, last_id)
 
 
-def read_orders(files: DataFrame) -> DataFrame:
-    """The order files, parsed once for all the steps that need them."""
-    return materialize(read_documents(files, ORDER_FORM))
-
-
-def first_document_references(orders: DataFrame) -> DataFrame:
+def first_document_references(parsed: DataFrame) -> DataFrame:
     """Per receipt or invoice number, the first order file that names it and its type, valid order or not."""
-    named = orders.where(
-        "reason IS DISTINCT FROM 'malformed' AND documentreferencenumber IS NOT NULL "
-        "AND documentreferencetype IS NOT NULL"
-    )
-    return first_per_key(named.select(*DOCUMENT_REFERENCES.columns), DOCUMENT_KEY, ARRIVAL)
+    named = documents_of(parsed, ORDER_FORM).selectExpr(*DOCUMENT_REFERENCES.columns).dropna()
+    return first_per_key(named, DOCUMENT_KEY, ARRIVAL)
 
 
-def insert_document_references(transaction: Transaction, orders: DataFrame) -> DataFrame:
+def insert_document_references(transaction: Transaction, parsed: DataFrame) -> DataFrame:
     """Register and return the numbers that are neither registered nor on a stored order."""
     known = transaction[ORDERS].select(*DOCUMENT_KEY).union(transaction[DOCUMENT_REFERENCES].select(*DOCUMENT_KEY))
-    return transaction.append(DOCUMENT_REFERENCES, _unstored(first_document_references(orders), known, DOCUMENT_KEY))
+    return transaction.append(DOCUMENT_REFERENCES, _unstored(first_document_references(parsed), known, DOCUMENT_KEY))
 
 
 def lines_of(orders: DataFrame) -> DataFrame:
     return orders.selectExpr("orderid", "inline(lines)")
 
 
-def insert_orders(transaction: Transaction, orders: DataFrame, run_date: date) -> Insertion:
-    """Insert new orders, each with its lines and an empty logistics row for its delivery to be reported on."""
-    stored = transaction[ORDERS]
-    documents, last_order, last_logistics = in_parallel(
+def insert_orders(transaction: Transaction, parsed: DataFrame, run_date: date) -> Insertion:
+    """Insert new orders, each with its lines and an empty logistics row for its delivery to be reported on.
+
+    The order date is part of the key, so only the months that the files name are searched for repeats.
+    """
+    documents, months, last_order, last_logistics = in_parallel(
         transaction.spark,
-        lambda: materialize(resolve_orders(orders, transaction)),
-        lambda: largest(stored, "orderid"),
+        lambda: materialize(resolve_orders(parsed, transaction)),
+        lambda: ORDERS.months_in(accepted(documents_of(parsed, ORDER_FORM))),
+        lambda: largest(transaction[ORDERS], "orderid"),
         lambda: largest(transaction[LOGISTICS], "logisticsid"),
     )
-    firsts = first_per_key(accepted(documents).select(*ORDER_KEY, *ARRIVAL, "customername", "lines"), ORDER_KEY, ARRIVAL)
-    inserted = number_rows(_unstored(firsts, stored, ORDER_KEY), ARRIVAL, "position").withColumns(
-        {
-            "orderid": F.col("position") + last_order,
-            "logisticsid": F.col("position") + last_logistics,
-            "loaddate": F.lit(run_date),
-        }
+    firsts = first_per_key(accepted(documents), ORDER_KEY, ARRIVAL)
+    new = _unstored(firsts, transaction.months(ORDERS, months), ORDER_KEY)
+    inserted = number_rows(new, ARRIVAL, "position").selectExpr(
+        "* EXCEPT (position)",
+        f"position + {last_order} AS orderid",
+        f"position + {last_logistics} AS logisticsid",
+        f"{date_literal(run_date)} AS loaddate",
     )
-    unreported = inserted.selectExpr("logisticsid", "NULL AS driverid", "NULL AS deliverydate", "NULL AS pickupdate")
+    unreported = inserted.selectExpr("logisticsid", *(f"NULL AS {name}" for name in LOGISTICS.values))
     in_parallel(
         transaction.spark,
         lambda: transaction.append(ORDERS, inserted),

@@ -5,9 +5,9 @@ lookup never multiplies a document.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cylmart.landing.forms import refuse
+from cylmart.landing.forms import CUSTOMER_FORM, DELIVERY_FORM, ORDER_FORM, documents_of, refuse
+from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import join_summary
 from cylmart.schemas import AREAS, BRANCHES, CODES, CUSTOMERS, CYLINDERS, DRIVERS
 from cylmart.sources.tables import Tables
@@ -16,7 +16,7 @@ AREA_NAMES = ["region", "province", "city", "barangay"]
 
 
 def _code_list(tables: Tables, name: str, *columns: str) -> DataFrame:
-    return tables[CODES].where(F.col("listname") == name).selectExpr(*columns)
+    return tables[CODES].where(f"listname = '{name}'").selectExpr(*columns)
 
 
 def salespeople(tables: Tables) -> DataFrame:
@@ -34,29 +34,26 @@ def cylinder_types(tables: Tables) -> DataFrame:
 
 
 def _lowest_ids(rows: DataFrame, names: list[str], id_column: str) -> DataFrame:
-    return rows.groupBy(*names).agg(F.min(id_column).alias(id_column))
+    return summarize(rows, names, **{id_column: f"min({id_column})"})
 
 
 def _look_up(documents: DataFrame, rows: DataFrame, names: list[str], id_column: str) -> DataFrame:
     return documents.join(_lowest_ids(rows, names, id_column), names, "left")
 
 
-def resolve_registrations(documents: DataFrame, tables: Tables) -> DataFrame:
-    """Add areaid and salespersonid to customer documents, refusing those that lack either."""
-    resolved = _look_up(documents, tables[AREAS], AREA_NAMES, "areaid")
+def resolve_registrations(parsed: DataFrame, tables: Tables) -> DataFrame:
+    """The customer documents with areaid and salespersonid; those that lack either are refused."""
+    resolved = _look_up(documents_of(parsed, CUSTOMER_FORM), tables[AREAS], AREA_NAMES, "areaid")
     resolved = _look_up(resolved, salespeople(tables), ["salespersonname"], "salespersonid")
     return refuse(resolved, unknown_area="areaid IS NULL", unknown_salesperson="salespersonid IS NULL")
 
 
-def resolve_orders(documents: DataFrame, tables: Tables) -> DataFrame:
-    """Add branchid, customerid and paymentid to order documents; one unknown name or serial refuses the order."""
-    with_unknown_serial = (
-        documents.selectExpr("filepath", "explode(lines.serialno) AS serialno")
-        .join(tables[CYLINDERS], "serialno", "left_anti")
-        .groupBy("filepath")
-        .agg(F.count("*").alias("unknownserials"))
-    )
-    resolved = documents.join(with_unknown_serial, "filepath", "left")
+def resolve_orders(parsed: DataFrame, tables: Tables) -> DataFrame:
+    """The order documents with branchid, customerid and paymentid; one unknown name or serial refuses an order."""
+    documents = documents_of(parsed, ORDER_FORM)
+    serials = documents.selectExpr("filepath", "explode(lines.serialno) AS serialno")
+    unknown = summarize(serials.join(tables[CYLINDERS], "serialno", "left_anti"), ["filepath"], strays="count(*)")
+    resolved = documents.join(unknown, "filepath", "left")
     resolved = _look_up(resolved, tables[BRANCHES], ["branchname"], "branchid")
     resolved = _look_up(resolved, payments(tables), ["paymenttype"], "paymentid")
     customers = _lowest_ids(tables[CUSTOMERS], ["customername"], "customerid")
@@ -65,10 +62,11 @@ def resolve_orders(documents: DataFrame, tables: Tables) -> DataFrame:
         unknown_branch="branchid IS NULL",
         unknown_customer="customerid IS NULL",
         unknown_payment="paymentid IS NULL",
-        unknown_serial="unknownserials > 0",
-    ).drop("unknownserials")
+        unknown_serial="strays > 0",
+    ).drop("strays", "branchname", "paymenttype")
 
 
-def resolve_reports(documents: DataFrame, tables: Tables) -> DataFrame:
-    """Add driverid to delivery reports, refusing those by an unknown driver."""
-    return refuse(_look_up(documents, tables[DRIVERS], ["drivername"], "driverid"), unknown_driver="driverid IS NULL")
+def resolve_reports(parsed: DataFrame, tables: Tables) -> DataFrame:
+    """The delivery reports with driverid; those by an unknown driver are refused."""
+    resolved = _look_up(documents_of(parsed, DELIVERY_FORM), tables[DRIVERS], ["drivername"], "driverid")
+    return refuse(resolved, unknown_driver="driverid IS NULL")

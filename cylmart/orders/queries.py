@@ -6,35 +6,32 @@ The loaded database is written to `output`, by default a new folder; `data_dir`
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cylmart.functions.dates import REPORTING_DATE
-from cylmart.landing.forms import CUSTOMER_FORM, DELIVERY_FORM, ORDER_FORM, read_documents
-from cylmart.landing.ledger import pending_files, record_outcomes
-from cylmart.orders.deliveries import apply_reports, record_reports, refresh_cylinder_statuses
+from cylmart.landing.forms import CUSTOMER_FORM, DELIVERY_FORM, ORDER_FORM, Form, parse
+from cylmart.landing.ledger import record_outcomes, take_up, unseen
+from cylmart.orders.deliveries import apply_reports, cylinder_statuses, record_reports, write_statuses
 from cylmart.orders.inserts import insert_customers, insert_document_references, lines_of
-from cylmart.orders.job import Intake, load_order_database, order_overview, take_in_orders, waiting_orders
+from cylmart.orders.job import Intake, load_order_database, take_in_orders
 from cylmart.orders.rejects import refused_files
-from cylmart.orders.snapshot import compare_with_source, copy_order_database
-from cylmart.schemas import CUSTOMERS, CYLINDERS, DELIVERY_REPORTS, LOGISTICS, QUARANTINE
+from cylmart.orders.snapshot import copy_order_database, fingerprints
+from cylmart.orders.views import order_overview, waiting_orders
+from cylmart.schemas import CUSTOMERS, DELIVERY_REPORTS, LOGISTICS, ORDERS, QUARANTINE
+from cylmart.session import in_parallel
 from cylmart.sources.landing import LandingTable
-from cylmart.sources.scratch import new_location
-from cylmart.sources.store import Store, open_tables
+from cylmart.sources.scratch import materialize
+from cylmart.sources.store import Store, Transaction, open_tables
 
 
-def _database(spark: SparkSession, data_dir: str, output: str | None) -> Store:
-    return Store(spark, output or new_location(spark, "orders"), seed=data_dir)
+def _take_up(transaction: Transaction, data_dir: str, *forms: Form) -> DataFrame:
+    return take_up(transaction, unseen(transaction, LandingTable(transaction.spark, data_dir).read()), forms)
 
 
-def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LandingTable(data_dir).read(spark)
-
-
-def _load_orders(spark: SparkSession, data_dir: str, output: str | None) -> Intake:
-    with _database(spark, data_dir, output).transaction() as transaction:
-        files = pending_files(transaction, _files(spark, data_dir), [CUSTOMER_FORM, ORDER_FORM])
-        intake = take_in_orders(transaction, files, REPORTING_DATE)
-        record_outcomes(transaction, intake.customers.documents, intake.orders.documents)
+def _load_orders(spark: SparkSession, data_dir: str, output: str | None, run_date: date) -> Intake:
+    with Store(spark, output, seed=data_dir).transaction() as transaction:
+        parsed = _take_up(transaction, data_dir, CUSTOMER_FORM, ORDER_FORM)
+        intake = take_in_orders(transaction, parsed, run_date)
+        record_outcomes(transaction, parsed, intake.customers.documents, intake.orders.documents)
     return intake
 
 
@@ -42,75 +39,77 @@ def oltp_daily_load(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = REPORTING_DATE
 ) -> DataFrame:
     """Run the daily load and show every order as it then stands; `isnew` marks those it added."""
-    database = _database(spark, data_dir, output)
-    intake = load_order_database(_files(spark, data_dir), database, run_date)
-    return order_overview(database.read()).withColumn("isnew", F.col("orderid") > intake.orders.largest_stored_id)
+    database = Store(spark, output, seed=data_dir)
+    intake = load_order_database(LandingTable(spark, data_dir).read(), database, run_date)
+    return order_overview(database.read()).selectExpr("*", f"orderid > {intake.orders.largest_stored_id} AS isnew")
 
 
 def customers_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Insert newly registered customers and show the whole table; `isnew` marks the inserted."""
-    database = _database(spark, data_dir, output)
-    with database.transaction() as transaction:
-        customers = insert_customers(transaction, pending_files(transaction, _files(spark, data_dir), [CUSTOMER_FORM]))
-        record_outcomes(transaction, customers.documents)
-    return database.read()[CUSTOMERS].withColumn("isnew", F.col("customerid") > customers.largest_stored_id)
+    with Store(spark, output, seed=data_dir).transaction() as transaction:
+        parsed = _take_up(transaction, data_dir, CUSTOMER_FORM)
+        customers = insert_customers(transaction, parsed)
+        record_outcomes(transaction, parsed, customers.documents)
+    return transaction[CUSTOMERS].selectExpr("*", f"customerid > {customers.largest_stored_id} AS isnew")
 
 
 def documents_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Register the receipt and invoice numbers that are new, and show them with the file they came from."""
-    with _database(spark, data_dir, output).transaction() as transaction:
-        added = insert_document_references(transaction, read_documents(_files(spark, data_dir), ORDER_FORM))
+    with Store(spark, output, seed=data_dir).transaction() as transaction:
+        added = insert_document_references(transaction, parse(LandingTable(spark, data_dir).read(), [ORDER_FORM]))
     return added.drop("landedat")
 
 
-def orders_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def orders_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = REPORTING_DATE
+) -> DataFrame:
     """Load customers, then orders, and show the inserted orders with the file each came from."""
-    return _load_orders(spark, data_dir, output).orders.inserted.select(
-        "orderid", "branchid", "customerid", "documentreferencenumber", "orderdate", "logisticsid", "paymentid", "filepath"
-    )
+    inserted = _load_orders(spark, data_dir, output, run_date).orders.inserted
+    return inserted.selectExpr(*ORDERS.columns, "filepath").drop("loaddate")
 
 
-def order_lines_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def order_lines_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = REPORTING_DATE
+) -> DataFrame:
     """Load customers, then orders, and show the lines of the inserted orders."""
-    return lines_of(_load_orders(spark, data_dir, output).orders.inserted)
+    return lines_of(_load_orders(spark, data_dir, output, run_date).orders.inserted)
 
 
-def rejected_orders_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rejected_orders_replay(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = REPORTING_DATE
+) -> DataFrame:
     """Load customers, then orders, and show the orders that daily loads keep waiting for their customer."""
-    return waiting_orders(_load_orders(spark, data_dir, output))
+    return waiting_orders(_load_orders(spark, data_dir, output, run_date))
 
 
 def logistics_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the latest delivery reports and show the whole table; `isupdated` marks rows that had one."""
-    database = _database(spark, data_dir, output)
-    with database.transaction() as transaction:
-        reports = record_reports(transaction, pending_files(transaction, _files(spark, data_dir), [DELIVERY_FORM]))
-        apply_reports(transaction)
-        record_outcomes(transaction, reports)
-    tables = database.read()
-    reported = tables[DELIVERY_REPORTS].selectExpr("logisticsid", "true AS isupdated")
-    return tables[LOGISTICS].join(reported, "logisticsid", "left").fillna(False, "isupdated")
+    with Store(spark, output, seed=data_dir).transaction() as transaction:
+        parsed = _take_up(transaction, data_dir, DELIVERY_FORM)
+        reports = record_reports(transaction, parsed)
+        in_parallel(spark, lambda: apply_reports(transaction), lambda: record_outcomes(transaction, parsed, reports))
+    reported = transaction[DELIVERY_REPORTS].selectExpr("logisticsid", "true AS isupdated")
+    return transaction[LOGISTICS].join(reported, "logisticsid", "left").fillna(False, "isupdated")
 
 
 def cylinder_status_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set every cylinder's status from its deliveries, and show it beside the status it had."""
-    database = _database(spark, data_dir, output)
-    with database.transaction() as transaction:
-        previous = transaction[CYLINDERS].selectExpr("serialno", "cylinderstatus AS previousstatus")
-        refresh_cylinder_statuses(transaction)
-    return database.read()[CYLINDERS].join(previous, "serialno")
+    with Store(spark, output, seed=data_dir).transaction() as transaction:
+        statuses = materialize(cylinder_statuses(transaction))
+        write_statuses(transaction, statuses)
+    return statuses
 
 
 def load_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every file that the daily loads would refuse, with its body and reason, for staff to correct."""
-    review = Store(spark, output or new_location(spark, "rejects"))
-    with review.transaction() as transaction:
-        transaction.replace(QUARANTINE, refused_files(_files(spark, data_dir), open_tables(spark, data_dir)))
-    return review.read()[QUARANTINE]
+    refused = refused_files(LandingTable(spark, data_dir).read(), open_tables(spark, data_dir))
+    with Store(spark, output).transaction() as transaction:
+        transaction.replace(QUARANTINE, refused)
+    return transaction[QUARANTINE]
 
 
 def oltp_database_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Copy the order database as of one moment, and show per table that the copy equals its source."""
-    source, snapshot = open_tables(spark, data_dir), Store(spark, output or new_location(spark, "snapshot"))
-    copy_order_database(lambda table: source[table], snapshot)
-    return compare_with_source(snapshot.read(), source)
+    """Copy the order database as of one moment, and show each copied table's row count and checksum."""
+    snapshot = Store(spark, output)
+    copy_order_database(open_tables(spark, data_dir), snapshot)
+    return fingerprints(snapshot.read())

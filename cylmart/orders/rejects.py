@@ -2,31 +2,21 @@
 
 from pyspark.sql import DataFrame
 
-from cylmart.landing.forms import COMPLAINT_FORM, CUSTOMER_FORM, DELIVERY_FORM, RESOLUTION_FORM, accepted, read_documents
-from cylmart.operators.joins import stack
-from cylmart.orders.inserts import read_orders
+from cylmart.landing.forms import FORMS, accepted, in_folders, parse
+from cylmart.landing.ledger import with_refusals
 from cylmart.orders.lookups import resolve_orders, resolve_registrations, resolve_reports
 from cylmart.schemas import CUSTOMERS, QUARANTINE
-from cylmart.session import in_parallel
 from cylmart.sources.scratch import materialize
 from cylmart.sources.tables import Tables
 
 
-def refused_files(files: DataFrame, tables: Tables) -> DataFrame:
+def refused_files(files: DataFrame, database: Tables) -> DataFrame:
     """The refused files of all five forms, each with its first reason."""
-    registrations, orders = in_parallel(
-        tables.spark,
-        lambda: materialize(resolve_registrations(read_documents(files, CUSTOMER_FORM), tables)),
-        lambda: read_orders(files),
-    )
+    parsed = materialize(parse(files.where(in_folders(FORMS))))
+    registrations = resolve_registrations(parsed, database)
     # Every validly registered name will be known by the time orders load; which id it gets is no matter here.
     newcomers = accepted(registrations).selectExpr("customername", "0L AS customerid")
-    customers = tables[CUSTOMERS].select(*newcomers.columns).union(newcomers)
-    documents = (
-        registrations,
-        resolve_orders(orders, tables.with_rows(CUSTOMERS, customers)),
-        resolve_reports(read_documents(files, DELIVERY_FORM), tables),
-        read_documents(files, COMPLAINT_FORM),
-        read_documents(files, RESOLUTION_FORM),
-    )
-    return stack(*(part.select(*QUARANTINE.columns) for part in documents)).where("reason IS NOT NULL")
+    customers = database[CUSTOMERS].select("customername", "customerid").union(newcomers)
+    orders = resolve_orders(parsed, database.with_rows({CUSTOMERS: customers}))
+    judged = with_refusals(parsed, registrations, orders, resolve_reports(parsed, database))
+    return judged.where("reason IS NOT NULL").selectExpr(*QUARANTINE.columns)

@@ -1,49 +1,33 @@
 """Copying the order database, so that warehouse and extract jobs need not read the live one."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import stack
 from cylmart.schemas import ORDER_DATABASE
 from cylmart.session import in_parallel
+from cylmart.sources.jdbc import SqlDatabase
 from cylmart.sources.store import Store
 from cylmart.sources.tables import Table, Tables
 
 
-def copy_order_database(read: Callable[[Table], DataFrame], snapshot: Store) -> None:
-    """Copy all tables and publish them in one commit, so no reader mixes two snapshots.
-
-    `read` has to show all tables as of one moment, as `Tables` does.
-    """
+def copy_order_database(source: Tables | SqlDatabase, snapshot: Store) -> None:
+    """Copy all tables as of one moment and publish them in one commit, so no reader mixes two snapshots."""
     with snapshot.transaction() as transaction:
-        in_parallel(snapshot.spark, *(partial(transaction.replace, table, read(table)) for table in ORDER_DATABASE))
+        in_parallel(snapshot.spark, *(partial(transaction.replace, table, source[table]) for table in ORDER_DATABASE))
+
+
+def _row_hashes(database: Tables, table: Table) -> DataFrame:
+    # The hash skips nulls, so the pattern of nulls is hashed as well.
+    values = ", ".join(f"{name}, isnull({name})" for name in table.columns)
+    return database[table].selectExpr(f"'{table.name}' AS tablename", f"hash({values}) AS rowhash")
 
 
-def fingerprints(tables: Tables) -> DataFrame:
+def fingerprints(database: Tables) -> DataFrame:
     """Each table's row count and a checksum of its rows in any order, to compare a copy with its source."""
-    parts = []
-    for table in ORDER_DATABASE:
-        # The hash skips nulls, so the pattern of nulls is hashed as well.
-        values = ", ".join(f"{name}, isnull({name})" for name in table.columns)
-        parts.append(
-            tables[table].selectExpr(
-                f"'{table.name}' AS tablename",
-                "count(*) AS rowcount",
-                f"CAST(coalesce(sum(CAST(xxhash64({values}) AS decimal(20,0))), 0) AS string) AS checksum",
-            )
-        )
-    return stack(*parts)
-
-
-def compare_with_source(copy: Tables, source: Tables) -> DataFrame:
-    """One row per table: the copy's row count and checksum, and whether the source has the same."""
-    expected = fingerprints(source).toDF("tablename", "sourcerowcount", "sourcechecksum")
-    return fingerprints(copy).join(expected, "tablename").select(
-        "tablename",
-        "rowcount",
-        "checksum",
-        F.expr("rowcount = sourcerowcount AND checksum = sourcechecksum").alias("matchessource"),
-    )
+    # Gives an empty table its row too.
+    names = database.spark.sql("SELECT explode(:names) AS tablename", {"names": [t.name for t in ORDER_DATABASE]})
+    hashes = stack(*(_row_hashes(database, table) for table in ORDER_DATABASE), names)
+    return summarize(hashes, ["tablename"], rowcount="count(rowhash)", checksum="coalesce(sum(rowhash), 0)")

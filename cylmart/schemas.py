@@ -1,5 +1,7 @@
 """The tables of the order database, the complaint store and the warehouse."""
 
+from dataclasses import replace
+
 from cylmart.sources.tables import Table
 
 # ---- Submitted files
@@ -126,6 +128,8 @@ SALES_FACT = Table(
     ("dateid", "customerid", "branchid", "paymentid", "areaid", "productid", "cylindertypeid"),
     filed_by="dateid",
 )
+# The same table when it is rebuilt from history, which also tells on what day each row was appended.
+SALES_VERSIONS = replace(SALES_FACT, schema=f"{SALES_FACT.schema}, appendedon date")
 INVENTORY_FACT = Table(
     "inventoryfacttable",
     "dateid string, productid bigint, cylindertypeid bigint, availablequantity bigint, unavailablequantity bigint",

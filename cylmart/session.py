@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,7 @@ SETTINGS = {
     # Joins rely on adaptive execution to split the partitions of hot serials, orders and customers.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_PARALLEL_JOBS = 8
@@ -31,6 +32,8 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     One step's last slow tasks then no longer leave the cluster idle. A failure is raised only after
     every step has ended, so nothing is still writing when the caller gives up.
     """
+    if len(steps) == 1:
+        return [steps[0]()]
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

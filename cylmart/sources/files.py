@@ -1,16 +1,18 @@
 """Small file operations through Hadoop's FileSystem, so they work wherever Spark can read and write."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-def _java(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
+    path = _hadoop(spark, "Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -20,25 +22,19 @@ def absolute(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    system, path = _resolve(spark, location)
-    return system.exists(path)
-
-
-def is_folder(spark: SparkSession, location: str) -> bool:
-    system, path = _resolve(spark, location)
-    return system.getFileStatus(path).isDirectory()
-
-
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if it does not exist."""
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
-    # Joined on the Java side: fetching the entries one by one costs a round trip each.
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
-    listing = _java(spark, "org.apache.commons.lang3.StringUtils").join(paths, "\n")
-    return sorted(line.rsplit("/", 1)[-1] for line in listing.split("\n") if line)
+    return sorted(entry.getPath().getName() for entry in system.listStatus(path))
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The last by name of the files that match a glob pattern, if there is any."""
+    system, path = _resolve(spark, pattern)
+    matches = system.globStatus(path)
+    return matches[-1].getPath().toString() if matches else None
 
 
 def size_in_bytes(spark: SparkSession, location: str) -> int:
@@ -68,6 +64,12 @@ def create_text(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
+def copy_folder(spark: SparkSession, folder: str, target: str) -> None:
+    """Copy a small folder to a new place on the same file system."""
+    system, path = _resolve(spark, folder)
+    _hadoop(spark, "FileUtil").copy(system, path, system, _resolve(spark, target)[1], False, system.getConf())
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new folder that is removed again when this application ends."""
     location = f"{parent}/{prefix}-{uuid4().hex}"
@@ -75,3 +77,15 @@ def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> st
     system.mkdirs(path)
     system.deleteOnExit(path)
     return location
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a new folder that is removed again at the end of the block."""
+    location = create_temporary_folder(spark, parent, prefix)
+    try:
+        yield location
+    finally:
+        system, path = _resolve(spark, location)
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)

@@ -1,34 +1,47 @@
 """Reading the order database from a live SQL server."""
 
-from dataclasses import dataclass, field
+import re
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cylmart.sources.tables import Table
 
+_SNAPSHOT_ID = re.compile(r"[0-9A-Fa-f-]+")
+
 
 @dataclass(frozen=True)
 class SqlDatabase:
-    """A database reached over JDBC, whose driver is on Spark's class path.
+    """A database reached over JDBC, whose JDBC library is on Spark's class path: `database[ORDERS]` is a DataFrame.
 
-    A table with a numeric first column is read as ranges of it over several connections. For these,
-    and the different tables, to show the same moment, either read a paused replica or let every
-    connection join one exported snapshot through the option sessionInitStatement.
+    A table with a numeric first column is read as ranges of it over several connections. For these, and
+    the different tables, to show the same moment, either read a paused replica or use `as_of`.
     """
 
+    spark: SparkSession
     url: str
-    # Spark's JDBC options, such as user, password and sessionInitStatement.
+    # Spark's JDBC options, such as user and password.
     options: dict[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     fetch_size: int = 10_000
 
-    def read(self, spark: SparkSession, table: Table) -> DataFrame:
+    def __getitem__(self, table: Table) -> DataFrame:
         column = table.columns[0]
         bounds = (None, None)
         if table.types[column] == "bigint":
-            query = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table.name}) bounds"
-            bounds = spark.read.load(format="jdbc", url=self.url, dbtable=query, **self.options).first()
-        return table.conform(spark.read.load(format="jdbc", **self.read_options(table, *bounds)))
+            query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table.name}"
+            bounds = self.spark.read.load(format="jdbc", url=self.url, query=query, **self.options).first()
+        return table.conform(self.spark.read.load(format="jdbc", **self.read_options(table, *bounds)))
+
+    def as_of(self, snapshot_id: str) -> "SqlDatabase":
+        """The database as a PostgreSQL session shows it that has called pg_export_snapshot() and stays open.
+
+        Every connection joins that snapshot, also that of a task which is retried later.
+        """
+        if not _SNAPSHOT_ID.fullmatch(snapshot_id):
+            raise ValueError(f"{snapshot_id!r} is not the id of an exported snapshot")
+        join = f"BEGIN ISOLATION LEVEL REPEATABLE READ READ ONLY; SET TRANSACTION SNAPSHOT '{snapshot_id}'"
+        return replace(self, options={**self.options, "sessionInitStatement": join})
 
     def read_options(self, table: Table, lowest: int | None, highest: int | None) -> dict[str, str]:
         """The options for reading a table whose first column lies between these bounds, if it has any."""

@@ -5,41 +5,56 @@ files themselves, one per form, in the folders that the forms upload to.
 """
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from cylmart.schemas import LANDING_FILES
 from cylmart.sources import files
 from cylmart.sources.tables import Table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# By default a file stream skips files that are a week older than the newest it has seen.
+_NEVER_TOO_OLD = "36500d"
+# JSON packs so tightly that a table smaller than this per core has too few row groups to occupy them all.
+_PACKED_BYTES_PER_CORE = 32 << 20
 
 
-def stream_table(spark: SparkSession, folder: str, table: Table, **options: str) -> DataFrame:
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
+def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Follow <folder>/<table>.parquet, a file or a folder of files that grows, as a stream."""
     # A file stream takes a pattern but not a single file, so the name is written as a pattern.
-    return spark.readStream.schema(table.schema).options(**options).parquet(f"{folder}/{{{table.name}}}.parquet")
+    return _stream_reader(spark, files_per_batch).schema(table.schema).parquet(f"{folder}/{{{table.name}}}.parquet")
 
 
 @dataclass(frozen=True)
 class LandingTable:
     """Submissions kept as <location>/landing_files.parquet."""
 
+    spark: SparkSession
     location: str
 
-    def read(self, spark: SparkSession, folders: Sequence[str] | None = None) -> DataFrame:
-        rows = spark.read.schema(LANDING_FILES.schema).parquet(f"{self.location}/{LANDING_FILES.name}.parquet")
-        return self._directly_in(rows, folders)
+    def read(self) -> DataFrame:
+        return self._spread(self.spark.read.schema(LANDING_FILES.schema).parquet(self._path))
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        return self._spread(stream_table(self.spark, self.location, LANDING_FILES, files_per_batch))
 
-    def stream(self, spark: SparkSession, folders: Sequence[str] | None = None, **options: str) -> DataFrame:
-        return self._directly_in(stream_table(spark, self.location, LANDING_FILES, **options), folders)
+    @property
+    def _path(self) -> str:
+        return f"{self.location}/{LANDING_FILES.name}.parquet"
 
-    @staticmethod
-    def _directly_in(rows: DataFrame, folders: Sequence[str] | None) -> DataFrame:
-        return rows if folders is None else rows.where(F.col("folder").isin(*folders))
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Share a small table among all cores for parsing. A large one is parsed where it is read."""
+        cores = self.spark.sparkContext.defaultParallelism
+        is_small = files.size_in_bytes(self.spark, self._path) < cores * _PACKED_BYTES_PER_CORE
+        return rows.repartition(cores, "filepath") if is_small else rows
 
 
 @dataclass(frozen=True)
@@ -49,26 +64,29 @@ class LandingFolders:
     Spark does not list files of zero length, nor those whose name starts with a dot or an underscore.
     """
 
+    spark: SparkSession
     location: str
 
-    def read(self, spark: SparkSession, folders: Sequence[str] | None = None) -> DataFrame:
-        return self._load(spark, spark.read, folders)
+    def read(self) -> DataFrame:
+        return self._load(self.spark.read)
 
-    def stream(self, spark: SparkSession, folders: Sequence[str] | None = None, **options: str) -> DataFrame:
-        return self._load(spark, spark.readStream.options(**options), folders)
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        return self._load(_stream_reader(self.spark, files_per_batch))
 
-    def _load(self, spark: SparkSession, reader, folders: Sequence[str] | None) -> DataFrame:
-        root = files.absolute(spark, self.location)
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        root = files.absolute(self.spark, self.location)
         found = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", "true").load(root)
         filepath = F.regexp_replace("path", rf"\A{re.escape(root)}/", "")
-        rows = found.select(
+        return found.select(
             filepath.alias("filepath"),
             F.regexp_extract(filepath, r"(?s)\A(.*)/", 1).alias("folder"),
             F.col("modificationTime").alias("landedat"),
             # Pictures and other bytes that are not text have no body.
-            F.try_validate_utf8(F.col("content").cast("string")).alias("body"),
+            F.expr("try_validate_utf8(string(content)) AS body"),
         )
-        return rows if folders is None else rows.where(F.col("folder").isin(*folders))
 
 
-Landing = LandingTable | LandingFolders
+def open_landing(spark: SparkSession, location: str) -> LandingTable | LandingFolders:
+    """The submissions at a location, in whichever of the two ways they are kept there."""
+    is_table = f"{LANDING_FILES.name}.parquet" in files.names_in(spark, location)
+    return LandingTable(spark, location) if is_table else LandingFolders(spark, location)

@@ -1,6 +1,10 @@
 """Working space in the cluster's shared checkpoint folder."""
 
+import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -8,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cylmart.sources import files
 
+_SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*])?")
+_scope: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by spark.checkpoint.dir. Only a local session may do without the setting."""
@@ -15,7 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _SINGLE_MACHINE.fullmatch(context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="cylmart-"))
     return context.getCheckpointDir()
@@ -27,17 +34,28 @@ def new_location(spark: SparkSession, purpose: str) -> str:
 
 
 @cache
-def _intermediates(spark: SparkSession) -> str:
-    return files.create_temporary_folder(spark, shared_folder(spark), "cylmart-intermediate")
+def _application_scope(spark: SparkSession) -> tuple[SparkSession, str]:
+    return spark, files.create_temporary_folder(spark, shared_folder(spark), "cylmart-scratch")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Within the block, materialized rows belong to this session and last only until the block ends."""
+    with files.temporary_folder(spark, shared_folder(spark), "cylmart-scratch") as folder:
+        token = _scope.set((spark, folder))
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a Parquet copy in the shared folder.
 
     The copy outlives lost executors, cuts the lineage, and gives later steps column pruning and a true
-    size to choose joins by. It lasts until the application ends.
+    size to choose joins by. Outside a `scratch_scope` it lasts until the application ends.
     """
-    spark = rows.sparkSession
-    location = f"{_intermediates(spark)}/{uuid4().hex}"
+    spark, folder = _scope.get() or _application_scope(rows.sparkSession)
+    location = f"{folder}/{uuid4().hex}"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)

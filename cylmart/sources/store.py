@@ -7,26 +7,23 @@ of it, and a run that was interrupted is simply started again. Nothing is ever o
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cylmart.functions.dates import Month
-from cylmart.operators.joins import absent_from
-from cylmart.session import in_parallel
+from cylmart.operators.joins import stack
 from cylmart.sources import files
-from cylmart.sources.scratch import materialize
-from cylmart.sources.tables import ALL_MONTHS, FORMAT_OPTIONS, REMOVED, Layout, Table, Tables
+from cylmart.sources.scratch import new_location
+from cylmart.sources.tables import ALL_MONTHS, FORMAT_OPTIONS, Layout, Table, Tables
 
 _COMMITS = "_commits"
-_MONTH = "month"
+_MONTH_PREFIX = "month="
 _PLAIN_SUFFIX = ".parquet"
-# Changes are kept beside a table until they reach this share of its size, and then merged into it.
-MERGE_SHARE = 0.25
+# Changed rows are kept beside a table, and merged into it once there are this many folders of them.
+MAX_CHANGE_FOLDERS = 32
 
 
 class ConcurrentRunError(RuntimeError):
@@ -48,16 +45,16 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
 
 
 class Store:
-    """The tables kept at one location, by one writer at a time.
+    """The tables kept at one location, by one writer at a time. Without a location, a new shared folder is used.
 
     A new store starts from the tables at `seed`, if given. Their files are used where they lie, neither
     copied nor changed, so they have to stay there.
     """
 
-    def __init__(self, spark: SparkSession, location: str, seed: str | None = None):
+    def __init__(self, spark: SparkSession, location: str | None = None, seed: str | None = None):
         self.spark = spark
-        self.location = files.absolute(spark, location)
-        self._seed = seed
+        self.location = files.absolute(spark, location or new_location(spark, "tables"))
+        self.seed = seed
 
     def read(self) -> Tables:
         """The tables as of the latest commit. Later commits do not disturb the result."""
@@ -66,35 +63,34 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Collect writes, and commit them together if the block ends without an error."""
-        version, layouts, batches = self._latest()
-        transaction = Transaction(self.spark, self.location, layouts, batches)
+        version, layouts, progress = self._latest()
+        transaction = Transaction(self.spark, self.location, layouts, progress)
         yield transaction
-        if version == 0 or (transaction.layouts, transaction.batches) != (layouts, batches):
+        if (transaction.layouts, transaction.progress) != (layouts, progress):
             self._commit(version + 1, transaction)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of failed runs, which may be expired while no run is active."""
-        used = [path for layout in self.read().layouts.values() for path in [*layout.paths(), layout.changes] if path]
+        used = [path for layout in self.read().layouts.values() for path in [*layout.paths(), *layout.changes]]
         tables = [name for name in files.names_in(self.spark, self.location) if not name.startswith("_")]
         written = [
             f"{self.location}/{table}/{write}"
             for table in tables
             for write in files.names_in(self.spark, f"{self.location}/{table}")
         ]
-        return sorted(set(written) - {path.split(f"/{_MONTH}=")[0] for path in used})
-
-    def _latest(self) -> tuple[int, dict[str, Layout], dict[str, int]]:
-        folder = f"{self.location}/{_COMMITS}"
-        commits = [name for name in files.names_in(self.spark, folder) if name.endswith(".json")]
-        if not commits:
-            return 0, open_tables(self.spark, self._seed).layouts if self._seed else {}, {}
-        commit = json.loads(files.read_text(self.spark, f"{folder}/{commits[-1]}"))
+        return [folder for folder in written if not any(path.startswith(folder) for path in used)]
+
+    def _latest(self) -> tuple[int, dict[str, Layout], dict[str, dict]]:
+        path = files.last_match(self.spark, f"{self.location}/{_COMMITS}/*.json")
+        if path is None:
+            return 0, open_tables(self.spark, self.seed).layouts if self.seed else {}, {}
+        commit = json.loads(files.read_text(self.spark, path))
         layouts = {name: Layout(**layout) for name, layout in commit["tables"].items()}
-        return commit["version"], layouts, commit["batches"]
+        return commit["version"], layouts, commit["progress"]
 
     def _commit(self, version: int, transaction: "Transaction") -> None:
         tables = {name: vars(layout) for name, layout in sorted(transaction.layouts.items())}
-        text = json.dumps({"version": version, "tables": tables, "batches": transaction.batches}, indent=1)
+        text = json.dumps({"version": version, "tables": tables, "progress": transaction.progress}, indent=1)
         try:
             files.create_text(self.spark, f"{self.location}/{_COMMITS}/{version:010d}.json", text)
         except FileExistsError as error:
@@ -107,59 +103,48 @@ class Transaction(Tables):
     Different tables may be written from different threads.
     """
 
-    def __init__(self, spark: SparkSession, location: str, layouts: dict[str, Layout], batches: dict[str, int]):
+    def __init__(self, spark: SparkSession, location: str, layouts: dict[str, Layout], progress: dict[str, dict]):
         super().__init__(spark, layouts)
         self._location = location
-        # The last micro-batch that each stream has applied, committed together with its effects.
-        self.batches = dict(batches)
-
-    def frozen(self) -> Tables:
-        """The tables as they are now, whatever the transaction goes on to write."""
-        return Tables(self.spark, self.layouts)
+        # How far each stream has come, committed together with the effects of its last batch.
+        self.progress = dict(progress)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         self.layouts[table.name] = Layout(self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys are new to the table, and return them as they were written."""
+        """Add rows, and return them as they were written. Their keys must never have been upserted."""
         added, layout = self._write(table, rows), self.layout(table)
-        folders = {month: layout.folders.get(month, []) + added.get(month, []) for month in {**layout.folders, **added}}
-        self.layouts[table.name] = Layout(folders, layout.changes)
+        grown = {month: layout.folders.get(month, []) + paths for month, paths in added.items()}
+        self.layouts[table.name] = Layout({**layout.folders, **grown}, layout.changes)
         return self._scan(table, Layout(added).paths())
 
-    def replace_months(self, table: Table, rows: DataFrame, months: Iterable[Month]) -> None:
-        """Replace the given months, and no other, by `rows`. A month without rows gets an empty file."""
-        months = [str(month) for month in months]
-        written = self._write(table, rows)
-        if not set(written) <= set(months):
-            raise ValueError(f"Rows for {table.name} lie outside the months being replaced")
-        empty = [month for month in months if month not in written]
-        for month in empty:
-            written[month] = [f"{self._new_folder(table)}/{_MONTH}={month}"]
-        nothing = table.empty(self.spark)
-        in_parallel(self.spark, *(partial(self._save, table, nothing.write, written[month][0]) for month in empty))
+    def replace_months(self, table: Table, rows: DataFrame, months: Sequence[Month]) -> None:
+        """Replace these months, and no other, by their share of `rows`. An empty month gets a file without rows."""
+        rows = rows.where(table.within(months))
+        if len(months) == 1:
+            written = {str(months[0]): [self._save(table, table.conform(rows), self._new_folder(table, months[0]))]}
+        else:
+            written = self._write(table, rows)
+            written |= self._write_empty(table, [month for month in months if str(month) not in written])
         self.layouts[table.name] = Layout({**self.layout(table).folders, **written})
 
     def upsert(self, table: Table, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Put `rows` in place of the stored rows with their keys, and drop the other keys in `remove`.
 
-        Only changes are written, until they are large enough to be worth rewriting the table for.
+        Only these changes are written, so the cost follows their number and not the table's size.
         """
         layout = self.layout(table)
-        if not layout.paths() and layout.changes is None:
+        if table not in self:
             self.replace(table, rows)
             return
-        changes = table.conform(rows).withColumn(REMOVED, F.lit(False))
+        changes = table.conform(rows).selectExpr("*", "false AS _removed")
         if remove is not None:
-            gone = remove.select(*table.key, F.lit(True).alias(REMOVED))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        if layout.changes is not None:
-            changes = materialize(changes)
-            changes = absent_from(self._changes(table), changes, table.key).unionByName(changes)
+            changes = stack(changes, remove.selectExpr(*table.key, "true AS _removed"))
         folder = self._new_folder(table)
-        changes.write.parquet(folder)
-        self.layouts[table.name] = Layout(layout.folders, folder)
-        if layout.changes is not None and self._size([folder]) > MERGE_SHARE * self._size(layout.paths()):
+        changes.selectExpr("*", f"{len(layout.changes)} AS _change").write.parquet(folder)
+        self.layouts[table.name] = Layout(layout.folders, [*layout.changes, folder])
+        if len(layout.changes) + 1 >= MAX_CHANGE_FOLDERS:
             self.compact(table)
 
     def compact(self, table: Table) -> None:
@@ -170,20 +155,25 @@ class Transaction(Tables):
     def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
         folder, rows = self._new_folder(table), table.conform(rows)
         if table.filed_by is None:
-            self._save(table, rows.write, folder)
-            return {ALL_MONTHS: [folder]}
+            return {ALL_MONTHS: [self._save(table, rows, folder)]}
         # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-        by_month = rows.withColumn(_MONTH, table.month()).hint("rebalance", _MONTH)
-        self._save(table, by_month.write.partitionBy(_MONTH), folder)
-        names = [name for name in files.names_in(self.spark, folder) if name.startswith(f"{_MONTH}=")]
-        return {name.removeprefix(f"{_MONTH}="): [f"{folder}/{name}"] for name in names}
+        self._save(table, rows.selectExpr("*", f"{table.month} AS month").hint("rebalance", "month"), folder, "month")
+        names = [name for name in files.names_in(self.spark, folder) if name.startswith(_MONTH_PREFIX)]
+        return {name.removeprefix(_MONTH_PREFIX): [f"{folder}/{name}"] for name in names}
+
+    def _write_empty(self, table: Table, months: Sequence[Month]) -> dict[str, list[str]]:
+        folders = [self._new_folder(table, month) for month in months]
+        if folders:
+            self._save(table, table.empty(self.spark), folders[0])
+        for folder in folders[1:]:
+            files.copy_folder(self.spark, folders[0], folder)
+        return {str(month): [folder] for month, folder in zip(months, folders)}
 
     @staticmethod
-    def _save(table: Table, writer, folder: str) -> None:
-        writer.save(folder, table.format, **FORMAT_OPTIONS[table.format])
-
-    def _new_folder(self, table: Table) -> str:
-        return f"{self._location}/{table.name}/{uuid4().hex}"
+    def _save(table: Table, rows: DataFrame, folder: str, split_by: str | None = None) -> str:
+        rows.write.save(folder, table.format, partitionBy=split_by, **FORMAT_OPTIONS[table.format])
+        return folder
 
-    def _size(self, paths: list[str]) -> int:
-        return sum(files.size_in_bytes(self.spark, path) for path in paths)
+    def _new_folder(self, table: Table, month: Month | None = None) -> str:
+        folder = f"{self._location}/{table.name}/{uuid4().hex}"
+        return f"{folder}/{_MONTH_PREFIX}{month}" if month else folder

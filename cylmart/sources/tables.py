@@ -1,13 +1,12 @@
 """Declared tables, and reading a consistent set of them."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from cylmart.functions.dates import Month, month_of, month_of_date_id
+from cylmart.functions.dates import Month, date_id, date_literal, month_of, month_of_date_id
 from cylmart.operators.joins import absent_from
 
 # The file formats that tables are kept in, with the options for both writing and reading.
@@ -15,8 +14,6 @@ FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"},
 }
-# Marks a changed key whose rows are gone.
-REMOVED = "_removed"
 # Stands for the month of a folder that is not split by month.
 ALL_MONTHS = "all"
 
@@ -28,7 +25,7 @@ class Table:
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    # The date or dateid column by whose month the rows are filed.
+    # The date or dateid column, never null, by whose month the rows are filed.
     filed_by: str | None = None
     format: str = "parquet"
     # Whether the table's absence is an error. Tables that the jobs create start out empty.
@@ -42,6 +39,16 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def values(self) -> list[str]:
+        """The columns that are not part of the key."""
+        return [name for name in self.types if name not in self.key]
+
+    @property
+    def month(self) -> str:
+        """The month, as yyyy-MM, under which a row is filed."""
+        return month_of(self.filed_by) if self.types[self.filed_by] == "date" else month_of_date_id(self.filed_by)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns, in order and with the declared types."""
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
@@ -50,78 +57,91 @@ class Table:
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.types.items())
         return spark.sql(f"SELECT {nulls} WHERE false")
 
-    def month(self) -> Column:
-        """The month, as yyyy-MM, under which a row is filed."""
-        return month_of(self.filed_by) if self.types[self.filed_by] == "date" else month_of_date_id(self.filed_by)
+    def months_in(self, rows: DataFrame) -> list[Month]:
+        """The months under which these rows would be filed. The calendar bounds their number."""
+        found = rows.selectExpr(f"{self.month} AS month").distinct().collect()
+        return sorted(Month.parse(month) for (month,) in found if month)
 
-    def within(self, first: Month, last: Month) -> Column:
+    def within(self, months: Collection[Month]) -> str:
         """Whether a row is filed under one of these months, as a range that Parquet can skip by."""
-        bounds = [first.first_day, last.last_day]
+        if not months:
+            return "false"
+        first, last = min(months), max(months)
+        bounds = [date_literal(first.first_day), date_literal(last.last_day)]
         if self.types[self.filed_by] != "date":
-            bounds = [day.isoformat().replace("-", "") for day in bounds]
-        return F.col(self.filed_by).between(*bounds)
+            bounds = [date_id(day) for day in bounds]
+        in_range = f"{self.filed_by} >= {bounds[0]} AND {self.filed_by} <= {bounds[1]}"
+        if set(months) == set(first.through(last)):
+            return in_range
+        listed = ", ".join(f"'{month}'" for month in months)
+        return f"{in_range} AND {self.month} IN ({listed})"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a table's rows lie: folders by month, and one folder of later changes that override them."""
+    """Where a table's rows lie: folders by month, and folders of later changes that override them by key."""
 
     folders: Mapping[str, list[str]] = field(default_factory=dict)
-    changes: str | None = None
+    changes: Sequence[str] = field(default_factory=list)
 
-    def paths(self, first: Month | None = None, last: Month | None = None) -> list[str]:
-        return [
-            path
-            for month, paths in self.folders.items()
-            if first is None or month == ALL_MONTHS or first <= Month.parse(month) <= last
-            for path in paths
-        ]
+    def paths(self, months: Collection[Month] | None = None) -> list[str]:
+        wanted = self.folders if months is None else [ALL_MONTHS, *sorted(set(map(str, months)))]
+        return [path for month in wanted for path in self.folders.get(month, [])]
 
 
 class Tables:
     """A set of tables as they were at one moment: `tables[ORDERS]` is a DataFrame."""
 
-    def __init__(self, spark: SparkSession, layouts: Mapping[str, Layout] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        layouts: Mapping[str, Layout] | None = None,
+        given: Mapping[Table, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.layouts = dict(layouts or {})
-        self._given: dict[str, DataFrame] = {}
+        self._given = dict(given or {})
+        self._scans: dict[tuple[str, ...], DataFrame] = {}
 
     def __contains__(self, table: Table) -> bool:
-        return table.name in self.layouts or table.name in self._given
+        return table.name in self.layouts or table in self._given
 
     def __getitem__(self, table: Table) -> DataFrame:
         return self._read(table)
 
-    def months(self, table: Table, first: Month, last: Month | None = None) -> DataFrame:
-        """The rows filed under one month or a range of months. Other months' folders are not opened."""
-        last = last or first
-        return self._read(table, first, last).where(table.within(first, last))
+    def months(self, table: Table, months: Collection[Month]) -> DataFrame:
+        """The rows filed under these months. Other months' folders are not opened."""
+        return self._read(table, months).where(table.within(months))
 
-    def with_rows(self, table: Table, rows: DataFrame) -> "Tables":
-        """The same tables, with `rows` standing in for one of them."""
-        other = Tables(self.spark, self.layouts)
-        other._given = {**self._given, table.name: rows}
-        return other
+    def with_rows(self, rows: Mapping[Table, DataFrame]) -> "Tables":
+        """The same tables, with these rows in place of some of them."""
+        return Tables(self.spark, self.layouts, {**self._given, **rows})
 
     def layout(self, table: Table) -> Layout:
         if table.must_exist and table not in self:
             raise LookupError(f"Table {table.name} was not found")
         return self.layouts.get(table.name, Layout())
 
-    def _read(self, table: Table, first: Month | None = None, last: Month | None = None) -> DataFrame:
-        if table.name in self._given:
-            return self._given[table.name]
+    def _read(self, table: Table, months: Collection[Month] | None = None) -> DataFrame:
+        if table in self._given:
+            return self._given[table]
         layout = self.layout(table)
-        rows = self._scan(table, layout.paths(first, last))
-        if layout.changes is None:
+        rows = self._scan(table, layout.paths(months))
+        if not layout.changes:
             return rows
-        changes = self._changes(table)
-        return absent_from(rows, changes, table.key).unionByName(changes.where(f"NOT {REMOVED}").drop(REMOVED))
-
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        changes = self._scan(Table(table.name, f"{table.schema}, _removed boolean, _change int"), layout.changes)
+        latest = changes
+        if len(layout.changes) > 1:
+            age = f"rank() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _change DESC)"
+            latest = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
+        return absent_from(rows, changes, table.key).union(latest.where("NOT _removed").selectExpr(*table.columns))
+
+    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """The rows in these folders, whose files are listed only once."""
         if not paths:
             return table.empty(self.spark)
-        return self.spark.read.load(paths, table.format, table.schema, **FORMAT_OPTIONS[table.format])
-
-    def _changes(self, table: Table) -> DataFrame:
-        return self.spark.read.schema(f"{table.schema}, {REMOVED} boolean").parquet(self.layout(table).changes)
+        scan = (table.schema, *paths)
+        if scan not in self._scans:
+            options = FORMAT_OPTIONS[table.format]
+            self._scans[scan] = self.spark.read.load(list(paths), table.format, table.schema, **options)
+        return self._scans[scan]
