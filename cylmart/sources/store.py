@@ -171,7 +171,7 @@ class Transaction(Tables):
 
     @staticmethod
     def _save(table: Table, rows: DataFrame, folder: str, split_by: str | None = None) -> str:
-        rows.write.save(folder, table.format, partitionBy=split_by, **FORMAT_OPTIONS[table.format])
+        rows.write.options(**FORMAT_OPTIONS[table.format]).save(folder, table.format, partitionBy=split_by)
         return folder
 
     def _new_folder(self, table: Table, month: Month | None = None) -> str:
