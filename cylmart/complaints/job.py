@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cylmart.complaints.rules import changed_rows, latest_resolutions, number_complaints, rows_per_serial
 from cylmart.landing.forms import COMPLAINT_FORM, RESOLUTION_FORM, accepted, documents_of
-from cylmart.landing.ledger import record_outcomes, take_up, unseen
+from cylmart.landing.ledger import record_outcomes, take_up_unseen
 from cylmart.schemas import COMPLAINTS
 from cylmart.session import in_parallel
 from cylmart.sources.store import Store, Transaction
@@ -37,7 +37,7 @@ def load_complaint_store(files: DataFrame, store: Store) -> ComplaintLoad:
     one commit, so a run that is repeated or restarted numbers no complaint twice.
     """
     with store.transaction() as transaction:
-        parsed = take_up(transaction, unseen(transaction, files), COMPLAINT_STORE_FORMS)
+        parsed = take_up_unseen(transaction, files, COMPLAINT_STORE_FORMS)
         load, _ = in_parallel(
             store.spark, lambda: _store_complaints(transaction, parsed), lambda: record_outcomes(transaction, parsed)
         )

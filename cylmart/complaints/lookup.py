@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cylmart.choices import choose
 from cylmart.functions.tags import tag_set
 from cylmart.schemas import COMPLAINTS
 from cylmart.sources.tables import Tables
@@ -20,6 +21,5 @@ def find(tables: Tables, serialno: str, complaintid: int) -> DataFrame:
 
 def attribute_of(tables: Tables, serialno: str, attribute: str) -> DataFrame:
     """The complaintid and one attribute of every complaint about a cylinder."""
-    if attribute not in COMPLAINTS.columns:
-        raise ValueError(f"Unknown attribute {attribute!r}; expected one of {', '.join(COMPLAINTS.columns)}")
+    choose("attribute", COMPLAINTS.types, attribute)
     return scan(tables).where(F.col("serialno") == serialno).select(*dict.fromkeys(["complaintid", attribute]))

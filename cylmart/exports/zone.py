@@ -6,7 +6,9 @@ from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cylmart.choices import choose
 from cylmart.functions.dates import Month
+from cylmart.operators.literals import literal_rows
 from cylmart.session import in_parallel
 from cylmart.sources.store import Store
 from cylmart.sources.tables import Table
@@ -29,9 +31,7 @@ class Zone:
         self.store = Store(spark, location)
 
     def table(self, name: str) -> Table:
-        if name not in self.tables:
-            raise ValueError(f"Unknown table {name!r}; expected one of {', '.join(self.tables)}")
-        return self.tables[name]
+        return choose("table", self.tables, name)
 
     def publish(self, rows: Mapping[str, DataFrame], months: Sequence[Month]) -> None:
         """Replace these months of the named tables, and no other, in one pass over each table's rows.
@@ -52,16 +52,29 @@ class Zone:
             for month, (folder,) in sorted(stored.layout(table).folders.items())
         ]
 
-    def holds(self, name: str, month: Month) -> bool:
-        return str(month) in self.store.read().layout(self.table(name)).folders
+    def listing(self) -> DataFrame:
+        """All exports as rows of tablename, month (yyyy-MM), period and folder."""
+        exports = self.published()
+        return literal_rows(
+            self.store.spark,
+            tablename=[export.name for export in exports],
+            month=[str(export.month) for export in exports],
+            period=[export.month.period for export in exports],
+            folder=[export.folder for export in exports],
+        )
+
+    def months(self, name: str) -> list[Month]:
+        """The months that have been published of a table."""
+        table = self.table(name)
+        return [export.month for export in self.published() if export.name == table.name]
 
     def read(self, name: str, *months: Month) -> DataFrame:
         """The rows of these exports with their declared types. No other month's files are opened."""
-        table, stored = self.table(name), self.store.read()
-        for month in months:
-            if str(month) not in stored.layout(table).folders:
-                raise LookupError(f"No {name} export has been published for {month.period}")
-        return stored.months(table, months)
+        published = self.months(name)
+        if missing := set(months) - set(published):
+            others = ", ".join(month.period for month in published) or "none"
+            raise LookupError(f"No {name} export has been published for {min(missing).period}; there are: {others}")
+        return self.store.read().months(self.table(name), months)
 
     def serve(self, name: str, month_name: str, year: int) -> DataFrame:
         """Answer a request such as ('sales', 'august', 2024)."""

@@ -2,7 +2,9 @@
 
 from collections.abc import Iterable
 
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_CHECKED_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
+)
 
 # A JSON number with a fraction or an exponent, and everything up to the next field that holds one.
 _FRACTION = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)"
@@ -27,15 +29,17 @@ def text_fields(body: str, names: Iterable[str]) -> str:
     Names compare exactly, a repeated name keeps its last value, and a value that is not a string is
     given as JSON text.
 
-    `from_json` ignores whatever follows the first value. So the body is read as the first element of an
-    array, and counts only if the second is the end mark put there: the body's own hash, which it cannot
-    contain.
+    `from_json` ignores whatever follows the first value. So the body is put in an array between two marks,
+    and counts only if it is the one element between them. The mark is the body's own hash, which it cannot
+    contain. `from_json` also reads on after an error within a field, but reports that as a corrupt record.
     """
-    fields = ", ".join(f"`{name}`: string" for name in [*names, "_end"])
+    fields = ", ".join(f"`{name}`: string" for name in [*names, "_mark"])
     mark = f"string(xxhash64({body}))"
-    marked = f"""concat('[', {_with_exact_numbers(body)}, ',{{"_end":"', {mark}, '"}}]')"""
-    parsed = f"from_json({marked}, 'array<struct<{fields}>>', {_STANDARD_JSON})"
-    return _once(parsed, "parts", f"if(size(parts) = 2 AND get(parts, 1)._end = {mark}, parts[0], NULL)")
+    fence = f"""concat('{{"_mark":"', {mark}, '"}}')"""
+    fenced = f"""concat('{{"parts":[', {fence}, ',', {_with_exact_numbers(body)}, ',', {fence}, ']}}')"""
+    parsed = f"from_json({fenced}, 'parts array<struct<{fields}>>, corrupt string', {_CHECKED_JSON})"
+    is_fenced = f"size(json.parts) = 3 AND get(json.parts, 0)._mark = {mark} AND get(json.parts, 2)._mark = {mark}"
+    return _once(parsed, "json", f"if(json.corrupt IS NULL AND {is_fenced}, json.parts[1], NULL)")
 
 
 def object_entries(body: str, name: str) -> str:
@@ -44,6 +48,6 @@ def object_entries(body: str, name: str) -> str:
     A repeated key keeps its last value: entries are sorted by key and place, and each is dropped if the
     next has the same key.
     """
-    parsed = f"from_json({_with_exact_numbers(body)}, '`{name}` map<string,string>', {_STANDARD_JSON}).`{name}`"
+    parsed = f"from_json({_with_exact_numbers(body)}, '`{name}` map<string,string>', {_CHECKED_JSON}).`{name}`"
     by_key = f"sort_array(transform(map_entries({parsed}), (entry, place) -> struct(entry.key, place, entry.value)))"
     return _once(by_key, "entries", "filter(entries, (entry, i) -> entry.key IS DISTINCT FROM get(entries, i + 1).key)")

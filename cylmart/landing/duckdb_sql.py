@@ -6,7 +6,8 @@ def _is_integer(text: str) -> str:
 
 
 def _is_written_as(text: str, layout: str) -> str:
-    return f"coalesce(strftime(try_strptime({text}, '{layout}'), '{layout}') = {text} AND {text} BETWEEN '0001' AND ':', false)"
+    parsed = f"try_strptime({text}, '{layout}')"
+    return f"coalesce(strftime({parsed}, '{layout}') = {text} AND year({parsed}) BETWEEN 1 AND 9999, false)"
 
 
 # DuckDB's JSON reader also takes trailing commas, NaN and Infinity, so those are looked for outside strings.

@@ -23,7 +23,7 @@ def run_triage(files: DataFrame, store: Store) -> DataFrame:
     """
     checked = materialize(triage(files).selectExpr("* EXCEPT (body)", "if(reason IS NULL, NULL, body) AS body"))
     with store.transaction() as transaction:
-        new = unseen(transaction, checked)
+        new = unseen(transaction, checked, FORMS)
         in_parallel(
             store.spark,
             lambda: transaction.append(PROCESSED_FILES, new.where("status = 'ok'")),

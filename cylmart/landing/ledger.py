@@ -20,10 +20,19 @@ from cylmart.sources.tables import Tables
 _MAY_PASS_LATER = "startswith(reason, 'unknown_')"
 
 
-def unseen(tables: Tables, files: DataFrame) -> DataFrame:
-    """The files that are neither processed nor in quarantine."""
-    seen = [tables[table].select("filepath") for table in (PROCESSED_FILES, QUARANTINE) if table in tables]
-    return files.join(stack(*seen), "filepath", "left_anti") if seen else files
+def unseen(tables: Tables, files: DataFrame, forms: Sequence[Form]) -> DataFrame:
+    """These forms' files that are neither processed nor in quarantine.
+
+    The landing area keeps every file for good. So the paths alone are compared first, to find how far back
+    the unseen files go, and no older body is shuffled.
+    """
+    files = files.where(in_folders(forms))
+    records = [tables[table].select("filepath") for table in (PROCESSED_FILES, QUARANTINE) if table in tables]
+    if not records:
+        return files
+    new = files.join(stack(*records), "filepath", "left_anti")
+    (earliest,) = new.selectExpr("unix_micros(min(landedat))").first()
+    return new.where("false" if earliest is None else f"landedat >= timestamp_micros({earliest})")
 
 
 def take_up(tables: Tables, new_files: DataFrame, forms: Sequence[Form]) -> DataFrame:
@@ -37,6 +46,11 @@ def take_up(tables: Tables, new_files: DataFrame, forms: Sequence[Form]) -> Data
     return materialize(parse(pending.where(in_folders(forms)), forms))
 
 
+def take_up_unseen(tables: Tables, files: DataFrame, forms: Sequence[Form]) -> DataFrame:
+    """Take up those of the files that no earlier run has recorded."""
+    return take_up(tables, unseen(tables, files, forms), forms)
+
+
 def with_refusals(parsed: DataFrame, *resolved: DataFrame) -> DataFrame:
     """The parsed files, whose `reason` now also covers the names that could not be resolved."""
     if not resolved:

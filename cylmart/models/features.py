@@ -1,7 +1,9 @@
 """The price model's input, and its encoding as indicator columns."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cylmart.operators.grouping import summarize
 from cylmart.operators.ordering import number_rows
 from cylmart.orders.inserts import ACTIVE
 from cylmart.sources.tables import Table
@@ -9,6 +11,8 @@ from cylmart.sources.tables import Table
 # The categorical features in the order of their indicators, each with the column for its indicator's number.
 INDEX_COLUMNS = {"producttype": "typeindex", "productcategory": "categoryindex", "customerid": "customerindex"}
 FEATURES = list(INDEX_COLUMNS)
+# A feature with at most this many values is looked up without shuffling the lines.
+MAX_BROADCAST_VALUES = 100_000
 
 INDICATORS = Table("price_indicators", "feature string, value string, indicator bigint", ("feature", "value"))
 
@@ -23,7 +27,7 @@ def price_features(extract: DataFrame) -> DataFrame:
 def list_indicators(features: DataFrame) -> DataFrame:
     """Number every value of every feature from 0: feature by feature, and in code point order within each.
 
-    There is one for each customer, so the list is a table and never a Python list or a broadcast.
+    There is one for each customer, so the list is a table and never a Python list.
     """
     values = ", ".join(f"{rank}, '{name}', {name}" for rank, name in enumerate(FEATURES))
     levels = features.selectExpr(f"stack({len(FEATURES)}, {values}) AS (rank, feature, value)").dropna().distinct()
@@ -32,8 +36,11 @@ def list_indicators(features: DataFrame) -> DataFrame:
 
 def one_hot(features: DataFrame, indicators: DataFrame) -> DataFrame:
     """Each row with the numbers of its indicators that are 1, and the `width` of all. Unlisted values set none."""
+    sizes = dict(summarize(indicators, ["feature"], size="count(*)").collect())
     encoded = features
     for name, index in INDEX_COLUMNS.items():
-        levels = indicators.where(f"feature = '{name}'").selectExpr(f"value AS {name}", f"indicator AS {index}")
-        encoded = encoded.join(levels, name, "left")
-    return encoded.selectExpr("orderid", "serialno", "price", *INDEX_COLUMNS.values(), f"{indicators.count()}L AS width")
+        values = indicators.where(f"feature = '{name}'").selectExpr(f"value AS {name}", f"indicator AS {index}")
+        is_short = sizes.get(name, 0) <= MAX_BROADCAST_VALUES
+        encoded = encoded.join(F.broadcast(values) if is_short else values, name, "left")
+    width = f"{sum(sizes.values())}L AS width"
+    return encoded.selectExpr("orderid", "serialno", "price", *INDEX_COLUMNS.values(), width)

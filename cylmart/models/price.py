@@ -6,7 +6,7 @@ best split of unordered categories in a regression tree is a cut through their o
 usual price of the same products they have paid. The levels are a table that is joined, however large.
 
 Squared error needs only counts and sums, so Spark first reduces all training lines to one weighted row
-per product, level and fold. Growing the trees then costs the same for any amount of data.
+per product, level and group of customers. Growing the trees then costs the same for any amount of data.
 """
 
 from dataclasses import dataclass
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cylmart.models.features import FEATURES
 from cylmart.operators.grouping import summarize
+from cylmart.operators.joins import stack
 from cylmart.operators.sampling import split_at_random
 from cylmart.session import in_parallel
 from cylmart.sources.scratch import materialize
@@ -25,24 +26,20 @@ from cylmart.sources.scratch import materialize
 SEED = 42
 TEST_SHARE = 0.33
 TREES = 100
-MAX_DEPTH = 8
-FOLDS = 10
+# A tree is deep enough to tell all products apart, and then to split each this many times by level.
+LEVEL_SPLITS = 2
+# Customers fall into this many groups, so that each tree's bootstrap sample has something to choose from.
+CUSTOMER_GROUPS = 8
 
 # A level is this share of the usual price, and they reach this many steps up and down.
 LEVEL_STEP = 0.02
 MAX_LEVEL = 15
-# A mean is pulled toward the usual price as if this many more lines had been sold at that price.
+# The mean of a customer, or of a level, is pulled toward the usual price as if by this many lines at that price.
 PRIOR_LINES = 10
 
-_PRODUCT = ["producttype", "productcategory"]
+PRODUCT = ["producttype", "productcategory"]
 # Structs are equal even where they hold nulls, so joining on one treats null as a value.
-_PRODUCT_KEY = f"struct({', '.join(_PRODUCT)}) AS product"
-
-
-def _level(lines: str, excess: str, expected: str) -> str:
-    """The level of a customer whose lines cost `excess` more than `expected`; 0 without any."""
-    premium = f"try_divide({excess}, {expected}) * ({lines}) / ({lines} + {PRIOR_LINES})"
-    return f"int(least(greatest(coalesce(round({premium} / {LEVEL_STEP}), 0), -{MAX_LEVEL}), {MAX_LEVEL}))"
+_PRODUCT_KEY = f"struct({', '.join(PRODUCT)})"
 
 
 @dataclass(frozen=True)
@@ -52,11 +49,20 @@ class PriceModel:
     customer_levels: DataFrame
 
     def predict(self, features: DataFrame) -> DataFrame:
-        """Add `isnewcustomer` and `prediction`. A new customer is expected to pay the usual price."""
+        """Add `isnewcustomer` and `prediction`. A new customer is expected to pay the usual price.
+
+        The trees are asked once per product and level, and the lines look their answer up.
+        """
+        products = features.select(*PRODUCT).distinct()
+        cases = products.selectExpr("*", f"explode(sequence(-{MAX_LEVEL}, {MAX_LEVEL})) AS level")
+        answers = materialize(self.forest.transform(cases).selectExpr(f"{_PRODUCT_KEY} product", "level", "prediction"))
         levelled = features.join(self.customer_levels, "customerid", "left").selectExpr(
-            *features.columns, "level IS NULL AS isnewcustomer", "coalesce(level, 0) AS level"
+            *features.columns,
+            f"{_PRODUCT_KEY} AS product",
+            "level IS NULL AS isnewcustomer",
+            "coalesce(level, 0) AS level",
         )
-        return self.forest.transform(levelled).selectExpr(*features.columns, "isnewcustomer", "prediction")
+        return levelled.join(answers, ["product", "level"]).select(*features.columns, "isnewcustomer", "prediction")
 
     def save(self, location: str) -> None:
         """Write the forest and the encoding of its features to a new location."""
@@ -72,63 +78,72 @@ class PriceModel:
         return cls(PipelineModel.load(f"{location}/forest"), levels)
 
 
+def _level(lines: str, excess: str, expected: str) -> str:
+    """The level of a customer whose lines cost `excess` more than `expected`; 0 without any."""
+    premium = f"try_divide({excess}, {expected}) * ({lines}) / ({lines} + {PRIOR_LINES})"
+    return f"int(least(greatest(coalesce(round({premium} / {LEVEL_STEP}), 0), -{MAX_LEVEL}), {MAX_LEVEL}))"
+
+
 def _purchases(training: DataFrame) -> DataFrame:
-    """The lines per product, customer and fold, with the product's `usual` price and their `excess` over it."""
+    """The lines per product and customer, what they were `expected` to cost at the `usual` price, and the `excess`.
+
+    The excess counts only up to the expected cost itself. Beyond that a price is mistyped, not negotiated.
+    """
     copies = "copies" if "copies" in training.columns else "1"
-    purchases = materialize(
-        summarize(
-            training,
-            [*FEATURES, f"pmod(xxhash64({SEED}, orderid), {FOLDS}) AS fold"],
-            lines=f"sum({copies})",
-            paid=f"sum(price * {copies})",
-        )
-    ).selectExpr("*", _PRODUCT_KEY)
+    totals = materialize(summarize(training, FEATURES, lines=f"sum({copies})", paid=f"sum(price * {copies})"))
+    purchases = totals.selectExpr("*", f"{_PRODUCT_KEY} AS product")
     usual = summarize(purchases, ["product"], usual="double(sum(paid)) / sum(lines)")
-    return purchases.join(usual, "product").selectExpr(
-        "*", "double(paid) - usual * lines AS excess", "abs(usual) * lines AS expected"
+    return (
+        purchases.join(materialize(usual), "product")
+        .selectExpr("*", "abs(usual) * lines AS expected")
+        .selectExpr("*", "least(greatest(double(paid) - usual * lines, -expected), expected) AS excess")
     )
 
 
 def _weighted_examples(purchases: DataFrame) -> DataFrame:
-    """One row per product, level and fold, with its number of lines as weight and their smoothed mean price.
+    """One row per product, level and group of customers, with its number of lines as weight, and their mean price.
 
-    A line's level comes from its customer's other folds, so that its own price cannot give itself away.
+    A line's level comes from its customer's other lines, so that its own price cannot give itself away.
     """
-    in_other_folds = (
-        f"sum({name}) OVER (PARTITION BY customerid) - sum({name}) OVER (PARTITION BY customerid ORDER BY fold "
-        "RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
-        for name in ("lines", "excess", "expected")
+    other_lines = (
+        f"sum({name}) OVER (PARTITION BY customerid) - {name} / lines" for name in ("lines", "excess", "expected")
     )
-    return summarize(
-        purchases.selectExpr("*", f"{_level(*in_other_folds)} AS level"),
-        [*_PRODUCT, "level", "fold"],
+    groups = summarize(
+        purchases.selectExpr("*", f"{_level(*other_lines)} AS level"),
+        [*PRODUCT, "level", f"pmod(xxhash64(customerid), {CUSTOMER_GROUPS}) AS customergroup"],
         weight="double(sum(lines))",
-        price=f"round(max(usual) + sum(excess) / (sum(lines) + {PRIOR_LINES / FOLDS}), 4)",
+        usual="max(usual)",
+        markup="sum(excess) / sum(lines)",
     )
+    evidence = f"sum(weight) OVER (PARTITION BY {', '.join(PRODUCT)}, level)"
+    price = f"round(usual + markup * {evidence} / ({evidence} + {PRIOR_LINES}), 4)"
+    return groups.selectExpr("* EXCEPT (usual, markup)", f"{price} AS price")
 
 
 def _grow_forest(examples: DataFrame) -> PipelineModel:
-    # The product list, the levels and the folds bound these rows. In a fixed order, the trees are repeatable.
-    examples = materialize(examples.repartition(1).sortWithinPartitions(*_PRODUCT, "level", "fold"))
-    products = examples.selectExpr(f"size(collect_set(struct({', '.join(_PRODUCT)})))").first()[0]
-    if not products:
-        examples = examples.sparkSession.sql("SELECT '' producttype, '' productcategory, 0 level, 1D weight, 0D price")
-    indexed = [f"{name}_index" for name in _PRODUCT]
+    # The product list, the levels and the groups bound these rows. In a fixed order, the trees are repeatable.
+    examples = materialize(examples.repartition("customergroup").sortWithinPartitions(*examples.columns))
+    products, mean_price = examples.selectExpr(
+        f"size(collect_set({_PRODUCT_KEY}))", "coalesce(sum(price * weight) / sum(weight), 0)"
+    ).first()
+    # One line of an unknown product at the mean price gives the trees a branch for such products.
+    unknown = examples.sparkSession.sql("SELECT 0 AS level, 1D AS weight, :price AS price", {"price": mean_price})
+    indexed = [f"{name}_index" for name in PRODUCT]
     forest = RandomForestRegressor(
         labelCol="price",
         weightCol="weight",
         numTrees=TREES,
-        maxDepth=MAX_DEPTH,
-        maxBins=max(products, 2 * MAX_LEVEL + 1) + 1,
+        maxDepth=products.bit_length() + LEVEL_SPLITS,
+        maxBins=max(products, 2 * MAX_LEVEL) + 1,
         featureSubsetStrategy="all",
         seed=SEED,
     )
     stages = [
-        StringIndexer(inputCols=_PRODUCT, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        StringIndexer(inputCols=PRODUCT, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
         VectorAssembler(inputCols=[*indexed, "level"], outputCol="features"),
         forest,
     ]
-    return Pipeline(stages=stages).fit(examples)
+    return Pipeline(stages=stages).fit(stack(examples, unknown))
 
 
 def fit_price_model(training: DataFrame) -> PriceModel:
@@ -149,32 +164,3 @@ def fit_and_predict(features: DataFrame) -> DataFrame:
     """Split the rows, fit on the training share alone, and predict for all: distinct rows with their `copies`."""
     rows = materialize(split_at_random(features, TEST_SHARE, SEED))
     return fit_price_model(rows.where("split = 'train'")).predict(rows).drop("isnewcustomer")
-
-
-def score(predicted: DataFrame) -> DataFrame:
-    """One row: the sizes of the split, and the error and R squared on the test rows.
-
-    baseliner2 is what predicting the product's mean training price achieves, which the forest has to match.
-    """
-    rows = predicted.selectExpr("*", _PRODUCT_KEY)
-    sizes = summarize(rows, ["split"], lines="sum(copies)", mean="double(sum(price * copies)) / sum(copies)").collect()
-    by_split = {size.split: (size.lines, f"double('{size.mean}')") for size in sizes}
-    (train_rows, train_mean), (test_rows, test_mean) = (by_split.get(name, (0, "NULL")) for name in ("train", "test"))
-    usual = summarize(rows.where("split = 'train'"), ["product"], usual="double(sum(price * copies)) / sum(copies)")
-
-    def squared_error(guess: str) -> str:
-        return f"sum(copies * pow(double(price) - {guess}, 2))"
-
-    spread = f"if(min(price) < max(price), {squared_error(test_mean)}, NULL)"
-    return (
-        rows.where("split = 'test'")
-        .join(usual, "product", "left")
-        .selectExpr(
-            f"{train_rows + test_rows}L AS totalrows",
-            f"{train_rows}L AS trainrows",
-            f"{test_rows}L AS testrows",
-            f"sqrt({squared_error('prediction')} / sum(copies)) AS rmse",
-            f"1 - try_divide({squared_error('prediction')}, {spread}) AS r2",
-            f"1 - try_divide({squared_error(f'coalesce(usual, {train_mean})')}, {spread}) AS baseliner2",
-        )
-    )

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cylmart.exports.work import ORDER_EXTRACT, WorkZone, export_orders
 from cylmart.functions.dates import REPORTING_MONTH, Month
 from cylmart.models.features import INDICATORS, list_indicators, one_hot, price_features
-from cylmart.models.price import PriceModel, fit_and_predict, fit_price_model, score
+from cylmart.models.price import PriceModel, fit_and_predict, fit_price_model
 from cylmart.models.replacement import replacement_chances
+from cylmart.models.scoring import score
 from cylmart.operators.sampling import expand_copies
 from cylmart.schemas import COMPLAINTS
 from cylmart.sources.scratch import new_location
@@ -27,7 +28,7 @@ REPLACEMENT_TEST_FROM = REPORTING_MONTH.plus(-2).first_day
 
 def _features(spark: SparkSession, data_dir: str, location: str | None, *months: Month) -> list[DataFrame]:
     work = WorkZone(spark, location)
-    missing = [month for month in months if not work.holds(ORDER_EXTRACT.name, month)]
+    missing = sorted(set(months) - set(work.months(ORDER_EXTRACT.name)))
     if missing:
         export_orders(open_tables(spark, data_dir), work, *missing)
     return [price_features(work.read(ORDER_EXTRACT.name, month)) for month in months]

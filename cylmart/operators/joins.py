@@ -32,6 +32,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how
     return rows.join(summary.hint("rebalance"), keys, how)
 
 
+def in_range_of(rows: DataFrame, other: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose id lies between the lowest and highest in `other`, as a filter that lets a scan skip files."""
+    lowest, highest = other.selectExpr(f"min({id_column})", f"max({id_column})").first()
+    return rows.where("false" if lowest is None else f"{id_column} >= {lowest} AND {id_column} <= {highest}")
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of the parts; a column that a part lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

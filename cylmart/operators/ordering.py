@@ -1,6 +1,6 @@
 """Order-dependent results without sorting a table, or one key's rows, in a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -29,20 +29,23 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, first: int
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], blocks: Sequence[str], order_by: Sequence[str], **amounts: str
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], amounts: Mapping[str, str]
 ) -> DataFrame:
-    """Add each amount's total per key, up to and including each row, in the order of `blocks`, then `order_by`.
+    """Add each amount's total per key, up to and including each row. Only for keys with a bounded number of rows."""
+    so_far = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order_by)} ROWS UNBOUNDED PRECEDING"
+    return rows.selectExpr("*", *(f"sum({amount}) OVER ({so_far}) AS {name}" for name, amount in amounts.items()))
+
+
+def running_totals_in_blocks(
+    rows: DataFrame, keys: Sequence[str], blocks: Sequence[str], order_by: Sequence[str], amounts: Mapping[str, str]
+) -> DataFrame:
+    """Running totals for keys of any size, in the order of `blocks`, then `order_by`.
 
     A window runs within each block, and a second one, over a single row per block, carries the totals
-    from block to block; no task sees more of a key than that. Keys and blocks must not be null.
+    from block to block; no task sees more of a key than that. Keys, blocks and amounts must not be null.
     """
     place = [*keys, *blocks]
-    earlier_blocks = (
-        f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(blocks)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    )
-    so_far = f"PARTITION BY {', '.join(place)} ORDER BY {', '.join(order_by)} ROWS UNBOUNDED PRECEDING"
-    carried = summarize(rows, place, **{name: f"sum({amount})" for name, amount in amounts.items()}).selectExpr(
-        *place, *(f"coalesce(sum({name}) OVER ({earlier_blocks}), 0) AS _carried_{name}" for name in amounts)
-    )
-    totals = (f"_carried_{name} + sum({amount}) OVER ({so_far}) AS {name}" for name, amount in amounts.items())
-    return rows.join(carried, place).selectExpr(*rows.columns, *totals)
+    sums = summarize(rows, place, **{f"_own_{name}": f"sum({amount})" for name, amount in amounts.items()})
+    reached = running_totals(sums, keys, blocks, {f"_reached_{name}": f"_own_{name}" for name in amounts})
+    within = running_totals(rows.join(reached, place), place, order_by, amounts)
+    return within.selectExpr(*rows.columns, *(f"_reached_{name} - _own_{name} + {name} AS {name}" for name in amounts))

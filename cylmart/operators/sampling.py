@@ -24,5 +24,5 @@ def split_at_random(rows: DataFrame, test_share: float, seed: int) -> DataFrame:
 def expand_copies(rows: DataFrame) -> DataFrame:
     """Repeat each row as often as its `copies` says, sharing a much repeated row among many tasks."""
     shares = rows.selectExpr("*", f"explode(sequence(0L, copies - 1, {COPIES_PER_TASK}L)) AS _done").hint("rebalance")
-    repeated = shares.selectExpr("*", f"explode(array_repeat(0, int(least(copies - _done, {COPIES_PER_TASK})))) AS _copy")
-    return repeated.drop("copies", "_done", "_copy")
+    times = f"int(least(copies - _done, {COPIES_PER_TASK}))"
+    return shares.selectExpr("*", f"explode(array_repeat(0, {times})) AS _copy").drop("copies", "_done", "_copy")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import stack
+from cylmart.operators.literals import literal_rows
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -42,7 +43,7 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "*", "lower + sum(times) OVER (PARTITION BY columnname, band ORDER BY value) AS reached"
     )
     # Gives a column without any value its row too.
-    names = rows.sparkSession.sql("SELECT explode(:names) AS columnname", {"names": list(columns)})
+    names = literal_rows(rows.sparkSession, columnname=columns)
     return summarize(
         stack(ranked, names),
         ["columnname"],

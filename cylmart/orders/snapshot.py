@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import stack
+from cylmart.operators.literals import literal_rows
 from cylmart.schemas import ORDER_DATABASE
 from cylmart.session import in_parallel
 from cylmart.sources.jdbc import SqlDatabase
@@ -28,6 +29,6 @@ def _row_hashes(database: Tables, table: Table) -> DataFrame:
 def fingerprints(database: Tables) -> DataFrame:
     """Each table's row count and a checksum of its rows in any order, to compare a copy with its source."""
     # Gives an empty table its row too.
-    names = database.spark.sql("SELECT explode(:names) AS tablename", {"names": [t.name for t in ORDER_DATABASE]})
+    names = literal_rows(database.spark, tablename=[table.name for table in ORDER_DATABASE])
     hashes = stack(*(_row_hashes(database, table) for table in ORDER_DATABASE), names)
     return summarize(hashes, ["tablename"], rowcount="count(rowhash)", checksum="coalesce(sum(rowhash), 0)")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from cylmart.functions.dates import Month, business_day
 from cylmart.functions.numbers import money_sum
 from cylmart.operators.grouping import summarize
+from cylmart.operators.joins import in_range_of
 from cylmart.orders.deliveries import UNAVAILABLE
 from cylmart.orders.job import Intake
 from cylmart.schemas import CUSTOMERS, CYLINDERS, LOGISTICS, ORDER_LINES, ORDERS
@@ -15,16 +16,19 @@ from cylmart.sources.tables import Tables
 LINE_TOTALS = {"linecount": "count(*)", "amount": money_sum("price")}
 
 
-def ordered_in(database: Tables, months: Sequence[Month]) -> Tables:
-    """The database with only these months' orders.
+def with_only(database: Tables, orders: DataFrame) -> Tables:
+    """The database with only these orders.
 
-    Lines carry no date, but ids are given out as orders arrive, so a month's lines lie in a narrow range
-    of ids. Looking that range up lets the scan skip the rest of the largest table instead of shuffling it.
+    Lines carry no date, but ids are given out as orders arrive, so the lines of orders from one period lie
+    in a narrow range of ids. Looking that range up lets the scan skip the rest of the largest table instead
+    of shuffling it.
     """
-    orders = database.months(ORDERS, months)
-    lowest, highest = orders.selectExpr("min(orderid)", "max(orderid)").first()
-    in_range = "false" if lowest is None else f"orderid >= {lowest} AND orderid <= {highest}"
-    return database.with_rows({ORDERS: orders, ORDER_LINES: database[ORDER_LINES].where(in_range)})
+    return database.with_rows({ORDERS: orders, ORDER_LINES: in_range_of(database[ORDER_LINES], orders, "orderid")})
+
+
+def ordered_in(database: Tables, months: Sequence[Month]) -> Tables:
+    """The database with only these months' orders."""
+    return with_only(database, database.months(ORDERS, months))
 
 
 def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 A loan is one cylinder on one delivered order, and a cylinder's loans follow each other by delivery date,
 then order id. The serial for unlabelled tanks has a large share of all loans, so no window here runs over
-a serial's loans: they are first reduced to one row per day, or cut into blocks of bounded size.
+such a serial's loans: they are first reduced to one row per day, or cut into blocks of bounded size.
 """
 
 from datetime import date
@@ -13,12 +13,15 @@ from cylmart.functions.dates import date_id, date_literal
 from cylmart.functions.numbers import ratio
 from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import stack
-from cylmart.operators.ordering import running_totals
+from cylmart.operators.ordering import running_totals, running_totals_in_blocks
 from cylmart.orders.deliveries import delivered_lines, loans
-from cylmart.schemas import CUSTOMERS, CYLINDERS
+from cylmart.schemas import CUSTOMERS, CYLINDERS, ORDER_LINES
+from cylmart.sources.scratch import materialize
 from cylmart.sources.tables import Tables
 
-# One serial's loans of one day are counted in blocks of 2^16 consecutive order ids.
+# No real cylinder is on this many lines.
+BUSY_SERIAL_LINES = 10_000
+# A busy serial's loans of one day are counted in blocks of 2^16 consecutive order ids.
 ORDER_BLOCK_BITS = 16
 
 _KIND = ["productid", "cylindertypeid"]
@@ -79,15 +82,10 @@ def turnaround(database: Tables) -> DataFrame:
     )
 
 
-def double_bookings(database: Tables) -> DataFrame:
-    """The loans made while the records show the same cylinder still out, and on how many earlier loans.
-
-    Instead of pairing loans, each delivery adds one to a running count and each pick-up takes one away.
-    A day's pick-ups come before its deliveries.
-    """
-    block = f"shiftright(orderid, {ORDER_BLOCK_BITS})"
-    events = (
-        loans(database)
+def _loan_events(database: Tables, lines: DataFrame) -> DataFrame:
+    """A row for each delivery of these lines and each later pick-up, with the `change` in the loans that are out."""
+    return (
+        loans(database.with_rows({ORDER_LINES: lines}))
         .selectExpr("*", "explode(if(pickupdate > deliverydate, array(true, false), array(true))) AS isdelivery")
         .selectExpr(
             "serialno",
@@ -95,14 +93,26 @@ def double_bookings(database: Tables) -> DataFrame:
             "customerid",
             "isdelivery",
             "if(isdelivery, deliverydate, pickupdate) AS day",
-            f"{block} AS block",
+            f"shiftright(orderid, {ORDER_BLOCK_BITS}) AS block",
             f"if(isdelivery, int({_LASTS}), -1) AS change",
             "int(pickupdate IS NULL) AS lost",
         )
     )
-    counted = running_totals(
-        events, ["serialno"], ["day", "isdelivery", "block"], ["orderid"], totalout="change", totallost="lost"
-    )
+
+
+def double_bookings(database: Tables, busy_from: int = BUSY_SERIAL_LINES) -> DataFrame:
+    """The loans made while the records show the same cylinder still out, and on how many earlier loans.
+
+    Instead of pairing loans, each delivery adds one to a running count and each pick-up takes one away.
+    A day's pick-ups come before its deliveries. Serials with `busy_from` lines or more are counted in blocks.
+    """
+    lines, order = database[ORDER_LINES], ["day", "isdelivery", "block", "orderid"]
+    busy = materialize(summarize(lines, ["serialno"], lines="count(*)").where(f"lines >= {busy_from}"))
+    amounts = {"totalout": "change", "totallost": "lost"}
+    counted = running_totals(_loan_events(database, lines.join(busy, "serialno", "anti")), ["serialno"], order, amounts)
+    if not busy.isEmpty():
+        events = materialize(_loan_events(database, lines.join(busy, "serialno", "semi")))
+        counted = counted.unionByName(running_totals_in_blocks(events, ["serialno"], order[:-1], order[-1:], amounts))
     return counted.where("isdelivery AND totalout > change").selectExpr(
         "serialno",
         "orderid",
@@ -134,5 +144,8 @@ def daily_inventory(database: Tables, first_day: date, last_day: date) -> DataFr
     days = summarize(stack(calendar, changes), [*_KIND, "day"], cylinders="max(cylinders)", departed="sum(departed)")
     out = f"coalesce(sum(departed) OVER (PARTITION BY {', '.join(_KIND)} ORDER BY day), 0)"
     return days.selectExpr(
-        f"{date_id('day')} AS dateid", *_KIND, f"cylinders - {out} AS availablequantity", f"{out} AS unavailablequantity"
+        f"{date_id('day')} AS dateid",
+        *_KIND,
+        f"cylinders - {out} AS availablequantity",
+        f"{out} AS unavailablequantity",
     )

@@ -21,7 +21,7 @@ from cylmart.warehouse.facts import sales_fact, sales_lines
 
 def _published(spark: SparkSession, data_dir: str, location: str | None, name: str, month: Month) -> DataFrame:
     gold = GoldZone(spark, location)
-    if not gold.holds(name, month):
+    if month not in gold.months(name):
         export_facts(DerivedWarehouse(open_tables(spark, data_dir)), gold, [month], [name])
     return gold.read(name, month)
 

@@ -156,3 +156,13 @@ DIMENSIONS = {
 }
 FACTS = {"sales": SALES_FACT, "inventory": INVENTORY_FACT, "logistics": LOGISTICS_FACT}
 WAREHOUSE = (*DIMENSIONS.values(), DATE_DIMENSION, *FACTS.values())
+
+STORED_TABLES = (
+    PROCESSED_FILES,
+    QUARANTINE,
+    *ORDER_DATABASE,
+    DOCUMENT_REFERENCES,
+    DELIVERY_REPORTS,
+    COMPLAINTS,
+    *WAREHOUSE,
+)

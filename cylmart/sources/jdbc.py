@@ -5,10 +5,29 @@ from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cylmart.schemas import CODES, ORDERS
 from cylmart.sources.tables import Table
 
 _SNAPSHOT_ID = re.compile(r"[0-9A-Fa-f-]+")
 
+# The server has a table for each code list, and does not record on which day an order was loaded.
+_COMPOSED_TABLES = {
+    CODES: """
+        SELECT cylindertypeid AS codeid, 'cylindertype' AS listname, cylindertype AS codename,
+               NULL AS codedescription, cylindervolume FROM cylindertype
+        UNION ALL SELECT paymentid, 'payment', paymenttype, paymentdescription, NULL FROM payment
+        UNION ALL SELECT salespersonid, 'salesperson', salespersonname, NULL, NULL FROM salesperson
+    """,
+    ORDERS: "SELECT customerorder.*, orderdate AS loaddate FROM customerorder",
+}
+
+
+def server_table(table: Table) -> str:
+    """What stands for a table after FROM in the server's SQL."""
+    if table in _COMPOSED_TABLES:
+        return f"({_COMPOSED_TABLES[table]}) {table.name}"
+    return table.name.removeprefix("oltp_")
+
 
 @dataclass(frozen=True)
 class SqlDatabase:
@@ -29,7 +48,7 @@ class SqlDatabase:
         column = table.columns[0]
         bounds = (None, None)
         if table.types[column] == "bigint":
-            query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table.name}"
+            query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {server_table(table)}"
             bounds = self.spark.read.load(format="jdbc", url=self.url, query=query, **self.options).first()
         return table.conform(self.spark.read.load(format="jdbc", **self.read_options(table, *bounds)))
 
@@ -45,7 +64,7 @@ class SqlDatabase:
 
     def read_options(self, table: Table, lowest: int | None, highest: int | None) -> dict[str, str]:
         """The options for reading a table whose first column lies between these bounds, if it has any."""
-        options = {"url": self.url, "dbtable": table.name, "fetchsize": str(self.fetch_size), **self.options}
+        options = {"url": self.url, "dbtable": server_table(table), "fetchsize": str(self.fetch_size), **self.options}
         if lowest is None:
             return options
         return {

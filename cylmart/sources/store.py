@@ -7,6 +7,7 @@ of it, and a run that was interrupted is simply started again. Nothing is ever o
 """
 
 import json
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
@@ -19,6 +20,8 @@ from cylmart.sources import files
 from cylmart.sources.scratch import new_location
 from cylmart.sources.tables import ALL_MONTHS, FORMAT_OPTIONS, Layout, Table, Tables
 
+log = logging.getLogger(__name__)
+
 _COMMITS = "_commits"
 _MONTH_PREFIX = "month="
 _PLAIN_SUFFIX = ".parquet"
@@ -95,6 +98,7 @@ class Store:
             files.create_text(self.spark, f"{self.location}/{_COMMITS}/{version:010d}.json", text)
         except FileExistsError as error:
             raise ConcurrentRunError(f"Version {version} of {self.location} was committed by another run") from error
+        log.info("Committed version %d of %s", version, self.location)
 
 
 class Transaction(Tables):
@@ -145,13 +149,23 @@ class Transaction(Tables):
         changes.selectExpr("*", f"{len(layout.changes)} AS _change").write.parquet(folder)
         self.layouts[table.name] = Layout(layout.folders, [*layout.changes, folder])
         if len(layout.changes) + 1 >= MAX_CHANGE_FOLDERS:
-            self.compact(table)
+            self._merge_changes(table)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table from its many appends and changes into few well-sized files."""
         rows = self[table]
         self.replace(table, rows if table.filed_by else rows.hint("rebalance"))
 
+    def _merge_changes(self, table: Table) -> None:
+        """Rewrite the months that have changes, or all of a table that is not filed by month."""
+        folders = self.layout(table).folders
+        if ALL_MONTHS in folders or table.filed_by not in table.key:
+            self.compact(table)
+            return
+        months = table.months_in(self._changes(table))
+        untouched = {month: paths for month, paths in folders.items() if Month.parse(month) not in months}
+        self.layouts[table.name] = Layout(untouched | self._write(table, self.months(table, months)))
+
     def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
         folder, rows = self._new_folder(table), table.conform(rows)
         if table.filed_by is None:

@@ -129,13 +129,16 @@ class Tables:
         rows = self._scan(table, layout.paths(months))
         if not layout.changes:
             return rows
-        changes = self._scan(Table(table.name, f"{table.schema}, _removed boolean, _change int"), layout.changes)
-        latest = changes
+        latest = changes = self._changes(table)
         if len(layout.changes) > 1:
             age = f"rank() OVER (PARTITION BY {', '.join(table.key)} ORDER BY _change DESC)"
             latest = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
         return absent_from(rows, changes, table.key).union(latest.where("NOT _removed").selectExpr(*table.columns))
 
+    def _changes(self, table: Table) -> DataFrame:
+        marked = Table(table.name, f"{table.schema}, _removed boolean, _change int")
+        return self._scan(marked, self.layout(table).changes)
+
     def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
         """The rows in these folders, whose files are listed only once."""
         if not paths:

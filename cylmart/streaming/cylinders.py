@@ -11,6 +11,7 @@ from cylmart.landing.ledger import record_outcomes, take_up
 from cylmart.operators.grouping import summarize
 from cylmart.orders.deliveries import changed_logistics, latest_reports, loans, with_status, write_statuses
 from cylmart.orders.lookups import resolve_reports
+from cylmart.orders.views import with_only
 from cylmart.schemas import CYLINDERS, DELIVERY_REPORTS, LOGISTICS, ORDER_LINES, ORDERS
 from cylmart.session import in_parallel
 from cylmart.sources.scratch import materialize
@@ -37,11 +38,17 @@ def count_open_orders(transaction: Transaction) -> None:
 
 def _move_counts(transaction: Transaction, changed: DataFrame) -> None:
     was_open = "previous.deliverydate IS NOT NULL AND previous.pickupdate IS NULL"
-    steps = changed.selectExpr("logisticsid", f"int(pickupdate IS NULL) - int({was_open}) AS step")
-    lines = transaction[ORDER_LINES].join(transaction[ORDERS].join(steps, "logisticsid"), "orderid")
-    moves = summarize(lines.select("serialno", "orderid", "step").distinct(), ["serialno"], step="sum(step)")
+    states = changed.selectExpr("logisticsid", "pickupdate IS NULL AS isopen", f"{was_open} AS wasopen")
+    orders = transaction[ORDERS].select("orderid", "logisticsid").join(states, "logisticsid")
+    reported = with_only(transaction, materialize(orders))
+    moves = summarize(
+        reported[ORDER_LINES].join(reported[ORDERS], "orderid"),
+        ["serialno"],
+        opened="count(DISTINCT orderid) FILTER (WHERE isopen)",
+        closed="count(DISTINCT orderid) FILTER (WHERE wasopen)",
+    )
     counts = moves.join(transaction[OPEN_ORDERS], "serialno", "left")
-    _set_counts(transaction, counts.selectExpr("serialno", "coalesce(openorders, 0) + step AS openorders"))
+    _set_counts(transaction, counts.selectExpr("serialno", "coalesce(openorders, 0) + opened - closed AS openorders"))
 
 
 def apply_deliveries(transaction: Transaction, files: DataFrame) -> None:

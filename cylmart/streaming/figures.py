@@ -7,8 +7,8 @@ from cylmart.functions.numbers import money
 from cylmart.functions.tags import named_faults
 from cylmart.landing.forms import ARRIVAL, ARRIVED, COMPLAINT_FORM, ORDER_FORM, accepted, read_documents
 from cylmart.operators.grouping import first_per_key, summarize
-from cylmart.operators.joins import stack
-from cylmart.schemas import ORDER_LINES, SALES_FACT
+from cylmart.operators.joins import in_range_of, stack
+from cylmart.schemas import ORDER_LINES, ORDERS, SALES_FACT
 from cylmart.session import in_parallel
 from cylmart.sources.scratch import materialize
 from cylmart.sources.store import Transaction
@@ -39,7 +39,8 @@ COMPLAINT_TRENDS = Table(
 
 def add_sales(transaction: Transaction, lines: DataFrame) -> None:
     """Add new order lines to their groups of the sales fact, which keeps one row per group."""
-    accumulate(transaction, SALES_FACT, sales_lines(transaction.with_rows({ORDER_LINES: lines})))
+    batch = transaction.with_rows({ORDER_LINES: lines, ORDERS: in_range_of(transaction[ORDERS], lines, "orderid")})
+    accumulate(transaction, SALES_FACT, sales_lines(batch))
 
 
 def _counted_as_original(orders: DataFrame, sign: int) -> DataFrame:
@@ -61,8 +62,8 @@ def count_intake(transaction: Transaction, files: DataFrame) -> None:
     before its order's known original, that one is moved back.
     """
     total = f"aggregate(lines, {money('0')}, (total, line) -> {money('total + line.price')})"
-    orders = accepted(read_documents(files, ORDER_FORM)).selectExpr("*", "size(lines) AS cylinders", f"{total} AS amount")
-    orders = materialize(ORIGINAL_ORDERS.conform(orders))
+    forms = accepted(read_documents(files, ORDER_FORM))
+    orders = materialize(ORIGINAL_ORDERS.conform(forms.selectExpr("*", "size(lines) cylinders", f"{total} amount")))
     key, known = list(ORIGINAL_ORDERS.key), transaction[ORIGINAL_ORDERS]
     holders = known.selectExpr(*key, f"{ARRIVED} AS held", "struct(landedat, branchname, cylinders, amount) AS holder")
     contest = first_per_key(orders, key, ARRIVAL).join(holders, key, "left")
@@ -84,8 +85,8 @@ def count_trends(transaction: Transaction, files: DataFrame) -> None:
     faults = accepted(read_documents(files, COMPLAINT_FORM)).selectExpr(
         "date(complaintdate) AS day", f"explode({named_faults('chiefcomplaints')}) AS tag", "serialno"
     )
-    windows = faults.selectExpr("*", f"explode(sequence(0, {TREND_DAYS - 1})) AS age")
-    counts = materialize(summarize(windows, ["date_add(day, age) AS lastday", "tag", "serialno"], complaints="count(*)"))
+    ages = faults.selectExpr("*", f"explode(sequence(0, {TREND_DAYS - 1})) AS age")
+    counts = materialize(summarize(ages, ["date_add(day, age) AS lastday", "tag", "serialno"], complaints="count(*)"))
     unseen = counts
     if TREND_CYLINDERS in transaction:
         seen = transaction.months(TREND_CYLINDERS, TREND_CYLINDERS.months_in(counts))

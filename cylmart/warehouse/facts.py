@@ -4,10 +4,11 @@ The `_lines` functions give a fact before it is grouped. A report that only adds
 from those and skip the shuffle by the fact's own key, which is almost as large as the lines themselves.
 
 No join is hinted. Spark broadcasts a side only if its size allows, and otherwise splits the partitions
-of hot serials. Orders are joined last, so that an order's lines meet in one task and are partly
-summed there.
+of hot serials. Everything about an order is joined to it before it meets its lines, and that join comes
+last, so that an order's lines end up in one task and are partly summed there.
 """
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -26,45 +27,48 @@ from cylmart.schemas import (
     ORDERS,
     SALES_FACT,
 )
-from cylmart.sources.tables import Tables
+from cylmart.sources.tables import Table, Tables
 
 SALES_TOTALS = {"quantity": "sum(quantity)", "revenue": money_sum("revenue")}
 LOGISTICS_TOTALS = {"deliveryquantity": "sum(deliveryquantity)", "pickupquantity": "sum(pickupquantity)"}
 
 
 def _lines_of(database: Tables, orders: DataFrame) -> DataFrame:
-    """The lines of these orders whose cylinder and branch are known. The areaid is the branch's."""
-    return (
-        database[ORDER_LINES]
-        .join(database[CYLINDERS], "serialno")
-        .join(orders.selectExpr("*", f"{date_id('orderdate')} AS dateid"), "orderid")
-        .join(database[BRANCHES], "branchid")
-    )
+    """The lines of these orders whose cylinder is known."""
+    dated = orders.selectExpr("*", f"{date_id('orderdate')} AS dateid")
+    return database[ORDER_LINES].join(database[CYLINDERS], "serialno").join(dated, "orderid")
+
+
+def _grouped(lines: DataFrame, fact: Table, totals: Mapping[str, str]) -> DataFrame:
+    """Sum lines by the fact's key. The date stands in for its dateid, since text is dearer to hash and to shuffle."""
+    groups = summarize(lines, ["orderdate", *fact.key[1:]], **totals)
+    return groups.selectExpr(f"{date_id('orderdate')} AS dateid", *fact.columns[1:])
 
 
 def sales_lines(database: Tables) -> DataFrame:
-    """A row in the sales fact's layout, with its order's loaddate, for every line sold in a known area."""
-    lines = _lines_of(database, database[ORDERS]).join(database[AREAS], "areaid")
-    return lines.selectExpr(*SALES_FACT.key, "1L AS quantity", "price AS revenue", "loaddate")
+    """A row in the sales fact's layout, with its order's dates, for every line sold by a branch in a known area."""
+    orders = database[ORDERS].join(database[BRANCHES], "branchid").join(database[AREAS], "areaid")
+    lines = _lines_of(database, orders)
+    return lines.selectExpr(*SALES_FACT.key, "1L AS quantity", "price AS revenue", "orderdate", "loaddate")
 
 
 def sales_fact(database: Tables) -> DataFrame:
-    """Cylinders sold and their revenue, which is null where no line has a price."""
-    return summarize(sales_lines(database), SALES_FACT.key, **SALES_TOTALS)
+    """Cylinders sold and their revenue, which is null where no line has a price. The area is the branch's."""
+    return _grouped(sales_lines(database), SALES_FACT, SALES_TOTALS)
 
 
 def logistics_lines(database: Tables) -> DataFrame:
-    """A row in the logistics fact's layout for every line of an order that has a logistics row."""
-    orders = database[ORDERS].join(database[LOGISTICS], "logisticsid")
+    """A row in the logistics fact's layout for every line of an order that has a branch and a logistics row."""
+    orders = database[ORDERS].join(database[LOGISTICS], "logisticsid").join(database[BRANCHES], "branchid")
     orders = orders.selectExpr("*", "deliverydate <=> orderdate AS delivered", "pickupdate <=> orderdate AS pickedup")
     return _lines_of(database, orders).selectExpr(
-        *LOGISTICS_FACT.key, "bigint(delivered) AS deliveryquantity", "bigint(pickedup) AS pickupquantity"
+        *LOGISTICS_FACT.key, "bigint(delivered) AS deliveryquantity", "bigint(pickedup) AS pickupquantity", "orderdate"
     )
 
 
 def logistics_fact(database: Tables) -> DataFrame:
     """Cylinders delivered, and cylinders picked up, on the very day that they were ordered."""
-    return summarize(logistics_lines(database), LOGISTICS_FACT.key, **LOGISTICS_TOTALS)
+    return _grouped(logistics_lines(database), LOGISTICS_FACT, LOGISTICS_TOTALS)
 
 
 def inventory_fact(database: Tables, run_date: date | None = None) -> DataFrame:

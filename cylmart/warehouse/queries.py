@@ -86,8 +86,10 @@ def star_query_json(spark: SparkSession, data_dir: str, output: str | None = Non
     location = output or new_location(spark, "answer")
     write_answer(star_adhoc_select(spark, data_dir, f"SELECT * FROM {SALES_FACT.name}"), location)
     columns, items = read_answer(spark, location)
-    keys = (f"CAST(fields[{columns.index(name)}] AS {SALES_FACT.types[name]}) AS {name}" for name in SALES_FACT.key)
-    return items.selectExpr("from_json(item, 'array<string>') AS fields", "item").selectExpr(*keys, "item")
+    # The fact's values are all digits or null, so cutting at commas reads them at a fraction of a parser's cost.
+    fields = items.selectExpr("""split(translate(item, '[]"', ''), ',') AS fields""", "item")
+    keys = (f"try_cast(fields[{columns.index(name)}] AS {SALES_FACT.types[name]}) AS {name}" for name in SALES_FACT.key)
+    return fields.selectExpr(*keys, "item")
 
 
 def warehouse_catalog(spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE) -> DataFrame:

@@ -79,6 +79,10 @@ def frame(spark: SparkSession, table: Table | str, rows: Iterable[tuple]) -> Dat
     return spark.createDataFrame(arrow_table(Table("rows", table) if isinstance(table, str) else table, list(rows)))
 
 
+def landed(spark: SparkSession, *files: tuple) -> DataFrame:
+    return frame(spark, LANDING_FILES, files)
+
+
 def add_rows(folder: Path | str, table: Table, rows: Sequence[tuple]) -> None:
     """Add one more file to <folder>/<table>.parquet."""
     target = Path(folder, f"{table.name}.parquet")

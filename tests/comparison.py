@@ -1,12 +1,18 @@
 """Comparing a DataFrame with what DuckDB makes of the same tables."""
 
 import math
+from collections.abc import Callable, Mapping
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from cylmart.sources.tables import Table, Tables
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL over the <table>.parquet entries of a folder, each a file or a folder of files."""
@@ -57,6 +63,17 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """These columns, or all, as tuples in ascending order with nulls first."""
+    """These columns, or all, as tuples in ascending order with nulls first. Dates and decimals become text."""
     rows = (frame.selectExpr(*columns) if columns else frame).collect()
-    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
+    plain = (tuple(str(value) if isinstance(value, date | Decimal) else value for value in row) for row in rows)
+    return sorted(plain, key=lambda row: [(value is not None, value) for value in row])
+
+
+def contents(tables: Tables, *declared: Table) -> dict[str, list[tuple]]:
+    return {table.name: rows_of(tables[table]) for table in declared}
+
+
+def each_query(statements: Mapping[Callable, str]):
+    """Run a test once for each `query`, with the `sql` that states its result."""
+    names = [query.__name__ for query in statements]
+    return pytest.mark.parametrize(("query", "sql"), list(statements.items()), ids=names)

@@ -1,8 +1,12 @@
 import os
+from pathlib import Path
 
 import pytest
 
 from cylmart.session import build_session
+from cylmart.sources.store import Store
+from tests.builders import SMALL_BUSINESS, write_tables
+from tests.odd_business import odd_business
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -20,3 +24,49 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture
+def configure(spark):
+    """A function that changes the session's settings until the test ends."""
+    before = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_business())
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def small_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("small"), SMALL_BUSINESS)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def database(spark, small_dir, tmp_path) -> Store:
+    """A new store that starts from the small business."""
+    return Store(spark, str(tmp_path / "database"), seed=small_dir)

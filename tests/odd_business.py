@@ -54,7 +54,7 @@ FIXED_TABLES = {
         (6, "Lost", None, 99),
         (7, "Annex", None, 1),
     ],
-    PRODUCTS: [(1, "Oxygen", "Medical"), (2, "Oxygen", None), (3, None, "Medical"), (4, "argon", ""), (5, "Neon", None)],
+    PRODUCTS: [(1, "Oxygen", "Medical"), (2, "Oxygen", None), (3, None, "Medical"), (4, "argon", ""), (5, "Ne", None)],
     DRIVERS: [
         (2, "Courier Two", None, None, None),
         (1, "Courier Two", "2020-01-01", "L-1", 2),
