@@ -8,7 +8,7 @@ from cylmart.audits.orders import reused_document_numbers, sales_coverage
 from cylmart.functions.dates import REPORTING_DATE
 from cylmart.schemas import CUSTOMERS
 from cylmart.sources.store import open_tables
-from cylmart.warehouse.derived import DerivedWarehouse
+from cylmart.warehouse.derived import open_warehouse
 from cylmart.warehouse.facts import logistics_lines, sales_lines
 
 
@@ -20,7 +20,7 @@ def facts_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids in the facts that no dimension has, and how many rows an analyst's join loses by each."""
-    return orphan_keys(DerivedWarehouse(open_tables(spark, data_dir), REPORTING_DATE))
+    return orphan_keys(open_warehouse(spark, data_dir, REPORTING_DATE))
 
 
 def sales_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

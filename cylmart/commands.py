@@ -16,6 +16,7 @@ from cylmart.exports.gold import GoldZone, export_facts, export_gold
 from cylmart.exports.old_layout import read_old_export
 from cylmart.exports.work import WorkZone, export_work
 from cylmart.functions.dates import Month
+from cylmart.operators.literals import literal_rows
 from cylmart.orders.job import load_order_database
 from cylmart.orders.snapshot import copy_order_database, fingerprints
 from cylmart.plans import closing
@@ -27,7 +28,7 @@ from cylmart.streaming.catalog import LANDING_STREAMS, STREAM_TABLES
 from cylmart.streaming.figures import SALES_STREAM
 from cylmart.warehouse import job as warehouse_job
 from cylmart.warehouse.json_rows import write_answer
-from cylmart.warehouse.sql_access import register_views, run_select
+from cylmart.warehouse.sql_access import describe_table, list_dimensions, list_facts, register_views, run_select
 
 log = logging.getLogger(__name__)
 
@@ -102,6 +103,12 @@ def import_old_export(spark: SparkSession, path: str, table: str, gold: str) ->
     zone.publish({table: rows}, zone.table(table).months_in(rows))
 
 
+def list_tables(spark: SparkSession) -> DataFrame:
+    """The dimensions and facts that SQL can name, with their columns."""
+    names = list_dimensions() + list_facts()
+    return literal_rows(spark, tablename=names, columnnames=[", ".join(describe_table(name)) for name in names])
+
+
 def select(spark: SparkSession, warehouse: str, text: str) -> DataFrame:
     """Answer one read-only SQL query over the stored warehouse."""
     register_views(open_tables(spark, warehouse))

@@ -1,7 +1,8 @@
 """Named reports on the order database in `data_dir`.
 
-Those about a month's published file read it from the gold zone at `gold`, where it is published first
-if it is not there yet.
+Those that need only facts and dimensions also take a stored warehouse as `data_dir`, which spares them
+the joins. Those about a month's published file read it from the gold zone at `gold`, where it is
+published first if it is not there yet.
 """
 
 from datetime import date
@@ -12,24 +13,31 @@ from cylmart.exports.gold import GoldZone, export_facts
 from cylmart.functions.dates import REPORTING_DATE, REPORTING_MONTH, Month
 from cylmart.operators.statistics import describe
 from cylmart.reports import cylinders, deliveries, sales
-from cylmart.schemas import AREAS, BRANCHES, CUSTOMER_DIMENSION, INVENTORY_FACT, LOGISTICS_FACT, PRODUCTS, SALES_FACT
+from cylmart.schemas import (
+    AREA_DIMENSION,
+    BRANCH_DIMENSION,
+    CUSTOMER_DIMENSION,
+    INVENTORY_FACT,
+    LOGISTICS_FACT,
+    PRODUCT_DIMENSION,
+    SALES_FACT,
+)
 from cylmart.sources.store import Store, open_tables
-from cylmart.warehouse.derived import DerivedWarehouse
-from cylmart.warehouse.dimensions import dimension
-from cylmart.warehouse.facts import sales_fact, sales_lines
+from cylmart.warehouse.derived import open_warehouse, sales_groups, sales_to_sum
+from cylmart.warehouse.facts import sales_lines
 
 
 def _published(spark: SparkSession, data_dir: str, location: str | None, name: str, month: Month) -> DataFrame:
     gold = GoldZone(spark, location)
     if month not in gold.months(name):
-        export_facts(DerivedWarehouse(open_tables(spark, data_dir)), gold, [month], [name])
+        export_facts(open_warehouse(spark, data_dir), gold, [month], [name])
     return gold.read(name, month)
 
 
 def describe_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact summary statistics of a sales fact row's revenue, over all history and all known products."""
-    database = open_tables(spark, data_dir)
-    return describe(sales_fact(database).join(database[PRODUCTS], "productid"), ["revenue"])
+    warehouse = open_warehouse(spark, data_dir)
+    return describe(sales_groups(warehouse).join(warehouse[PRODUCT_DIMENSION], "productid"), ["revenue"])
 
 
 def describe_sales(
@@ -62,32 +70,32 @@ def sales_preview(
 
 def avg_revenue_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean revenue of a sales fact row for each gas, lowest first."""
-    database = open_tables(spark, data_dir)
-    return sales.average_revenue_by(sales_fact(database), database[PRODUCTS], "producttype")
+    warehouse = open_warehouse(spark, data_dir)
+    return sales.average_revenue_by(sales_groups(warehouse), warehouse[PRODUCT_DIMENSION], "producttype")
 
 
 def avg_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean revenue of a sales fact row for each product category, lowest first."""
-    database = open_tables(spark, data_dir)
-    return sales.average_revenue_by(sales_fact(database), database[PRODUCTS], "productcategory")
+    warehouse = open_warehouse(spark, data_dir)
+    return sales.average_revenue_by(sales_groups(warehouse), warehouse[PRODUCT_DIMENSION], "productcategory")
 
 
 def revenue_by_area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by the selling branch's barangay, city, province and region, and for the whole business."""
-    database = open_tables(spark, data_dir)
-    return sales.area_rollup(sales_lines(database), database[AREAS])
+    warehouse = open_warehouse(spark, data_dir)
+    return sales.area_rollup(sales_to_sum(warehouse), warehouse[AREA_DIMENSION])
 
 
 def branch_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each branch's revenue per month, its growth on the month before, and its total for the year so far."""
-    database = open_tables(spark, data_dir)
-    return sales.branch_growth(sales_lines(database), database[BRANCHES])
+    warehouse = open_warehouse(spark, data_dir)
+    return sales.branch_growth(sales_to_sum(warehouse), warehouse[BRANCH_DIMENSION])
 
 
 def top_customers_by_salesperson(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Each salesperson's best customers, and how much of their revenue depends on each."""
-    database = open_tables(spark, data_dir)
-    return sales.top_customers(sales_lines(database), dimension(database, CUSTOMER_DIMENSION), count)
+    warehouse = open_warehouse(spark, data_dir)
+    return sales.top_customers(sales_to_sum(warehouse), warehouse[CUSTOMER_DIMENSION], count)
 
 
 def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,8 +106,8 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of a sales fact row's revenue for each gas, without sorting the history."""
-    database = open_tables(spark, data_dir)
-    return sales.revenue_quantiles(sales_fact(database), database[PRODUCTS])
+    warehouse = open_warehouse(spark, data_dir)
+    return sales.revenue_quantiles(sales_groups(warehouse), warehouse[PRODUCT_DIMENSION])
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Sales reports.
 
-`fact` is the sales fact with one row per group; from a stored fact, take `current_sales` first. `sales`
-may be of any grain, single lines included, because those reports only add it up.
+`fact` is the sales fact with one current row per group. `sales` may be of any grain, single lines included,
+because those reports only add it up.
 """
 
 from pyspark.sql import DataFrame

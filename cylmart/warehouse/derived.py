@@ -3,14 +3,16 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from cylmart.functions.dates import Month, business_today
 from cylmart.orders.views import ordered_in
 from cylmart.schemas import DATE_DIMENSION, INVENTORY_FACT, LOGISTICS_FACT, SALES_FACT
+from cylmart.sources.store import open_tables
 from cylmart.sources.tables import Table, Tables
 from cylmart.warehouse.dimensions import date_dimension, dimension
-from cylmart.warehouse.facts import inventory_fact, logistics_fact, sales_fact
+from cylmart.warehouse.facts import inventory_fact, logistics_fact, sales_fact, sales_lines
+from cylmart.warehouse.history import current_sales
 
 _ORDER_FACTS = {SALES_FACT: sales_fact, LOGISTICS_FACT: logistics_fact}
 
@@ -42,3 +44,20 @@ class DerivedWarehouse:
 
 
 Warehouse = Tables | DerivedWarehouse
+
+
+def open_warehouse(spark: SparkSession, location: str, run_date: date | None = None) -> Warehouse:
+    """The stored warehouse at a location, or the one that an order database there gives on the run date."""
+    tables = open_tables(spark, location)
+    return tables if DATE_DIMENSION in tables else DerivedWarehouse(tables, run_date)
+
+
+def sales_groups(warehouse: Warehouse) -> DataFrame:
+    """The sales fact with one current row per group."""
+    sales = warehouse[SALES_FACT]
+    return sales if isinstance(warehouse, DerivedWarehouse) else current_sales(sales).select(*SALES_FACT.columns)
+
+
+def sales_to_sum(warehouse: Warehouse) -> DataFrame:
+    """The cheapest rows that add up to the current sales: single lines, if the fact would have to be grouped."""
+    return sales_lines(warehouse.database) if isinstance(warehouse, DerivedWarehouse) else sales_groups(warehouse)

@@ -8,7 +8,7 @@ from cylmart.functions.dates import REPORTING_DATE
 from cylmart.schemas import DATE_DIMENSION, SALES_FACT, SALES_VERSIONS
 from cylmart.sources.scratch import new_location
 from cylmart.sources.store import Store, open_tables
-from cylmart.warehouse.derived import DerivedWarehouse
+from cylmart.warehouse.derived import DerivedWarehouse, open_warehouse
 from cylmart.warehouse.dimensions import date_dimension
 from cylmart.warehouse.facts import inventory_fact, logistics_fact, sales_fact
 from cylmart.warehouse.history import replay_sales
@@ -72,7 +72,7 @@ def star_adhoc_select(
     spark: SparkSession, data_dir: str, text: str = REGIONAL_SALES, run_date: date = REPORTING_DATE
 ) -> DataFrame:
     """Answer any read-only SQL over the warehouse; by default, monthly sales by region and kind of customer."""
-    register_views(DerivedWarehouse(open_tables(spark, data_dir), run_date))
+    register_views(open_warehouse(spark, data_dir, run_date))
     return run_select(spark, text)
 
 
@@ -94,4 +94,4 @@ def star_query_json(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def warehouse_catalog(spark: SparkSession, data_dir: str, run_date: date = REPORTING_DATE) -> DataFrame:
     """What an analyst can query: every dimension and fact with its columns, and how well each is filled."""
-    return catalog(DerivedWarehouse(open_tables(spark, data_dir), run_date))
+    return catalog(open_warehouse(spark, data_dir, run_date))

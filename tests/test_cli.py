@@ -49,6 +49,10 @@ def test_a_named_query_takes_typed_options_and_shows_its_rows(spark, small_dir,
     assert capsys.readouterr().out.count("|20250131|") == 2
 
 
+def test_the_warehouses_tables_are_listed_with_their_columns(ask):
+    assert dict(ask("list-tables"))["branchdimension"] == "branchid, branchname, branchmanager"
+
+
 def test_a_month_is_closed_from_files_and_a_late_order_shows_as_overstated(spark, ask, small_dir, tmp_path):
     landing, root = upload(tmp_path / "forms", customer_file("customer")), tmp_path / "platform"
     first_day = ask("close-day", landing=landing, root=root, seed=small_dir, run_date="2024-08-31")

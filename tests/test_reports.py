@@ -7,8 +7,9 @@ import pytest
 
 from cylmart.reports import cylinders, duckdb_sql, queries
 from cylmart.schemas import LOGISTICS, ORDER_LINES, ORDERS
-from cylmart.sources.store import open_tables
+from cylmart.sources.store import Store, open_tables
 from cylmart.warehouse.duckdb_sql import SALES_WITH_PRODUCTS
+from cylmart.warehouse.job import load_warehouse
 from tests.builders import SMALL_BUSINESS, write_tables
 from tests.comparison import assert_matches_sql, each_query, rows_of, run_sql
 
@@ -38,6 +39,14 @@ def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
+def test_a_stored_warehouse_gives_the_same_reports_despite_its_old_versions(spark, odd_dir):
+    database, warehouse = open_tables(spark, odd_dir), Store(spark)
+    load_warehouse(database.with_rows({ORDERS: database[ORDERS].where("loaddate < '2024-08-01'")}), warehouse)
+    load_warehouse(database, warehouse)
+    assert_matches_sql(queries.describe_revenue(spark, warehouse.location), duckdb_sql.REVENUE_STATISTICS, odd_dir)
+    assert_matches_sql(queries.branch_monthly_growth(spark, warehouse.location), duckdb_sql.BRANCH_GROWTH, odd_dir)
+
+
 def test_estimated_quartiles_are_within_a_percent_of_their_rank(spark, data_dir):
     sql = f"SELECT producttype, list_sort(list(revenue)) FROM ({SALES_WITH_PRODUCTS}) WHERE revenue NOTNULL GROUP BY 1"
     revenues = dict(zip(*run_sql(sql, data_dir).to_pydict().values()))

@@ -87,7 +87,7 @@ def test_a_key_with_a_third_of_the_lines_is_joined_by_several_tasks(spark, small
     tables = {
         ORDER_LINES: lines,
         ORDERS: database[ORDERS].selectExpr(f"{every_id} AS orderid", *ORDERS.values),
-        CYLINDERS: database[CYLINDERS].where("productid = 1").selectExpr(f"{every_id} AS serialno", *CYLINDERS.values),
+        CYLINDERS: spark.sql(f"SELECT {every_id}, 1, 1, 'Unavailable'").toDF(*CYLINDERS.columns),
     }
     result = compute(database.with_rows({table: table.conform(rows) for table, rows in tables.items()}))
     assert result.collect()
