@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 
 
 def _null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    other = other.selectExpr(*(f"{key} AS _other_{key}" for key in keys))
-    return rows.join(other, F.expr(" AND ".join(f"{key} <=> _other_{key}" for key in keys)), how)
+    """Join on a hash of the keys, and compare the keys themselves only where the hashes agree.
+
+    Spark would otherwise shuffle and sort by two expressions per key instead of by one number. The
+    comparisons are wrapped in `least` so that they do not become join keys after all.
+    """
+    types = dict(rows.dtypes)
+    other = other.selectExpr(*(f"CAST({key} AS {types[key]}) AS _other_{key}" for key in keys))
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*other.columns)
+    same_keys = ", ".join(f"{key} <=> _other_{key}" for key in keys)
+    return rows.join(other, same_hash & F.expr(f"least({same_keys}, true)"), how)
 
 
 def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,6 +12,8 @@ from cylmart.sources.tables import Tables
 AVAILABLE = "Available"
 UNAVAILABLE = "Unavailable"
 
+LOAN_COLUMNS = ("serialno", "orderid", "customerid", "deliverydate", "pickupdate")
+
 _REPORTED = f"struct({', '.join(LOGISTICS.values)})"
 
 
@@ -58,10 +60,9 @@ def delivered_lines(tables: Tables) -> DataFrame:
 
 def loans(tables: Tables) -> DataFrame:
     """One row per delivered order and cylinder on it, however often the line is repeated."""
-    columns = ("serialno", "orderid", "customerid", "deliverydate", "pickupdate")
     # Removing repeats first keeps the join free to split an order that has very many lines.
     lines = tables[ORDER_LINES].select("orderid", "serialno").distinct()
-    return lines.join(delivered_orders(tables), "orderid").selectExpr(*columns)
+    return lines.join(delivered_orders(tables), "orderid").select(*LOAN_COLUMNS)
 
 
 def with_status(cylinders: DataFrame, is_out: str) -> DataFrame:

@@ -14,7 +14,7 @@ from cylmart.functions.numbers import ratio
 from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import stack
 from cylmart.operators.ordering import running_totals, running_totals_in_blocks
-from cylmart.orders.deliveries import delivered_lines, loans
+from cylmart.orders.deliveries import LOAN_COLUMNS, delivered_lines, loans
 from cylmart.schemas import CUSTOMERS, CYLINDERS, ORDER_LINES
 from cylmart.sources.scratch import materialize
 from cylmart.sources.tables import Tables
@@ -82,21 +82,18 @@ def turnaround(database: Tables) -> DataFrame:
     )
 
 
-def _loan_events(database: Tables, lines: DataFrame) -> DataFrame:
-    """A row for each delivery of these lines and each later pick-up, with the `change` in the loans that are out."""
-    return (
-        loans(database.with_rows({ORDER_LINES: lines}))
-        .selectExpr("*", "explode(if(pickupdate > deliverydate, array(true, false), array(true))) AS isdelivery")
-        .selectExpr(
-            "serialno",
-            "orderid",
-            "customerid",
-            "isdelivery",
-            "if(isdelivery, deliverydate, pickupdate) AS day",
-            f"shiftright(orderid, {ORDER_BLOCK_BITS}) AS block",
-            f"if(isdelivery, int({_LASTS}), -1) AS change",
-            "int(pickupdate IS NULL) AS lost",
-        )
+def _loan_events(loan_rows: DataFrame) -> DataFrame:
+    """A row for each loan's delivery and, if that is later, its pick-up, with the `change` in the loans out."""
+    moments = "explode(if(pickupdate > deliverydate, array(true, false), array(true))) AS isdelivery"
+    return loan_rows.selectExpr("*", moments).selectExpr(
+        "serialno",
+        "orderid",
+        "customerid",
+        "isdelivery",
+        "if(isdelivery, deliverydate, pickupdate) AS day",
+        f"shiftright(orderid, {ORDER_BLOCK_BITS}) AS block",
+        f"if(isdelivery, int({_LASTS}), -1) AS change",
+        "int(pickupdate IS NULL) AS lost",
     )
 
 
@@ -104,15 +101,20 @@ def double_bookings(database: Tables, busy_from: int = BUSY_SERIAL_LINES) -> Dat
     """The loans made while the records show the same cylinder still out, and on how many earlier loans.
 
     Instead of pairing loans, each delivery adds one to a running count and each pick-up takes one away.
-    A day's pick-ups come before its deliveries. Serials with `busy_from` lines or more are counted in blocks.
+    A day's pick-ups come before its deliveries. An ordinary serial's lines go to one task, which removes
+    repeats and counts without another shuffle. Serials with `busy_from` lines or more are counted in blocks.
     """
-    lines, order = database[ORDER_LINES], ["day", "isdelivery", "block", "orderid"]
-    busy = materialize(summarize(lines, ["serialno"], lines="count(*)").where(f"lines >= {busy_from}"))
-    amounts = {"totalout": "change", "totallost": "lost"}
-    counted = running_totals(_loan_events(database, lines.join(busy, "serialno", "anti")), ["serialno"], order, amounts)
-    if not busy.isEmpty():
-        events = materialize(_loan_events(database, lines.join(busy, "serialno", "semi")))
-        counted = counted.unionByName(running_totals_in_blocks(events, ["serialno"], order[:-1], order[-1:], amounts))
+    lines = database[ORDER_LINES]
+    busy_serials = materialize(summarize(lines, ["serialno"], lines="count(*)").where(f"lines >= {busy_from}"))
+    ordinary, busy = (
+        database.with_rows({ORDER_LINES: lines.join(busy_serials, "serialno", how)}) for how in ("anti", "semi")
+    )
+    blocks, amounts = ["day", "isdelivery", "block"], {"totalout": "change", "totallost": "lost"}
+    events = _loan_events(delivered_lines(ordinary).select(*LOAN_COLUMNS).repartition("serialno").distinct())
+    counted = running_totals(events, ["serialno"], [*blocks, "orderid"], amounts)
+    if not busy_serials.isEmpty():
+        events = _loan_events(materialize(loans(busy)))
+        counted = counted.unionByName(running_totals_in_blocks(events, ["serialno"], blocks, ["orderid"], amounts))
     return counted.where("isdelivery AND totalout > change").selectExpr(
         "serialno",
         "orderid",
@@ -126,18 +128,22 @@ def double_bookings(database: Tables, busy_from: int = BUSY_SERIAL_LINES) -> Dat
 def daily_inventory(database: Tables, first_day: date, last_day: date) -> DataFrame:
     """An inventory snapshot for every day of a span, from delivery and pick-up dates and not from statuses.
 
-    A cylinder is out from a delivery until the day before its pick-up, once however many loans overlap.
-    Only the days on which it leaves or returns are kept; days are filled in per product and cylinder type.
+    A cylinder is out from a delivery until the day before its pick-up. So that it counts once however many
+    loans overlap, each loan keeps only the days that no earlier one covers. Only their first and last days
+    are counted; those between are filled in per product and cylinder type.
     """
     first, last = date_literal(first_day), date_literal(last_day)
-    moves = delivered_lines(database).where(_LASTS)
-    moves = moves.selectExpr("serialno", "stack(2, deliverydate, 1, pickupdate, -1) AS (moved, step)")
-    net = summarize(moves.where(f"moved <= {last}"), ["serialno", f"greatest(moved, {first}) AS day"], net="sum(step)")
+    stays = delivered_lines(database).selectExpr(
+        "serialno", f"greatest(deliverydate, {first}) AS leaves", f"least(pickupdate, {last} + 1) AS back"
+    )
+    longest = summarize(stays.where("leaves < back"), ["serialno", "leaves"], back="max(back)")
+    covered = "max(back) OVER (PARTITION BY serialno ORDER BY leaves ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     changes = (
-        net.selectExpr("*", "sum(net) OVER (PARTITION BY serialno ORDER BY day) AS openloans")
-        .selectExpr("serialno", "day", "int(openloans > 0) - int(openloans - net > 0) AS departed")
-        .where("departed <> 0")
+        longest.selectExpr("serialno", f"greatest(leaves, {covered}) AS since", "back")
+        .where("since < back")
         .join(database[CYLINDERS], "serialno")
+        .selectExpr(*_KIND, "stack(2, since, 1, back, -1) AS (day, departed)")
+        .where(f"day <= {last}")
     )
     fleet = summarize(database[CYLINDERS], _KIND, cylinders="count(*)")
     calendar = fleet.selectExpr("*", f"explode(sequence({first}, {last})) AS day")

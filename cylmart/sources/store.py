@@ -170,8 +170,9 @@ class Transaction(Tables):
         folder, rows = self._new_folder(table), table.conform(rows)
         if table.filed_by is None:
             return {ALL_MONTHS: [self._save(table, rows, folder)]}
-        # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-        self._save(table, rows.selectExpr("*", f"{table.month} AS month").hint("rebalance", "month"), folder, "month")
+        # Rebalancing gathers small days into one task and splits a large one, so files are few and hold few days.
+        by_day = rows.hint("rebalance", table.filed_by).selectExpr("*", f"{table.month} AS month")
+        self._save(table, by_day, folder, "month")
         names = [name for name in files.names_in(self.spark, folder) if name.startswith(_MONTH_PREFIX)]
         return {name.removeprefix(_MONTH_PREFIX): [f"{folder}/{name}"] for name in names}
 

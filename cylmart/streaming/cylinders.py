@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from cylmart.landing.forms import DELIVERY_FORM
 from cylmart.landing.ledger import record_outcomes, take_up
 from cylmart.operators.grouping import summarize
-from cylmart.orders.deliveries import changed_logistics, latest_reports, loans, with_status, write_statuses
+from cylmart.orders.deliveries import changed_logistics, delivered_lines, latest_reports, with_status, write_statuses
 from cylmart.orders.lookups import resolve_reports
 from cylmart.orders.views import with_only
 from cylmart.schemas import CYLINDERS, DELIVERY_REPORTS, LOGISTICS, ORDER_LINES, ORDERS
@@ -33,7 +33,8 @@ def _set_counts(transaction: Transaction, counts: DataFrame) -> None:
 
 
 def count_open_orders(transaction: Transaction) -> None:
-    _set_counts(transaction, summarize(loans(transaction), ["serialno"], openorders="count_if(pickupdate IS NULL)"))
+    open_orders = "count(DISTINCT if(pickupdate IS NULL, orderid, NULL))"
+    _set_counts(transaction, summarize(delivered_lines(transaction), ["serialno"], openorders=open_orders))
 
 
 def _move_counts(transaction: Transaction, changed: DataFrame) -> None:
