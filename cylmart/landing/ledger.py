@@ -1,14 +1,15 @@
 """The record of which files were processed and which were set aside.
 
 It lives in the same store as the tables that the files are loaded into and is committed with them, so
-a file can neither be loaded twice nor be lost. The landing area itself is never changed.
+a file can neither be loaded twice nor be lost. The landing area itself is never changed. A file is
+known by its path and landing time: uploaded again under the same path, it is a new submission.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from cylmart.landing.forms import Form, in_folders, parse
+from cylmart.landing.forms import ARRIVAL, Form, in_folders, parse
 from cylmart.operators.joins import stack
 from cylmart.schemas import LANDING_FILES, PROCESSED_FILES, QUARANTINE
 from cylmart.session import in_parallel
@@ -20,35 +21,47 @@ from cylmart.sources.tables import Tables
 _MAY_PASS_LATER = "startswith(reason, 'unknown_')"
 
 
+def _not_before(files: DataFrame) -> str:
+    """Whether a row landed with or after the earliest of these files."""
+    (earliest,) = files.selectExpr("unix_micros(min(landedat))").first()
+    return "false" if earliest is None else f"landedat >= timestamp_micros({earliest})"
+
+
 def unseen(tables: Tables, files: DataFrame, forms: Sequence[Form]) -> DataFrame:
     """These forms' files that are neither processed nor in quarantine.
 
-    The landing area keeps every file for good. So the paths alone are compared first, to find how far back
-    the unseen files go, and no older body is shuffled.
+    The landing area and the record both grow for good, so each is cut back in time before it is shuffled:
+    the record to the earliest of the files, and the files with their bodies to the earliest unseen one.
     """
     files = files.where(in_folders(forms))
-    records = [tables[table].select("filepath") for table in (PROCESSED_FILES, QUARANTINE) if table in tables]
+    records = [tables[table].select(*ARRIVAL) for table in (PROCESSED_FILES, QUARANTINE) if table in tables]
     if not records:
         return files
-    new = files.join(stack(*records), "filepath", "left_anti")
-    (earliest,) = new.selectExpr("unix_micros(min(landedat))").first()
-    return new.where("false" if earliest is None else f"landedat >= timestamp_micros({earliest})")
+    new = files.join(stack(*records).where(_not_before(files)), list(ARRIVAL), "left_anti")
+    return new.where(_not_before(new))
 
 
-def take_up(tables: Tables, new_files: DataFrame, forms: Sequence[Form]) -> DataFrame:
-    """Parse the forms' new files, once for all later steps, with those in quarantine that deserve another try.
+def take_up(tables: Tables, files: DataFrame, forms: Sequence[Form]) -> DataFrame:
+    """Parse the forms' unseen files, once for all later steps, with those in quarantine that deserve another try.
 
-    The latter carry the reason that they are `heldfor`.
+    A file whose path is in quarantine says what it is `heldfor`.
     """
-    pending = new_files.selectExpr(*LANDING_FILES.columns, "string(NULL) AS heldfor")
-    if QUARANTINE in tables:
-        pending = pending.union(tables[QUARANTINE].where(_MAY_PASS_LATER))
-    return materialize(parse(pending.where(in_folders(forms)), forms))
-
-
-def take_up_unseen(tables: Tables, files: DataFrame, forms: Sequence[Form]) -> DataFrame:
-    """Take up those of the files that no earlier run has recorded."""
-    return take_up(tables, unseen(tables, files, forms), forms)
+    new = unseen(tables, files, forms)
+    if QUARANTINE not in tables:
+        return materialize(parse(new.selectExpr(*LANDING_FILES.columns, "string(NULL) AS heldfor"), forms))
+    file = f"struct({', '.join(LANDING_FILES.values)})"
+    held = tables[QUARANTINE].where(in_folders(forms)).selectExpr("filepath", f"{file} AS held", "reason")
+    pending = (
+        new.selectExpr("filepath", f"{file} AS uploaded")
+        .join(held, "filepath", "full")
+        .where(f"uploaded IS NOT NULL OR {_MAY_PASS_LATER}")
+        .selectExpr(
+            "filepath",
+            "coalesce(uploaded, held) AS file",
+            "if(uploaded IS NULL OR held IS NULL, reason, 'an earlier upload') AS heldfor",
+        )
+    )
+    return materialize(parse(pending.select("filepath", "file.*", "heldfor"), forms))
 
 
 def with_refusals(parsed: DataFrame, *resolved: DataFrame) -> DataFrame:

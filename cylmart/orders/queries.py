@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cylmart.functions.dates import REPORTING_DATE
 from cylmart.landing.forms import CUSTOMER_FORM, DELIVERY_FORM, ORDER_FORM, Form, parse
-from cylmart.landing.ledger import record_outcomes, take_up_unseen
+from cylmart.landing.ledger import record_outcomes, take_up
 from cylmart.orders.deliveries import apply_reports, cylinder_statuses, record_reports, write_statuses
 from cylmart.orders.inserts import insert_customers, insert_document_references, lines_of
 from cylmart.orders.job import Intake, load_order_database, take_in_orders
@@ -24,7 +24,7 @@ from cylmart.sources.store import Store, Transaction, open_tables
 
 
 def _take_up(transaction: Transaction, data_dir: str, *forms: Form) -> DataFrame:
-    return take_up_unseen(transaction, LandingTable(transaction.spark, data_dir).read(), forms)
+    return take_up(transaction, LandingTable(transaction.spark, data_dir).read(), forms)
 
 
 def _load_orders(spark: SparkSession, data_dir: str, output: str | None, run_date: date) -> Intake:

@@ -31,4 +31,6 @@ def fingerprints(database: Tables) -> DataFrame:
     # Gives an empty table its row too.
     names = literal_rows(database.spark, tablename=[table.name for table in ORDER_DATABASE])
     hashes = stack(*(_row_hashes(database, table) for table in ORDER_DATABASE), names)
-    return summarize(hashes, ["tablename"], rowcount="count(rowhash)", checksum="coalesce(sum(rowhash), 0)")
+    # Summed as decimals, which no number of rows can overflow.
+    checksum = f"bigint(pmod(coalesce(sum(CAST(rowhash AS decimal(20,0))), 0), {1 << 62}))"
+    return summarize(hashes, ["tablename"], rowcount="count(rowhash)", checksum=checksum)

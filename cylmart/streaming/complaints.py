@@ -89,8 +89,10 @@ def time_resolutions(transaction: Transaction, files: DataFrame) -> None:
     answered = transaction[RESOLUTION_TIMES].join(answers.select(*KEY).distinct(), KEY, "left_semi")
     others = answered.join(complaints, KEY, "left_anti").selectExpr(*complaints.columns)
     concerned = materialize(complaints.union(others))
-    candidates = transaction[ALL_RESOLUTIONS].join(concerned.selectExpr(*KEY, "landedat AS filedat"), KEY)
-    firsts = first_per_key(candidates.where("landedat >= filedat"), KEY, ARRIVAL)
+    filed = concerned.selectExpr(*KEY, "landedat AS filedat", f"struct({', '.join(KEY)}) AS complaint")
+    candidates = transaction[ALL_RESOLUTIONS].join(filed, KEY).where("landedat >= filedat")
+    # Grouping by the join's own columns would keep Spark from splitting a much repeated resolution among tasks.
+    firsts = first_per_key(candidates, ["complaint"], ARRIVAL)
     outcomes = firsts.selectExpr(*KEY, "landedat AS resolvedat", "isreplaced")
     transaction.upsert(RESOLUTION_TIMES, concerned.join(outcomes, KEY, "left"))
 

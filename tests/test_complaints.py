@@ -67,6 +67,17 @@ def test_a_complaint_replaces_a_row_with_its_number_and_a_stray_resolution_makes
     assert rows_of(store.read()[COMPLAINTS], *SHOWN) == expected
 
 
+def test_a_file_corrected_under_its_own_path_is_loaded_and_leaves_quarantine(spark, database):
+    def upload(hour: int, typed: str) -> list[tuple]:
+        load_complaint_store(landed(spark, complaint_file("form", hour, ComplaintDateTime=typed)), database)
+        return rows_of(database.read()[QUARANTINE], "reason", f"contains(body, '{typed}')")
+
+    assert upload(0, "Monday") == [("bad_date", True)]
+    assert upload(1, "2 September") == [("bad_date", True)]
+    assert upload(2, "2024-09-02T08:30") == []
+    assert rows_of(database.read()[COMPLAINTS], *SHOWN) == [("A1", 1, "It hisses.", None)]
+
+
 def test_lookups_take_any_serial_literally(spark, tmp_path):
     folder = write_tables(tmp_path, {COMPLAINTS: [complaint("B'2", 1), complaint("B'2", 2, None), complaint("b'2", 1)]})
     assert rows_of(queries.complaint_find(spark, folder, "B'2", 1), "serialno", "complaintid") == [("B'2", 1)]

@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cylmart.complaints.queries import complaints_daily_load
 from cylmart.orders.duckdb_sql import NEW_DOCUMENT_REFERENCES, REFUSED_FILES
 from cylmart.schemas import CUSTOMERS, DOCUMENT_REFERENCES, LANDING_FILES, LOGISTICS, ORDER_LINES, ORDERS, QUARANTINE
 from cylmart.sources.store import open_tables
@@ -98,6 +99,15 @@ def test_an_order_waits_for_its_customer_and_loses_its_lines_to_an_earlier_file(
     assert arrive(order_file("first", hour=1, OrderName="New Foundry", Prices={})) == [("first", 11, None)]
 
 
+def test_a_stream_takes_over_from_daily_loads_without_repeating_their_files(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "input", {LANDING_FILES: [complaint_file("loaded", ComplaintDetails="first")]})
+    output = str(tmp_path / "output")
+    complaints_daily_load(spark, data_dir, output)
+    add_rows(data_dir, LANDING_FILES, [complaint_file("streamed", hour=1, ComplaintDetails="second")])
+    streamed = queries.stream_complaints_load(spark, data_dir, output)
+    assert rows_of(streamed, "complaintid", "customerreviews") == [(2, "second")]
+
+
 class TestFailures:
     @pytest.fixture(autouse=True)
     def folders(self, tmp_path):

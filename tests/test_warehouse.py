@@ -129,6 +129,10 @@ class TestAnalystsSql:
         text = "-- total\nwith sold as (select * from SalesFactTable) select sum(revenue), '; DROP' from sold;\n"
         assert rows_of(run_select(spark, text)) == [("100.00", "; DROP")]
 
+    def test_quoted_names_and_the_calendars_date_column_are_understood(self, spark):
+        text = 'SELECT "revenue"::int FROM salesfacttable JOIN datedimension USING (dateid) WHERE month(date) = 8'
+        assert rows_of(run_select(spark, text)) == [(100,)]
+
     @pytest.mark.parametrize(
         "text",
         [
