@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # On tables this small, most of the time goes into compiling code that runs only once.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
