@@ -32,6 +32,7 @@ def number_complaints(complaints: DataFrame, taken: DataFrame) -> DataFrame:
 
 
 def latest_resolutions(resolutions: DataFrame) -> DataFrame:
+    """For each complaint, the resolution that landed last."""
     return last_per_key(resolutions, KEY, ARRIVAL)
 
 

@@ -181,6 +181,7 @@ def read_documents(files: DataFrame, form: Form) -> DataFrame:
 
 
 def accepted(documents: DataFrame) -> DataFrame:
+    """The documents that there is no reason to refuse."""
     return documents.where("reason IS NULL").drop("reason")
 
 

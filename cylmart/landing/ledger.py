@@ -69,8 +69,8 @@ def with_refusals(parsed: DataFrame, *resolved: DataFrame) -> DataFrame:
     if not resolved:
         return parsed
     refusals = stack(*(part.where(_MAY_PASS_LATER).selectExpr("filepath", "reason AS refusal") for part in resolved))
-    judged = parsed.join(refusals, "filepath", "left")
-    return judged.selectExpr("* EXCEPT (reason, refusal)", "coalesce(reason, refusal) AS reason")
+    checked = parsed.join(refusals, "filepath", "left")
+    return checked.selectExpr("* EXCEPT (reason, refusal)", "coalesce(reason, refusal) AS reason")
 
 
 def record_outcomes(transaction: Transaction, parsed: DataFrame, *resolved: DataFrame) -> None:

@@ -44,6 +44,8 @@ _PRODUCT_KEY = f"struct({', '.join(PRODUCT)})"
 
 @dataclass(frozen=True)
 class PriceModel:
+    """A fitted forest, with the encoding of its features."""
+
     forest: PipelineModel
     # (customerid, level) for every customer seen in training.
     customer_levels: DataFrame

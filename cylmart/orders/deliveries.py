@@ -45,6 +45,7 @@ def changed_logistics(logistics: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def apply_reports(transaction: Transaction) -> None:
+    """Bring every logistics row in line with its latest report, also one that came before the row existed."""
     transaction.upsert(LOGISTICS, changed_logistics(transaction[LOGISTICS], transaction[DELIVERY_REPORTS]))
 
 

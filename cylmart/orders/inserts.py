@@ -74,6 +74,7 @@ def insert_document_references(transaction: Transaction, parsed: DataFrame) -> D
 
 
 def lines_of(orders: DataFrame) -> DataFrame:
+    """The order lines of documents that have been given their orderid."""
     return orders.selectExpr("orderid", "inline(lines)")
 
 

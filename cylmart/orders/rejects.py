@@ -18,5 +18,5 @@ def refused_files(files: DataFrame, database: Tables) -> DataFrame:
     newcomers = accepted(registrations).selectExpr("customername", "0L AS customerid")
     customers = database[CUSTOMERS].select("customername", "customerid").union(newcomers)
     orders = resolve_orders(parsed, database.with_rows({CUSTOMERS: customers}))
-    judged = with_refusals(parsed, registrations, orders, resolve_reports(parsed, database))
-    return judged.where("reason IS NOT NULL").selectExpr(*QUARANTINE.columns)
+    outcomes = with_refusals(parsed, registrations, orders, resolve_reports(parsed, database))
+    return outcomes.where("reason IS NOT NULL").selectExpr(*QUARANTINE.columns)

@@ -114,6 +114,7 @@ class Transaction(Tables):
         self.progress = dict(progress)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Make these the only rows of the table."""
         self.layouts[table.name] = Layout(self._write(table, rows))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:

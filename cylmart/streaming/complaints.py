@@ -33,6 +33,7 @@ RESOLUTION_TIMES = Table("resolution_times", f"{_KEYED_FILE}, resolvedat timesta
 
 
 def count_stored_complaints(transaction: Transaction) -> None:
+    """Fix each serial's row count, from which the stream numbers on."""
     transaction.replace(STARTING_COUNTS, rows_per_serial(transaction[COMPLAINTS]))
 
 

@@ -33,6 +33,7 @@ def _set_counts(transaction: Transaction, counts: DataFrame) -> None:
 
 
 def count_open_orders(transaction: Transaction) -> None:
+    """Count each delivered cylinder's open orders over all history, and set its status by them."""
     open_orders = "count(DISTINCT if(pickupdate IS NULL, orderid, NULL))"
     _set_counts(transaction, summarize(delivered_lines(transaction), ["serialno"], openorders=open_orders))
 
@@ -53,6 +54,7 @@ def _move_counts(transaction: Transaction, changed: DataFrame) -> None:
 
 
 def apply_deliveries(transaction: Transaction, files: DataFrame) -> None:
+    """Apply the reports that are now their delivery's latest, and update the cylinders on those deliveries."""
     parsed = take_up(transaction, files, [DELIVERY_FORM])
     reports = resolve_reports(parsed, transaction)
     latest = materialize(latest_reports(transaction, reports))

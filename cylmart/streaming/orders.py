@@ -67,6 +67,7 @@ def _settle_orders(transaction: Transaction, orders: Insertion) -> None:
 
 
 def load_customers(transaction: Transaction, files: DataFrame) -> None:
+    """Insert the newly registered customers of a batch, and set refused registrations aside."""
     parsed = take_up(transaction, files, [CUSTOMER_FORM])
     customers = insert_customers(transaction, parsed)
     in_parallel(

@@ -39,6 +39,7 @@ GROUP BY ALL
 
 
 def stacked_facts(sales: str = SALES, inventory: str = INVENTORY, logistics: str = SAME_DAY_LOGISTICS) -> str:
+    """The rows of three facts together, told apart by facttable."""
     return f"""
     SELECT facttable, {SALES_KEY}, driverid, quantity, revenue, availablequantity, unavailablequantity,
            deliveryquantity, pickupquantity

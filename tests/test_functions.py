@@ -127,7 +127,7 @@ def damaged_documents(draw) -> str:
 
 @settings(max_examples=15, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
 @given(st.lists(damaged_documents(), min_size=60, max_size=60))
-def test_damaged_documents_are_judged_as_pythons_parser_judges_them(spark, bodies):
+def test_damaged_documents_are_read_as_pythons_parser_reads_them(spark, bodies):
     for body, fields in zip(bodies, evaluate(spark, text_fields("x", ["a"]), bodies)):
         try:
             document = json.loads(body, parse_float=str)
