@@ -5,8 +5,8 @@ best split of unordered categories in a regression tree is a cut through their o
 (Fisher 1958; Breiman et al. 1984). So each customer is given a price level: how far above or below the
 usual price of the same products they have paid. The levels are a table that is joined, however large.
 
-Squared error needs only counts and sums, so Spark first reduces all training lines to one weighted row
-per product, level and group of customers. Growing the trees then costs the same for any amount of data.
+Squared error needs only counts and sums, so Spark first reduces all training lines to a few weighted
+rows per product and level. Growing the trees then costs the same for any amount of data.
 """
 
 from dataclasses import dataclass
@@ -103,9 +103,11 @@ def _purchases(training: DataFrame) -> DataFrame:
 
 
 def _weighted_examples(purchases: DataFrame) -> DataFrame:
-    """One row per product, level and group of customers, with its number of lines as weight, and their mean price.
+    """The mean price per product, level and group of customers, with the number of its lines as weight.
 
     A line's level comes from its customer's other lines, so that its own price cannot give itself away.
+    A bootstrap sample leaves out a third of the rows whatever they weigh, so a group that outweighs the
+    others is cut into several rows.
     """
     other_lines = (
         f"sum({name}) OVER (PARTITION BY customerid) - {name} / lines" for name in ("lines", "excess", "expected")
@@ -113,13 +115,18 @@ def _weighted_examples(purchases: DataFrame) -> DataFrame:
     groups = summarize(
         purchases.selectExpr("*", f"{_level(*other_lines)} AS level"),
         [*PRODUCT, "level", f"pmod(xxhash64(customerid), {CUSTOMER_GROUPS}) AS customergroup"],
-        weight="double(sum(lines))",
+        sold="sum(lines)",
         usual="max(usual)",
         markup="sum(excess) / sum(lines)",
+    ).selectExpr("*", f"sum(sold) OVER (PARTITION BY {', '.join(PRODUCT)}, level) AS evidence")
+    parts = f"int(least(ceil({CUSTOMER_GROUPS} * sold / evidence), sold))"
+    return groups.selectExpr(
+        *PRODUCT,
+        "level",
+        "customergroup",
+        f"round(usual + markup * evidence / (evidence + {PRIOR_LINES}), 4) AS price",
+        f"explode(array_repeat(sold / {parts}, {parts})) AS weight",
     )
-    evidence = f"sum(weight) OVER (PARTITION BY {', '.join(PRODUCT)}, level)"
-    price = f"round(usual + markup * {evidence} / ({evidence} + {PRIOR_LINES}), 4)"
-    return groups.selectExpr("* EXCEPT (usual, markup)", f"{price} AS price")
 
 
 def _grow_forest(examples: DataFrame) -> PipelineModel:

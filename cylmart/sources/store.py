@@ -10,12 +10,14 @@ import json
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cylmart.functions.dates import Month
 from cylmart.operators.joins import stack
+from cylmart.session import in_parallel
 from cylmart.sources import files
 from cylmart.sources.scratch import new_location
 from cylmart.sources.tables import ALL_MONTHS, FORMAT_OPTIONS, Layout, Table, Tables
@@ -181,8 +183,7 @@ class Transaction(Tables):
         folders = [self._new_folder(table, month) for month in months]
         if folders:
             self._save(table, table.empty(self.spark), folders[0])
-        for folder in folders[1:]:
-            files.copy_folder(self.spark, folders[0], folder)
+        in_parallel(self.spark, *(partial(files.copy_folder, self.spark, folders[0], other) for other in folders[1:]))
         return {str(month): [folder] for month, folder in zip(months, folders)}
 
     @staticmethod

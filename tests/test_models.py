@@ -100,6 +100,12 @@ def test_discounts_are_learned_and_one_mistyped_price_is_not(spark):
     assert 75 < newcomer < 125
 
 
+def test_every_product_is_learned_even_if_a_single_customer_buys_them_all(spark):
+    lines = frame(spark, LINES, [(n, "A1", str(10 ** (n % 4)), f"Gas {n % 4}", "Medical", "7") for n in range(80)])
+    for line in fit_price_model(lines).predict(lines).collect():
+        assert line.prediction == pytest.approx(float(line.price), rel=0.02, abs=1)
+
+
 @pytest.mark.parametrize("count", [0, 1, 2])
 def test_a_model_of_hardly_any_lines_still_prices_unseen_products(spark, count):
     lines = [(1, "A1", "5", "Oxygen", "Medical", "7"), (2, "A1", "0", "Argon", "Industrial", "8")]
