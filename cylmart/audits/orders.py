@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from cylmart.functions.numbers import money_sum
 from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import join_summary
+from cylmart.orders.lookups import join_cylinders
 from cylmart.orders.views import with_line_totals
 from cylmart.schemas import AREAS, BRANCHES, CYLINDERS, ORDER_LINES, ORDERS
 from cylmart.sources.tables import Tables
@@ -35,8 +36,7 @@ def sales_coverage(database: Tables) -> DataFrame:
     Lines without an order have a null branchid.
     """
     lines = (
-        database[ORDER_LINES]
-        .join(database[CYLINDERS].selectExpr("serialno", "true AS hascylinder"), "serialno", "left")
+        join_cylinders(database[ORDER_LINES], database[CYLINDERS].selectExpr("serialno", "true AS hascylinder"), "left")
         .join(database[ORDERS], "orderid", "left")
         .join(database[BRANCHES].selectExpr("branchid", "areaid", "true AS hasbranch"), "branchid", "left")
         .join(database[AREAS].selectExpr("areaid", "true AS hasarea"), "areaid", "left")

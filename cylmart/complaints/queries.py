@@ -6,13 +6,11 @@ from cylmart.complaints import lookup, reports
 from cylmart.complaints.job import load_complaint_store
 from cylmart.complaints.rules import DETAILS, KEY, RESOLUTION
 from cylmart.landing.forms import COMPLAINT_FORM, RESOLUTION_FORM, in_folders
+from cylmart.orders.lookups import CATCH_ALL_SERIAL
 from cylmart.schemas import COMPLAINTS
 from cylmart.sources.landing import LandingTable
 from cylmart.sources.store import Store, open_tables
 
-# The serial under which unlabelled tanks are booked.
-CATCH_ALL_SERIAL = "X00-000000"
-
 
 def complaints_daily_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the daily load and show the whole store as it then stands."""

@@ -6,8 +6,9 @@ from cylmart.functions.dates import month_of, strict_date
 from cylmart.functions.numbers import ratio
 from cylmart.functions.tags import named_faults
 from cylmart.operators.grouping import summarize
-from cylmart.operators.joins import join_summary, stack
+from cylmart.operators.joins import stack
 from cylmart.orders.deliveries import cylinder_statuses, delivered_lines
+from cylmart.orders.lookups import join_cylinders
 from cylmart.schemas import CYLINDERS, ORDER_LINES
 from cylmart.sources.tables import Tables
 
@@ -59,7 +60,7 @@ def rate_by_product(complaints: DataFrame, database: Tables) -> DataFrame:
 def _with_lines_of(database: Tables, complaints: DataFrame) -> Tables:
     """The database with only the lines of the cylinders complained about, which are a small part of all."""
     serials = complaints.select("serialno").distinct()
-    return database.with_rows({ORDER_LINES: join_summary(database[ORDER_LINES], serials, "serialno", "left_semi")})
+    return database.with_rows({ORDER_LINES: join_cylinders(database[ORDER_LINES], serials, "left_semi")})
 
 
 def last_deliveries(complaints: DataFrame, database: Tables) -> DataFrame:

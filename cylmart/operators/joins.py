@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key that is known to be hot is shared among up to this many tasks.
+SALTS = 1024
+
 
 def _null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on a hash of the keys, and compare the keys themselves only where the hashes agree.
@@ -40,6 +43,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: str | list[str], how
     return rows.join(summary.hint("rebalance"), keys, how)
 
 
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, is_hot: str, spread_by: str, how: str) -> DataFrame:
+    """An inner, left, semi or anti join in which rows whose key `is_hot` are spread by another of their columns.
+
+    The lookup's row for such a key is repeated for each salt. Adaptive execution still splits any other hot
+    key, but only once its partition has grown large.
+    """
+    salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash({spread_by}), {SALTS}), 0) AS _salt")
+    repeated = lookup.selectExpr("*", f"explode(if({is_hot}, sequence(0, {SALTS - 1}), array(0))) AS _salt")
+    return salted.join(repeated, [key, "_salt"], how).drop("_salt")
+
+
 def in_range_of(rows: DataFrame, other: DataFrame, id_column: str) -> DataFrame:
     """The rows whose id lies between the lowest and highest in `other`, as a filter that lets a scan skip files."""
     lowest, highest = other.selectExpr(f"min({id_column})", f"max({id_column})").first()

@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 
 from cylmart.landing.forms import CUSTOMER_FORM, DELIVERY_FORM, ORDER_FORM, documents_of, refuse
 from cylmart.operators.grouping import summarize
-from cylmart.operators.joins import join_summary
+from cylmart.operators.joins import join_summary, salted_join
 from cylmart.schemas import AREAS, BRANCHES, CODES, CUSTOMERS, CYLINDERS, DRIVERS
 from cylmart.sources.tables import Tables
 
 AREA_NAMES = ["region", "province", "city", "barangay"]
+# The serial under which unlabelled tanks are booked. It is on far more lines than any other.
+CATCH_ALL_SERIAL = "X00-000000"
 
 
 def _code_list(tables: Tables, name: str, *columns: str) -> DataFrame:
@@ -33,6 +35,11 @@ def cylinder_types(tables: Tables) -> DataFrame:
     return _code_list(tables, "cylindertype", "codeid AS cylindertypeid", "codename AS cylindertype", "cylindervolume")
 
 
+def join_cylinders(lines: DataFrame, cylinders: DataFrame, how: str = "inner") -> DataFrame:
+    """Join order lines to their cylinders without sending all unlabelled tanks to one task."""
+    return salted_join(lines, cylinders, "serialno", f"serialno = '{CATCH_ALL_SERIAL}'", "orderid", how)
+
+
 def _lowest_ids(rows: DataFrame, names: list[str], id_column: str) -> DataFrame:
     return summarize(rows, names, **{id_column: f"min({id_column})"})
 

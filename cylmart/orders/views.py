@@ -10,6 +10,7 @@ from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import in_range_of
 from cylmart.orders.deliveries import UNAVAILABLE
 from cylmart.orders.job import Intake
+from cylmart.orders.lookups import join_cylinders
 from cylmart.schemas import CUSTOMERS, CYLINDERS, LOGISTICS, ORDER_LINES, ORDERS
 from cylmart.sources.tables import Tables
 
@@ -45,7 +46,7 @@ def orders_after(database: Tables, orderid: int) -> DataFrame:
 def order_overview(database: Tables) -> DataFrame:
     """Every order with its customer's name, its delivery, and the number, value and status of its lines."""
     unavailable = database[CYLINDERS].where(f"cylinderstatus = '{UNAVAILABLE}'")
-    lines = database[ORDER_LINES].join(unavailable, "serialno", "left")
+    lines = join_cylinders(database[ORDER_LINES], unavailable, "left")
     totals = summarize(lines, ["orderid"], **LINE_TOTALS, unavailablelines="count(cylinderstatus)")
     return (
         database[ORDERS]

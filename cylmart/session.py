@@ -14,6 +14,8 @@ SETTINGS = {
     # Joins rely on adaptive execution to split the partitions of hot serials, orders and customers.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A hot key's rows compress so well that Spark's default of 256 MB would be tens of millions of them.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Analysts write standard SQL, in which "revenue" is a column and not a text.
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
     # Recording the Python call site of every column expression makes plans several times slower to build.

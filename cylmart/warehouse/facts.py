@@ -3,8 +3,8 @@
 The `_lines` functions give a fact before it is grouped. A report that only adds measures up can start
 from those and skip the shuffle by the fact's own key, which is almost as large as the lines themselves.
 
-No join is hinted. Spark broadcasts a side only if its size allows, and otherwise splits the partitions
-of hot serials. Everything about an order is joined to it before it meets its lines, and that join comes
+No join is hinted. Spark broadcasts a side only if its size allows, and otherwise hot keys are salted or
+split. Everything about an order is joined to it before it meets its lines, and that join comes
 last, so that an order's lines end up in one task and are partly summed there.
 """
 
@@ -17,6 +17,7 @@ from cylmart.functions.dates import business_today, date_id, date_literal
 from cylmart.functions.numbers import money_sum
 from cylmart.operators.grouping import summarize
 from cylmart.orders.deliveries import AVAILABLE, UNAVAILABLE
+from cylmart.orders.lookups import join_cylinders
 from cylmart.schemas import (
     AREAS,
     BRANCHES,
@@ -36,7 +37,7 @@ LOGISTICS_TOTALS = {"deliveryquantity": "sum(deliveryquantity)", "pickupquantity
 def _lines_of(database: Tables, orders: DataFrame) -> DataFrame:
     """The lines of these orders whose cylinder is known."""
     dated = orders.selectExpr("*", f"{date_id('orderdate')} AS dateid")
-    return database[ORDER_LINES].join(database[CYLINDERS], "serialno").join(dated, "orderid")
+    return join_cylinders(database[ORDER_LINES], database[CYLINDERS]).join(dated, "orderid")
 
 
 def _grouped(lines: DataFrame, fact: Table, totals: Mapping[str, str]) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from cylmart.operators import sampling
 from cylmart.operators.components import connected_components
 from cylmart.operators.grouping import first_per_key, last_per_key
-from cylmart.operators.joins import absent_from, in_range_of, present_in
+from cylmart.operators.joins import absent_from, in_range_of, present_in, salted_join
 from cylmart.operators.ordering import number_rows, running_totals_in_blocks
 from cylmart.operators.statistics import describe
 from tests.builders import frame
@@ -35,6 +35,14 @@ def test_null_keys_match_each_other_and_nothing_else(spark):
     assert rows_of(absent_from(rows, other, ["a", "b"])) == [(None, None), (1, 0)]
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("is_hot", ["key = 'known'", "key = 'unknown'"])
+def test_salting_changes_no_row_of_a_join(spark, how, is_hot):
+    rows = frame(spark, "key string, id int", [(key, n) for key in ("known", "unknown", None) for n in (1, 1, None)])
+    lookup = frame(spark, "key string, name string", [("known", "a"), ("unused", "b")])
+    assert rows_of(salted_join(rows, lookup, "key", is_hot, "id", how)) == rows_of(rows.join(lookup, "key", how))
+
+
 def test_a_range_of_ids_includes_its_ends(spark):
     assert rows_of(in_range_of(spark.range(9), spark.range(3, 6, 2), "id")) == [(3,), (4,), (5,)]
     assert in_range_of(spark.range(9), spark.range(0), "id").isEmpty()

@@ -14,6 +14,7 @@ from cylmart.landing import queries as landing
 from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import join_summary
 from cylmart.orders.deliveries import cylinder_statuses, loans
+from cylmart.orders.lookups import CATCH_ALL_SERIAL, join_cylinders
 from cylmart.orders.views import order_overview, ordered_in
 from cylmart.reports import queries as reports
 from cylmart.schemas import CYLINDERS, ORDER_LINES, ORDERS
@@ -94,6 +95,15 @@ def test_a_key_with_a_third_of_the_lines_is_joined_by_several_tasks(spark, small
     assert re.search(rf"Join\(skew=true\) \[{hot_key}", plan_of(result))
 
 
+def test_the_catch_all_serial_is_spread_even_without_adaptive_execution(spark, configure):
+    configure({**LIKE_A_CLUSTER, "spark.sql.adaptive.enabled": "false"})
+    lines = spark.range(30_000).selectExpr("id AS orderid", f"if(id % 3 = 0, '{CATCH_ALL_SERIAL}', hex(id)) serialno")
+    joined = join_cylinders(lines, lines.select("serialno").distinct())
+    sizes = [size for _, size in summarize(joined, ["spark_partition_id()"], size="count(*)").collect()]
+    assert sum(sizes) == 30_000
+    assert max(sizes) < 2 * min(sizes)
+
+
 def test_a_join_to_a_summary_can_still_be_split(spark, configure):
     configure(LIKE_A_CLUSTER)
     rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id) AS value")
