@@ -51,17 +51,23 @@ def load_complaints(spark: SparkSession, landing: str, store: str, seed: str | N
 
 
 def load_warehouse(
-    spark: SparkSession, database: str, warehouse: str, run_date: date | None = None, since: Month | None = None
+    spark: SparkSession, database: str, warehouse: str, run_date: date | None = None, since: date | None = None
 ) -> None:
-    """Daily: replace the dimensions and append what is new to the facts."""
+    """Daily: replace the dimensions and append what is new to the facts, in all months or those changed `since`."""
     warehouse_job.load_warehouse(open_tables(spark, database), Store(spark, warehouse), run_date, since)
 
 
 def close_day(
-    spark: SparkSession, landing: str, root: str, seed: str | None = None, run_date: date | None = None
+    spark: SparkSession,
+    landing: str,
+    root: str,
+    seed: str | None = None,
+    run_date: date | None = None,
+    since: date | None = None,
 ) -> DataFrame:
     """Daily: load the order database, then the warehouse, both below `root`. Shows the new fact rows."""
-    return closing.close_day(open_landing(spark, landing).read(), closing.Platform.at(spark, root, seed), run_date)
+    platform = closing.Platform.at(spark, root, seed)
+    return closing.close_day(open_landing(spark, landing).read(), platform, run_date, since)
 
 
 def close_month(

@@ -1,7 +1,10 @@
 """Delivery reports, and the cylinder statuses that follow from deliveries."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
+from cylmart.functions.dates import date_literal
 from cylmart.landing.forms import ARRIVAL, accepted
 from cylmart.operators.grouping import last_per_key, summarize
 from cylmart.orders.lookups import resolve_reports
@@ -17,21 +20,21 @@ LOAN_COLUMNS = ("serialno", "orderid", "customerid", "deliverydate", "pickupdate
 _REPORTED = f"struct({', '.join(LOGISTICS.values)})"
 
 
-def latest_reports(tables: Tables, reports: DataFrame) -> DataFrame:
+def latest_reports(tables: Tables, reports: DataFrame, run_date: date) -> DataFrame:
     """For each id that a valid report names, the last report to have landed, whichever run saw it."""
-    reports = accepted(reports).selectExpr(*DELIVERY_REPORTS.columns)
+    reports = DELIVERY_REPORTS.conform(accepted(reports).selectExpr("*", f"{date_literal(run_date)} AS loaddate"))
     rivals = tables[DELIVERY_REPORTS].join(reports.select("logisticsid").distinct(), "logisticsid", "left_semi")
     return last_per_key(reports.unionByName(rivals), ["logisticsid"], ARRIVAL)
 
 
-def record_reports(transaction: Transaction, parsed: DataFrame) -> DataFrame:
+def record_reports(transaction: Transaction, parsed: DataFrame, run_date: date) -> DataFrame:
     """Keep the latest valid report per logistics id, and return all report files with their verdicts.
 
     A report on an id that does not exist is kept too, because deliveries get reported for orders that
     the next load will create.
     """
     reports = resolve_reports(parsed, transaction)
-    transaction.upsert(DELIVERY_REPORTS, latest_reports(transaction, reports))
+    transaction.upsert(DELIVERY_REPORTS, latest_reports(transaction, reports, run_date))
     return reports
 
 

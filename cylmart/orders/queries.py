@@ -82,11 +82,13 @@ def rejected_orders_replay(
     return waiting_orders(_load_orders(spark, data_dir, output, run_date))
 
 
-def logistics_update(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def logistics_update(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_date: date = REPORTING_DATE
+) -> DataFrame:
     """Apply the latest delivery reports and show the whole table; `isupdated` marks rows that had one."""
     with Store(spark, output, seed=data_dir).transaction() as transaction:
         parsed = _take_up(transaction, data_dir, DELIVERY_FORM)
-        reports = record_reports(transaction, parsed)
+        reports = record_reports(transaction, parsed, run_date)
         in_parallel(spark, lambda: apply_reports(transaction), lambda: record_outcomes(transaction, parsed, reports))
     reported = transaction[DELIVERY_REPORTS].selectExpr("logisticsid", "true AS isupdated")
     return transaction[LOGISTICS].join(reported, "logisticsid", "left").fillna(False, "isupdated")

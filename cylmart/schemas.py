@@ -83,7 +83,8 @@ DOCUMENT_REFERENCES = Table(
 # The latest report on each logistics id, kept even while the id does not exist yet.
 DELIVERY_REPORTS = Table(
     "delivery_reports",
-    "logisticsid bigint, driverid bigint, deliverydate date, pickupdate date, filepath string, landedat timestamp",
+    "logisticsid bigint, driverid bigint, deliverydate date, pickupdate date, filepath string, landedat timestamp, "
+    "loaddate date",
     ("logisticsid",),
 )
 

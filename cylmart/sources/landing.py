@@ -18,13 +18,17 @@ from cylmart.sources.tables import Table
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # By default a file stream skips files that are a week older than the newest it has seen.
 _NEVER_TOO_OLD = "36500d"
+# A backlog is worked off in batches of this size, so that a failure does not start it all over.
+_BATCH_BYTES_PER_CORE = 1 << 30
 # JSON packs so tightly that a table smaller than this per core has too few row groups to occupy them all.
 _PACKED_BYTES_PER_CORE = 32 << 20
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.option("maxFileAge", _NEVER_TOO_OLD)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
 
 
 def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ the counts of the cylinders on its own orders.
 
 from pyspark.sql import DataFrame
 
+from cylmart.functions.dates import business_today
 from cylmart.landing.forms import DELIVERY_FORM
 from cylmart.landing.ledger import record_outcomes, take_up
 from cylmart.operators.grouping import summarize
@@ -57,7 +58,7 @@ def apply_deliveries(transaction: Transaction, files: DataFrame) -> None:
     """Apply the reports that are now their delivery's latest, and update the cylinders on those deliveries."""
     parsed = take_up(transaction, files, [DELIVERY_FORM])
     reports = resolve_reports(parsed, transaction)
-    latest = materialize(latest_reports(transaction, reports))
+    latest = materialize(latest_reports(transaction, reports, business_today()))
     changed = materialize(changed_logistics(transaction[LOGISTICS], latest))
     in_parallel(
         transaction.spark,

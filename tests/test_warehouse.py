@@ -6,6 +6,8 @@ from datetime import date
 import pytest
 
 from cylmart.functions.dates import Month, business_today
+from cylmart.orders.job import load_order_database
+from cylmart.orders.views import changed_months
 from cylmart.schemas import (
     CUSTOMER_DIMENSION,
     CUSTOMERS,
@@ -34,7 +36,7 @@ from cylmart.warehouse.sql_access import (
     run_select,
 )
 from cylmart.warehouse.views import load_totals
-from tests.builders import frame
+from tests.builders import delivery_file, frame, landed, order_file
 from tests.comparison import assert_matches_sql, assert_same_rows, contents, each_query, rows_of, run_sql
 from tests.failures import dies_at
 
@@ -89,12 +91,24 @@ def test_facts_keep_the_old_row_of_a_changed_group_and_dimensions_keep_nothing(s
     ]
 
 
-def test_a_load_since_a_month_leaves_earlier_months_alone(spark, odd_dir):
+def test_a_load_of_some_months_leaves_the_others_alone(spark, odd_dir):
     current = DerivedWarehouse(open_tables(spark, odd_dir), RUN_DATE)
     with Store(spark).transaction() as transaction:
-        appended = append_new_rows(transaction, SALES_FACT, current, since=Month(2024, 8))
-    recent = f"FROM ({duckdb_sql.SALES}) WHERE dateid BETWEEN '20240801' AND '20240930'"
-    assert_matches_sql(appended, recent, odd_dir)
+        appended = append_new_rows(transaction, SALES_FACT, current, [Month(2023, 12), Month(2024, 8)])
+    assert_matches_sql(appended, f"FROM ({duckdb_sql.SALES}) WHERE left(dateid, 6) IN ('202312', '202408')", odd_dir)
+
+
+def test_loading_the_changed_months_leaves_nothing_for_a_full_load(spark, database):
+    warehouse, first_day, second_day = Store(spark), date(2024, 9, 2), date(2024, 9, 3)
+    load_order_database(landed(spark, order_file("spring", OrderDate="2024-03-01")), database, first_day)
+    load_warehouse(database.read(), warehouse, first_day)
+    late = [order_file("a year late", OrderDate="2023-09-05"), delivery_file("spring's delivery", LogisticsID="21")]
+    load_order_database(landed(spark, *late), database, second_day)
+    assert changed_months(database.read(), second_day) == [Month(2023, 9), Month(2024, 3)]
+
+    appended = load_warehouse(database.read(), warehouse, second_day, since=first_day)
+    assert rows_of(appended["logistics"], "dateid", "driverid") == [("20230905", None), ("20240301", 2)]
+    assert all(rows.isEmpty() for rows in load_warehouse(database.read(), warehouse, second_day).values())
 
 
 def test_the_replay_equals_a_load_on_every_day(spark, odd_dir):
