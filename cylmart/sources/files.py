@@ -52,12 +52,16 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Make a new file appear with all its text at once. An existing file is never replaced."""
+    create_file(spark, location, text.encode())
+
+
+def create_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make a new file appear with all its content at once. An existing file is never replaced."""
     system, path = _resolve(spark, location)
     _, draft = _resolve(spark, f"{location.rsplit('/', 1)[0]}/.draft-{uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if system.exists(path) or not system.rename(draft, path):

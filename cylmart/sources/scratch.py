@@ -49,7 +49,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once and continue from a Parquet copy in the shared folder.
 
     The copy outlives lost executors, cuts the lineage, and gives later steps column pruning and a true
@@ -57,5 +57,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark, folder = _scope.get() or _application_scope(rows.sparkSession)
     location = f"{folder}/{uuid4().hex}"
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression=compression)
     return spark.read.schema(rows.schema).parquet(location)
