@@ -35,14 +35,18 @@ class LabelModel:
 
     @classmethod
     def fit(cls, patterns: np.ndarray, counts: np.ndarray) -> "LabelModel":
-        """From each distinct row of votes, and the number of texts that got it."""
-        model = cls(0.5, np.full(patterns.shape[1], PRIOR_ACCURACY))
+        """From each distinct row of votes, and the number of texts that got it.
+
+        Accuracies are estimated at even odds. A labeller that only ever votes 'bad' meets another mix of texts than
+        the corpus has, and the corpus's odds would overrule it. They are estimated last, from the texts with votes.
+        """
+        counts = counts * patterns.any(axis=1)
+        accuracies = np.full(patterns.shape[1], PRIOR_ACCURACY)
         for _ in range(MAX_STEPS):
-            good = counts * model.posterior(patterns)
+            good = counts * cls(0.5, accuracies).posterior(patterns)
             right = good @ (patterns > 0) + (counts - good) @ (patterns < 0)
-            accuracies = (right + PRIOR_ACCURACY * PRIOR_VOTES) / (counts @ (patterns != 0) + PRIOR_VOTES)
-            accuracies = np.maximum(accuracies, MIN_ACCURACY)
-            previous, model = model, cls((good.sum() + 1) / (counts.sum() + 2), accuracies)
-            if np.allclose(previous.accuracies, accuracies, rtol=0, atol=1e-9):
+            estimates = (right + PRIOR_ACCURACY * PRIOR_VOTES) / (counts @ (patterns != 0) + PRIOR_VOTES)
+            previous, accuracies = accuracies, np.maximum(estimates, MIN_ACCURACY)
+            if np.allclose(previous, accuracies, rtol=0, atol=1e-9):
                 break
-        return model
+        return cls((good.sum() + 1) / (counts.sum() + 2), accuracies)
