@@ -36,7 +36,8 @@ LEARNING_RATE = 0.2
 LABEL_SMOOTHING = 0.01
 # One text in this many of the sample is kept out of training, to calibrate on.
 CALIBRATION_STRIDE = 5
-MIN_CONFIDENCE = 0.6
+# Below this calibrated probability, a prediction is more often wrong than right.
+MIN_CONFIDENCE = 0.5
 # An odd number near 2**32 over the golden ratio, for multiplicative hashing.
 _MULTIPLIER = np.uint32(0x9E3779B1)
 

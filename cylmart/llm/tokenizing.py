@@ -24,7 +24,7 @@ _BYTES_PER_CALL = 1 << 11
 _CUTS = (b" \n.,", b" \n", b" ", b"")
 # The last two bytes in UTF-8 of each white space character beyond ASCII.
 _WIDE_SPACES = [int.from_bytes(char.encode()[-2:]) for char in map(chr, range(128, 0x3001)) if char.isspace()]
-_PROBE_PARTS = ["", "it", "É", "中", "'s", "12", ".", ",", "?!", " ", "  ", "\n", "\r\n", "\t", "\xa0", "é"]
+_PROBE_PARTS = ["", "it", "É", "中", "'s", "12", ".", ",", "?!", " ", "  ", "\n", "\r\n", "\t", "\xa0", "e\u0301"]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
