@@ -1,6 +1,6 @@
 """Strict reading of JSON documents that people and browsers have produced."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 _CHECKED_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'corrupt')"
@@ -17,13 +17,16 @@ def _once(value: str, name: str, expression: str) -> str:
     return f"transform(array({value}), {name} -> {expression})[0]"
 
 
-def _with_exact_numbers(body: str) -> str:
-    """The body with fractional field values quoted, so they keep their digits instead of becoming doubles."""
-    quoted = f"""regexp_replace({body}, r'{_UP_TO_FRACTION}', '$1"$2"')"""
+def _with_exact_numbers(body: str, opening: str = "''", closing: str = "''") -> str:
+    """The body with fractional field values quoted, so they keep their digits instead of becoming doubles.
+
+    Within the quotes, each stands between `opening` and `closing`.
+    """
+    quoted = f"""regexp_replace({body}, r'{_UP_TO_FRACTION}', concat('$1"', {opening}, '$2', {closing}, '"'))"""
     return f"if({body} RLIKE r'{_MAY_HOLD_FRACTION}', {quoted}, {body})"
 
 
-def text_fields(body: str, names: Iterable[str]) -> str:
+def text_fields(body: str, names: Sequence[str]) -> str:
     """A struct of the named fields as text, or null unless the body is exactly one JSON object.
 
     Names compare exactly, a repeated name keeps its last value, and a value that is not a string is
@@ -32,14 +35,21 @@ def text_fields(body: str, names: Iterable[str]) -> str:
     `from_json` ignores whatever follows the first value. So the body is put in an array between two marks,
     and counts only if it is the one element between them. The mark is the body's own hash, which it cannot
     contain. `from_json` also reads on after an error within a field, but reports that as a corrupt record.
+    Quoted fractions carry the mark too, so that those within a nested value can be made numbers again.
     """
     fields = ", ".join(f"`{name}`: string" for name in [*names, "_mark"])
     mark = f"string(xxhash64({body}))"
     fence = f"""concat('{{"_mark":"', {mark}, '"}}')"""
-    fenced = f"""concat('{{"parts":[', {fence}, ',', {_with_exact_numbers(body)}, ',', {fence}, ']}}')"""
+    opening, closing = f"concat('<', {mark}, ':')", f"concat(':', {mark}, '>')"
+    exact = _with_exact_numbers(body, opening, closing)
+    fenced = f"""concat('{{"parts":[', {fence}, ',', {exact}, ',', {fence}, ']}}')"""
     parsed = f"from_json({fenced}, 'parts array<struct<{fields}>>, corrupt string', {_CHECKED_JSON})"
     is_fenced = f"size(json.parts) = 3 AND get(json.parts, 0)._mark = {mark} AND get(json.parts, 2)._mark = {mark}"
-    return _once(parsed, "json", f"if(json.corrupt IS NULL AND {is_fenced}, json.parts[1], NULL)")
+    quotes = f"""concat('"?', {opening}, '|', {closing}, '"?')"""
+    restored = ", ".join(f"'{name}', regexp_replace(json.parts[1].`{name}`, quotes, '')" for name in names)
+    unquoted = _once(quotes, "quotes", f"named_struct({restored}, '_mark', '')")
+    document = f"if({body} RLIKE r'{_MAY_HOLD_FRACTION}', {unquoted}, json.parts[1])"
+    return _once(parsed, "json", f"if(json.corrupt IS NULL AND {is_fenced}, {document}, NULL)")
 
 
 def object_entries(body: str, name: str) -> str:

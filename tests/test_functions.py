@@ -101,6 +101,7 @@ def test_a_field_is_its_last_value_as_text(spark):
         '{"a": true}': "true",
         '{"a": 12345678.50}': "12345678.50",
         '{"a": 1e3}': "1e3",
+        '{"a": {"lat": 14.50, "s": "1.5", "in": [{"x": -1e3}]}}': '{"lat":14.50,"s":"1.5","in":[{"x":-1e3}]}',
         '{"b": 0.5, "a": "ratio: 1.50"}': "ratio: 1.50",
     }
     assert_maps(spark, f"{text_fields('x', ['a'])}.a", cases)
