@@ -2,11 +2,12 @@
 
 Type and category are nominal features. Customers are too many for that, or for a column each. But the
 best split of unordered categories in a regression tree is a cut through their order by mean outcome
-(Fisher 1958; Breiman et al. 1984). So each customer is given a price level: how far above or below the
-usual price of the same products they have paid. The levels are a table that is joined, however large.
+(Fisher 1958; Breiman et al. 1984). So a customer enters as two continuous estimates of the price: one from
+all that they have bought, and one from what they have paid for this product. In training, a line's estimates
+come from the other folds, so that its own price cannot give itself away.
 
-Squared error needs only counts and sums, so Spark first reduces all training lines to a few weighted
-rows per product and level. Growing the trees then costs the same for any amount of data.
+Squared error needs only counts and sums, so the trees are grown on the real mean price of each product,
+customer and fold, weighted by its lines. Those sums are also the encoding, a table of any size.
 """
 
 from dataclasses import dataclass
@@ -15,31 +16,62 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cylmart.models.features import FEATURES
 from cylmart.operators.grouping import summarize
-from cylmart.operators.joins import stack
+from cylmart.operators.joins import join_summary, stack
 from cylmart.operators.sampling import split_at_random
 from cylmart.session import in_parallel
 from cylmart.sources.scratch import materialize
 
 SEED = 42
 TEST_SHARE = 0.33
-TREES = 100
-# A tree is deep enough to tell all products apart, and then to split each this many times by level.
-LEVEL_SPLITS = 2
-# Customers fall into this many groups, so that each tree's bootstrap sample has something to choose from.
-CUSTOMER_GROUPS = 8
-
-# A level is this share of the usual price, and they reach this many steps up and down.
-LEVEL_STEP = 0.02
-MAX_LEVEL = 15
-# The mean of a customer, or of a level, is pulled toward the usual price as if by this many lines at that price.
-PRIOR_LINES = 10
+FOLDS = 5
+# A customer's mean is pulled toward the more general estimate as if by this many lines at that price.
+PRIOR_LINES = 5
 
 PRODUCT = ["producttype", "productcategory"]
 # Structs are equal even where they hold nulls, so joining on one treats null as a value.
-_PRODUCT_KEY = f"struct({', '.join(PRODUCT)})"
+_PRODUCT_KEY = f"struct({', '.join(PRODUCT)}) AS product"
+_CASE_KEY = f"struct({', '.join(FEATURES)}) AS case"
+_ESTIMATES = ["bycustomer", "bypurchase"]
+_MEAN_PRICE = "coalesce(double(sum(paid)) / sum(lines), 0)"
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The size of the forest.
+
+    `thresholds` is the number of places at which an estimate may be cut. A leaf stands for at least
+    `min_lines_per_leaf` lines, or a hundredth of all if that is less.
+    """
+
+    trees: int = 100
+    depth: int = 7
+    thresholds: int = 127
+    min_lines_per_leaf: int = 10
+
+
+def _with_estimates(rows: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Add the two estimates, from the `lines` and `paid` of all the customer's rows but the row itself.
+
+    A customer has a row per product and fold at most, however much they buy. An unknown product starts from the
+    mean of all prices.
+    """
+    usual = summarize(purchases, [_PRODUCT_KEY], usual=_MEAN_PRICE)
+    priced = join_summary(rows.selectExpr("*", _PRODUCT_KEY), usual, "product", "left")
+    priced = priced.withColumn("usual", F.coalesce("usual", purchases.selectExpr(_MEAN_PRICE).scalar()))
+
+    def others(amount: str, keys: str = "customerid") -> str:
+        return f"(sum({amount}) OVER (PARTITION BY {keys}) - ({amount}))"
+
+    premium = f"coalesce(try_divide({others('paid - usual * lines')}, {others('abs(usual) * lines')}), 0)"
+    trust = f"{others('lines')} / ({others('lines')} + {PRIOR_LINES})"
+    paid, lines = (others(amount, "customerid, product") for amount in ("paid", "lines"))
+    return priced.selectExpr(
+        "*", f"round(usual + abs(usual) * {premium} * {trust}, 4) AS bycustomer", f"{others('lines')} = 0 isnewcustomer"
+    ).selectExpr("*", f"round(({paid} + {PRIOR_LINES} * bycustomer) / ({lines} + {PRIOR_LINES}), 4) AS bypurchase")
 
 
 @dataclass(frozen=True)
@@ -47,126 +79,78 @@ class PriceModel:
     """A fitted forest, with the encoding of its features."""
 
     forest: PipelineModel
-    # (customerid, level) for every customer seen in training.
-    customer_levels: DataFrame
+    # The training `lines` and what was `paid` for them, per product, customer and fold.
+    purchases: DataFrame
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add `isnewcustomer` and `prediction`. A new customer is expected to pay the usual price.
 
-        The trees are asked once per product and level, and the lines look their answer up.
+        The trees are asked once per product and customer, and the lines look their answer up.
         """
-        products = features.select(*PRODUCT).distinct()
-        cases = products.selectExpr("*", f"explode(sequence(-{MAX_LEVEL}, {MAX_LEVEL})) AS level")
-        answers = materialize(self.forest.transform(cases).selectExpr(f"{_PRODUCT_KEY} product", "level", "prediction"))
-        levelled = features.join(self.customer_levels, "customerid", "left").selectExpr(
-            *features.columns,
-            f"{_PRODUCT_KEY} AS product",
-            "level IS NULL AS isnewcustomer",
-            "coalesce(level, 0) AS level",
-        )
-        return levelled.join(answers, ["product", "level"]).select(*features.columns, "isnewcustomer", "prediction")
+        cases = features.select(*FEATURES).distinct().selectExpr("*", "0L AS lines", "0 AS paid")
+        encoded = _with_estimates(stack(self.purchases, cases), self.purchases).where("fold IS NULL")
+        answers = materialize(self.forest.transform(encoded).selectExpr(_CASE_KEY, "isnewcustomer", "prediction"))
+        return features.selectExpr("*", _CASE_KEY).join(answers, "case").drop("case")
 
     def save(self, location: str) -> None:
         """Write the forest and the encoding of its features to a new location."""
         in_parallel(
-            self.customer_levels.sparkSession,
+            self.purchases.sparkSession,
             lambda: self.forest.save(f"{location}/forest"),
-            lambda: self.customer_levels.write.parquet(f"{location}/customer_levels"),
+            lambda: self.purchases.write.parquet(f"{location}/purchases"),
         )
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> "PriceModel":
-        levels = spark.read.schema("customerid string, level int").parquet(f"{location}/customer_levels")
-        return cls(PipelineModel.load(f"{location}/forest"), levels)
-
-
-def _level(lines: str, excess: str, expected: str) -> str:
-    """The level of a customer whose lines cost `excess` more than `expected`; 0 without any."""
-    premium = f"try_divide({excess}, {expected}) * ({lines}) / ({lines} + {PRIOR_LINES})"
-    return f"int(least(greatest(coalesce(round({premium} / {LEVEL_STEP}), 0), -{MAX_LEVEL}), {MAX_LEVEL}))"
+        return cls(PipelineModel.load(f"{location}/forest"), spark.read.parquet(f"{location}/purchases"))
 
 
 def _purchases(training: DataFrame) -> DataFrame:
-    """The lines per product and customer, what they were `expected` to cost at the `usual` price, and the `excess`.
-
-    The excess counts only up to the expected cost itself. Beyond that a price is mistyped, not negotiated.
-    """
-    copies = "copies" if "copies" in training.columns else "1"
-    totals = materialize(summarize(training, FEATURES, lines=f"sum({copies})", paid=f"sum(price * {copies})"))
-    purchases = totals.selectExpr("*", f"{_PRODUCT_KEY} AS product")
-    usual = summarize(purchases, ["product"], usual="double(sum(paid)) / sum(lines)")
-    return (
-        purchases.join(materialize(usual), "product")
-        .selectExpr("*", "abs(usual) * lines AS expected")
-        .selectExpr("*", "least(greatest(double(paid) - usual * lines, -expected), expected) AS excess")
+    """Sum the lines per product, customer and fold. The copies of a row are dealt to the folds in turn."""
+    rows = training if "copies" in training.columns else summarize(training, training.columns, copies="count(*)")
+    dealt = rows.selectExpr("*", f"explode(sequence(0, least(copies, {FOLDS}) - 1)) AS turn")
+    share = f"((copies - turn + {FOLDS - 1}) DIV {FOLDS})"
+    fold = f"(pmod(hash(orderid, serialno, price), {FOLDS}) + turn) % {FOLDS} AS fold"
+    return summarize(dealt, [*FEATURES, fold], lines=f"sum({share})", paid=f"sum(price * {share})")
+
+
+def _grow(purchases: DataFrame, forest: Forest) -> PipelineModel:
+    examples = _with_estimates(purchases, purchases).sortWithinPartitions(*FEATURES, "fold")
+    overview = f"size(collect_set(struct({', '.join(PRODUCT)})))", "coalesce(sum(lines), 1)", _MEAN_PRICE
+    examples, (products, lines, mean_price) = in_parallel(
+        purchases.sparkSession,
+        lambda: materialize(examples.selectExpr(*PRODUCT, *_ESTIMATES, "double(paid) / lines AS price", "lines")),
+        purchases.selectExpr(*overview).first,
     )
-
-
-def _weighted_examples(purchases: DataFrame) -> DataFrame:
-    """The mean price per product, level and group of customers, with the number of its lines as weight.
-
-    A line's level comes from its customer's other lines, so that its own price cannot give itself away.
-    A bootstrap sample leaves out a third of the rows whatever they weigh, so a group that outweighs the
-    others is cut into several rows.
-    """
-    other_lines = (
-        f"sum({name}) OVER (PARTITION BY customerid) - {name} / lines" for name in ("lines", "excess", "expected")
-    )
-    groups = summarize(
-        purchases.selectExpr("*", f"{_level(*other_lines)} AS level"),
-        [*PRODUCT, "level", f"pmod(xxhash64(customerid), {CUSTOMER_GROUPS}) AS customergroup"],
-        sold="sum(lines)",
-        usual="max(usual)",
-        markup="sum(excess) / sum(lines)",
-    ).selectExpr("*", f"sum(sold) OVER (PARTITION BY {', '.join(PRODUCT)}, level) AS evidence")
-    parts = f"int(least(ceil({CUSTOMER_GROUPS} * sold / evidence), sold))"
-    return groups.selectExpr(
-        *PRODUCT,
-        "level",
-        "customergroup",
-        f"round(usual + markup * evidence / (evidence + {PRIOR_LINES}), 4) AS price",
-        f"explode(array_repeat(sold / {parts}, {parts})) AS weight",
-    )
-
-
-def _grow_forest(examples: DataFrame) -> PipelineModel:
-    # The product list, the levels and the groups bound these rows. In a fixed order, the trees are repeatable.
-    examples = materialize(examples.repartition("customergroup").sortWithinPartitions(*examples.columns))
-    products, mean_price = examples.selectExpr(
-        f"size(collect_set({_PRODUCT_KEY}))", "coalesce(sum(price * weight) / sum(weight), 0)"
-    ).first()
-    # One line of an unknown product at the mean price gives the trees a branch for such products.
-    unknown = examples.sparkSession.sql("SELECT 0 AS level, 1D AS weight, :price AS price", {"price": mean_price})
+    # Spark needs a row for each value of a nominal feature, so one line at the mean price stands for unknown products.
+    at_mean = ", ".join(f":price AS {name}" for name in (*_ESTIMATES, "price"))
+    unknown = purchases.sparkSession.sql(f"SELECT {at_mean}, 1L AS lines", {"price": mean_price})
     indexed = [f"{name}_index" for name in PRODUCT]
-    forest = RandomForestRegressor(
+    regressor = RandomForestRegressor(
         labelCol="price",
-        weightCol="weight",
-        numTrees=TREES,
-        maxDepth=products.bit_length() + LEVEL_SPLITS,
-        maxBins=max(products, 2 * MAX_LEVEL) + 1,
+        weightCol="lines",
+        numTrees=forest.trees,
+        maxDepth=forest.depth,
+        maxBins=max(forest.thresholds, products) + 1,
+        minWeightFractionPerNode=min(forest.min_lines_per_leaf / lines, 0.01),
         featureSubsetStrategy="all",
         seed=SEED,
     )
     stages = [
         StringIndexer(inputCols=PRODUCT, outputCols=indexed, handleInvalid="keep", stringOrderType="alphabetAsc"),
-        VectorAssembler(inputCols=[*indexed, "level"], outputCol="features"),
-        forest,
+        VectorAssembler(inputCols=[*indexed, *_ESTIMATES], outputCol="features"),
+        regressor,
     ]
     return Pipeline(stages=stages).fit(stack(examples, unknown))
 
 
-def fit_price_model(training: DataFrame) -> PriceModel:
+def fit_price_model(training: DataFrame, forest: Forest = Forest()) -> PriceModel:
     """Fit on feature rows, each counted as often as its `copies` says if there is that column.
 
     A model fitted on no rows predicts 0.
     """
-    purchases = _purchases(training)
-    levels = summarize(purchases, ["customerid"], level=_level("sum(lines)", "sum(excess)", "sum(expected)"))
-    return PriceModel(
-        *in_parallel(
-            training.sparkSession, lambda: _grow_forest(_weighted_examples(purchases)), lambda: materialize(levels)
-        )
-    )
+    purchases = materialize(_purchases(training))
+    return PriceModel(_grow(purchases, forest), purchases)
 
 
 def fit_and_predict(features: DataFrame) -> DataFrame:

@@ -11,14 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cylmart.exports.work import ORDER_EXTRACT, WorkZone, export_orders
 from cylmart.functions.dates import REPORTING_MONTH, Month
+from cylmart.models.demand import forecast_demand, forecast_errors
 from cylmart.models.features import INDICATORS, list_indicators, one_hot, price_features
 from cylmart.models.price import PriceModel, fit_and_predict, fit_price_model
 from cylmart.models.replacement import replacement_chances
 from cylmart.models.scoring import score
 from cylmart.operators.sampling import expand_copies
 from cylmart.schemas import COMPLAINTS
-from cylmart.sources.scratch import new_location
+from cylmart.sources.scratch import materialize, new_location
 from cylmart.sources.store import Store, open_tables
+from cylmart.warehouse.derived import open_warehouse, sales_to_sum
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +62,7 @@ def price_model(
     spark: SparkSession, data_dir: str, work: str | None = None, month: Month = REPORTING_MONTH
 ) -> DataFrame:
     """Every line of a month with its split and predicted price. R squared on the test rows goes to the log."""
-    predicted = fit_and_predict(model_features(spark, data_dir, work, month))
+    predicted = materialize(fit_and_predict(model_features(spark, data_dir, work, month)))
     measured = score(predicted).first()
     log.info("Price model for %s: R squared is %s on %d test rows", month.period, measured.r2, measured.testrows)
     return expand_copies(predicted)
@@ -90,3 +92,11 @@ def price_model_next_month(
 def replacement_model(spark: SparkSession, data_dir: str, test_from: date = REPLACEMENT_TEST_FROM) -> DataFrame:
     """How likely each complaint is to need a replacement cylinder, so stock can be set aside for the open ones."""
     return replacement_chances(open_tables(spark, data_dir)[COMPLAINTS], test_from)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, month: Month = REPORTING_MONTH) -> DataFrame:
+    """Each branch's daily demand for each product in a month, forecast from earlier sales. Errors go to the log."""
+    forecasts = materialize(forecast_demand(sales_to_sum(open_warehouse(spark, data_dir)), month))
+    errors = forecast_errors(forecasts).first()
+    log.info("Demand in %s: the forecast is off by %s a day, the baseline by %s", month.period, *errors)
+    return forecasts

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
@@ -12,13 +12,13 @@ from cylmart.functions.tags import tag_set
 from cylmart.operators.grouping import summarize
 from cylmart.sources.scratch import materialize
 
-# Tags are free text in principle, so they are hashed to a fixed number of features instead of being listed.
-TAG_FEATURES = 1 << 12
+# Every tag seen in training is a feature of its own.
+_ALL_TAGS = 2**31 - 1
 # The ridge penalty, as a share of the loss: enough to keep a rare tag from deciding on its own.
 REGULARIZATION = 0.01
 
-# One complaint without tags for each outcome, so that there is a model even if the data has only one or none.
-_PRIOR = "SELECT CAST(array() AS array<string>) AS tags, explode(array(0D, 1D)) AS label, 1D AS weight"
+# One complaint with no box ticked for each outcome, so that there is a model even if the data has only one or none.
+_PRIOR = "SELECT array('') AS tags, explode(array(0D, 1D)) AS label, 1D AS weight"
 
 
 def with_split(complaints: DataFrame, test_from: date) -> DataFrame:
@@ -33,7 +33,7 @@ def fit_replacement_model(training: DataFrame) -> PipelineModel:
     """Fit on one weighted row per set of tags and outcome, so the optimizer's passes do not reread the store."""
     outcomes = summarize(training, ["tags", "double(isreplaced) AS label"], weight="double(count(*))")
     stages = [
-        HashingTF(inputCol="tags", outputCol="features", numFeatures=TAG_FEATURES, binary=True),
+        CountVectorizer(inputCol="tags", outputCol="features", vocabSize=_ALL_TAGS, binary=True),
         LogisticRegression(weightCol="weight", regParam=REGULARIZATION, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(materialize(outcomes.union(training.sparkSession.sql(_PRIOR))))

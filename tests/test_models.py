@@ -8,8 +8,9 @@ import pytest
 
 from cylmart.functions.dates import Month
 from cylmart.models import duckdb_sql, queries
+from cylmart.models.demand import forecast_demand, forecast_errors
 from cylmart.models.features import FEATURES, list_indicators, one_hot
-from cylmart.models.price import PRODUCT, TREES, PriceModel, fit_and_predict, fit_price_model
+from cylmart.models.price import PRODUCT, PriceModel, fit_and_predict, fit_price_model
 from cylmart.models.replacement import replacement_chances
 from cylmart.models.scoring import score
 from cylmart.schemas import COMPLAINTS
@@ -74,7 +75,7 @@ def test_a_stored_forest_predicts_the_next_month(spark, sample_dir, tmp_path):
     july, august = as_pandas(queries.model_features(spark, sample_dir, month=Month(2024, 7))), as_pandas(predicted)
     assert august.isnewcustomer.equals(~august.customerid.isin(july.customerid))
     assert r_squared(august.price, august.prediction) > baseline_r_squared(july, august)
-    assert PriceModel.load(spark, str(tmp_path)).forest.stages[-1].getNumTrees == TREES
+    assert PriceModel.load(spark, str(tmp_path)).forest.stages[-1].getNumTrees == 100
 
 
 def test_held_out_lines_have_no_part_in_the_fit(spark, odd_dir):
@@ -84,22 +85,42 @@ def test_held_out_lines_have_no_part_in_the_fit(spark, odd_dir):
     assert_same_rows(refitted.drop("isnewcustomer"), predicted)
 
 
-def test_discounts_are_learned_and_one_mistyped_price_is_not(spark):
+def test_discounts_are_learned_and_a_new_customer_pays_about_the_usual_price(spark):
     prices = {("Oxygen", 0): 100, ("Oxygen", 1): 80, (None, 0): 1000, (None, 1): 800}
     lines = [
         (number, "A1", str(prices[gas, number % 2]), gas, "Medical", str(number % 40))
         for number in range(2000)
         for gas in ("Oxygen", None)
     ]
-    model = fit_price_model(frame(spark, LINES, [*lines, (0, "A1", "10000", "Oxygen", "Medical", "typist")]))
-    cases = [("Oxygen", "2"), ("Oxygen", "3"), (None, "2"), (None, "3"), ("Oxygen", "typist"), ("Oxygen", "new")]
+    cases = [("Oxygen", "2"), ("Oxygen", "3"), (None, "2"), (None, "3"), ("Oxygen", "new")]
     asked = frame(spark, LINES, [(place, "A1", None, gas, "Medical", who) for place, (gas, who) in enumerate(cases)])
-    *regulars, typist, newcomer = (price for _, price in rows_of(model.predict(asked), "orderid", "prediction"))
+    predicted = fit_price_model(frame(spark, LINES, lines)).predict(asked)
+    *regulars, newcomer = (price for _, price in rows_of(predicted, "orderid", "prediction"))
     assert regulars == pytest.approx(list(prices.values()), rel=0.03)
-    assert 75 < typist < 125
     assert 75 < newcomer < 125
 
 
+def test_rare_high_prices_count_in_full_and_nothing_is_learned_from_chance(spark):
+    lines = [(n, "A1", "5000" if n % 5 == 0 else "100", "Oxygen", "Medical", str(n)) for n in range(6000)]
+    predicted = fit_and_predict(frame(spark, LINES, lines))
+    measured = score(predicted).first()
+    assert measured.r2 > measured.baseliner2 - 0.005
+    assert predicted.first().prediction == pytest.approx(1080, rel=0.05)
+
+
+def test_customers_stay_distinct_however_far_apart_their_prices_are(spark):
+    prices = ["200", "600", "1400", "3000"]
+    lines = frame(spark, LINES, [(1, "A1", price, "Oxygen", "Medical", price) for price in prices * 50])
+    found = dict(rows_of(fit_price_model(lines).predict(lines), "customerid", "prediction"))
+    assert found == pytest.approx({price: float(price) for price in prices}, rel=0.05)
+
+
+def test_a_price_that_customer_and_product_fix_together_is_learned(spark):
+    agreed = np.random.default_rng(0).integers(100, 3000, (20, 2))
+    lines = [(n, "A1", str(agreed[n % 20, n // 20 % 2]), f"Gas {n // 20 % 2}", None, str(n % 20)) for n in range(2000)]
+    assert score(fit_and_predict(frame(spark, LINES, lines))).first().r2 > 0.95
+
+
 def test_every_product_is_learned_even_if_a_single_customer_buys_them_all(spark):
     lines = frame(spark, LINES, [(n, "A1", str(10 ** (n % 4)), f"Gas {n % 4}", "Medical", "7") for n in range(80)])
     for line in fit_price_model(lines).predict(lines).collect():
@@ -158,3 +179,25 @@ def test_only_complaints_resolved_before_the_test_period_are_learned_from(spark)
 def test_without_resolved_complaints_every_chance_is_even(spark):
     chances = replacement_chances(frame(spark, COMPLAINTS, [complaint("A1", 1)]), date(2024, 6, 1))
     assert chances.first().probability == pytest.approx(0.5)
+
+
+def test_the_demand_forecast_beats_a_baseline_that_matches_its_sql(spark, data_dir):
+    forecasts = queries.demand_forecast(spark, data_dir)
+    assert_matches_sql(forecasts.drop("forecast"), duckdb_sql.DEMAND_AND_BASELINE, data_dir)
+    assert forecasts.where("forecast BETWEEN 0 AND 1e9").count() == forecasts.count()
+    errors = forecast_errors(forecasts).first()
+    assert errors.forecast < errors.baseline
+
+
+def test_the_forecast_follows_the_week_and_a_rise_in_demand_but_never_the_future(spark):
+    def sold(day: date) -> int:
+        return 0 if day.weekday() == 6 else 40 if day >= date(2024, 4, 1) else 10
+
+    schema = "dateid string, branchid bigint, productid bigint, quantity bigint"
+    days = [day.date() for day in pd.date_range("2023-09-01", "2024-08-31")]
+    sales = [(f"{day:%Y%m%d}", 1, None, sold(day)) for day in days]
+    forecasts = forecast_demand(frame(spark, schema, sales), Month(2024, 8))
+    assert all(row.forecast == pytest.approx(row.quantity, rel=0.03) for row in forecasts.collect())
+    altered = frame(spark, schema, [*sales, ("20240801", 1, None, 999), ("20240901", 2, 2, 999)])
+    assert_same_rows(forecast_demand(altered, Month(2024, 8)).drop("quantity"), forecasts.drop("quantity"))
+    assert forecast_demand(frame(spark, schema, []), Month(2024, 8)).isEmpty()
