@@ -80,3 +80,19 @@ SELECT customerid, customername, min(member) AS groupid, count(*) AS groupsize
 FROM reached JOIN oltp_customer USING (customerid)
 GROUP BY ALL
 """
+
+PRICE_OUTLIERS = """
+WITH lines AS (
+    SELECT orderid, serialno, price, productid, cylindertypeid, strftime(orderdate, '%Y-%m') AS month
+    FROM oltp_ordercylinder JOIN oltp_customerorder USING (orderid) JOIN oltp_cylinder USING (serialno)
+), compared AS (
+    SELECT *, quantile_disc(if(price > 0, price, NULL), 0.5) OVER (PARTITION BY productid, cylindertypeid, month)
+              AS usualprice
+    FROM lines
+)
+SELECT *, CASE WHEN price IS NULL THEN 'missing' WHEN price <= 0 THEN 'not_positive'
+               WHEN CAST(price AS decimal(28,2)) * 2 < usualprice THEN 'low'
+               WHEN price > CAST(usualprice AS decimal(28,2)) * 2 THEN 'high' END AS reason
+FROM compared
+WHERE reason IS NOT NULL
+"""

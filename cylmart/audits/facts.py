@@ -13,16 +13,16 @@ _SHARED_KEY = [name for name in SALES_FACT.key if name in LOGISTICS_FACT.key]
 _DIMENSION_OF = {table.key[0]: table for table in DIMENSIONS.values()}
 
 
-def reconcile(sales: DataFrame, logistics: DataFrame) -> DataFrame:
-    """The two facts, of any grain, summed side by side over the columns they share.
+def reconcile(rows: DataFrame) -> DataFrame:
+    """Rows with the measures of either fact or of both, of any grain, summed over the columns that the facts share.
 
-    They are stacked and not joined, so null keys match and neither side can multiply the other.
+    The facts are not joined, so null keys match and neither can multiply the other.
     """
     presence = (
         "CASE WHEN quantity IS NULL THEN 'logistics_only' WHEN deliveryquantity IS NULL THEN 'sales_only' "
         "ELSE 'both' END"
     )
-    return summarize(stack(sales, logistics), _SHARED_KEY, **SALES_TOTALS, **LOGISTICS_TOTALS).selectExpr(
+    return summarize(rows, _SHARED_KEY, **SALES_TOTALS, **LOGISTICS_TOTALS).selectExpr(
         *_SHARED_KEY,
         f"{presence} AS presence",
         *SALES_TOTALS,

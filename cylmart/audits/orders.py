@@ -6,7 +6,7 @@ from cylmart.functions.numbers import money_sum
 from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import join_summary
 from cylmart.orders.lookups import join_cylinders
-from cylmart.orders.views import with_line_totals
+from cylmart.orders.views import few_with_line_totals
 from cylmart.schemas import AREAS, BRANCHES, CYLINDERS, ORDER_LINES, ORDERS
 from cylmart.sources.tables import Tables
 
@@ -18,7 +18,7 @@ def reused_document_numbers(database: Tables) -> DataFrame:
     reused = summarize(database[ORDERS], [_NUMBER], uses="count(*)").where("uses > 1")
     sharing = join_summary(database[ORDERS], reused, _NUMBER, "left_semi")
     return summarize(
-        with_line_totals(sharing, database[ORDER_LINES]),
+        few_with_line_totals(sharing, database[ORDER_LINES]),
         [_NUMBER],
         ordercount="count(*)",
         customers="count(DISTINCT customerid)",

@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from cylmart.audits.customers import duplicate_groups
 from cylmart.audits.facts import orphan_keys, reconcile
 from cylmart.audits.orders import reused_document_numbers, sales_coverage
+from cylmart.audits.prices import price_outliers
 from cylmart.functions.dates import REPORTING_DATE
 from cylmart.schemas import CUSTOMERS
 from cylmart.sources.store import open_tables
 from cylmart.warehouse.derived import open_warehouse
-from cylmart.warehouse.facts import logistics_lines, sales_lines
+from cylmart.warehouse.facts import fact_lines
 
 
 def facts_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales beside same-day deliveries, and the combinations that only one of the two facts has."""
-    database = open_tables(spark, data_dir)
-    return reconcile(sales_lines(database), logistics_lines(database))
+    return reconcile(fact_lines(open_tables(spark, data_dir)))
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,3 +36,8 @@ def document_number_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customers are one and the same, by a respelt name or a shared contact number."""
     return duplicate_groups(open_tables(spark, data_dir)[CUSTOMERS])
+
+
+def price_outlier_audit(spark: SparkSession, data_dir: str, factor: int = 2) -> DataFrame:
+    """The order lines whose price is missing, or far from the month's usual one for their kind of cylinder."""
+    return price_outliers(open_tables(spark, data_dir), factor)

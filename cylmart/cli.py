@@ -3,9 +3,10 @@
 import inspect
 import logging
 from argparse import ArgumentParser
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from importlib import import_module
+from types import ModuleType
 from typing import get_args
 
 from pyspark.sql import DataFrame
@@ -18,12 +19,16 @@ QUERY_PACKAGES = ("landing", "orders", "complaints", "warehouse", "exports", "re
 SHOWN_ROWS = 20
 
 # How the text of an option becomes a parameter of each type.
-_READERS = {str: str, int: int, date: date.fromisoformat, Month: Month.parse}
+_READERS = {str: str, int: int, float: float, date: date.fromisoformat, Month: Month.parse}
 
 
 def available_commands() -> dict[str, Callable]:
-    """The public functions of `commands` and of each package's `queries`, named with dashes."""
-    modules = [commands, *(import_module(f"cylmart.{package}.queries") for package in QUERY_PACKAGES)]
+    """The jobs in `commands`, and each package's `queries`."""
+    return commands_in(commands, *(import_module(f"cylmart.{package}.queries") for package in QUERY_PACKAGES))
+
+
+def commands_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions of these modules, named with dashes."""
     return {
         name.replace("_", "-"): member
         for module in modules
@@ -38,21 +43,23 @@ def _add_options(parser: ArgumentParser, command: Callable) -> None:
     for parameter in parameters:
         kind, *_ = get_args(parameter.annotation) or [parameter.annotation]
         is_required = parameter.default is parameter.empty
+        # A run date that may be left open is today on the command line, as it is for the scheduled jobs.
+        default = None if parameter.annotation == date | None else parameter.default
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=_READERS[kind],
             required=is_required,
-            default=parameter.default,
-            help=None if is_required or parameter.default is None else "default: %(default)s",
+            default=default,
+            help=None if is_required or default is None else "default: %(default)s",
         )
     if signature.return_annotation is DataFrame:
         parser.add_argument("--save", help=f"write all rows to this new Parquet folder instead of showing {SHOWN_ROWS}")
 
 
-def build_parser() -> ArgumentParser:
+def build_parser(offered: Mapping[str, Callable] | None = None) -> ArgumentParser:
     parser = ArgumentParser("cylmart", description="Dates are written yyyy-MM-dd, and months yyyy-MM.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for name, command in available_commands().items():
+    for name, command in (offered or available_commands()).items():
         summary = inspect.getdoc(command)
         subparser = subparsers.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(command=command)
@@ -60,8 +67,8 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
+    options = vars(build_parser(offered).parse_args(arguments))
     command, target = options.pop("command"), options.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("cylmart").setLevel(logging.INFO)

@@ -6,27 +6,31 @@ from the tables at `seed`.
 
 import logging
 import os
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cylmart.choices import choose
-from cylmart.complaints.job import load_complaint_store
+from cylmart.complaints.job import COMPLAINT_STORE_FORMS, load_complaint_store
+from cylmart.complaints.lookup import attribute_of, encode_items, find
 from cylmart.exports.gold import GoldZone, export_facts, export_gold
 from cylmart.exports.old_layout import read_old_export
+from cylmart.exports.restatement import restate_exports
 from cylmart.exports.work import WorkZone, export_work
 from cylmart.functions.dates import Month
+from cylmart.landing.forms import Form
 from cylmart.operators.literals import literal_rows
-from cylmart.orders.job import load_order_database
-from cylmart.orders.snapshot import copy_order_database, fingerprints
+from cylmart.orders.job import ORDER_DATABASE_FORMS, load_order_database
+from cylmart.orders.snapshot import restore_snapshot, take_snapshot
 from cylmart.plans import closing
 from cylmart.schemas import ORDER_LINES, STORED_TABLES
 from cylmart.sources.jdbc import SqlDatabase
-from cylmart.sources.landing import open_landing, stream_table
+from cylmart.sources.landing import LandingFolders, LandingTable, open_landing, stream_table
 from cylmart.sources.store import Store, open_tables
 from cylmart.streaming.catalog import LANDING_STREAMS, STREAM_TABLES
 from cylmart.streaming.figures import SALES_STREAM
-from cylmart.warehouse import job as warehouse_job
+from cylmart.warehouse.job import LOADS
 from cylmart.warehouse.json_rows import write_answer
 from cylmart.warehouse.sql_access import describe_table, list_dimensions, list_facts, register_views, run_select
 
@@ -38,23 +42,27 @@ PASSWORD_VARIABLE = "CYLMART_DATABASE_PASSWORD"
 _ZONES = {"gold": GoldZone, "work": WorkZone}
 
 
+def _landing(spark: SparkSession, location: str, forms: Sequence[Form]) -> LandingTable | LandingFolders:
+    return open_landing(spark, location, [form.folder for form in forms])
+
+
 def load_orders(
     spark: SparkSession, landing: str, database: str, seed: str | None = None, run_date: date | None = None
 ) -> None:
     """Daily: fold customer, order and delivery files into the order database."""
-    load_order_database(open_landing(spark, landing).read(), Store(spark, database, seed), run_date)
+    load_order_database(_landing(spark, landing, ORDER_DATABASE_FORMS).read(), Store(spark, database, seed), run_date)
 
 
 def load_complaints(spark: SparkSession, landing: str, store: str, seed: str | None = None) -> None:
     """Daily: number and store new complaints, and apply resolutions."""
-    load_complaint_store(open_landing(spark, landing).read(), Store(spark, store, seed))
+    load_complaint_store(_landing(spark, landing, COMPLAINT_STORE_FORMS).read(), Store(spark, store, seed))
 
 
 def load_warehouse(
-    spark: SparkSession, database: str, warehouse: str, run_date: date | None = None, since: date | None = None
+    spark: SparkSession, database: str, warehouse: str, run_date: date | None = None, months: str = "all"
 ) -> None:
-    """Daily: replace the dimensions and append what is new to the facts, in all months or those changed `since`."""
-    warehouse_job.load_warehouse(open_tables(spark, database), Store(spark, warehouse), run_date, since)
+    """Daily: replace the dimensions and append what is new to the facts, in 'all' months or the 'changed' ones."""
+    choose("months", LOADS, months)(open_tables(spark, database), Store(spark, warehouse), run_date)
 
 
 def close_day(
@@ -63,18 +71,27 @@ def close_day(
     root: str,
     seed: str | None = None,
     run_date: date | None = None,
-    since: date | None = None,
+    months: str = "changed",
 ) -> DataFrame:
     """Daily: load the order database, then the warehouse, both below `root`. Shows the new fact rows."""
-    platform = closing.Platform.at(spark, root, seed)
-    return closing.close_day(open_landing(spark, landing).read(), platform, run_date, since)
+    files = _landing(spark, landing, ORDER_DATABASE_FORMS).read()
+    return closing.close_day(files, closing.Platform.at(spark, root, seed), run_date, months)
 
 
 def close_month(
     spark: SparkSession, landing: str, root: str, seed: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Monthly: close the day and publish last month below `root`. Shows how its sales file reconciles."""
-    return closing.close_month(open_landing(spark, landing).read(), closing.Platform.at(spark, root, seed), run_date)
+    files = _landing(spark, landing, ORDER_DATABASE_FORMS).read()
+    return closing.close_month(files, closing.Platform.at(spark, root, seed), run_date)
+
+
+def restate(
+    spark: SparkSession, database: str, warehouse: str, gold: str, work: str, run_date: date | None = None
+) -> DataFrame:
+    """Publish again the closed months that have become stale. Shows how each export differed."""
+    sources = open_tables(spark, database), open_tables(spark, warehouse)
+    return restate_exports(*sources, GoldZone(spark, gold), WorkZone(spark, work), run_date)
 
 
 def publish_gold(spark: SparkSession, warehouse: str, gold: str, run_date: date | None = None) -> None:
@@ -126,14 +143,32 @@ def select_as_json(spark: SparkSession, warehouse: str, text: str, output: str)
     write_answer(select(spark, warehouse, text), output)
 
 
+def complaint_as_json(spark: SparkSession, store: str, serialno: str, complaintid: int) -> DataFrame:
+    """One complaint as the JSON object that API clients get."""
+    return encode_items(find(open_tables(spark, store), serialno, complaintid))
+
+
+def complaint_attribute_as_json(spark: SparkSession, store: str, serialno: str, attribute: str) -> DataFrame:
+    """One attribute of all complaints about a cylinder, as JSON objects for API clients."""
+    return encode_items(attribute_of(open_tables(spark, store), serialno, attribute))
+
+
 def snapshot_database(
-    spark: SparkSession, url: str, user: str, database: str, snapshot_id: str | None = None, connections: int = 8
+    spark: SparkSession, url: str, user: str, as_of: str, snapshot: str, connections: int = 8
 ) -> DataFrame:
-    """Copy the live order database over JDBC. Shows each table's row count and checksum."""
+    """Copy the live order database over JDBC, `as_of` an exported snapshot's id or from a 'paused-replica'."""
     live = SqlDatabase(spark, url, {"user": user, "password": os.environ[PASSWORD_VARIABLE]}, connections)
-    snapshot = Store(spark, database)
-    copy_order_database(live.as_of(snapshot_id) if snapshot_id else live, snapshot)
-    return fingerprints(snapshot.read())
+    return take_snapshot(live.as_of(as_of), Store(spark, snapshot))
+
+
+def snapshot_store(spark: SparkSession, database: str, snapshot: str) -> DataFrame:
+    """Copy an order database that is kept in files. Shows each table's row count and checksum."""
+    return take_snapshot(open_tables(spark, database), Store(spark, snapshot))
+
+
+def restore_database(spark: SparkSession, snapshot: str, database: str) -> None:
+    """Start a new order database from a complete snapshot. The daily loads can go on in it."""
+    restore_snapshot(Store(spark, snapshot), Store(spark, database))
 
 
 def follow_landing(
@@ -146,8 +181,9 @@ def follow_landing(
     files_per_batch: int | None = None,
 ) -> None:
     """Run a named stream over the landed files: until it has caught up, or for good, `every` '5 minutes'."""
-    job, files = choose("stream", LANDING_STREAMS, stream), open_landing(spark, landing).stream(files_per_batch)
-    job.start(files, Store(spark, store, seed), every).awaitTermination()
+    job = choose("stream", LANDING_STREAMS, stream)
+    source = _landing(spark, landing, job.forms)
+    job.start(source.stream(files_per_batch), Store(spark, store, seed), every, source.overlooked()).awaitTermination()
 
 
 def follow_order_lines(

@@ -102,3 +102,13 @@ FROM ({_DATED_COMPLAINTS}) LEFT JOIN ({CYLINDER_STATUSES}) c USING (serialno)
 GROUP BY serialno
 HAVING opencomplaints > 0
 """
+
+COMPLAINTS_AS_JSON = f"""
+SELECT serialno, complaintid, CAST(json_merge_patch('{{}}', json_object(
+    'SerialNo', serialno, 'ComplaintID', complaintid, 'CustomerName', customername, 'Date', complaintdate,
+    'Time', complainttime, 'CustomerContactNumber', customercontactnumber, 'ChiefComplaints', chiefcomplaints,
+    'PictureS3Path', pictures3path, 'CustomerReviews', customerreviews, 'IsReplaced', isreplaced,
+    'MaintenanceComments', maintenancecomments
+)) AS varchar) AS item
+FROM ({STORED_COMPLAINTS})
+"""

@@ -1,14 +1,17 @@
 """The daily load of the complaint store."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cylmart.complaints.rules import changed_rows, latest_resolutions, number_complaints, rows_per_serial
-from cylmart.landing.forms import COMPLAINT_FORM, RESOLUTION_FORM, accepted, documents_of
+from cylmart.complaints.rules import RESOLUTION, changed_rows, latest_resolutions, number_complaints, rows_per_serial
+from cylmart.landing.forms import COMPLAINT_FORM, RESOLUTION_FORM, Form, accepted, documents_of, in_folders
 from cylmart.landing.ledger import record_outcomes, take_up
+from cylmart.operators.joins import stack
 from cylmart.schemas import COMPLAINTS
 from cylmart.session import in_parallel
+from cylmart.sources.scratch import materialize
 from cylmart.sources.store import Store, Transaction
 
 COMPLAINT_STORE_FORMS = (COMPLAINT_FORM, RESOLUTION_FORM)
@@ -22,23 +25,31 @@ class ComplaintLoad:
     resolutions: DataFrame
 
 
-def _store_complaints(transaction: Transaction, parsed: DataFrame) -> ComplaintLoad:
-    stored = transaction[COMPLAINTS]
-    complaints = number_complaints(accepted(documents_of(parsed, COMPLAINT_FORM)), rows_per_serial(stored))
-    resolutions = latest_resolutions(accepted(documents_of(parsed, RESOLUTION_FORM)))
-    transaction.upsert(COMPLAINTS, changed_rows(stored, complaints, resolutions))
+def _store_complaints(transaction: Transaction, parsed: DataFrame, forms: Sequence[Form]) -> ComplaintLoad:
+    arrivals, answers = (accepted(documents_of(parsed, form)) for form in COMPLAINT_STORE_FORMS)
+    stored = transaction.around(COMPLAINTS, stack(arrivals, answers))
+    complaints = materialize(number_complaints(arrivals, rows_per_serial(stored)))
+    resolutions = latest_resolutions(answers)
+    unresolved = complaints.selectExpr("*", *(f"NULL AS {name}" for name in RESOLUTION))
+    changed = changed_rows(stored, complaints, resolutions) if RESOLUTION_FORM in forms else unresolved
+    transaction.upsert(COMPLAINTS, changed)
     return ComplaintLoad(complaints, resolutions)
 
 
-def load_complaint_store(files: DataFrame, store: Store) -> ComplaintLoad:
+def load_complaint_store(
+    files: DataFrame, store: Store, forms: Sequence[Form] = COMPLAINT_STORE_FORMS
+) -> ComplaintLoad:
     """Number and store new complaints, then apply resolutions, also to complaints of the same run.
 
-    Bad files go to quarantine and never stop the job. The store and the record of processed files are
-    one commit, so a run that is repeated or restarted numbers no complaint twice.
+    Only the files of `forms` are taken. Bad files go to quarantine and never stop the job. The store and the
+    record of processed files are one commit, so a run that is repeated or restarted numbers no complaint twice.
     """
     with store.transaction() as transaction:
-        parsed = take_up(transaction, files, COMPLAINT_STORE_FORMS)
+        # These forms name nothing that is looked up, so a refused file can never pass later.
+        parsed = take_up(transaction, files.where(in_folders(forms)), COMPLAINT_STORE_FORMS, retry=False)
         load, _ = in_parallel(
-            store.spark, lambda: _store_complaints(transaction, parsed), lambda: record_outcomes(transaction, parsed)
+            store.spark,
+            lambda: _store_complaints(transaction, parsed, forms),
+            lambda: record_outcomes(transaction, parsed),
         )
     return load

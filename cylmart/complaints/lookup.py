@@ -8,6 +8,21 @@ from cylmart.functions.tags import tag_set
 from cylmart.schemas import COMPLAINTS
 from cylmart.sources.tables import Tables
 
+# The names under which API clients know a complaint's attributes, in the order in which they get them.
+API_NAMES = {
+    "serialno": "SerialNo",
+    "complaintid": "ComplaintID",
+    "customername": "CustomerName",
+    "complaintdate": "Date",
+    "complainttime": "Time",
+    "customercontactnumber": "CustomerContactNumber",
+    "chiefcomplaints": "ChiefComplaints",
+    "pictures3path": "PictureS3Path",
+    "customerreviews": "CustomerReviews",
+    "isreplaced": "IsReplaced",
+    "maintenancecomments": "MaintenanceComments",
+}
+
 
 def scan(tables: Tables) -> DataFrame:
     """The whole store, with each complaint's tags as a sorted set."""
@@ -23,3 +38,9 @@ def attribute_of(tables: Tables, serialno: str, attribute: str) -> DataFrame:
     """The complaintid and one attribute of every complaint about a cylinder."""
     choose("attribute", COMPLAINTS.types, attribute)
     return scan(tables).where(F.col("serialno") == serialno).select(*dict.fromkeys(["complaintid", attribute]))
+
+
+def encode_items(answer: DataFrame) -> DataFrame:
+    """Each row of any of these three answers as one `item`: a JSON object without the attributes that are null."""
+    members = (F.col(column).alias(name) for column, name in API_NAMES.items() if column in answer.columns)
+    return answer.select(F.to_json(F.struct(*members), {"ignoreNullFields": "true"}).alias("item"))

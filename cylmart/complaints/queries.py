@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cylmart.complaints import lookup, reports
 from cylmart.complaints.job import load_complaint_store
 from cylmart.complaints.rules import DETAILS, KEY, RESOLUTION
-from cylmart.landing.forms import COMPLAINT_FORM, RESOLUTION_FORM, in_folders
+from cylmart.landing.forms import COMPLAINT_FORM, RESOLUTION_FORM
 from cylmart.orders.lookups import CATCH_ALL_SERIAL
 from cylmart.schemas import COMPLAINTS
 from cylmart.sources.landing import LandingTable
+from cylmart.sources.scratch import new_location
 from cylmart.sources.store import Store, open_tables
 
 
@@ -21,8 +22,8 @@ def complaints_daily_load(spark: SparkSession, data_dir: str, output: str | None
 
 def complaints_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the complaint files alone, and show the new rows with the file each came from."""
-    files = LandingTable(spark, data_dir).read().where(in_folders([COMPLAINT_FORM]))
-    load = load_complaint_store(files, Store(spark, output, seed=data_dir))
+    files = LandingTable(spark, data_dir).read()
+    load = load_complaint_store(files, Store(spark, output, seed=data_dir), [COMPLAINT_FORM])
     return load.complaints.selectExpr("filepath", *KEY, *DETAILS)
 
 
@@ -30,7 +31,7 @@ def resolutions_merge(spark: SparkSession, data_dir: str, output: str | None = N
     """Load the resolution files alone, and show for each row whether it was updated, created or unchanged."""
     store = Store(spark, output, seed=data_dir)
     stored = store.read()[COMPLAINTS].selectExpr(*KEY, "'updated' AS action")
-    load = load_complaint_store(LandingTable(spark, data_dir).read().where(in_folders([RESOLUTION_FORM])), store)
+    load = load_complaint_store(LandingTable(spark, data_dir).read(), store, [RESOLUTION_FORM])
     actions = load.resolutions.join(stored, KEY, "left").selectExpr(*KEY, "coalesce(action, 'created') AS action")
     merged = store.read()[COMPLAINTS].selectExpr(*KEY, "customername", "complaintdate", *RESOLUTION)
     return merged.join(actions, KEY, "left").fillna("unchanged", "action")
@@ -55,6 +56,14 @@ def complaint_query_item(
     return lookup.attribute_of(open_tables(spark, data_dir), serialno, attribute)
 
 
+def complaints_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write every stored complaint as a JSON object for API clients, one per line, and show each with its key."""
+    location = output or new_location(spark, "complaint-items")
+    lookup.encode_items(complaints_scan(spark, data_dir)).write.text(location)
+    key = "from_json(value, 'SerialNo string, ComplaintID bigint')"
+    return spark.read.text(location).selectExpr(f"inline(array({key}))", "value").toDF(*KEY, "item")
+
+
 def complaint_tags_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each kind of fault was reported per month, and how often it led to a replacement."""
     return reports.tags_by_month(open_tables(spark, data_dir)[COMPLAINTS])

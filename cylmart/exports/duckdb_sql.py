@@ -2,7 +2,7 @@
 
 from cylmart.warehouse.duckdb_sql import SAME_DAY_LOGISTICS, stacked_facts
 
-_ORDER_EXTRACT = """
+ORDER_LINES = """
 SELECT orderid, logisticsid, orderdate, serialno, price, productid, cylinderstatus, producttype, productcategory,
        customerstatus, customerid, region, province, city, barangay, branchname
 FROM oltp_ordercylinder
@@ -14,15 +14,13 @@ JOIN oltp_area USING (areaid)
 JOIN oltp_branch USING (branchid)
 """
 
-AUGUST_ORDER_LINES = f"{_ORDER_EXTRACT} WHERE orderdate BETWEEN '2024-08-01' AND '2024-08-31'"
+AUGUST_ORDER_LINES = f"{ORDER_LINES} WHERE orderdate BETWEEN '2024-08-01' AND '2024-08-31'"
 
-DECEMBER_ORDER_LINES = f"{_ORDER_EXTRACT} WHERE orderdate BETWEEN '2023-12-01' AND '2023-12-31'"
+DECEMBER_ORDER_LINES = f"{ORDER_LINES} WHERE orderdate BETWEEN '2023-12-01' AND '2023-12-31'"
 
-AUGUST_DELIVERIES = """
-SELECT oltp_logistics.*, restrictionno
-FROM oltp_logistics JOIN oltp_driver USING (driverid)
-WHERE deliverydate BETWEEN '2024-08-01' AND '2024-08-31'
-"""
+DELIVERIES = "SELECT oltp_logistics.*, restrictionno FROM oltp_logistics JOIN oltp_driver USING (driverid)"
+
+AUGUST_DELIVERIES = f"{DELIVERIES} WHERE deliverydate BETWEEN '2024-08-01' AND '2024-08-31'"
 
 EXTRACT_TOTALS = f"""
 SELECT 'customer_order' AS extractname, orderdate AS day, 'August_2024' AS period, count(*) AS rowcount,

@@ -39,8 +39,12 @@ class Zone:
         An empty month still gets its header or schema. If one table fails, so does the job, and nothing
         is published.
         """
+        self.publish_each({name: (rows[name], months) for name in rows})
+
+    def publish_each(self, exports: Mapping[str, tuple[DataFrame, Sequence[Month]]]) -> None:
+        """Like `publish`, but with each table's own months."""
         with self.store.transaction() as transaction:
-            steps = (partial(transaction.replace_months, self.table(name), rows[name], months) for name in rows)
+            steps = (partial(transaction.replace_months, self.table(name), *exports[name]) for name in exports)
             in_parallel(self.store.spark, *steps)
 
     def published(self) -> list[Export]:

@@ -30,38 +30,41 @@ def _not_before(files: DataFrame) -> str:
 def unseen(tables: Tables, files: DataFrame, forms: Sequence[Form]) -> DataFrame:
     """These forms' files that are neither processed nor in quarantine.
 
-    The landing area and the record both grow for good, so each is cut back in time before it is shuffled:
-    the record to the earliest of the files, and the files with their bodies to the earliest unseen one.
+    The landing area and the record both grow for good. So only paths and times are compared, with the part of
+    the record that they could be in, and bodies are read only from the earliest unseen file on.
     """
     files = files.where(in_folders(forms))
-    records = [tables[table].select(*ARRIVAL) for table in (PROCESSED_FILES, QUARANTINE) if table in tables]
+    arrivals = files.select(*ARRIVAL)
+    records = [tables.around(table, arrivals) for table in (PROCESSED_FILES, QUARANTINE) if table in tables]
     if not records:
         return files
-    new = files.join(stack(*records).where(_not_before(files)), list(ARRIVAL), "left_anti")
-    return new.where(_not_before(new))
+    new = materialize(arrivals.join(stack(*records), list(ARRIVAL), "left_anti"))
+    return files.where(_not_before(new)).join(new, list(ARRIVAL), "left_semi")
 
 
-def take_up(tables: Tables, files: DataFrame, forms: Sequence[Form]) -> DataFrame:
-    """Parse the forms' unseen files, once for all later steps, with those in quarantine that deserve another try.
+def _waiting(held: DataFrame, uploads: DataFrame) -> DataFrame:
+    """The held files that may pass now, unless a new upload has taken their place."""
+    waiting = held.where(_MAY_PASS_LATER).join(uploads.select("filepath"), "filepath", "left_anti")
+    return waiting.selectExpr(*LANDING_FILES.columns, "reason AS heldfor")
+
+
+def take_up(tables: Tables, files: DataFrame, forms: Sequence[Form], retry: bool = True) -> DataFrame:
+    """Parse the forms' unseen files, once for all later steps; with `retry`, also all that wait for an unknown name.
 
     A file whose path is in quarantine says what it is `heldfor`.
     """
-    new = unseen(tables, files, forms)
+    new = unseen(tables, files, forms).selectExpr(*LANDING_FILES.columns)
     if QUARANTINE not in tables:
-        return materialize(parse(new.selectExpr(*LANDING_FILES.columns, "string(NULL) AS heldfor"), forms))
-    file = f"struct({', '.join(LANDING_FILES.values)})"
-    held = tables[QUARANTINE].where(in_folders(forms)).selectExpr("filepath", f"{file} AS held", "reason")
-    pending = (
-        new.selectExpr("filepath", f"{file} AS uploaded")
-        .join(held, "filepath", "full")
-        .where(f"uploaded IS NOT NULL OR {_MAY_PASS_LATER}")
-        .selectExpr(
-            "filepath",
-            "coalesce(uploaded, held) AS file",
-            "if(uploaded IS NULL OR held IS NULL, reason, 'an earlier upload') AS heldfor",
-        )
-    )
-    return materialize(parse(pending.select("filepath", "file.*", "heldfor"), forms))
+        return materialize(parse(new.selectExpr("*", "string(NULL) AS heldfor"), forms))
+    held = (tables[QUARANTINE] if retry else tables.around(QUARANTINE, new)).where(in_folders(forms))
+    pending = new.join(held.selectExpr("filepath", "'an earlier upload' AS heldfor"), "filepath", "left")
+    return materialize(parse(pending.unionByName(_waiting(held, new)) if retry else pending, forms))
+
+
+def take_up_again(tables: Tables, parsed: DataFrame, paths: DataFrame, forms: Sequence[Form]) -> DataFrame:
+    """Add to the parsed files those in quarantine whose `filepath` is given."""
+    held = tables.around(QUARANTINE, paths).join(paths, "filepath", "left_semi")
+    return parsed.unionByName(materialize(parse(_waiting(held, parsed), forms)))
 
 
 def with_refusals(parsed: DataFrame, *resolved: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 # A key that is known to be hot is shared among up to this many tasks.
 SALTS = 1024
+# So many ids take up less than 100 MB as a hash table.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def _null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -60,6 +62,13 @@ def in_range_of(rows: DataFrame, other: DataFrame, id_column: str) -> DataFrame:
     return rows.where("false" if lowest is None else f"{id_column} >= {lowest} AND {id_column} <= {highest}")
 
 
+def narrowed_to(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
+    """Drop rows whose id a stored table lacks, as far as no shuffle is needed: all if it is short, else by range."""
+    if stored.count() > MAX_BROADCAST_IDS:
+        return in_range_of(rows, stored, id_column)
+    return rows.join(F.broadcast(stored.select(id_column)), id_column, "left_semi")
+
+
 def stack(*parts: DataFrame) -> DataFrame:
     """All rows of the parts; a column that a part lacks is null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -13,7 +13,12 @@ ROW_BITS = 33
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, first: int = 1) -> DataFrame:
-    """Number all rows without gaps, from `first`, in the order of `order_by`, which must tell them apart.
+    """Number all rows without gaps, from `first`, in the order of `order_by`, which must tell them apart."""
+    return number_and_count(rows, order_by, name, first)[0]
+
+
+def number_and_count(rows: DataFrame, order_by: Sequence[str], name: str, first: int = 1) -> tuple[DataFrame, int]:
+    """The rows as `number_rows` gives them, and how many they are.
 
     The rows are sorted in ranges, one per task, and each range starts where the ones before it end.
     The ranges come from a sample, so they are written out before anything relies on them.
@@ -25,7 +30,8 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], name: str, first: int
     sizes = dict(summarize(ranges, [part], size="count(*)").collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=first)
     start = f"array({', '.join(f'{number}L' for number in starts)})[{part}]"
-    return ranges.selectExpr("* EXCEPT (_slot)", f"{start} + _slot % {1 << ROW_BITS} AS {name}")
+    numbered = ranges.selectExpr("* EXCEPT (_slot)", f"{start} + _slot % {1 << ROW_BITS} AS {name}")
+    return numbered, sum(sizes.values())
 
 
 def running_totals(

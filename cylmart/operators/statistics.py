@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cylmart.operators.grouping import summarize
-from cylmart.operators.joins import stack
+from cylmart.operators.joins import join_summary, stack
 from cylmart.operators.literals import literal_rows
+from cylmart.operators.ordering import running_totals
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -23,6 +24,23 @@ def _quantile(share: float) -> str:
     return f"{below} + ({above} - {below}) * max({position} % 1)"
 
 
+def lower_medians(rows: DataFrame, key: str, column: str) -> DataFrame:
+    """(key, median): for each key, never null, its exact middle value, and of two middle ones the lower.
+
+    Equal values are counted first. The sizes of narrow bands then tell which one holds the middle, and only
+    that band's values are ranked.
+    """
+    counts = summarize(rows, [key, f"{column} AS value"], times="count(*)").selectExpr("*", f"{_BAND} AS band")
+    bands = summarize(counts, [key, "band"], size="sum(times)").selectExpr(
+        "*",
+        f"(sum(size) OVER (PARTITION BY {key}) + 1) DIV 2 - sum(size) OVER (PARTITION BY {key} ORDER BY band) + size "
+        "AS wanted",
+    )
+    middle = join_summary(counts, bands.where("wanted BETWEEN 1 AND size"), [key, "band"])
+    ranked = running_totals(middle, [key], ["value"], {"reached": "times"})
+    return summarize(ranked.where("reached >= wanted"), [key], median="min(value)")
+
+
 def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles: one row per numeric column.
 

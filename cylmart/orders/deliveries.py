@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame
 from cylmart.functions.dates import date_literal
 from cylmart.landing.forms import ARRIVAL, accepted
 from cylmart.operators.grouping import last_per_key, summarize
+from cylmart.operators.joins import in_range_of
+from cylmart.orders.changes import note_changes
 from cylmart.orders.lookups import resolve_reports
 from cylmart.schemas import CYLINDERS, DELIVERY_REPORTS, LOGISTICS, ORDER_LINES, ORDERS
+from cylmart.session import in_parallel
+from cylmart.sources.scratch import materialize
 from cylmart.sources.store import Transaction
 from cylmart.sources.tables import Tables
 
@@ -20,11 +24,14 @@ LOAN_COLUMNS = ("serialno", "orderid", "customerid", "deliverydate", "pickupdate
 _REPORTED = f"struct({', '.join(LOGISTICS.values)})"
 
 
+def _recorded_reports(tables: Tables, ids: DataFrame) -> DataFrame:
+    return tables.around(DELIVERY_REPORTS, ids).join(ids.select("logisticsid").distinct(), "logisticsid", "left_semi")
+
+
 def latest_reports(tables: Tables, reports: DataFrame, run_date: date) -> DataFrame:
     """For each id that a valid report names, the last report to have landed, whichever run saw it."""
     reports = DELIVERY_REPORTS.conform(accepted(reports).selectExpr("*", f"{date_literal(run_date)} AS loaddate"))
-    rivals = tables[DELIVERY_REPORTS].join(reports.select("logisticsid").distinct(), "logisticsid", "left_semi")
-    return last_per_key(reports.unionByName(rivals), ["logisticsid"], ARRIVAL)
+    return last_per_key(reports.unionByName(_recorded_reports(tables, reports)), ["logisticsid"], ARRIVAL)
 
 
 def record_reports(transaction: Transaction, parsed: DataFrame, run_date: date) -> DataFrame:
@@ -33,7 +40,7 @@ def record_reports(transaction: Transaction, parsed: DataFrame, run_date: date)
     A report on an id that does not exist is kept too, because deliveries get reported for orders that
     the next load will create.
     """
-    reports = resolve_reports(parsed, transaction)
+    reports = materialize(resolve_reports(parsed, transaction))
     transaction.upsert(DELIVERY_REPORTS, latest_reports(transaction, reports, run_date))
     return reports
 
@@ -47,9 +54,20 @@ def changed_logistics(logistics: DataFrame, reports: DataFrame) -> DataFrame:
     return reports.join(stored, "logisticsid").where(f"{_REPORTED} <> previous")
 
 
-def apply_reports(transaction: Transaction) -> None:
-    """Bring every logistics row in line with its latest report, also one that came before the row existed."""
-    transaction.upsert(LOGISTICS, changed_logistics(transaction[LOGISTICS], transaction[DELIVERY_REPORTS]))
+def orders_of(tables: Tables, logistics: DataFrame) -> DataFrame:
+    """The orders that use these logistics rows, each with its row's columns. Files of other ids are skipped."""
+    orders = in_range_of(tables[ORDERS], logistics, "logisticsid")
+    return orders.select("orderid", "orderdate", "logisticsid").join(logistics, "logisticsid")
+
+
+def apply_reports(transaction: Transaction, ids: DataFrame) -> None:
+    """Bring the logistics rows with these ids in line with their latest report, also one older than the row."""
+    changed = materialize(changed_logistics(transaction.around(LOGISTICS, ids), _recorded_reports(transaction, ids)))
+    in_parallel(
+        transaction.spark,
+        lambda: transaction.upsert(LOGISTICS, changed),
+        lambda: note_changes(transaction, ORDERS.months_in(orders_of(transaction, changed))),
+    )
 
 
 def delivered_orders(tables: Tables) -> DataFrame:

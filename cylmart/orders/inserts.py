@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame
 from cylmart.functions.dates import date_literal
 from cylmart.landing.forms import ARRIVAL, ORDER_FORM, accepted, documents_of
 from cylmart.operators.grouping import first_per_key, largest
-from cylmart.operators.ordering import number_rows
+from cylmart.operators.ordering import number_and_count
+from cylmart.orders.changes import note_changes
 from cylmart.orders.lookups import resolve_orders, resolve_registrations
-from cylmart.schemas import CUSTOMERS, DOCUMENT_REFERENCES, LOGISTICS, ORDER_LINES, ORDERS
+from cylmart.schemas import CUSTOMERS, DOCUMENT_REFERENCES, LOGISTICS, ORDER_LINES, ORDERS, STARTING_NUMBERS
 from cylmart.session import in_parallel
 from cylmart.sources.scratch import materialize
 from cylmart.sources.store import Transaction
+from cylmart.sources.tables import Table
 
 ACTIVE = "Active"
 
@@ -47,18 +49,30 @@ def _unstored(firsts: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return firsts.join(stored.selectExpr(*key).distinct(), list(key), "left_anti")
 
 
+def last_id(transaction: Transaction, table: Table) -> int:
+    """The id after which new ones continue. Commits carry it along, so only a store's first load searches for it."""
+    noted = transaction.progress.get(f"ids of {table.name}")
+    return noted["last"] if noted else largest(transaction[table], table.key[0])
+
+
+def note_last_id(transaction: Transaction, table: Table, last: int) -> None:
+    transaction.progress[f"ids of {table.name}"] = {"last": last}
+
+
 def insert_customers(transaction: Transaction, parsed: DataFrame) -> Insertion:
     """Insert newly registered customers as active. A known name stays as it is."""
-    stored = transaction[CUSTOMERS]
-    documents, last_id = in_parallel(
+    documents, last_customer = in_parallel(
         transaction.spark,
         lambda: materialize(resolve_registrations(parsed, transaction)),
-        lambda: largest(stored, "customerid"),
+        lambda: last_id(transaction, CUSTOMERS),
     )
     firsts = first_per_key(accepted(documents), CUSTOMER_KEY, ARRIVAL).selectExpr("*", f"'{ACTIVE}' AS customerstatus")
-    inserted = number_rows(_unstored(firsts, stored, CUSTOMER_KEY), ARRIVAL, "customerid", last_id + 1)
-    transaction.append(CUSTOMERS, inserted)
-    return Insertion(documents, firsts, inserted, last_id)
+    new = _unstored(firsts, transaction.around(CUSTOMERS, documents), CUSTOMER_KEY)
+    inserted, count = number_and_count(new, ARRIVAL, "customerid", last_customer + 1)
+    if count:
+        transaction.append(CUSTOMERS, inserted)
+    note_last_id(transaction, CUSTOMERS, last_customer + count)
+    return Insertion(documents, firsts, inserted, last_customer)
 
 
 def first_document_references(parsed: DataFrame) -> DataFrame:
@@ -69,8 +83,10 @@ def first_document_references(parsed: DataFrame) -> DataFrame:
 
 def insert_document_references(transaction: Transaction, parsed: DataFrame) -> DataFrame:
     """Register and return the numbers that are neither registered nor on a stored order."""
-    known = transaction[ORDERS].select(*DOCUMENT_KEY).union(transaction[DOCUMENT_REFERENCES].select(*DOCUMENT_KEY))
-    return transaction.append(DOCUMENT_REFERENCES, _unstored(first_document_references(parsed), known, DOCUMENT_KEY))
+    named = first_document_references(parsed)
+    used = transaction.around(STARTING_NUMBERS, named) if STARTING_NUMBERS in transaction else transaction[ORDERS]
+    known = used.select(*DOCUMENT_KEY).union(transaction.around(DOCUMENT_REFERENCES, named).select(*DOCUMENT_KEY))
+    return transaction.append(DOCUMENT_REFERENCES, _unstored(named, known, DOCUMENT_KEY))
 
 
 def lines_of(orders: DataFrame) -> DataFrame:
@@ -87,22 +103,27 @@ def insert_orders(transaction: Transaction, parsed: DataFrame, run_date: date) -
         transaction.spark,
         lambda: materialize(resolve_orders(parsed, transaction)),
         lambda: ORDERS.months_in(accepted(documents_of(parsed, ORDER_FORM))),
-        lambda: largest(transaction[ORDERS], "orderid"),
-        lambda: largest(transaction[LOGISTICS], "logisticsid"),
+        lambda: last_id(transaction, ORDERS),
+        lambda: last_id(transaction, LOGISTICS),
     )
     firsts = first_per_key(accepted(documents), ORDER_KEY, ARRIVAL)
     new = _unstored(firsts, transaction.months(ORDERS, months), ORDER_KEY)
-    inserted = number_rows(new, ARRIVAL, "position").selectExpr(
+    numbered, count = number_and_count(new, ARRIVAL, "position")
+    inserted = numbered.selectExpr(
         "* EXCEPT (position)",
         f"position + {last_order} AS orderid",
         f"position + {last_logistics} AS logisticsid",
         f"{date_literal(run_date)} AS loaddate",
     )
     unreported = inserted.selectExpr("logisticsid", *(f"NULL AS {name}" for name in LOGISTICS.values))
-    in_parallel(
-        transaction.spark,
-        lambda: transaction.append(ORDERS, inserted),
-        lambda: transaction.append(ORDER_LINES, lines_of(inserted)),
-        lambda: transaction.append(LOGISTICS, unreported),
-    )
+    if count:
+        in_parallel(
+            transaction.spark,
+            lambda: transaction.append(ORDERS, inserted),
+            lambda: transaction.append(ORDER_LINES, lines_of(inserted)),
+            lambda: transaction.append(LOGISTICS, unreported),
+            lambda: note_changes(transaction, ORDERS.months_in(inserted)),
+        )
+    note_last_id(transaction, ORDERS, last_order + count)
+    note_last_id(transaction, LOGISTICS, last_logistics + count)
     return Insertion(documents, firsts, inserted, last_order)

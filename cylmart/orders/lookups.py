@@ -59,11 +59,12 @@ def resolve_orders(parsed: DataFrame, tables: Tables) -> DataFrame:
     """The order documents with branchid, customerid and paymentid; one unknown name or serial refuses an order."""
     documents = documents_of(parsed, ORDER_FORM)
     serials = documents.selectExpr("filepath", "explode(lines.serialno) AS serialno")
-    unknown = summarize(serials.join(tables[CYLINDERS], "serialno", "left_anti"), ["filepath"], strays="count(*)")
+    strays = serials.join(tables.around(CYLINDERS, serials), "serialno", "left_anti")
+    unknown = summarize(strays, ["filepath"], strays="count(*)")
     resolved = documents.join(unknown, "filepath", "left")
     resolved = _look_up(resolved, tables[BRANCHES], ["branchname"], "branchid")
     resolved = _look_up(resolved, payments(tables), ["paymenttype"], "paymentid")
-    customers = _lowest_ids(tables[CUSTOMERS], ["customername"], "customerid")
+    customers = _lowest_ids(tables.around(CUSTOMERS, documents), ["customername"], "customerid")
     return refuse(
         join_summary(resolved, customers, "customername", "left"),
         unknown_branch="branchid IS NULL",

@@ -8,13 +8,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from cylmart.functions.dates import REPORTING_DATE
-from cylmart.landing.forms import CUSTOMER_FORM, DELIVERY_FORM, ORDER_FORM, Form, parse
+from cylmart.landing.forms import CUSTOMER_FORM, DELIVERY_FORM, ORDER_FORM, Form, accepted, parse
 from cylmart.landing.ledger import record_outcomes, take_up
 from cylmart.orders.deliveries import apply_reports, cylinder_statuses, record_reports, write_statuses
 from cylmart.orders.inserts import insert_customers, insert_document_references, lines_of
 from cylmart.orders.job import Intake, load_order_database, take_in_orders
 from cylmart.orders.rejects import refused_files
-from cylmart.orders.snapshot import copy_order_database, fingerprints
+from cylmart.orders.snapshot import take_snapshot
 from cylmart.orders.views import order_overview, waiting_orders
 from cylmart.schemas import CUSTOMERS, DELIVERY_REPORTS, LOGISTICS, ORDERS, QUARANTINE
 from cylmart.session import in_parallel
@@ -89,7 +89,11 @@ def logistics_update(
     with Store(spark, output, seed=data_dir).transaction() as transaction:
         parsed = _take_up(transaction, data_dir, DELIVERY_FORM)
         reports = record_reports(transaction, parsed, run_date)
-        in_parallel(spark, lambda: apply_reports(transaction), lambda: record_outcomes(transaction, parsed, reports))
+        in_parallel(
+            spark,
+            lambda: apply_reports(transaction, accepted(reports)),
+            lambda: record_outcomes(transaction, parsed, reports),
+        )
     reported = transaction[DELIVERY_REPORTS].selectExpr("logisticsid", "true AS isupdated")
     return transaction[LOGISTICS].join(reported, "logisticsid", "left").fillna(False, "isupdated")
 
@@ -112,6 +116,4 @@ def load_rejects(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def oltp_database_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy the order database as of one moment, and show each copied table's row count and checksum."""
-    snapshot = Store(spark, output)
-    copy_order_database(open_tables(spark, data_dir), snapshot)
-    return fingerprints(snapshot.read())
+    return take_snapshot(open_tables(spark, data_dir), Store(spark, output))

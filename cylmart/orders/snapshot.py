@@ -1,5 +1,6 @@
-"""Copying the order database, so that warehouse and extract jobs need not read the live one."""
+"""Snapshots of the order database, so that other jobs need not read the live one, and a new platform can start."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,17 +8,62 @@ from pyspark.sql import DataFrame
 from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import stack
 from cylmart.operators.literals import literal_rows
-from cylmart.schemas import ORDER_DATABASE
+from cylmart.schemas import DELIVERY_REPORTS, DOCUMENT_REFERENCES, ORDER_DATABASE, PROCESSED_FILES, QUARANTINE
 from cylmart.session import in_parallel
+from cylmart.sources import files
 from cylmart.sources.jdbc import SqlDatabase
-from cylmart.sources.store import Store
+from cylmart.sources.store import Store, Transaction
 from cylmart.sources.tables import Table, Tables
 
+# Tables that a source may lack. With them, loads go on where they were: no file is applied twice, no report is lost.
+OPTIONAL_TABLES = (DOCUMENT_REFERENCES, DELIVERY_REPORTS, PROCESSED_FILES, QUARANTINE)
+CONTENTS = Table("snapshot_contents", "tablename string, rowcount bigint, checksum bigint", ("tablename",))
 
-def copy_order_database(source: Tables | SqlDatabase, snapshot: Store) -> None:
-    """Copy all tables as of one moment and publish them in one commit, so no reader mixes two snapshots."""
+
+class IncompleteSnapshotError(RuntimeError):
+    """A snapshot was never finished, or no longer holds what it was taken with."""
+
+
+def _tables_of(database: Tables | SqlDatabase) -> list[Table]:
+    return [*ORDER_DATABASE, *(table for table in OPTIONAL_TABLES if table in database)]
+
+
+def _copy(source: Tables | SqlDatabase, transaction: Transaction) -> None:
+    """Make the source's tables all that the store holds, with no record of how they came about."""
+    transaction.layouts.clear()
+    transaction.progress.clear()
+    steps = (partial(transaction.replace, table, source[table]) for table in _tables_of(source))
+    in_parallel(transaction.spark, *steps)
+
+
+def take_snapshot(source: Tables | SqlDatabase, snapshot: Store) -> DataFrame:
+    """Copy all tables as of one moment, and publish them in one commit with their fingerprints, which are returned."""
     with snapshot.transaction() as transaction:
-        in_parallel(snapshot.spark, *(partial(transaction.replace, table, source[table]) for table in ORDER_DATABASE))
+        _copy(source, transaction)
+        transaction.replace(CONTENTS, fingerprints(transaction))
+    return transaction[CONTENTS]
+
+
+def _refuse(fault: str, names: Collection[str]) -> None:
+    if names:
+        raise IncompleteSnapshotError(f"The snapshot is incomplete: {fault} {', '.join(sorted(names))}")
+
+
+def restore_snapshot(snapshot: Store, database: Store) -> None:
+    """Copy a snapshot into an empty store, which then depends on neither it nor its source.
+
+    The copy is committed only if every table has the rows that the snapshot was taken with.
+    """
+    source = snapshot.read()
+    _refuse("it lacks", [table.name for table in (*ORDER_DATABASE, CONTENTS) if table not in source])
+    folders = {path: name for name, layout in source.layouts.items() for path in layout.paths()}
+    _refuse("folders are gone from", {name for path, name in folders.items() if not files.exists(source.spark, path)})
+    with database.transaction() as transaction:
+        if transaction.layouts:
+            raise FileExistsError(f"{database.location} holds tables already")
+        _copy(source, transaction)
+        differing = set(source[CONTENTS].collect()) ^ set(fingerprints(transaction).collect())
+        _refuse("rows are missing or changed in", {row.tablename for row in differing})
 
 
 def _row_hashes(database: Tables, table: Table) -> DataFrame:
@@ -29,8 +75,8 @@ def _row_hashes(database: Tables, table: Table) -> DataFrame:
 def fingerprints(database: Tables) -> DataFrame:
     """Each table's row count and a checksum of its rows in any order, to compare a copy with its source."""
     # Gives an empty table its row too.
-    names = literal_rows(database.spark, tablename=[table.name for table in ORDER_DATABASE])
-    hashes = stack(*(_row_hashes(database, table) for table in ORDER_DATABASE), names)
+    names = literal_rows(database.spark, tablename=[table.name for table in _tables_of(database)])
+    hashes = stack(*(_row_hashes(database, table) for table in _tables_of(database)), names)
     # Summed as decimals, which no number of rows can overflow.
     checksum = f"bigint(pmod(coalesce(sum(CAST(rowhash AS decimal(20,0))), 0), {1 << 62}))"
     return summarize(hashes, ["tablename"], rowcount="count(rowhash)", checksum=checksum)

@@ -1,18 +1,18 @@
 """Ways of looking at the order database."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
 
-from cylmart.functions.dates import Month, business_day, date_literal
+from cylmart.functions.dates import Month, business_day
 from cylmart.functions.numbers import money_sum
 from cylmart.operators.grouping import summarize
-from cylmart.operators.joins import in_range_of
+from cylmart.operators.joins import in_range_of, narrowed_to
 from cylmart.orders.deliveries import UNAVAILABLE
 from cylmart.orders.job import Intake
 from cylmart.orders.lookups import join_cylinders
-from cylmart.schemas import CUSTOMERS, CYLINDERS, DELIVERY_REPORTS, LOGISTICS, ORDER_LINES, ORDERS
+from cylmart.schemas import CUSTOMERS, CYLINDERS, DOCUMENT_REFERENCES, LOGISTICS, ORDER_LINES, ORDERS
+from cylmart.sources.scratch import materialize
 from cylmart.sources.tables import Tables
 
 LINE_TOTALS = {"linecount": "count(*)", "amount": money_sum("price")}
@@ -33,18 +33,26 @@ def ordered_in(database: Tables, months: Sequence[Month]) -> Tables:
     return with_only(database, database.months(ORDERS, months))
 
 
-def changed_months(database: Tables, since: date) -> list[Month]:
-    """The months of the orders that loads on or after a day have inserted, or have reported a delivery for."""
-    is_recent = f"loaddate >= {date_literal(since)}"
-    reported = database[ORDERS].join(database[DELIVERY_REPORTS].where(is_recent), "logisticsid", "left_semi")
-    return ORDERS.months_in(database[ORDERS].where(is_recent).unionByName(reported))
-
-
 def with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Add each order's linecount, and its amount, which is null if no line has a price."""
     return orders.join(summarize(lines, ["orderid"], **LINE_TOTALS), "orderid", "left").fillna(0, "linecount")
 
 
+def few_with_line_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The same for a small part of all orders, so that the lines of the others are not summed and shuffled."""
+    orders = materialize(orders)
+    return with_line_totals(orders, narrowed_to(lines, orders, "orderid"))
+
+
+def document_usage(database: Tables) -> DataFrame:
+    """Every document reference with the number of its orders, of those delivered, and their lines' totals."""
+    orders = with_line_totals(database[ORDERS], database[ORDER_LINES]).join(database[LOGISTICS], "logisticsid", "left")
+    counts = {"ordercount": "count(*)", "deliveredorders": "count(deliverydate)", "linecount": "sum(linecount)"}
+    uses = summarize(orders, DOCUMENT_REFERENCES.key, **counts, amount=money_sum("amount"))
+    references = database[DOCUMENT_REFERENCES].select(*DOCUMENT_REFERENCES.key, "documentreferencetype")
+    return references.join(uses, list(DOCUMENT_REFERENCES.key), "left").fillna(0, list(counts))
+
+
 def orders_after(database: Tables, orderid: int) -> DataFrame:
     """The orders with a higher id, with their line totals. Older files are skipped by their statistics."""
     newer = f"orderid > {orderid}"

@@ -8,7 +8,7 @@ from cylmart.functions.dates import date_literal, month_of
 from cylmart.functions.numbers import ratio
 from cylmart.operators.grouping import summarize
 from cylmart.orders.deliveries import delivered_orders
-from cylmart.orders.views import with_line_totals
+from cylmart.orders.views import few_with_line_totals
 from cylmart.schemas import DRIVERS, LOGISTICS, ORDER_LINES, ORDERS
 from cylmart.sources.tables import Tables
 
@@ -54,4 +54,4 @@ def backlog(database: Tables, as_of: date) -> DataFrame:
         "isplanned IS NOT NULL AS haslogistics",
         f"datediff({date_literal(as_of)}, orderdate) AS agedays",
     )
-    return with_line_totals(aged, database[ORDER_LINES])
+    return few_with_line_totals(aged, database[ORDER_LINES])

@@ -178,3 +178,21 @@ FROM oltp_ordercylinder JOIN oltp_customerorder USING (orderid)
 GROUP BY CUBE (branchid, month)
 HAVING count(*) > 0
 """
+
+RETENTION = f"""
+WITH sales AS (
+    SELECT customerid, firstday, revenue AS earned, min(firstday) OVER (PARTITION BY customerid) AS joined
+    FROM ({_MONTHLY_SALES})
+), cohorts AS (
+    SELECT joined, count(DISTINCT customerid) AS cohortsize,
+           unnest(generate_series(joined, (SELECT max(s.firstday) FROM sales s), INTERVAL 1 MONTH)) AS firstday
+    FROM sales
+    GROUP BY joined
+)
+SELECT strftime(joined, '%Y-%m') AS cohort, strftime(firstday, '%Y-%m') AS month,
+       CAST(date_diff('month', joined, firstday) AS int) AS monthssince, cohortsize,
+       count(DISTINCT customerid) AS activecustomers, activecustomers / cohortsize AS retention,
+       CAST(coalesce(sum(earned), 0) AS decimal(28,2)) AS revenue
+FROM cohorts LEFT JOIN sales USING (joined, firstday)
+GROUP BY joined, firstday, cohortsize
+"""

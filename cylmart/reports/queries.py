@@ -98,6 +98,11 @@ def top_customers_by_salesperson(spark: SparkSession, data_dir: str, count: int
     return sales.top_customers(sales_to_sum(warehouse), warehouse[CUSTOMER_DIMENSION], count)
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's first-time customers still buy in each later month, and for how much."""
+    return sales.retention(sales_to_sum(open_warehouse(spark, data_dir)))
+
+
 def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each kind of customer paid in each month, in cylinders, revenue and litres."""
     database = open_tables(spark, data_dir)

@@ -13,6 +13,7 @@ from cylmart.operators.grouping import summarize
 from cylmart.operators.statistics import QUARTILES
 from cylmart.orders.lookups import AREA_NAMES, cylinder_types, payments
 from cylmart.schemas import CUSTOMERS, ORDER_LINES, ORDERS, SALES_FACT
+from cylmart.sources.scratch import materialize
 from cylmart.sources.tables import Tables
 from cylmart.warehouse.facts import SALES_TOTALS
 
@@ -110,6 +111,30 @@ def payment_mix(sales: DataFrame, database: Tables) -> DataFrame:
     return mix.selectExpr("*", f"{ratio('revenue', 'sum(revenue) OVER (PARTITION BY month)')} AS share")
 
 
+def retention(sales: DataFrame) -> DataFrame:
+    """Each month's first-time customers in every month since: how many of them bought, and for how much.
+
+    A customer has one row per month before the window, and the calendar bounds all rows after it.
+    """
+    active = summarize(sales, ["customerid", _MONTH], revenue="sum(revenue)")
+    joined = active.selectExpr("*", "min(month) OVER (PARTITION BY customerid) AS cohort")
+    totals = materialize(summarize(joined, ["cohort", "month"], buyers="count(*)", earned=money_total("revenue")))
+    cohorts = totals.where("month = cohort").selectExpr("cohort", "buyers AS cohortsize")
+    spans = cohorts.withColumn("latest", totals.selectExpr("max(month)").scalar()).selectExpr(
+        "*", "explode(sequence(0, int(months_between(date(latest), date(cohort))))) AS monthssince"
+    )
+    months = spans.selectExpr("*", f"{month_of('add_months(date(cohort), monthssince)')} AS month")
+    return months.join(totals, ["cohort", "month"], "left").selectExpr(
+        "cohort",
+        "month",
+        "monthssince",
+        "cohortsize",
+        "coalesce(buyers, 0) AS activecustomers",
+        f"{ratio('coalesce(buyers, 0)', 'cohortsize')} AS retention",
+        f"{money('coalesce(earned, 0)')} AS revenue",
+    )
+
+
 def revenue_quantiles(fact: DataFrame, products: DataFrame) -> DataFrame:
     """Estimated quartiles of a fact row's revenue per product type, from summaries that tasks can merge."""
     shares = ", ".join(f"{share}D" for share in QUARTILES.values())

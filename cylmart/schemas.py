@@ -2,16 +2,24 @@
 
 from dataclasses import replace
 
-from cylmart.sources.tables import Table
+from cylmart.sources.tables import Table, by_hash, by_range, by_week
 
 # ---- Submitted files
 
 LANDING_FILES = Table(
     "landing_files", "filepath string, folder string, landedat timestamp, body string", ("filepath",), must_exist=True
 )
-PROCESSED_FILES = Table("processed_files", "filepath string, folder string, landedat timestamp", ("filepath",))
+PROCESSED_FILES = Table(
+    "processed_files",
+    "filepath string, folder string, landedat timestamp",
+    ("filepath",),
+    sharded_by=by_week("landedat"),
+)
 QUARANTINE = Table(
-    "quarantine", "filepath string, folder string, landedat timestamp, body string, reason string", ("filepath",)
+    "quarantine",
+    "filepath string, folder string, landedat timestamp, body string, reason string",
+    ("filepath",),
+    sharded_by=by_hash("filepath"),
 )
 
 # ---- The order database
@@ -49,12 +57,14 @@ CUSTOMERS = Table(
     "customerid bigint, customername string, customertype string, customeraddress string, areaid bigint, "
     "contactnumber string, customerstatus string, salespersonid bigint",
     ("customerid",),
+    sharded_by=by_hash("customername"),
     must_exist=True,
 )
 CYLINDERS = Table(
     "oltp_cylinder",
     "serialno string, productid bigint, cylindertypeid bigint, cylinderstatus string",
     ("serialno",),
+    sharded_by=by_hash("serialno"),
     must_exist=True,
 )
 ORDERS = Table(
@@ -67,25 +77,34 @@ ORDERS = Table(
 )
 # An order's lines are only ever replaced together, so the order is their key.
 ORDER_LINES = Table(
-    "oltp_ordercylinder", "orderid bigint, serialno string, price decimal(18,2)", ("orderid",), must_exist=True
+    "oltp_ordercylinder",
+    "orderid bigint, serialno string, price decimal(18,2)",
+    ("orderid",),
+    sharded_by=by_range("orderid"),
+    must_exist=True,
 )
 LOGISTICS = Table(
     "oltp_logistics",
     "logisticsid bigint, driverid bigint, deliverydate date, pickupdate date",
     ("logisticsid",),
+    sharded_by=by_range("logisticsid"),
     must_exist=True,
 )
 DOCUMENT_REFERENCES = Table(
     "oltp_documentreference",
     "documentreferencenumber string, documentreferencetype string, filepath string, landedat timestamp",
     ("documentreferencenumber",),
+    sharded_by=by_hash("documentreferencenumber"),
 )
+# The numbers on the orders that were stored when a stream began, so that no batch has to search all orders.
+STARTING_NUMBERS = replace(DOCUMENT_REFERENCES, name="starting_numbers", schema="documentreferencenumber string")
 # The latest report on each logistics id, kept even while the id does not exist yet.
 DELIVERY_REPORTS = Table(
     "delivery_reports",
     "logisticsid bigint, driverid bigint, deliverydate date, pickupdate date, filepath string, landedat timestamp, "
     "loaddate date",
     ("logisticsid",),
+    sharded_by=by_range("logisticsid"),
 )
 
 ORDER_DATABASE = (AREAS, BRANCHES, PRODUCTS, DRIVERS, CODES, CUSTOMERS, CYLINDERS, ORDERS, ORDER_LINES, LOGISTICS)
@@ -98,6 +117,7 @@ COMPLAINTS = Table(
     "customercontactnumber string, chiefcomplaints array<string>, pictures3path string, customerreviews string, "
     "isreplaced boolean, maintenancecomments string",
     ("serialno", "complaintid"),
+    sharded_by=by_hash("serialno"),
     must_exist=True,
 )
 

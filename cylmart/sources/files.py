@@ -1,12 +1,18 @@
 """Small file operations through Hadoop's FileSystem, so they work wherever Spark can read and write."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(location: str) -> str:
+    """A glob pattern that matches just this location."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", location)
+
+
 def _hadoop(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
@@ -30,6 +36,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last by name of the files that match a glob pattern, if there is any."""
     system, path = _resolve(spark, pattern)
@@ -74,6 +85,23 @@ def copy_folder(spark: SparkSession, folder: str, target: str) -> None:
     _hadoop(spark, "FileUtil").copy(system, path, system, _resolve(spark, target)[1], False, system.getConf())
 
 
+def write_unless_empty(spark: SparkSession, parent: str, write: Callable[[str], object]) -> str | None:
+    """Let Spark write Parquet to a new folder below `parent`. Return that, or remove it again if it got no rows."""
+    folder = f"{parent}/{uuid4().hex}"
+    write(folder)
+    system, path = _resolve(spark, folder)
+    parts = system.globStatus(_resolve(spark, f"{literal_pattern(folder)}/[^_.]*")[1])
+    if len(parts) > 1 or (len(parts) == 1 and (parts[0].isDirectory() or _has_row_groups(spark, parts[0]))):
+        return folder
+    system.delete(path, True)
+    return None
+
+
+def _has_row_groups(spark: SparkSession, parquet_file) -> bool:
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return not reader.readFooter(spark._jsc.hadoopConfiguration(), parquet_file).getBlocks().isEmpty()
+
+
 def create_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new folder that is removed again when this application ends."""
     location = f"{parent}/{prefix}-{uuid4().hex}"

@@ -1,16 +1,20 @@
 """Reading the order database from a live SQL server."""
 
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cylmart.schemas import CODES, ORDERS
+from cylmart.schemas import CODES, DOCUMENT_REFERENCES, ORDER_DATABASE, ORDERS
 from cylmart.sources.tables import Table
 
+# Says that nothing writes to the database while it is read.
+PAUSED_REPLICA = "paused-replica"
 _SNAPSHOT_ID = re.compile(r"[0-9A-Fa-f-]+")
 
-# The server has a table for each code list, and does not record on which day an order was loaded.
+# The server has a table for each code list, and does not record when or from which file a row was loaded.
 _COMPOSED_TABLES = {
     CODES: """
         SELECT cylindertypeid AS codeid, 'cylindertype' AS listname, cylindertype AS codename,
@@ -19,6 +23,10 @@ _COMPOSED_TABLES = {
         UNION ALL SELECT salespersonid, 'salesperson', salespersonname, NULL, NULL FROM salesperson
     """,
     ORDERS: "SELECT customerorder.*, orderdate AS loaddate FROM customerorder",
+    DOCUMENT_REFERENCES: """
+        SELECT documentreferencenumber, documentreferencetype, CAST(NULL AS varchar) AS filepath,
+               CAST(NULL AS timestamp) AS landedat FROM documentreference
+    """,
 }
 
 
@@ -29,12 +37,28 @@ def server_table(table: Table) -> str:
     return table.name.removeprefix("oltp_")
 
 
+def range_starts_query(table: Table, parts: int) -> str:
+    """SQL for (part, lowest): where each of so many equal parts of a table starts, by its first column."""
+    column = table.columns[0]
+    dealt = f"SELECT {column}, NTILE({parts}) OVER (ORDER BY {column}) AS part FROM {server_table(table)}"
+    return f"SELECT part, MIN({column}) AS lowest FROM ({dealt} WHERE {column} IS NOT NULL) dealt GROUP BY part"
+
+
+def text_ranges(column: str, starts: Sequence[str]) -> list[str]:
+    """Conditions of which every row meets exactly one, given the starts of the ranges in the server's order."""
+    cuts = ["'" + start.replace("'", "''") + "'" for start in starts[1:]]
+    if not cuts:
+        return ["1 = 1"]
+    inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
+    return [f"({column} < {cuts[0]} OR {column} IS NULL)", *inner, f"{column} >= {cuts[-1]}"]
+
+
 @dataclass(frozen=True)
 class SqlDatabase:
     """A database reached over JDBC, whose JDBC library is on Spark's class path: `database[ORDERS]` is a DataFrame.
 
-    A table with a numeric first column is read as ranges of it over several connections. For these, and
-    the different tables, to show the same moment, either read a paused replica or use `as_of`.
+    A table is read as ranges of its first column over several connections. For these, and the different
+    tables, to show the same moment, use `as_of`.
     """
 
     spark: SparkSession
@@ -44,19 +68,31 @@ class SqlDatabase:
     connections: int = 8
     fetch_size: int = 10_000
 
+    def __contains__(self, table: Table) -> bool:
+        return table in (*ORDER_DATABASE, DOCUMENT_REFERENCES)
+
     def __getitem__(self, table: Table) -> DataFrame:
         column = table.columns[0]
-        bounds = (None, None)
         if table.types[column] == "bigint":
             query = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {server_table(table)}"
-            bounds = self.spark.read.load(format="jdbc", url=self.url, query=query, **self.options).first()
-        return table.conform(self.spark.read.load(format="jdbc", **self.read_options(table, *bounds)))
+            (bounds,) = self._ask(query)
+            return table.conform(self.spark.read.load(format="jdbc", **self.read_options(table, *bounds)))
+        starts = [lowest for _, lowest in sorted(self._ask(range_starts_query(table, self.connections)))]
+        ranges, options = text_ranges(column, starts), {"fetchsize": str(self.fetch_size), **self.options}
+        return table.conform(self.spark.read.jdbc(self.url, server_table(table), predicates=ranges, properties=options))
+
+    def _ask(self, query: str) -> list[tuple]:
+        """The answer to a query that gives at most one row per connection."""
+        return self.spark.read.load(format="jdbc", url=self.url, query=query, **self.options).collect()
 
     def as_of(self, snapshot_id: str) -> "SqlDatabase":
         """The database as a PostgreSQL session shows it that has called pg_export_snapshot() and stays open.
 
-        Every connection joins that snapshot, also that of a task which is retried later.
+        Every connection joins that snapshot, also that of a task which is retried later. A database that
+        nothing writes to needs none, and is asked for as 'paused-replica'.
         """
+        if snapshot_id == PAUSED_REPLICA:
+            return self
         if not _SNAPSHOT_ID.fullmatch(snapshot_id):
             raise ValueError(f"{snapshot_id!r} is not the id of an exported snapshot")
         join = f"BEGIN ISOLATION LEVEL REPEATABLE READ READ ONLY; SET TRANSACTION SNAPSHOT '{snapshot_id}'"

@@ -5,17 +5,24 @@ files themselves, one per form, in the folders that the forms upload to.
 """
 
 import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from cylmart.operators.literals import literal_rows
 from cylmart.schemas import LANDING_FILES
 from cylmart.sources import files
 from cylmart.sources.tables import Table
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# The paths that Spark's file sources pass over, because a file or folder on them has a name like a helper file's.
+_HIDDEN = r"(?s)(?:\A|/)(?:\.|_(?!metadata|common_metadata|[^/]*=))"
 # By default a file stream skips files that are a week older than the newest it has seen.
 _NEVER_TOO_OLD = "36500d"
 # A backlog is worked off in batches of this size, so that a failure does not start it all over.
@@ -50,6 +57,9 @@ class LandingTable:
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         return self._spread(stream_table(self.spark, self.location, LANDING_FILES, files_per_batch))
 
+    def overlooked(self) -> None:
+        """A table has no rows that a stream would skip."""
+
     @property
     def _path(self) -> str:
         return f"{self.location}/{LANDING_FILES.name}.parquet"
@@ -65,32 +75,72 @@ class LandingTable:
 class LandingFolders:
     """Submissions kept as files below `location`. A file's modification time is when it landed.
 
-    Spark does not list files of zero length, nor those whose name starts with a dot or an underscore.
+    With `folders`, only the files directly in those are opened, and else all files at any depth.
     """
 
     spark: SparkSession
     location: str
+    folders: Sequence[str] = ()
 
     def read(self) -> DataFrame:
-        return self._load(self.spark.read)
+        if self.folders and not any(files.exists(self.spark, f"{self._root}/{folder}") for folder in self.folders):
+            return LANDING_FILES.empty(self.spark)
+        return self._load(self.spark.read).union(self.overlooked())
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The files as they land, except the `overlooked` ones."""
         return self._load(_stream_reader(self.spark, files_per_batch))
 
+    def overlooked(self) -> DataFrame:
+        """The files that Spark does not list: empty ones, and those whose name starts with a dot or an underscore.
+
+        File names begin with what a customer typed, so these are submissions too. Tasks find and read them through
+        Arrow's file systems, each time that the rows are computed.
+        """
+        address, is_recursive = quote(self._root, safe="/:@"), not self.folders
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = fs.FileSystem.from_uri(address)
+            for folder in (folder for batch in batches for folder in batch["folder"].to_pylist()):
+                listed = system.get_file_info(fs.FileSelector(f"{root}/{folder}".rstrip("/"), True, is_recursive))
+                found = {file.path.removeprefix(f"{root}/"): file for file in listed if file.is_file}
+                for path, file in found.items():
+                    checked = re.fullmatch(r"(?s)(.*/|)\.([^/]+)\.crc", path)
+                    is_helper = path.endswith("._COPYING_") or (checked and checked[1] + checked[2] in found)
+                    if (file.size == 0 or re.search(_HIDDEN, path)) and not is_helper:
+                        yield pa.record_batch({"filepath": [path], "millis": [file.mtime_ns // 1_000_000]})
+
+        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, root = fs.FileSystem.from_uri(address)
+            for file in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
+                with system.open_input_file(f"{root}/{file['filepath'][0].as_py()}") as content:
+                    yield file.append_column("content", pa.array([content.read()]))
+
+        folders = literal_rows(self.spark, folder=self.folders or [""]).repartition(max(len(self.folders), 1))
+        names = folders.mapInArrow(find, "filepath string, millis bigint").hint("rebalance")
+        contents = names.mapInArrow(fetch, "filepath string, millis bigint, content binary")
+        return _as_landed(contents.withColumn("landedat", F.timestamp_millis("millis")))
+
+    @property
+    def _root(self) -> str:
+        return files.absolute(self.spark, self.location)
+
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        root = files.absolute(self.spark, self.location)
-        found = reader.format("binaryFile").schema(_FILE_SCHEMA).option("recursiveFileLookup", "true").load(root)
-        filepath = F.regexp_replace("path", rf"\A{re.escape(root)}/", "")
-        return found.select(
-            filepath.alias("filepath"),
-            F.regexp_extract(filepath, r"(?s)\A(.*)/", 1).alias("folder"),
-            F.col("modificationTime").alias("landedat"),
-            # Pictures and other bytes that are not text have no body.
-            F.expr("try_validate_utf8(string(content)) AS body"),
-        )
-
-
-def open_landing(spark: SparkSession, location: str) -> LandingTable | LandingFolders:
-    """The submissions at a location, in whichever of the two ways they are kept there."""
+        pattern = files.literal_pattern(self._root) + (f"/{{{','.join(self.folders)}}}" if self.folders else "")
+        found = reader.load(pattern, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=not self.folders)
+        filepath = F.regexp_replace("path", rf"\A{re.escape(self._root)}/", "")
+        return _as_landed(found.withColumns({"filepath": filepath, "landedat": F.col("modificationTime")}))
+
+
+def _as_landed(found: DataFrame) -> DataFrame:
+    # Pictures and other bytes that are not text have no body.
+    body = "try_validate_utf8(string(content)) AS body"
+    return found.selectExpr("filepath", r"regexp_extract(filepath, r'(?s)\A(.*)/', 1) AS folder", "landedat", body)
+
+
+def open_landing(spark: SparkSession, location: str, folders: Sequence[str] = ()) -> LandingTable | LandingFolders:
+    """The submissions at a location, however they are kept there. `folders` may name the only ones that matter."""
+    if not files.exists(spark, location):
+        raise FileNotFoundError(f"No landing area at {location}")
     is_table = f"{LANDING_FILES.name}.parquet" in files.names_in(spark, location)
-    return LandingTable(spark, location) if is_table else LandingFolders(spark, location)
+    return LandingTable(spark, location) if is_table else LandingFolders(spark, location, folders)

@@ -3,11 +3,12 @@
 Plain files cannot be updated, and overwriting a folder leaves it empty for a while, or for good if the
 job dies. So every write goes to a new folder, and a run ends by creating one small numbered commit
 file that lists each table's folders. Readers follow the latest commit: they see all of a run or none
-of it, and a run that was interrupted is simply started again. Nothing is ever overwritten or deleted.
+of it, and a run that was interrupted is simply started again. No row is ever overwritten or deleted.
 """
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -20,14 +21,13 @@ from cylmart.operators.joins import stack
 from cylmart.session import in_parallel
 from cylmart.sources import files
 from cylmart.sources.scratch import new_location
-from cylmart.sources.tables import ALL_MONTHS, FORMAT_OPTIONS, Layout, Table, Tables
+from cylmart.sources.tables import FORMAT_OPTIONS, UNFILED, Layout, Table, Tables
 
 log = logging.getLogger(__name__)
 
 _COMMITS = "_commits"
-_MONTH_PREFIX = "month="
 _PLAIN_SUFFIX = ".parquet"
-# Changed rows are kept beside a table, and merged into it once there are this many folders of them.
+# Changed and appended rows are kept beside a table, and merged into it once there are this many folders of either.
 MAX_CHANGE_FOLDERS = 32
 
 
@@ -44,9 +44,21 @@ def open_tables(spark: SparkSession, location: str) -> Tables:
     plain = [name for name in names if name.endswith(_PLAIN_SUFFIX)]
     if not plain:
         raise FileNotFoundError(f"No tables at {location}")
-    return Tables(
-        spark, {name.removesuffix(_PLAIN_SUFFIX): Layout({ALL_MONTHS: [f"{location}/{name}"]}) for name in plain}
-    )
+    layouts = {name.removesuffix(_PLAIN_SUFFIX): Layout({UNFILED: [f"{location}/{name}"]}) for name in plain}
+    return Tables(spark, layouts)
+
+
+class StoredTables(Tables):
+    """The tables of a store as of one numbered commit; 0 stands for its seed."""
+
+    def __init__(
+        self, spark: SparkSession, location: str, version: int, layouts: dict[str, Layout], progress: dict[str, dict]
+    ):
+        super().__init__(spark, layouts)
+        self.location = location
+        self.version = version
+        # How far each job has come, committed together with its effects.
+        self.progress = dict(progress)
 
 
 class Store:
@@ -61,15 +73,15 @@ class Store:
         self.location = files.absolute(spark, location or new_location(spark, "tables"))
         self.seed = seed
 
-    def read(self) -> Tables:
+    def read(self) -> StoredTables:
         """The tables as of the latest commit. Later commits do not disturb the result."""
-        return Tables(self.spark, self._latest()[1])
+        return StoredTables(self.spark, self.location, *self._latest())
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
         """Collect writes, and commit them together if the block ends without an error."""
         version, layouts, progress = self._latest()
-        transaction = Transaction(self.spark, self.location, layouts, progress)
+        transaction = Transaction(self.spark, self.location, version, layouts, progress)
         yield transaction
         if (transaction.layouts, transaction.progress) != (layouts, progress):
             self._commit(version + 1, transaction)
@@ -85,11 +97,25 @@ class Store:
         ]
         return [folder for folder in written if not any(path.startswith(folder) for path in used)]
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self.location}/{_COMMITS}/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so a binary search finds the last without listing years of them."""
+
+        def is_free(version: int) -> bool:
+            return not files.exists(self.spark, self._commit_file(version))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return bisect_left(range(bound), True, bound // 2 + 1, key=is_free) - 1
+
     def _latest(self) -> tuple[int, dict[str, Layout], dict[str, dict]]:
-        path = files.last_match(self.spark, f"{self.location}/{_COMMITS}/*.json")
-        if path is None:
+        version = self._latest_version()
+        if not version:
             return 0, open_tables(self.spark, self.seed).layouts if self.seed else {}, {}
-        commit = json.loads(files.read_text(self.spark, path))
+        commit = json.loads(files.read_text(self.spark, self._commit_file(version)))
         layouts = {name: Layout(**layout) for name, layout in commit["tables"].items()}
         return commit["version"], layouts, commit["progress"]
 
@@ -97,24 +123,18 @@ class Store:
         tables = {name: vars(layout) for name, layout in sorted(transaction.layouts.items())}
         text = json.dumps({"version": version, "tables": tables, "progress": transaction.progress}, indent=1)
         try:
-            files.create_text(self.spark, f"{self.location}/{_COMMITS}/{version:010d}.json", text)
+            files.create_text(self.spark, self._commit_file(version), text)
         except FileExistsError as error:
             raise ConcurrentRunError(f"Version {version} of {self.location} was committed by another run") from error
         log.info("Committed version %d of %s", version, self.location)
 
 
-class Transaction(Tables):
+class Transaction(StoredTables):
     """Tables that can be written. Reads see the transaction's own writes; nobody else does yet.
 
-    Different tables may be written from different threads.
+    Different tables may be written from different threads. Appending or upserting no rows changes nothing.
     """
 
-    def __init__(self, spark: SparkSession, location: str, layouts: dict[str, Layout], progress: dict[str, dict]):
-        super().__init__(spark, layouts)
-        self._location = location
-        # How far each stream has come, committed together with the effects of its last batch.
-        self.progress = dict(progress)
-
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make these the only rows of the table."""
         self.layouts[table.name] = Layout(self._write(table, rows))
@@ -122,15 +142,20 @@ class Transaction(Tables):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as they were written. Their keys must never have been upserted."""
         added, layout = self._write(table, rows), self.layout(table)
-        grown = {month: layout.folders.get(month, []) + paths for month, paths in added.items()}
-        self.layouts[table.name] = Layout({**layout.folders, **grown}, layout.changes)
+        if added:
+            grown = {label: layout.folders.get(label, []) + paths for label, paths in added.items()}
+            self.layouts[table.name] = Layout({**layout.folders, **grown}, layout.changes)
+            if table.label and max(map(len, grown.values())) > MAX_CHANGE_FOLDERS:
+                self._tidy(table)
         return self._scan(table, Layout(added).paths())
 
     def replace_months(self, table: Table, rows: DataFrame, months: Sequence[Month]) -> None:
         """Replace these months, and no other, by their share of `rows`. An empty month gets a file without rows."""
+        if self.layout(table).changes or UNFILED in self.layout(table).folders:
+            self._tidy(table)
         rows = rows.where(table.within(months))
         if len(months) == 1:
-            written = {str(months[0]): [self._save(table, table.conform(rows), self._new_folder(table, months[0]))]}
+            written = {str(months[0]): [self._save(table, table.conform(rows), self._month_folder(table, months[0]))]}
         else:
             written = self._write(table, rows)
             written |= self._write_empty(table, [month for month in months if str(month) not in written])
@@ -143,44 +168,59 @@ class Transaction(Tables):
         """
         layout = self.layout(table)
         if table not in self:
-            self.replace(table, rows)
+            self.append(table, rows)
             return
         changes = table.conform(rows).selectExpr("*", "false AS _removed")
         if remove is not None:
             changes = stack(changes, remove.selectExpr(*table.key, "true AS _removed"))
-        folder = self._new_folder(table)
-        changes.selectExpr("*", f"{len(layout.changes)} AS _change").write.parquet(folder)
-        self.layouts[table.name] = Layout(layout.folders, [*layout.changes, folder])
-        if len(layout.changes) + 1 >= MAX_CHANGE_FOLDERS:
-            self._merge_changes(table)
+        numbered = changes.selectExpr("*", f"{len(layout.changes)} AS _change")
+        if folder := files.write_unless_empty(self.spark, f"{self.location}/{table.name}", numbered.write.parquet):
+            self.layouts[table.name] = Layout(layout.folders, [*layout.changes, folder])
+            if len(layout.changes) + 1 >= MAX_CHANGE_FOLDERS:
+                self._tidy(table)
 
     def compact(self, table: Table) -> None:
-        """Rewrite a table from its many appends and changes into few well-sized files."""
-        rows = self[table]
-        self.replace(table, rows if table.filed_by else rows.hint("rebalance"))
-
-    def _merge_changes(self, table: Table) -> None:
-        """Rewrite the months that have changes, or all of a table that is not filed by month."""
-        folders = self.layout(table).folders
-        if ALL_MONTHS in folders or table.filed_by not in table.key:
+        """Rewrite a table from its many appends and changes into few well-sized files, each row in its own folder."""
+        self.layouts[table.name] = Layout(self._rewrite(table, self[table]))
+
+    def _tidy(self, table: Table) -> None:
+        """Merge changes, unfiled rows and piles of appends, by rewriting only the months or shards concerned."""
+        if not table.label:
             self.compact(table)
             return
-        months = table.months_in(self._changes(table))
-        untouched = {month: paths for month, paths in folders.items() if Month.parse(month) not in months}
-        self.layouts[table.name] = Layout(untouched | self._write(table, self.months(table, months)))
+        filed = dict(self.layout(table).folders)
+        loose = stack(self._scan(table, filed.pop(UNFILED, [])), self._changes(table))
+        labels = table.labels_in(loose) | {label for label, paths in filed.items() if len(paths) > MAX_CHANGE_FOLDERS}
+        untouched = {label: paths for label, paths in filed.items() if label not in labels}
+        self.layouts[table.name] = Layout(untouched | self._rewrite(table, self._read(table, labels)))
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
-        folder, rows = self._new_folder(table), table.conform(rows)
-        if table.filed_by is None:
-            return {ALL_MONTHS: [self._save(table, rows, folder)]}
-        # Rebalancing gathers small days into one task and splits a large one, so files are few and hold few days.
-        by_day = rows.hint("rebalance", table.filed_by).selectExpr("*", f"{table.month} AS month")
-        self._save(table, by_day, folder, "month")
-        names = [name for name in files.names_in(self.spark, folder) if name.startswith(_MONTH_PREFIX)]
-        return {name.removeprefix(_MONTH_PREFIX): [f"{folder}/{name}"] for name in names}
+        """File rows by month, or else write them as they come, since a small batch would make a tiny file per shard."""
+        return self._rewrite(table, rows) if table.filed_by else self._write_folder(table, table.conform(rows))
+
+    def _rewrite(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
+        rows = table.conform(rows)
+        if table.filed_by:
+            # Rebalancing gathers small days into one task and splits a large one, so files are few and hold few days.
+            by_day = rows.hint("rebalance", table.filed_by).selectExpr("*", f"{table.label} AS month")
+            return self._write_folder(table, by_day, "month")
+        if table.sharded_by:
+            by_shard = rows.selectExpr("*", f"{table.label} AS shard").hint("rebalance", "shard")
+            return self._write_folder(table, by_shard, "shard")
+        return self._write_folder(table, rows.hint("rebalance"))
+
+    def _write_folder(self, table: Table, rows: DataFrame, split_by: str | None = None) -> dict[str, list[str]]:
+        save = partial(self._save, table, rows, split_by=split_by)
+        folder = files.write_unless_empty(self.spark, f"{self.location}/{table.name}", save)
+        if folder is None:
+            return {}
+        if split_by is None:
+            return {UNFILED: [folder]}
+        names = [name for name in files.names_in(self.spark, folder) if name.startswith(f"{split_by}=")]
+        return {name.removeprefix(f"{split_by}="): [f"{folder}/{name}"] for name in names}
 
     def _write_empty(self, table: Table, months: Sequence[Month]) -> dict[str, list[str]]:
-        folders = [self._new_folder(table, month) for month in months]
+        folders = [self._month_folder(table, month) for month in months]
         if folders:
             self._save(table, table.empty(self.spark), folders[0])
         in_parallel(self.spark, *(partial(files.copy_folder, self.spark, folders[0], other) for other in folders[1:]))
@@ -191,6 +231,5 @@ class Transaction(Tables):
         rows.write.options(**FORMAT_OPTIONS[table.format]).save(folder, table.format, partitionBy=split_by)
         return folder
 
-    def _new_folder(self, table: Table, month: Month | None = None) -> str:
-        folder = f"{self._location}/{table.name}/{uuid4().hex}"
-        return f"{folder}/{_MONTH_PREFIX}{month}" if month else folder
+    def _month_folder(self, table: Table, month: Month) -> str:
+        return f"{self.location}/{table.name}/{uuid4().hex}/month={month}"

@@ -14,8 +14,24 @@ FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {"header": "true", "enforceSchema": "false", "mode": "FAILFAST"},
 }
-# Stands for the month of a folder that is not split by month.
-ALL_MONTHS = "all"
+# The label of a folder whose rows may belong to any month or shard.
+UNFILED = "all"
+# Stored tables depend on these three. After changing one, compact the tables that use it.
+HASH_SHARDS = 256
+IDS_PER_SHARD = 1 << 24
+SECONDS_PER_SHARD = 7 * 86400
+
+
+def by_hash(column: str) -> str:
+    return f"pmod(xxhash64({column}), {HASH_SHARDS})"
+
+
+def by_range(id_column: str) -> str:
+    return f"{id_column} DIV {IDS_PER_SHARD}"
+
+
+def by_week(instant: str) -> str:
+    return f"unix_seconds({instant}) DIV {SECONDS_PER_SHARD}"
 
 
 @dataclass(frozen=True)
@@ -27,6 +43,8 @@ class Table:
     key: tuple[str, ...] = ()
     # The date or dateid column, never null, by whose month the rows are filed.
     filed_by: str | None = None
+    # Or else the number of a row's shard, into which it moves when the table is tidied. A key never changes shards.
+    sharded_by: str | None = None
     format: str = "parquet"
     # Whether the table's absence is an error. Tables that the jobs create start out empty.
     must_exist: bool = False
@@ -49,6 +67,15 @@ class Table:
         """The month, as yyyy-MM, under which a row is filed."""
         return month_of(self.filed_by) if self.types[self.filed_by] == "date" else month_of_date_id(self.filed_by)
 
+    @property
+    def label(self) -> str | None:
+        """The month or shard in whose folder a row belongs, if the table has such folders."""
+        return self.month if self.filed_by else self.sharded_by and f"string({self.sharded_by})"
+
+    def labels_in(self, rows: DataFrame) -> set[str]:
+        """The folders in which these rows belong."""
+        return {label for (label,) in rows.selectExpr(self.label).distinct().collect() if label}
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the table's columns, in order and with the declared types."""
         return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
@@ -59,8 +86,7 @@ class Table:
 
     def months_in(self, rows: DataFrame) -> list[Month]:
         """The months under which these rows would be filed. The calendar bounds their number."""
-        found = rows.selectExpr(f"{self.month} AS month").distinct().collect()
-        return sorted(Month.parse(month) for (month,) in found if month)
+        return sorted(map(Month.parse, self.labels_in(rows)))
 
     def within(self, months: Collection[Month]) -> str:
         """Whether a row is filed under one of these months, as a range that Parquet can skip by."""
@@ -79,14 +105,14 @@ class Table:
 
 @dataclass(frozen=True)
 class Layout:
-    """Where a table's rows lie: folders by month, and folders of later changes that override them by key."""
+    """Where a table's rows lie: folders by label, and folders of later changes that override them by key."""
 
     folders: Mapping[str, list[str]] = field(default_factory=dict)
     changes: Sequence[str] = field(default_factory=list)
 
-    def paths(self, months: Collection[Month] | None = None) -> list[str]:
-        wanted = self.folders if months is None else [ALL_MONTHS, *sorted(set(map(str, months)))]
-        return [path for month in wanted for path in self.folders.get(month, [])]
+    def paths(self, labels: Collection[Month | str] | None = None) -> list[str]:
+        wanted = self.folders if labels is None else [UNFILED, *sorted(set(map(str, labels)))]
+        return [path for label in wanted for path in self.folders.get(label, [])]
 
 
 class Tables:
@@ -113,6 +139,12 @@ class Tables:
         """The rows filed under these months. Other months' folders are not opened."""
         return self._read(table, months).where(table.within(months))
 
+    def around(self, table: Table, keys: DataFrame) -> DataFrame:
+        """A part of the table that holds all rows with these keys. Folders that none belongs in are not opened."""
+        if self.layout(table).folders.keys() <= {UNFILED}:
+            return self[table]
+        return self._read(table, table.labels_in(keys))
+
     def with_rows(self, rows: Mapping[Table, DataFrame]) -> "Tables":
         """The same tables, with these rows in place of some of them."""
         return Tables(self.spark, self.layouts, {**self._given, **rows})
@@ -122,11 +154,11 @@ class Tables:
             raise LookupError(f"Table {table.name} was not found")
         return self.layouts.get(table.name, Layout())
 
-    def _read(self, table: Table, months: Collection[Month] | None = None) -> DataFrame:
+    def _read(self, table: Table, labels: Collection[Month | str] | None = None) -> DataFrame:
         if table in self._given:
             return self._given[table]
         layout = self.layout(table)
-        rows = self._scan(table, layout.paths(months))
+        rows = self._scan(table, layout.paths(labels))
         if not layout.changes:
             return rows
         latest = changes = self._changes(table)

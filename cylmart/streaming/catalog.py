@@ -1,5 +1,6 @@
 """The streams over the landing area by name, and the tables that only streams keep."""
 
+from cylmart.schemas import STARTING_NUMBERS
 from cylmart.streaming import complaints, cylinders, figures, landing, orders
 
 LANDING_STREAMS = {
@@ -21,6 +22,9 @@ STREAM_TABLES = (
     landing.DAILY_FILE_COUNTS,
     orders.CUSTOMER_SOURCES,
     orders.ORDER_SOURCES,
+    orders.WAITING_ORDERS,
+    STARTING_NUMBERS,
+    complaints.STARTING_COUNTS,
     cylinders.OPEN_ORDERS,
     complaints.FILED_COMPLAINTS,
     complaints.LAST_RESOLUTIONS,

@@ -5,6 +5,8 @@ So rows made by early resolutions shift nothing, while a complaint that is read
 moves those that landed after it up by one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from cylmart.complaints.job import COMPLAINT_STORE_FORMS
@@ -23,13 +25,12 @@ from cylmart.streaming.runner import StreamJob
 _KEYED_FILE = "serialno string, complaintid bigint, landedat timestamp, filepath string"
 _DETAIL_COLUMNS = ", ".join(f"{name} {COMPLAINTS.types[name]}" for name in DETAILS)
 
-STARTING_COUNTS = Table("starting_complaint_counts", "serialno string, taken bigint", ("serialno",))
-FILED_COMPLAINTS = Table("filed_complaints", f"{_KEYED_FILE}, {_DETAIL_COLUMNS}", COMPLAINTS.key)
-LAST_RESOLUTIONS = Table(
-    "last_resolutions", f"{_KEYED_FILE}, isreplaced boolean, maintenancecomments string", COMPLAINTS.key
-)
-ALL_RESOLUTIONS = Table("all_resolutions", f"{_KEYED_FILE}, isreplaced boolean", ("filepath",))
-RESOLUTION_TIMES = Table("resolution_times", f"{_KEYED_FILE}, resolvedat timestamp, isreplaced boolean", COMPLAINTS.key)
+_by_serial = partial(Table, key=COMPLAINTS.key, sharded_by=COMPLAINTS.sharded_by)
+STARTING_COUNTS = _by_serial("starting_complaint_counts", "serialno string, taken bigint", key=("serialno",))
+FILED_COMPLAINTS = _by_serial("filed_complaints", f"{_KEYED_FILE}, {_DETAIL_COLUMNS}")
+LAST_RESOLUTIONS = _by_serial("last_resolutions", f"{_KEYED_FILE}, isreplaced boolean, maintenancecomments string")
+ALL_RESOLUTIONS = _by_serial("all_resolutions", f"{_KEYED_FILE}, isreplaced boolean", key=("filepath",))
+RESOLUTION_TIMES = _by_serial("resolution_times", f"{_KEYED_FILE}, resolvedat timestamp, isreplaced boolean")
 
 
 def count_stored_complaints(transaction: Transaction) -> None:
@@ -39,13 +40,14 @@ def count_stored_complaints(transaction: Transaction) -> None:
 
 def _number(tables: Tables, arrivals: DataFrame, earlier: Table) -> DataFrame:
     """Number the arrivals, and with them those of the `earlier` batches' complaints that they move up."""
+    starting_counts = tables.around(STARTING_COUNTS, arrivals)
     if earlier not in tables:
-        return number_complaints(arrivals, tables[STARTING_COUNTS])
+        return number_complaints(arrivals, starting_counts)
     firsts = summarize(arrivals, ["serialno"], earliest=f"min({ARRIVED})")
-    same_serial = join_summary(tables[earlier], firsts, "serialno")
+    same_serial = join_summary(tables.around(earlier, arrivals), firsts, "serialno")
     ahead = rows_per_serial(same_serial.where(f"{ARRIVED} < earliest"))
     behind = same_serial.where(f"{ARRIVED} > earliest").selectExpr(*arrivals.columns)
-    return number_complaints(arrivals.union(behind), tables[STARTING_COUNTS].union(ahead))
+    return number_complaints(arrivals.union(behind), starting_counts.union(ahead))
 
 
 def _keys(complaints: DataFrame, resolutions: DataFrame) -> DataFrame:
@@ -55,11 +57,13 @@ def _keys(complaints: DataFrame, resolutions: DataFrame) -> DataFrame:
 def _update_store(transaction: Transaction, parsed: DataFrame) -> None:
     complaints = materialize(_number(transaction, accepted(documents_of(parsed, COMPLAINT_FORM)), FILED_COMPLAINTS))
     arrivals = accepted(documents_of(parsed, RESOLUTION_FORM))
-    kept = transaction[LAST_RESOLUTIONS].join(_keys(complaints, arrivals), KEY, "left_semi")
+    keys = _keys(complaints, arrivals)
+    kept = transaction.around(LAST_RESOLUTIONS, keys).join(keys, KEY, "left_semi")
     resolutions = materialize(latest_resolutions(arrivals.unionByName(kept)))
+    stored = transaction.around(COMPLAINTS, resolutions)
     in_parallel(
         transaction.spark,
-        lambda: transaction.upsert(COMPLAINTS, changed_rows(transaction[COMPLAINTS], complaints, resolutions)),
+        lambda: transaction.upsert(COMPLAINTS, changed_rows(stored, complaints, resolutions)),
         lambda: transaction.upsert(FILED_COMPLAINTS, complaints),
         lambda: transaction.upsert(LAST_RESOLUTIONS, resolutions),
     )
@@ -67,7 +71,7 @@ def _update_store(transaction: Transaction, parsed: DataFrame) -> None:
 
 def load_complaints(transaction: Transaction, files: DataFrame) -> None:
     """Store complaints with the last resolution for their key, whether that came before or after them."""
-    parsed = take_up(transaction, files, COMPLAINT_STORE_FORMS)
+    parsed = take_up(transaction, files, COMPLAINT_STORE_FORMS, retry=False)
     in_parallel(
         transaction.spark, lambda: _update_store(transaction, parsed), lambda: record_outcomes(transaction, parsed)
     )
@@ -80,23 +84,27 @@ def streamed_keys(tables: Tables) -> DataFrame:
 
 def time_resolutions(transaction: Transaction, files: DataFrame) -> None:
     """For each complaint that the batch concerns, find the first resolution that landed with or after it."""
-    parsed = take_up(transaction, files, COMPLAINT_STORE_FORMS)
+    parsed = take_up(transaction, files, COMPLAINT_STORE_FORMS, retry=False)
     arrivals = accepted(documents_of(parsed, COMPLAINT_FORM)).selectExpr("serialno", *ARRIVAL)
     complaints, answers = in_parallel(
         transaction.spark,
         lambda: _number(transaction, arrivals, RESOLUTION_TIMES),
         lambda: transaction.append(ALL_RESOLUTIONS, accepted(documents_of(parsed, RESOLUTION_FORM))),
     )
-    answered = transaction[RESOLUTION_TIMES].join(answers.select(*KEY).distinct(), KEY, "left_semi")
+    answered = transaction.around(RESOLUTION_TIMES, answers).join(answers.select(*KEY).distinct(), KEY, "left_semi")
     others = answered.join(complaints, KEY, "left_anti").selectExpr(*complaints.columns)
     concerned = materialize(complaints.union(others))
     filed = concerned.selectExpr(*KEY, "landedat AS filedat", f"struct({', '.join(KEY)}) AS complaint")
-    candidates = transaction[ALL_RESOLUTIONS].join(filed, KEY).where("landedat >= filedat")
+    candidates = transaction.around(ALL_RESOLUTIONS, filed).join(filed, KEY).where("landedat >= filedat")
     # Grouping by the join's own columns would keep Spark from splitting a much repeated resolution among tasks.
     firsts = first_per_key(candidates, ["complaint"], ARRIVAL)
     outcomes = firsts.selectExpr(*KEY, "landedat AS resolvedat", "isreplaced")
     transaction.upsert(RESOLUTION_TIMES, concerned.join(outcomes, KEY, "left"))
 
 
-COMPLAINT_STREAM = StreamJob("complaints", load_complaints, prepare=count_stored_complaints)
-RESOLUTION_TIME_STREAM = StreamJob("resolution-times", time_resolutions, prepare=count_stored_complaints)
+COMPLAINT_STREAM = StreamJob(
+    "complaints", load_complaints, COMPLAINT_STORE_FORMS, count_stored_complaints, (STARTING_COUNTS, COMPLAINTS)
+)
+RESOLUTION_TIME_STREAM = StreamJob(
+    "resolution-times", time_resolutions, COMPLAINT_STORE_FORMS, count_stored_complaints, (STARTING_COUNTS,)
+)

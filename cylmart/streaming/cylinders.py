@@ -10,9 +10,17 @@ from cylmart.functions.dates import business_today
 from cylmart.landing.forms import DELIVERY_FORM
 from cylmart.landing.ledger import record_outcomes, take_up
 from cylmart.operators.grouping import summarize
-from cylmart.orders.deliveries import changed_logistics, delivered_lines, latest_reports, with_status, write_statuses
+from cylmart.operators.joins import in_range_of
+from cylmart.orders.changes import note_changes
+from cylmart.orders.deliveries import (
+    changed_logistics,
+    delivered_lines,
+    latest_reports,
+    orders_of,
+    with_status,
+    write_statuses,
+)
 from cylmart.orders.lookups import resolve_reports
-from cylmart.orders.views import with_only
 from cylmart.schemas import CYLINDERS, DELIVERY_REPORTS, LOGISTICS, ORDER_LINES, ORDERS
 from cylmart.session import in_parallel
 from cylmart.sources.scratch import materialize
@@ -21,11 +29,13 @@ from cylmart.sources.tables import Table
 from cylmart.streaming.runner import StreamJob
 
 # For each cylinder that was ever delivered, the orders on which it has not been picked up.
-OPEN_ORDERS = Table("cylinder_open_orders", "serialno string, openorders bigint", ("serialno",))
+OPEN_ORDERS = Table(
+    "cylinder_open_orders", "serialno string, openorders bigint", ("serialno",), sharded_by=CYLINDERS.sharded_by
+)
 
 
-def _set_counts(transaction: Transaction, counts: DataFrame) -> None:
-    counted = materialize(with_status(counts.join(transaction[CYLINDERS], "serialno"), "openorders > 0"))
+def _set_counts(transaction: Transaction, counts: DataFrame, cylinders: DataFrame) -> None:
+    counted = materialize(with_status(counts.join(cylinders, "serialno"), "openorders > 0"))
     in_parallel(
         transaction.spark,
         lambda: transaction.upsert(OPEN_ORDERS, counted),
@@ -36,30 +46,33 @@ def _set_counts(transaction: Transaction, counts: DataFrame) -> None:
 def count_open_orders(transaction: Transaction) -> None:
     """Count each delivered cylinder's open orders over all history, and set its status by them."""
     open_orders = "count(DISTINCT if(pickupdate IS NULL, orderid, NULL))"
-    _set_counts(transaction, summarize(delivered_lines(transaction), ["serialno"], openorders=open_orders))
+    counts = summarize(delivered_lines(transaction), ["serialno"], openorders=open_orders)
+    _set_counts(transaction, counts, transaction[CYLINDERS])
 
 
 def _move_counts(transaction: Transaction, changed: DataFrame) -> None:
     was_open = "previous.deliverydate IS NOT NULL AND previous.pickupdate IS NULL"
     states = changed.selectExpr("logisticsid", "pickupdate IS NULL AS isopen", f"{was_open} AS wasopen")
-    orders = transaction[ORDERS].select("orderid", "logisticsid").join(states, "logisticsid")
-    reported = with_only(transaction, materialize(orders))
+    orders = materialize(orders_of(transaction, states))
+    note_changes(transaction, ORDERS.months_in(orders))
     moves = summarize(
-        reported[ORDER_LINES].join(reported[ORDERS], "orderid"),
+        in_range_of(transaction.around(ORDER_LINES, orders), orders, "orderid").join(orders, "orderid"),
         ["serialno"],
         opened="count(DISTINCT orderid) FILTER (WHERE isopen)",
         closed="count(DISTINCT orderid) FILTER (WHERE wasopen)",
     )
-    counts = moves.join(transaction[OPEN_ORDERS], "serialno", "left")
-    _set_counts(transaction, counts.selectExpr("serialno", "coalesce(openorders, 0) + opened - closed AS openorders"))
+    moves = materialize(moves)
+    counts = moves.join(transaction.around(OPEN_ORDERS, moves), "serialno", "left")
+    moved = counts.selectExpr("serialno", "coalesce(openorders, 0) + opened - closed AS openorders")
+    _set_counts(transaction, moved, transaction.around(CYLINDERS, moves))
 
 
 def apply_deliveries(transaction: Transaction, files: DataFrame) -> None:
     """Apply the reports that are now their delivery's latest, and update the cylinders on those deliveries."""
-    parsed = take_up(transaction, files, [DELIVERY_FORM])
+    parsed = take_up(transaction, files, [DELIVERY_FORM], retry=False)
     reports = resolve_reports(parsed, transaction)
     latest = materialize(latest_reports(transaction, reports, business_today()))
-    changed = materialize(changed_logistics(transaction[LOGISTICS], latest))
+    changed = materialize(changed_logistics(transaction.around(LOGISTICS, latest), latest))
     in_parallel(
         transaction.spark,
         lambda: _move_counts(transaction, changed),
@@ -69,4 +82,6 @@ def apply_deliveries(transaction: Transaction, files: DataFrame) -> None:
     )
 
 
-CYLINDER_STREAM = StreamJob("cylinders", apply_deliveries, prepare=count_open_orders)
+CYLINDER_STREAM = StreamJob(
+    "cylinders", apply_deliveries, (DELIVERY_FORM,), count_open_orders, (LOGISTICS, CYLINDERS, OPEN_ORDERS)
+)

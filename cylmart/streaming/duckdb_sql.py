@@ -27,10 +27,16 @@ STREAMED_CUSTOMERS = f"""
 SELECT customername, * EXCLUDE (customername, landedat, filepath), filepath FROM ({NEW_CUSTOMERS})
 """
 
+# In a stream, no new customer is given the id that a stored order names for an unknown one.
+_WITHOUT_UNKNOWN_CUSTOMERS = """
+SELECT o.* REPLACE (c.customerid AS customerid)
+FROM oltp_customerorder o LEFT JOIN oltp_customer c ON c.customerid = o.customerid
+"""
+
 STREAMED_ORDERS = f"""
 SELECT filepath, orderid, logisticsid, branchid, customername, documentreferencenumber, orderdate, paymentid,
        len(lines) AS linecount, CAST(list_sum([line.price FOR line IN lines]) AS decimal(28,2)) AS amount
-FROM ({NEW_ORDERS})
+FROM ({over(NEW_ORDERS, oltp_customerorder=_WITHOUT_UNKNOWN_CUSTOMERS)})
 """
 
 REPORTED_CYLINDERS = over(

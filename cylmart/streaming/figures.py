@@ -12,7 +12,7 @@ from cylmart.schemas import ORDER_LINES, ORDERS, SALES_FACT
 from cylmart.session import in_parallel
 from cylmart.sources.scratch import materialize
 from cylmart.sources.store import Transaction
-from cylmart.sources.tables import Table
+from cylmart.sources.tables import Table, by_week
 from cylmart.streaming.runner import StreamJob, accumulate
 from cylmart.warehouse.facts import sales_lines
 
@@ -24,11 +24,13 @@ ORIGINAL_ORDERS = Table(
     "documentreferencenumber string, customername string, branchname string, orderdate date, paymenttype string, "
     "landedat timestamp, filepath string, cylinders bigint, amount decimal(28,2)",
     ("documentreferencenumber", "customername", "branchname", "orderdate", "paymenttype"),
+    sharded_by="unix_date(orderdate)",
 )
 HOURLY_INTAKE = Table(
     "hourly_intake",
     "hourstart timestamp, branchname string, neworders bigint, repeats bigint, cylinders bigint, amount decimal(28,2)",
     ("hourstart", "branchname"),
+    sharded_by=by_week("hourstart"),
 )
 # The cylinders already counted in each window, which keeps the distinct counts exact.
 TREND_CYLINDERS = Table("trend_cylinders", "lastday date, tag string, serialno string", filed_by="lastday")
@@ -64,7 +66,7 @@ def count_intake(transaction: Transaction, files: DataFrame) -> None:
     total = f"aggregate(lines, {money('0')}, (total, line) -> {money('total + line.price')})"
     forms = accepted(read_documents(files, ORDER_FORM))
     orders = materialize(ORIGINAL_ORDERS.conform(forms.selectExpr("*", "size(lines) cylinders", f"{total} amount")))
-    key, known = list(ORIGINAL_ORDERS.key), transaction[ORIGINAL_ORDERS]
+    key, known = list(ORIGINAL_ORDERS.key), transaction.around(ORIGINAL_ORDERS, orders)
     holders = known.selectExpr(*key, f"{ARRIVED} AS held", "struct(landedat, branchname, cylinders, amount) AS holder")
     contest = first_per_key(orders, key, ARRIVAL).join(holders, key, "left")
     originals = materialize(contest.where(f"held IS NULL OR {ARRIVED} < held"))
@@ -96,5 +98,5 @@ def count_trends(transaction: Transaction, files: DataFrame) -> None:
 
 
 SALES_STREAM = StreamJob("sales", add_sales)
-INTAKE_STREAM = StreamJob("intake", count_intake)
-TREND_STREAM = StreamJob("trends", count_trends)
+INTAKE_STREAM = StreamJob("intake", count_intake, (ORDER_FORM,))
+TREND_STREAM = StreamJob("trends", count_trends, (COMPLAINT_FORM,))

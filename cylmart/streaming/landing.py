@@ -1,6 +1,5 @@
 """Checking and routing files as they land."""
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,10 +11,13 @@ from cylmart.schemas import LANDING_FILES, QUARANTINE
 from cylmart.session import in_parallel
 from cylmart.sources.scratch import materialize
 from cylmart.sources.store import Transaction
-from cylmart.sources.tables import Table
+from cylmart.sources.tables import Table, by_week
 from cylmart.streaming.runner import StreamJob, accumulate
 
-GOOD_FILES = {form.name: replace(LANDING_FILES, name=f"{form.name}_files", must_exist=False) for form in FORMS}
+GOOD_FILES = {
+    form.name: Table(f"{form.name}_files", LANDING_FILES.schema, LANDING_FILES.key, sharded_by=by_week("landedat"))
+    for form in FORMS
+}
 DAILY_FILE_COUNTS = Table(
     "daily_file_counts",
     "landedday date, folder string, status string, files bigint, firstlanded timestamp, lastlanded timestamp",

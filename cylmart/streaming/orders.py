@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from cylmart.functions.dates import business_today
-from cylmart.landing.forms import ARRIVED, CUSTOMER_FORM, ORDER_FORM
-from cylmart.landing.ledger import record_outcomes, take_up
+from cylmart.landing.forms import ARRIVED, CUSTOMER_FORM, ORDER_FORM, accepted, documents_of, read_documents
+from cylmart.landing.ledger import record_outcomes, take_up, take_up_again
+from cylmart.operators.grouping import largest
+from cylmart.orders.changes import note_changes
 from cylmart.orders.inserts import (
     CUSTOMER_KEY,
     DOCUMENT_KEY,
@@ -19,10 +21,12 @@ from cylmart.orders.inserts import (
     Insertion,
     first_document_references,
     insert_customers,
+    last_id,
     lines_of,
+    note_last_id,
 )
 from cylmart.orders.job import take_in_orders
-from cylmart.schemas import CUSTOMERS, DOCUMENT_REFERENCES, ORDER_LINES
+from cylmart.schemas import CUSTOMERS, CYLINDERS, DOCUMENT_REFERENCES, ORDER_LINES, ORDERS, QUARANTINE, STARTING_NUMBERS
 from cylmart.session import in_parallel
 from cylmart.sources.scratch import materialize
 from cylmart.sources.store import Transaction
@@ -30,21 +34,35 @@ from cylmart.sources.tables import Table
 from cylmart.streaming.runner import StreamJob
 
 CUSTOMER_SOURCES = Table(
-    "customer_sources", "customerid bigint, customername string, landedat timestamp, filepath string", ("customerid",)
+    "customer_sources",
+    "customerid bigint, customername string, landedat timestamp, filepath string",
+    ("customerid",),
+    sharded_by=CUSTOMERS.sharded_by,
 )
 ORDER_SOURCES = Table(
     "order_sources",
     "orderid bigint, documentreferencenumber string, customerid bigint, orderdate date, branchid bigint, "
     "paymentid bigint, landedat timestamp, filepath string",
     ("orderid",),
+    sharded_by="unix_date(orderdate)",
 )
+# The order files in quarantine, by the name whose registration they wait for.
+WAITING_ORDERS = Table(
+    "waiting_orders",
+    "customername string, filepath string",
+    ("customername", "filepath"),
+    sharded_by=CUSTOMERS.sharded_by,
+)
+_FORMS = (CUSTOMER_FORM, ORDER_FORM)
+_LACKS_CUSTOMER = "reason = 'unknown_customer'"
 
 
 def _overtake(transaction: Transaction, sources: Table, firsts: DataFrame, key: Sequence[str]) -> DataFrame | None:
     """Make the files that landed before their key's recorded one its source; return them, if any, with its id."""
     if sources not in transaction:
         return None
-    holders = transaction[sources].selectExpr(*dict.fromkeys([*key, *sources.key]), f"{ARRIVED} AS holder")
+    recorded = transaction.around(sources, firsts)
+    holders = recorded.selectExpr(*dict.fromkeys([*key, *sources.key]), f"{ARRIVED} AS holder")
     earlier = materialize(firsts.join(holders, list(key)).where(f"{ARRIVED} < holder"))
     if earlier.isEmpty():
         return None
@@ -63,12 +81,13 @@ def _settle_orders(transaction: Transaction, orders: Insertion) -> None:
     earlier = _overtake(transaction, ORDER_SOURCES, orders.firsts, ORDER_KEY)
     if earlier is not None:
         transaction.upsert(ORDER_LINES, lines_of(earlier), remove=earlier)
+        note_changes(transaction, ORDERS.months_in(earlier))
     transaction.append(ORDER_SOURCES, orders.inserted)
 
 
 def load_customers(transaction: Transaction, files: DataFrame) -> None:
     """Insert the newly registered customers of a batch, and set refused registrations aside."""
-    parsed = take_up(transaction, files, [CUSTOMER_FORM])
+    parsed = take_up(transaction, files, [CUSTOMER_FORM], retry=False)
     customers = insert_customers(transaction, parsed)
     in_parallel(
         transaction.spark,
@@ -77,18 +96,50 @@ def load_customers(transaction: Transaction, files: DataFrame) -> None:
     )
 
 
+def index_stored_orders(transaction: Transaction) -> None:
+    """Read all stored orders and the whole quarantine once, so that no batch has to.
+
+    New customers get ids above those that stored orders name, registered or not. Otherwise one of them would
+    inherit such orders, and the batches would decide which.
+    """
+    orders, held = transaction[ORDERS], transaction[QUARANTINE].where(_LACKS_CUSTOMER).drop("reason")
+    *last_ids, _, _ = in_parallel(
+        transaction.spark,
+        lambda: last_id(transaction, CUSTOMERS),
+        lambda: largest(orders, "customerid"),
+        lambda: transaction.replace(STARTING_NUMBERS, orders.select(*DOCUMENT_KEY).distinct()),
+        lambda: transaction.append(WAITING_ORDERS, read_documents(held, ORDER_FORM)),
+    )
+    note_last_id(transaction, CUSTOMERS, max(last_ids))
+
+
+def _with_woken_orders(transaction: Transaction, parsed: DataFrame) -> DataFrame:
+    """Add the held orders whose customer registers in this batch, which then wait no longer."""
+    if WAITING_ORDERS not in transaction:
+        return parsed
+    names = accepted(documents_of(parsed, CUSTOMER_FORM)).select(*CUSTOMER_KEY).distinct()
+    woken = materialize(transaction.around(WAITING_ORDERS, names).join(names, CUSTOMER_KEY, "left_semi"))
+    if woken.isEmpty():
+        return parsed
+    transaction.upsert(WAITING_ORDERS, WAITING_ORDERS.empty(transaction.spark), remove=woken)
+    return take_up_again(transaction, parsed, woken, _FORMS)
+
+
 def load_orders(transaction: Transaction, files: DataFrame) -> None:
-    """Insert customers, then orders. An order whose customer is unknown waits in quarantine for a later batch."""
-    parsed = take_up(transaction, files, [CUSTOMER_FORM, ORDER_FORM])
+    """Insert customers, then orders. An order whose customer is unknown waits in quarantine until they register."""
+    parsed = _with_woken_orders(transaction, take_up(transaction, files, _FORMS, retry=False))
     _overtake(transaction, DOCUMENT_REFERENCES, first_document_references(parsed), DOCUMENT_KEY)
     intake = take_in_orders(transaction, parsed, business_today())
     in_parallel(
         transaction.spark,
         lambda: _settle_customers(transaction, intake.customers),
         lambda: _settle_orders(transaction, intake.orders),
+        lambda: transaction.upsert(WAITING_ORDERS, intake.orders.documents.where(_LACKS_CUSTOMER)),
         lambda: record_outcomes(transaction, parsed, intake.customers.documents, intake.orders.documents),
     )
 
 
-CUSTOMER_STREAM = StreamJob("customers", load_customers)
-ORDER_STREAM = StreamJob("orders", load_orders)
+CUSTOMER_STREAM = StreamJob("customers", load_customers, (CUSTOMER_FORM,), looks_up=(CUSTOMERS,))
+ORDER_STREAM = StreamJob(
+    "orders", load_orders, _FORMS, index_stored_orders, (CUSTOMERS, CYLINDERS, ORDERS, STARTING_NUMBERS)
+)

@@ -1,18 +1,21 @@
 """Applying a stream's batches to a store exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cylmart.landing.forms import ARRIVAL, Form
 from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import present_in
 from cylmart.sources.scratch import materialize, scratch_scope
 from cylmart.sources.store import Store, Transaction
-from cylmart.sources.tables import Table
+from cylmart.sources.tables import UNFILED, Table
 
 _QUERY_ID = "sql.streaming.queryId"
+# A stream that comes to this batch is here to stay, so it pays to move the tables it began with into their shards.
+SHARDING_BATCH = 8
 
 
 @dataclass(frozen=True)
@@ -21,45 +24,67 @@ class StreamJob:
 
     name: str
     apply: Callable[[Transaction, DataFrame], None]
+    # The forms whose files it needs, if not all files.
+    forms: Sequence[Form] = ()
     # Derives the stream's starting state from the stored tables, before its first batch ever.
     prepare: Callable[[Transaction], None] | None = None
+    # The tables that are large from the start, and in which each batch looks up its keys.
+    looks_up: Sequence[Table] = ()
 
     def run(self, rows: DataFrame, store: Store) -> None:
         """Apply everything that has arrived since the last run, then stop."""
         self.start(rows, store).awaitTermination()
 
-    def start(self, rows: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-        """Start applying the rows: those that are there now, or for good, at an interval such as '5 minutes'."""
-        if self.prepare:
-            with store.transaction() as transaction:
-                if self.name not in transaction.progress:
-                    self.prepare(transaction)
-                    transaction.progress[self.name] = {}
+    def start(
+        self, rows: DataFrame, store: Store, every: str | None = None, overlooked: DataFrame | None = None
+    ) -> StreamingQuery:
+        """Start applying the rows: those that are there now, or for good, at an interval such as '5 minutes'.
+
+        `overlooked` lists files that the stream itself never brings. Each is applied once, now or with a batch.
+        """
+        with scratch_scope(store.spark), store.transaction() as transaction:
+            if self.prepare and self.name not in transaction.progress:
+                self.prepare(transaction)
+                transaction.progress[self.name] = {}
+            self._apply_overlooked(transaction, overlooked)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = rows.writeStream.foreachBatch(lambda batch, number: self._commit(store, batch, number))
+        writer = rows.writeStream.foreachBatch(lambda batch, number: self._commit(store, batch, number, overlooked))
         return writer.trigger(**trigger).start(checkpointLocation=f"{store.location}/_streams/{self.name}")
 
-    def _commit(self, store: Store, batch: DataFrame, number: int) -> None:
+    def _apply_overlooked(self, transaction: Transaction, overlooked: DataFrame | None) -> None:
+        if overlooked is None:
+            return
+        applied = Table(f"overlooked_by_{self.name}", "landedat timestamp, filepath string")
+        new = materialize(overlooked.join(transaction[applied], list(ARRIVAL), "left_anti"))
+        if not transaction.append(applied, new).isEmpty():
+            self.apply(transaction, new)
+
+    def _commit(self, store: Store, batch: DataFrame, number: int, overlooked: DataFrame | None) -> None:
         """Commit a batch's effects with its number. Spark hands over the last batch again after a failure."""
         position = {"query": store.spark.sparkContext.getLocalProperty(_QUERY_ID), "batch": number}
         with scratch_scope(store.spark), store.transaction() as transaction:
             last = transaction.progress.get(self.name)
             if last and last["query"] != position["query"]:
                 raise RuntimeError(f"The checkpoint of stream {self.name} is not the one that fed {store.location}")
-            if not last or last["batch"] < number:
-                self.apply(transaction, batch)
-                transaction.progress[self.name] = position
+            if last and last["batch"] >= number:
+                return
+            for table in self.looks_up:
+                if number == SHARDING_BATCH and UNFILED in transaction.layout(table).folders:
+                    transaction.compact(table)
+            self.apply(transaction, batch)
+            self._apply_overlooked(transaction, overlooked)
+            transaction.progress[self.name] = position
 
 
 def accumulate(transaction: Transaction, table: Table, increments: DataFrame, **combine: str) -> None:
     """Add rows to a table that has one row of totals per key. Columns are summed unless `combine` says otherwise.
 
-    Only the keys that the increments name are written, and only their months are read.
+    Only the keys that the increments name are written, and only their folders are read.
     """
     totals = {name: combine.get(name, f"sum({name})") for name in table.values}
     changed = summarize(increments, table.key, **totals)
     if table in transaction:
         added = materialize(table.conform(changed))
-        stored = transaction.months(table, table.months_in(added)) if table.filed_by else transaction[table]
+        stored = transaction.around(table, added)
         changed = summarize(present_in(stored, added, table.key).union(added), table.key, **totals)
     transaction.upsert(table, changed)

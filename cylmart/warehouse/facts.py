@@ -28,6 +28,7 @@ from cylmart.schemas import (
     ORDERS,
     SALES_FACT,
 )
+from cylmart.sources.scratch import materialize
 from cylmart.sources.tables import Table, Tables
 
 SALES_TOTALS = {"quantity": "sum(quantity)", "revenue": money_sum("revenue")}
@@ -72,6 +73,34 @@ def logistics_fact(database: Tables) -> DataFrame:
     return _grouped(logistics_lines(database), LOGISTICS_FACT, LOGISTICS_TOTALS)
 
 
+def fact_lines(database: Tables) -> DataFrame:
+    """The lines of both facts from one pass. The measures of a fact that does not count a line are null."""
+    orders = (
+        database[ORDERS]
+        .join(database[LOGISTICS].selectExpr("*", "true AS ismoved"), "logisticsid", "left")
+        .join(database[BRANCHES], "branchid")
+        .join(database[AREAS].selectExpr("areaid", "true AS issold"), "areaid", "left")
+    )
+    return _lines_of(database, orders.where("issold OR ismoved")).selectExpr(
+        *SALES_FACT.key,
+        "driverid",
+        "orderdate",
+        "if(issold, 1L, NULL) AS quantity",
+        "if(issold, price, NULL) AS revenue",
+        "if(ismoved, bigint(deliverydate <=> orderdate), NULL) AS deliveryquantity",
+        "if(ismoved, bigint(pickupdate <=> orderdate), NULL) AS pickupquantity",
+    )
+
+
+def order_facts(database: Tables) -> dict[Table, DataFrame]:
+    """The sales and the logistics fact, for which lines are read and joined to cylinders and orders only once."""
+    lines = materialize(fact_lines(database).drop("dateid"))
+    return {
+        SALES_FACT: _grouped(lines.where("quantity IS NOT NULL"), SALES_FACT, SALES_TOTALS),
+        LOGISTICS_FACT: _grouped(lines.where("deliveryquantity IS NOT NULL"), LOGISTICS_FACT, LOGISTICS_TOTALS),
+    }
+
+
 def inventory_fact(database: Tables, run_date: date | None = None) -> DataFrame:
     """The day's snapshot of available and unavailable cylinders. Any other status counts as neither."""
     return summarize(

@@ -13,6 +13,7 @@ from tests.comparison import assert_matches_sql, each_query, rows_of
         queries.orphan_key_audit: duckdb_sql.ORPHAN_KEYS,
         queries.sales_coverage_audit: duckdb_sql.SALES_COVERAGE,
         queries.document_number_reuse: duckdb_sql.REUSED_DOCUMENT_NUMBERS,
+        queries.price_outlier_audit: duckdb_sql.PRICE_OUTLIERS,
         queries.customer_duplicate_groups: duckdb_sql.DUPLICATE_CUSTOMERS,
     }
 )

@@ -1,11 +1,13 @@
 """The commands, from JSON files in their folders to published exports."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from cylmart.cli import available_commands, build_parser, main
-from cylmart.schemas import COMPLAINTS, INVENTORY_FACT, SALES_FACT
+from cylmart.functions.dates import business_today
+from cylmart.schemas import COMPLAINTS, INVENTORY_FACT, QUARANTINE, SALES_FACT
 from cylmart.sources.store import open_tables
 from cylmart.streaming.figures import COMPLAINT_TRENDS
 from cylmart.warehouse.json_rows import read_answer
@@ -49,6 +51,14 @@ def test_a_named_query_takes_typed_options_and_shows_its_rows(spark, small_dir,
     assert capsys.readouterr().out.count("|20250131|") == 2
 
 
+def test_a_run_date_left_out_is_today_and_a_live_snapshot_must_say_how_it_is_consistent(ask, small_dir, capsys):
+    earliest = business_today()
+    assert earliest <= date.fromisoformat(ask("fact-inventory", data_dir=small_dir)[0][0]) <= business_today()
+    with pytest.raises(SystemExit):
+        run("snapshot-database", url="jdbc:postgresql://orders.example/orders", user="reader", snapshot="unused")
+    assert "required: --as-of" in capsys.readouterr().err
+
+
 def test_the_warehouses_tables_are_listed_with_their_columns(ask):
     assert dict(ask("list-tables"))["branchdimension"] == "branchid, branchname, branchmanager"
 
@@ -63,10 +73,24 @@ def test_a_month_is_closed_from_files_and_a_late_order_shows_as_overstated(spark
     assert reconciled == [("20240805", 2, 3, "240.00", 2, "140.00", "100.00")]
     assert ask("close-day", landing=landing, root=root, run_date="2024-09-01") == []
 
+    upload(landing, delivery_file("correction", DeliveryDate="2024-07-31", PickUpDate="2024-08-09"))
+    ask("close-day", landing=landing, root=root, run_date="2024-09-02")
+    places = {name: root / name for name in ("warehouse", "gold", "work")}
+    restated = ask("restate", database=root / "orders", **places, run_date="2024-09-02")
+    assert [row[:3] for row in restated if row[-2]] == [
+        ("gold", "logistics", "August_2024"),
+        ("work", "logistics", "August_2024"),
+        ("work", "logistics", "July_2024"),
+    ]
+
     names = "SELECT customername FROM customerdimension"
     assert ask("select", warehouse=root / "warehouse", text=names) == [("New Foundry",), ("Old Clinic",)]
     published = ask("list-exports", zone="work", location=root / "work")
-    assert [row[:2] for row in published] == [("customer_order", "2024-08"), ("logistics", "2024-08")]
+    assert [row[:2] for row in published] == [
+        ("customer_order", "2024-08"),
+        ("logistics", "2024-07"),
+        ("logistics", "2024-08"),
+    ]
     inventory = ask("read-export", zone="gold", location=root / "gold", table="inventory", month="august", year=2024)
     assert inventory == [("20240831", 1, 1, 1, 0), ("20240831", 2, 1, 1, 0)]
 
@@ -97,6 +121,19 @@ def test_complaints_are_loaded_from_their_folders_but_not_from_subfolders(spark,
     assert len(stored.inputFiles()) == 1
 
 
+@pytest.mark.parametrize(
+    "command", [{"command": "load-complaints"}, {"command": "follow-landing", "stream": "complaints"}]
+)
+def test_names_like_those_of_helper_files_load_once_and_an_empty_file_is_refused(spark, small_dir, tmp_path, command):
+    files = [complaint_file("_x"), complaint_file(".x"), complaint_file("x"), complaint_file("y")._replace(body="")]
+    landing = upload(tmp_path / "forms", *files)
+    for _ in range(2):
+        run(**command, landing=landing, store=tmp_path / "store", seed=small_dir)
+    stored = open_tables(spark, str(tmp_path / "store"))
+    assert rows_of(stored[COMPLAINTS], "complaintid") == [(1,), (2,), (3,)]
+    assert rows_of(stored[QUARANTINE], "filepath", "reason") == [("landing/CustomerComplaint/y.json", "malformed")]
+
+
 def test_streams_follow_folders_of_files(spark, small_dir, tmp_path):
     landing = upload(tmp_path / "forms", complaint_file("one"), complaint_file("two", ChiefComplaint="Leak"))
     run("follow-landing", stream="trends", landing=landing, store=tmp_path / "trends", files_per_batch=1)

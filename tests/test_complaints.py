@@ -2,6 +2,7 @@
 
 import pytest
 
+from cylmart.commands import complaint_as_json, complaint_attribute_as_json
 from cylmart.complaints import duckdb_sql, queries
 from cylmart.complaints.job import load_complaint_store
 from cylmart.schemas import COMPLAINTS, PROCESSED_FILES, QUARANTINE
@@ -21,6 +22,7 @@ SHOWN = ("serialno", "complaintid", "customerreviews", "isreplaced")
         queries.complaints_scan: duckdb_sql.STORED_COMPLAINTS,
         queries.complaint_find: duckdb_sql.FIRST_CATCH_ALL_COMPLAINT,
         queries.complaint_query_item: duckdb_sql.CATCH_ALL_COMMENTS,
+        queries.complaints_json: duckdb_sql.COMPLAINTS_AS_JSON,
         queries.complaint_tags_by_month: duckdb_sql.TAGS_BY_MONTH,
         queries.complaint_rate_by_product: duckdb_sql.RATE_BY_PRODUCT,
         queries.complaint_last_delivery: duckdb_sql.LAST_DELIVERIES,
@@ -86,3 +88,15 @@ def test_lookups_take_any_serial_literally(spark, tmp_path):
     assert rows_of(dates) == [(1, "2024-08-10"), (2, None)]
     with pytest.raises(ValueError, match="Unknown attribute 'colour'"):
         queries.complaint_query_item(spark, folder, "B'2", "colour")
+
+
+def test_json_items_omit_nulls_keep_what_is_empty_and_escape_only_what_they_must(spark, tmp_path):
+    # The comment is made up of awkward characters.
+    sparse = ("A1", 3, *[None] * 4, [None], None, "", False, '"\\/\x1f\n\x7fñ😀')
+    folder = write_tables(tmp_path, {COMPLAINTS: [sparse, complaint("A1", 4, tags=["b", "B", "b"])]})
+    members = '"ComplaintID":3,"ChiefComplaints":[],"CustomerReviews":"","IsReplaced":false'
+    item = '{"SerialNo":"A1",' + members + r',"MaintenanceComments":"\"\\/\u001F\n' + '\x7fñ😀"}'
+    assert rows_of(queries.complaints_json(spark, folder))[0] == ("A1", 3, item)
+    assert rows_of(complaint_as_json(spark, folder, "A1", 3)) == [(item,)]
+    tags = rows_of(complaint_attribute_as_json(spark, folder, "A1", "chiefcomplaints"))
+    assert tags == [('{"ComplaintID":3,"ChiefComplaints":[]}',), ('{"ComplaintID":4,"ChiefComplaints":["B","b"]}',)]

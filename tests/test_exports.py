@@ -8,6 +8,7 @@ import pytest
 from cylmart.exports import duckdb_sql, queries
 from cylmart.exports.gold import GoldZone, export_gold, exported_rows
 from cylmart.exports.old_layout import read_old_export
+from cylmart.exports.restatement import restate_zone
 from cylmart.exports.work import WorkZone, export_work
 from cylmart.functions.dates import Month
 from cylmart.schemas import FACTS, INVENTORY_FACT, LOGISTICS_FACT
@@ -16,6 +17,7 @@ from cylmart.warehouse.derived import DerivedWarehouse
 from cylmart.warehouse.duckdb_sql import stacked_facts
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, each_query, rows_of
+from tests.failures import dies_at
 from tests.odd_business import HUGE_ID
 
 JULY, AUGUST = Month(2024, 7), Month(2024, 8)
@@ -100,3 +102,24 @@ def test_an_old_file_with_a_broken_id_is_not_read_in_silence(spark, tmp_path):
     (tmp_path / "broken.csv").write_text(OLD_HEADER + "0,20240815,7,1,2,1,3.5,0,1\n")
     with pytest.raises(Exception, match="driverid is not a whole number: 3.5"):
         read_old_export(spark, str(tmp_path), LOGISTICS_FACT).collect()
+
+
+def test_only_stale_and_missing_months_are_restated_and_a_failure_leaves_the_old_ones(spark, tmp_path):
+    gold, may = GoldZone(spark, str(tmp_path)), Month(2024, 5)
+    gold.publish({"inventory": inventory(spark, "20240501", "20240601", "20240701", "20240701")}, may.through(JULY))
+    due, before = {"inventory": inventory(spark, "20240501", "20240701", "20240801", "20240901")}, gold.published()
+    with dies_at("replace_months", gold.table("inventory")):
+        restate_zone(gold, due, AUGUST)
+    assert gold.published() == before
+
+    assert rows_of(restate_zone(gold, due, AUGUST).drop("exportname")) == [
+        ("August_2024", 0, 1, 0, True, 1),
+        ("July_2024", 2, 0, 1, True, 1),
+        ("June_2024", 1, 0, 1, True, 0),
+        ("May_2024", 1, 0, 0, False, 1),
+    ]
+    after = gold.published()
+    assert set(before) & set(after) == {before[0]}
+    assert rows_of(spark.read.text(after[1].folder)) == [(",".join(INVENTORY_FACT.columns),)]
+    assert restate_zone(gold, due, AUGUST).where("isrestated").isEmpty()
+    assert gold.published() == after

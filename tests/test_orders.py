@@ -2,9 +2,12 @@
 
 from datetime import date
 
+import pytest
+
 from cylmart.orders import duckdb_sql, queries
 from cylmart.orders.job import load_order_database
-from cylmart.orders.snapshot import fingerprints
+from cylmart.orders.snapshot import IncompleteSnapshotError, fingerprints, restore_snapshot, take_snapshot
+from cylmart.orders.views import document_usage
 from cylmart.schemas import (
     CUSTOMERS,
     CYLINDERS,
@@ -45,7 +48,7 @@ def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), sql, data_dir)
 
 
-def test_a_day_is_loaded_wholly_and_once_despite_a_failure_and_a_rerun(spark, database):
+def test_a_day_is_loaded_wholly_and_once_despite_a_failure_and_a_rerun_writes_nothing(spark, database, tmp_path):
     files = landed(
         spark,
         delivery_file("report on the new order", 0, LogisticsID="21"),
@@ -71,8 +74,10 @@ def test_a_day_is_loaded_wholly_and_once_despite_a_failure_and_a_rerun(spark, da
     refusals = {row[0]: row[-1] for row in loaded[QUARANTINE.name]}
     assert refusals == {"half known": "unknown_serial", "lost": "unknown_area"}
 
-    load_order_database(files, database, RUN_DATE)
+    written = set(tmp_path.rglob("*"))
+    load_order_database(files, database, date(2024, 9, 4))
     assert contents(database.read(), *WRITTEN) == loaded
+    assert set(tmp_path.rglob("*")) == written
 
 
 def test_daily_loads_hold_an_order_and_its_report_back_until_the_customer_registers(spark, database, tmp_path):
@@ -121,3 +126,30 @@ def test_a_checksum_tells_in_which_column_a_null_is(spark, empty_dir):
     delivered, picked_up = checksums(1, 1, "2024-08-05", None), checksums(1, 1, None, "2024-08-05")
     assert len(delivered) == len(ORDER_DATABASE)
     assert {name for name, _, _ in delivered ^ picked_up} == {LOGISTICS.name}
+
+
+def test_a_restored_database_has_files_of_its_own_and_the_loads_go_on_in_it(spark, database):
+    files = [order_file("new"), order_file("waits", OrderName="New Foundry"), delivery_file("early", LogisticsID="22")]
+    load_order_database(landed(spark, *files), database, RUN_DATE)
+    snapshot, restored, every_table = Store(spark), Store(spark), {*ORDER_DATABASE, *WRITTEN}
+    take_snapshot(database.read(), snapshot)
+    restore_snapshot(snapshot, restored)
+    assert contents(restored.read(), *every_table) == contents(database.read(), *every_table)
+    assert all(path.startswith(restored.location) for one in restored.read().layouts.values() for path in one.paths())
+    with pytest.raises(FileExistsError):
+        restore_snapshot(snapshot, restored)
+
+    load_order_database(landed(spark, customer_file("registration")), restored, RUN_DATE)
+    assert rows_of(document_usage(restored.read())) == [("DR-2", "DeliveryReceipt", 2, 1, 2, "500.00")]
+
+
+def test_an_unfinished_or_damaged_snapshot_restores_nothing(spark, small_dir):
+    snapshot, restored = Store(spark), Store(spark)
+    with pytest.raises(IncompleteSnapshotError, match="lacks"):
+        restore_snapshot(snapshot, restored)
+    take_snapshot(open_tables(spark, small_dir), snapshot)
+    with snapshot.transaction() as transaction:
+        transaction.replace(ORDER_LINES, ORDER_LINES.empty(spark))
+    with pytest.raises(IncompleteSnapshotError, match=ORDER_LINES.name):
+        restore_snapshot(snapshot, restored)
+    assert not restored.read().layouts

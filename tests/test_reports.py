@@ -27,6 +27,7 @@ from tests.comparison import assert_matches_sql, each_query, rows_of, run_sql
         queries.branch_monthly_growth: duckdb_sql.BRANCH_GROWTH,
         queries.top_customers_by_salesperson: duckdb_sql.TOP_CUSTOMERS,
         queries.payment_mix_by_month: duckdb_sql.PAYMENT_MIX,
+        queries.customer_retention: duckdb_sql.RETENTION,
         queries.driver_delivery_times: duckdb_sql.DELIVERY_TIMES,
         queries.undelivered_orders: duckdb_sql.BACKLOG,
         queries.cylinders_outstanding: duckdb_sql.OUTSTANDING_LOANS,

@@ -11,16 +11,17 @@ from cylmart.complaints import queries as complaints
 from cylmart.exports.work import order_extract
 from cylmart.functions.dates import Month
 from cylmart.landing import queries as landing
+from cylmart.models.price import Forest, fit_price_model
 from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import join_summary
 from cylmart.orders.deliveries import cylinder_statuses, loans
 from cylmart.orders.lookups import CATCH_ALL_SERIAL, join_cylinders
 from cylmart.orders.views import order_overview, ordered_in
 from cylmart.reports import queries as reports
-from cylmart.schemas import CYLINDERS, ORDER_LINES, ORDERS
+from cylmart.schemas import CUSTOMERS, CYLINDERS, LOGISTICS, ORDER_LINES, ORDERS
 from cylmart.sources.store import open_tables
 from cylmart.warehouse import queries as warehouse
-from cylmart.warehouse.facts import logistics_fact, sales_fact
+from cylmart.warehouse.facts import fact_lines, logistics_fact, sales_fact
 
 # Makes a few thousand rows behave like a cluster's worth: nothing fits a broadcast, and kilobytes count as skew.
 LIKE_A_CLUSTER = {
@@ -95,6 +96,50 @@ def test_a_key_with_a_third_of_the_lines_is_joined_by_several_tasks(spark, small
     assert re.search(rf"Join\(skew=true\) \[{hot_key}", plan_of(result))
 
 
+@pytest.mark.parametrize(
+    ("compute", "hot_key"),
+    [
+        (order_extract, "customerid"),
+        (order_overview, "customerid"),
+        (order_overview, "logisticsid"),
+        (fact_lines, "logisticsid"),
+    ],
+)
+def test_a_key_with_a_third_of_the_orders_is_joined_by_several_tasks(spark, small_dir, configure, compute, hot_key):
+    configure(LIKE_A_CLUSTER)
+    database = open_tables(spark, small_dir)
+
+    def many(table, **keys: str):
+        ids = database[table].selectExpr("*", "explode(sequence(0L, 29999L)) AS id").repartition(4)
+        return ids.selectExpr(*(f"{keys.get(name, name)} AS {name}" for name in table.columns))
+
+    keys = {"orderid": "id", "customerid": "id", "logisticsid": "id", hot_key: "if(id % 3 = 0, 7, id)"}
+    tables = {table: many(table, **{table.key[0]: "id"}) for table in (CUSTOMERS, LOGISTICS, ORDER_LINES)}
+    result = compute(database.with_rows({**tables, ORDERS: many(ORDERS, **keys)}))
+    assert len(result.collect()) == 30_000
+    assert re.search(rf"Join\(skew=true\) \[{hot_key}", plan_of(result))
+
+
+def test_the_lines_of_a_dominant_customer_get_their_prediction_in_several_tasks(spark, configure):
+    lines = spark.range(30_000).selectExpr(
+        "id AS orderid",
+        "hex(id) AS serialno",
+        "id % 7 AS price",
+        "'Oxygen' AS producttype",
+        "'Medical' AS productcategory",
+        "string(if(id % 3 = 0, 7, id % 1000)) AS customerid",
+    )
+    model = fit_price_model(lines, Forest(trees=1, depth=1))
+    configure(LIKE_A_CLUSTER)
+    predicted = model.predict(lines)
+    assert len(predicted.collect()) == 30_000
+    assert "skew=true" in plan_of(predicted)
+
+
+def test_the_reconciliation_scans_the_order_lines_once(spark, small_dir):
+    assert plan_of(audits.facts_reconciliation(spark, small_dir), "formatted").count(f"{ORDER_LINES.name}.parquet") == 1
+
+
 def test_the_catch_all_serial_is_spread_even_without_adaptive_execution(spark, configure):
     configure({**LIKE_A_CLUSTER, "spark.sql.adaptive.enabled": "false"})
     lines = spark.range(30_000).selectExpr("id AS orderid", f"if(id % 3 = 0, '{CATCH_ALL_SERIAL}', hex(id)) serialno")

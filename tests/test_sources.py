@@ -10,15 +10,15 @@ import duckdb
 import pytest
 
 from cylmart.functions.dates import Month
-from cylmart.schemas import CODES, CYLINDERS, ORDER_LINES, ORDERS
+from cylmart.schemas import CODES, CYLINDERS, DOCUMENT_REFERENCES, ORDER_LINES, ORDERS
 from cylmart.session import in_parallel
 from cylmart.sources import store as store_module
-from cylmart.sources.jdbc import SqlDatabase, server_table
+from cylmart.sources.jdbc import SqlDatabase, range_starts_query, server_table, text_ranges
 from cylmart.sources.landing import LandingFolders, LandingTable, open_landing
 from cylmart.sources.scratch import materialize, scratch_scope, shared_folder
 from cylmart.sources.store import ConcurrentRunError, Store, open_tables
 from cylmart.sources.tables import Table
-from tests.builders import START, frame
+from tests.builders import START, arrow_table, frame
 from tests.comparison import rows_of
 
 NOTES = Table("notes", "id bigint, note string", ("id",))
@@ -84,6 +84,35 @@ def test_merging_changes_rewrites_only_their_months(spark, store, monkeypatch):
     assert (store.read().layout(DAYS).paths([JULY]), store.read().layout(DAYS).changes) == (july, [])
 
 
+def test_replacing_a_month_keeps_the_changes_of_others_and_drops_its_own(spark, store):
+    with store.transaction() as transaction:
+        transaction.upsert(DAYS, frame(spark, DAYS, [("2024-07-31", 7), ("2024-08-01", 7)]))
+        transaction.replace_months(DAYS, frame(spark, DAYS, [("2024-08-09", 8)]), [AUGUST])
+    assert rows_of(store.read()[DAYS]) == [("2024-07-31", 7), ("2024-08-09", 8), ("2024-09-01", 3)]
+
+
+def test_one_key_opens_and_rewrites_only_its_own_shard(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 1)
+    sharded, change = replace(NOTES, sharded_by="coalesce(id, 0)"), frame(spark, NOTES, [(2, "new")])
+    with store.transaction() as transaction:
+        transaction.compact(sharded)
+        before = transaction.layout(sharded).folders
+        assert {Path(file).parent.name for file in transaction.around(sharded, change).inputFiles()} == {"shard=2"}
+        transaction.upsert(sharded, change)
+    assert [shard for shard, paths in transaction.layout(sharded).folders.items() if paths != before[shard]] == ["2"]
+    assert rows_of(store.read()[sharded]) == [(None, "none"), (1, "one"), (2, "new")]
+
+
+def test_appended_folders_do_not_pile_up_and_the_last_commit_is_always_found(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
+    for day in range(2, 7):
+        with store.transaction() as transaction:
+            transaction.append(DAYS, frame(spark, DAYS, [(f"2024-08-0{day}", day)]))
+        assert store.read().version == day
+        assert len(store.read().layout(DAYS).paths([AUGUST])) <= 2
+    assert store.read()[DAYS].count() == 8
+
+
 def test_reading_months_opens_no_other_months_files(store):
     rows = store.read().months(DAYS, [JULY, SEPTEMBER])
     assert rows_of(rows) == [("2024-07-31", 1), ("2024-09-01", 3)]
@@ -127,6 +156,21 @@ def test_files_in_folders_are_read_whole_with_their_folder_and_landing_time(spar
     ]
 
 
+def test_only_the_named_folders_are_opened_and_no_file_in_them_is_missed(spark, tmp_path):
+    wanted = {"forms/.x.json": "1", "forms/_x.json": "2", "forms/_x=y.json": "3", "forms/a.json": "4", "forms/e": ""}
+    helpers = {"forms/b.json._COPYING_": "", "forms/.e.crc": ""}
+    others = {"forms/images/1.png": "5", "forms/_old/c.json": "6", "other/d.json": ""}
+    root = tmp_path / "100% [of] forms"
+    for name, body in (wanted | helpers | others).items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(body)
+    files = open_landing(spark, str(root), ["forms", "not/there"]).read()
+    assert rows_of(files, "filepath", "body") == sorted(wanted.items())
+    assert not any(file.endswith(".png") for file in files.inputFiles())
+    assert rows_of(open_landing(spark, str(root)).read(), "filepath", "body") == sorted((wanted | others).items())
+    assert open_landing(spark, str(root), ["not/there"]).read().isEmpty()
+
+
 def test_a_landing_table_is_recognised(spark, small_dir):
     assert isinstance(open_landing(spark, small_dir), LandingTable)
 
@@ -137,7 +181,8 @@ def test_a_live_table_is_read_in_ranges_that_all_join_one_snapshot(spark):
     ranges = [options[name] for name in ("dbtable", "partitionColumn", "lowerBound", "upperBound", "numPartitions")]
     assert ranges == ["ordercylinder", "orderid", "1", "101", "4"]
     assert options["sessionInitStatement"].endswith("SET TRANSACTION SNAPSHOT '00000003-0000001B-1'")
-    assert "partitionColumn" not in live.read_options(CYLINDERS, None, None)
+    assert "partitionColumn" not in live.read_options(ORDER_LINES, None, None)
+    assert not SqlDatabase(spark, live.url).as_of("paused-replica").options
     with pytest.raises(ValueError, match="not the id of an exported snapshot"):
         live.as_of("1'; SELECT '")
 
@@ -155,3 +200,21 @@ def test_the_servers_three_code_tables_become_one_list():
             (1, "payment", "Cash", "On delivery", None),
             (1, "salesperson", "Seller One", None, None),
         ]
+
+
+@pytest.mark.parametrize("serials", [[], ["A1"], [None, "", "it's", *(f"{a}{n}" for a in "Aaz" for n in range(33))]])
+def test_the_ranges_of_a_text_key_hold_each_row_once_and_are_of_equal_size(serials):
+    with duckdb.connect() as connection:
+        connection.register("cylinder", arrow_table(CYLINDERS, [(serial, 1, 1, None) for serial in serials]))
+        starts = [lowest for _, lowest in sorted(connection.execute(range_starts_query(CYLINDERS, 4)).fetchall())]
+        queries = (f"SELECT serialno FROM cylinder WHERE {condition}" for condition in text_ranges("serialno", starts))
+        parts = [connection.execute(query).fetchall() for query in queries]
+    assert sorted((serial for part in parts for (serial,) in part), key=repr) == sorted(serials, key=repr)
+    assert max(map(len, parts)) <= len(serials) / 4 + 2
+
+
+def test_the_servers_document_references_keep_their_types():
+    server = "WITH documentreference (documentreferencenumber, documentreferencetype) AS (VALUES ('DR-1', 'Receipt'))"
+    query = f"{server} SELECT {', '.join(DOCUMENT_REFERENCES.columns)} FROM {server_table(DOCUMENT_REFERENCES)}"
+    with duckdb.connect() as connection:
+        assert connection.execute(query).fetchall() == [("DR-1", "Receipt", None, None)]

@@ -8,8 +8,9 @@ from pyspark.errors import StreamingQueryException
 from cylmart.complaints.queries import complaints_daily_load
 from cylmart.orders.duckdb_sql import NEW_DOCUMENT_REFERENCES, REFUSED_FILES
 from cylmart.schemas import CUSTOMERS, DOCUMENT_REFERENCES, LANDING_FILES, LOGISTICS, ORDER_LINES, ORDERS, QUARANTINE
+from cylmart.sources import store
 from cylmart.sources.store import open_tables
-from cylmart.streaming import duckdb_sql, queries
+from cylmart.streaming import duckdb_sql, queries, runner
 from cylmart.streaming.landing import GOOD_FILES
 from cylmart.warehouse.duckdb_sql import SALES
 from tests.builders import SMALL_BUSINESS, add_rows, complaint_file, customer_file, order_file, write_tables
@@ -30,14 +31,20 @@ FIXED_RESULTS = {
 BATCHES = 3
 
 
-def run_in_batches(spark, query, folder: Path, rows: dict | None = None) -> list:
-    """Let the rows arrive in parts, regardless of when they landed, and restart the stream for each."""
-    rows = rows or odd_business()
+def run_in_batches(spark, query, folder: Path) -> list:
+    """Let the rows arrive in parts, regardless of when they landed, and restart the stream for each.
+
+    The tables are moved into a few shards early on, so that the later batches find their keys there.
+    """
+    rows = odd_business()
     arriving = ORDER_LINES if query is queries.stream_sales_fact else LANDING_FILES
     data_dir, results = write_tables(folder / "input", {**rows, arriving: []}), []
-    for batch in range(BATCHES):
-        add_rows(data_dir, arriving, rows[arriving][batch::BATCHES])
-        results.append(query(spark, data_dir, str(folder / "output")))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runner, "SHARDING_BATCH", 1)
+        for batch in range(BATCHES):
+            patch.setattr(store, "MAX_CHANGE_FOLDERS", 1 if batch == 1 else 32)
+            add_rows(data_dir, arriving, rows[arriving][batch::BATCHES])
+            results.append(query(spark, data_dir, str(folder / "output")))
     return results
 
 
@@ -72,11 +79,7 @@ def test_one_batch_gives_the_ids_of_the_daily_load(spark, odd_dir):
 
 
 def test_the_first_order_file_wins_in_any_batch(spark, tmp_path):
-    # Stored orders of an unknown customer go to whoever is given that id, and batches decide who that is.
-    # A stored customer with a high id keeps new ids clear of those orders.
-    rows = odd_business()
-    rows[CUSTOMERS].append((1000, "Highest", *[None] * 6))
-    orders = run_in_batches(spark, queries.stream_orders_load, tmp_path, rows)[-1]
+    orders = run_in_batches(spark, queries.stream_orders_load, tmp_path)[-1]
     data_dir, stored = str(tmp_path / "input"), open_tables(spark, str(tmp_path / "output"))
     sql = f"SELECT * EXCLUDE (orderid, logisticsid) FROM ({duckdb_sql.STREAMED_ORDERS})"
     assert_matches_sql(orders.drop("orderid", "logisticsid"), sql, data_dir)
@@ -87,6 +90,21 @@ def test_the_first_order_file_wins_in_any_batch(spark, tmp_path):
     assert rows_of(stored[ORDERS], "orderid") == rows_of(stored[LOGISTICS], "logisticsid") == ids
 
 
+@pytest.mark.parametrize("first_batch", [3, 2])
+def test_no_new_customer_inherits_the_stored_orders_of_an_unknown_one(spark, tmp_path, first_batch):
+    orphaned = (10, 1, 8, "DR-2", "2024-09-02", 20, 1, "2024-09-02")
+    data_dir = write_tables(tmp_path / "input", {**SMALL_BUSINESS, ORDERS: [orphaned]})
+    files = [
+        order_file("order", hour=3, OrderName="New Foundry"),
+        customer_file("registers second", hour=2),
+        customer_file("registers first", hour=1, CustomerName="Early Bakery"),
+    ]
+    for batch in filter(None, (files[:first_batch], files[first_batch:])):
+        add_rows(data_dir, LANDING_FILES, batch)
+        inserted = queries.stream_orders_load(spark, data_dir, str(tmp_path / "output"))
+    assert rows_of(inserted, "filepath", "customername") == [("order", "New Foundry")]
+
+
 def test_an_order_waits_for_its_customer_and_loses_its_lines_to_an_earlier_file(spark, tmp_path):
     data_dir, output = write_tables(tmp_path / "input", SMALL_BUSINESS), str(tmp_path / "output")
 

@@ -2,12 +2,14 @@
 
 import json
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from cylmart.functions.dates import Month, business_today
+from cylmart.orders.changes import NoChangeRecordError
 from cylmart.orders.job import load_order_database
-from cylmart.orders.views import changed_months
+from cylmart.orders.snapshot import take_snapshot
 from cylmart.schemas import (
     CUSTOMER_DIMENSION,
     CUSTOMERS,
@@ -20,11 +22,11 @@ from cylmart.schemas import (
     WAREHOUSE,
 )
 from cylmart.sources.store import Store, open_tables
-from cylmart.warehouse import duckdb_sql, queries
+from cylmart.warehouse import duckdb_sql, job, queries
 from cylmart.warehouse.derived import DerivedWarehouse
-from cylmart.warehouse.facts import inventory_fact, sales_fact
+from cylmart.warehouse.facts import inventory_fact, order_facts, sales_fact
 from cylmart.warehouse.history import current_sales, replay_sales
-from cylmart.warehouse.job import append_new_rows, load_warehouse
+from cylmart.warehouse.job import append_new_rows, load_changes, load_warehouse
 from cylmart.warehouse.json_rows import read_answer, write_answer
 from cylmart.warehouse.sql_access import (
     QueryError,
@@ -98,17 +100,40 @@ def test_a_load_of_some_months_leaves_the_others_alone(spark, odd_dir):
     assert_matches_sql(appended, f"FROM ({duckdb_sql.SALES}) WHERE left(dateid, 6) IN ('202312', '202408')", odd_dir)
 
 
-def test_loading_the_changed_months_leaves_nothing_for_a_full_load(spark, database):
+def test_loading_the_changed_months_leaves_nothing_for_a_full_load(spark, database, monkeypatch):
     warehouse, first_day, second_day = Store(spark), date(2024, 9, 2), date(2024, 9, 3)
     load_order_database(landed(spark, order_file("spring", OrderDate="2024-03-01")), database, first_day)
-    load_warehouse(database.read(), warehouse, first_day)
-    late = [order_file("a year late", OrderDate="2023-09-05"), delivery_file("spring's delivery", LogisticsID="21")]
-    load_order_database(landed(spark, *late), database, second_day)
-    assert changed_months(database.read(), second_day) == [Month(2023, 9), Month(2024, 3)]
+    assert load_changes(database.read(), warehouse, first_day)["sales"].count() == 2
+    load_order_database(landed(spark, order_file("a year late", OrderDate="2023-09-05")), database, second_day)
+    load_order_database(landed(spark, delivery_file("backdated run", LogisticsID="21")), database, date(2020, 1, 1))
+    with dies_at("append", LOGISTICS_FACT):
+        load_changes(database.read(), warehouse, second_day)
 
-    appended = load_warehouse(database.read(), warehouse, second_day, since=first_day)
+    narrowing = Mock(wraps=job.ordered_in)
+    monkeypatch.setattr(job, "ordered_in", narrowing)
+    appended = load_changes(database.read(), warehouse, second_day)
     assert rows_of(appended["logistics"], "dateid", "driverid") == [("20230905", None), ("20240301", 2)]
-    assert all(rows.isEmpty() for rows in load_warehouse(database.read(), warehouse, second_day).values())
+    for load in (load_changes, load_warehouse):
+        assert all(rows.isEmpty() for rows in load(database.read(), warehouse, second_day).values())
+    assert [call.args[1] for call in narrowing.call_args_list] == [[Month(2023, 9), Month(2024, 3)], []]
+
+
+def test_tables_without_a_record_of_their_changes_are_refused(spark, database, small_dir):
+    load_order_database(landed(spark, delivery_file("report")), database)
+    snapshot = Store(spark)
+    take_snapshot(database.read(), snapshot)
+    for source in (snapshot.read(), open_tables(spark, small_dir)):
+        with pytest.raises(NoChangeRecordError):
+            load_changes(source, Store(spark))
+
+
+def test_a_load_asks_for_the_order_lines_once_and_neither_fact_reads_them_again(spark, small_dir, monkeypatch):
+    database = open_tables(spark, small_dir)
+    reading = Mock(wraps=database._read)
+    monkeypatch.setattr(database, "_read", reading)
+    load_warehouse(database, Store(spark), RUN_DATE)
+    assert [call.args[0] for call in reading.call_args_list].count(ORDER_LINES) == 1
+    assert not any(ORDER_LINES.name in file for fact in order_facts(database).values() for file in fact.inputFiles())
 
 
 def test_the_replay_equals_a_load_on_every_day(spark, odd_dir):
@@ -168,6 +193,36 @@ class TestAnalystsSql:
         assert spark.catalog.tableExists(SALES_FACT.name)
         assert not any(tmp_path.iterdir())
 
+    @pytest.mark.parametrize(
+        "source",
+        [
+            "parquet.`{folder}/oltp_customer.parquet`",
+            "personal",
+            "IDENTIFIER('pers' || 'onal')",
+            "identifier /* even of a fact */ ('salesfacttable')",
+            "sql_keywords()",
+        ],
+    )
+    def test_nothing_else_is_read_wherever_it_is_named(self, spark, small_dir, source):
+        open_tables(spark, small_dir)[CUSTOMERS].createOrReplaceTempView("personal")
+        for text in (
+            "SELECT * FROM {}",
+            "SELECT (SELECT count(*) FROM {}) FROM salesfacttable",
+            "SELECT * FROM salesfacttable WHERE EXISTS (SELECT 1 FROM {})",
+            "SELECT * FROM salesfacttable, LATERAL (SELECT 1 FROM {})",
+            "SELECT sum(quantity) OVER w FROM salesfacttable WINDOW w AS (PARTITION BY (SELECT count(*) FROM {}))",
+            "WITH personal AS (SELECT * FROM {}) SELECT * FROM personal",
+            "SELECT * FROM (WITH personal AS (SELECT 1) SELECT * FROM personal), {}",
+        ):
+            with pytest.raises(QueryError, match="only the warehouse's tables"):
+                run_select(spark, text.format(source.format(folder=small_dir)))
+
+    def test_chained_and_recursive_with_clauses_and_generators_may_be_read(self, spark):
+        text = """WITH RECURSIVE one AS (SELECT quantity FROM salesfacttable),
+            counted (n) AS (SELECT quantity FROM one UNION ALL SELECT n + 1 FROM counted WHERE n < 2)
+            SELECT n, col FROM counted, explode(array('identifier('))"""
+        assert rows_of(run_select(spark, text)) == [(1, "identifier("), (2, "identifier(")]
+
     def test_a_faulty_query_gets_a_message_without_the_plan(self, spark):
         with pytest.raises(QueryError, match="`revenu` cannot be resolved") as error:
             run_select(spark, "SELECT revenu FROM salesfacttable")
