@@ -132,7 +132,8 @@ def format_turns(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     def segment(text: Column, loss: Column) -> Column:
         return F.struct(text.alias("text"), loss.alias("loss"))
 
-    is_allowed = _lookup(role, {name: F.col("state").isin(*each.follows) for name, each in template.roles.items()}, None)
+    transitions = {name: F.col("state").isin(*each.follows) for name, each in template.roles.items()}
+    is_allowed = _lookup(role, transitions, None)
     fault = (
         F.when(is_allowed.isNull(), "unknown_role")
         .when(~is_allowed, "out_of_order")

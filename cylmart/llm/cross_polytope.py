@@ -1,7 +1,7 @@
 """Cross-polytope hashing with multiprobe, after Andoni et al., "Practical and Optimal LSH for Angular Distance" (2015).
 
-A hash rotates a unit vector at random and names the coordinate axis, with its direction, that lies nearest. Three
-rounds of random signs and a fast Hadamard transform stand in for the rotation.
+A hash rotates a unit vector at random and names the coordinate axis, with its direction, that lies nearest. Random
+signs and a fast Hadamard transform, applied three times, stand in for the rotation.
 """
 
 from dataclasses import dataclass
@@ -40,7 +40,8 @@ class Hashing:
     """`tables` independent tables, whose buckets are named by `hashes` vertices; a vector probes `probes` of each.
 
     The defaults find more than 99.9% of the pairs at cosine 0.95, and practically all closer ones. Each table has
-    2**28 buckets, so unrelated vectors seldom meet even among billions. Lower thresholds need fewer hashes or more tables.
+    2**28 buckets, so unrelated vectors seldom meet even among billions. Lower thresholds need fewer hashes or more
+    tables.
     """
 
     tables: int = 12
@@ -49,7 +50,8 @@ class Hashing:
     seed: int = 0
 
     def __post_init__(self):
-        if not (1 <= self.hashes <= 4 and 1 <= self.probes <= _NEAREST_VERTICES**self.hashes and 1 <= self.tables <= 256):
+        most_probes = _NEAREST_VERTICES**self.hashes
+        if not (1 <= self.tables <= 256 and 1 <= self.hashes <= 4 and 1 <= self.probes <= most_probes):
             raise ValueError(f"Use 1 to 256 tables, 1 to 4 hashes, and at most {_NEAREST_VERTICES} ** hashes probes")
 
     def _nearest_vertices(self, padded: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:

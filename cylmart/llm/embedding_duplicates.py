@@ -73,8 +73,9 @@ def _cells(hashed: DataFrame, hashing: Hashing, cell_size: int) -> DataFrame:
 
     sized = hashed.selectExpr("key", "buckets", "bigint(length(vector)) AS length")
     visits = map_portions(sized, list_visits, "bucket bigint, key bigint, is_own boolean", by="buckets")
-    census = summarize(visits, ["bucket"], hosts="count_if(is_own)", guests="count(*)").where("hosts > 0 AND guests > 1")
-    chunked = visits.join(census.hint("rebalance").hint("shuffle_hash"), "bucket").selectExpr(
+    census = summarize(visits, ["bucket"], hosts="count_if(is_own)", guests="count(*)")
+    meetings = census.where("hosts > 0 AND guests > 1").hint("rebalance").hint("shuffle_hash")
+    chunked = visits.join(meetings, "bucket").selectExpr(
         "bucket",
         "key",
         f"ceil(hosts / {cell_size}) AS host_chunks",
@@ -85,7 +86,11 @@ def _cells(hashed: DataFrame, hashing: Hashing, cell_size: int) -> DataFrame:
     as_guest = "sequence(guest_chunk, host_chunks * guest_chunks - 1, guest_chunks)"
     as_host = "if(host_chunk < 0, array(), sequence(host_chunk * guest_chunks, (host_chunk + 1) * guest_chunks - 1))"
     return chunked.selectExpr("*", f"explode(array_union({as_guest}, {as_host})) AS cell").selectExpr(
-        "bucket", "cell", "key", "cell div guest_chunks = host_chunk AS is_host", "cell % guest_chunks = guest_chunk AS is_guest"
+        "bucket",
+        "cell",
+        "key",
+        "cell div guest_chunks = host_chunk AS is_host",
+        "cell % guest_chunks = guest_chunk AS is_guest",
     )
 
 
@@ -106,7 +111,7 @@ def _close_pairs(batch: pa.RecordBatch, bounds: np.ndarray, threshold: float, dt
 
 
 def _verified(cells: DataFrame, hashing: Hashing, threshold: float, dtype: type) -> DataFrame:
-    """For vectors with links in a cell: key, vec_id, the number of those links, and the lowest id they lead to there."""
+    """For vectors with links in a cell: key, vec_id, how many they are, and the lowest id they lead to there."""
 
     def verify(batch: pa.RecordBatch, bounds: np.ndarray) -> Results:
         keys, ids, copies = (batch[name].to_numpy() for name in ("key", "vec_id", "copies"))
@@ -132,7 +137,7 @@ def group_similar_vectors(
     """
     is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
     element, dtype = ("float", np.float32) if is_single else ("double", np.float64)
-    typed = embeddings.selectExpr("CAST(vec_id AS bigint) AS vec_id", f"CAST(embedding AS array<{element}>) AS embedding")
+    typed = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{element}>"))
     rows = materialize(_packed(typed))
     usable = rows.where("digest IS NOT NULL")
     distinct = summarize(usable, ["digest"], vec_id="min(vec_id)", copies="count(*)", vector="first(vector)")

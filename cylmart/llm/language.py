@@ -11,6 +11,7 @@ language teach nothing. A model fitted to no text calls every text 'und', and re
 """
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
 from itertools import product
@@ -29,6 +30,7 @@ UNDETERMINED = "und"
 BUCKET_BITS = 17
 DIMENSIONS = 16
 LONGEST_SUBWORD = 4
+CHARACTERS_AT_ONCE = 1 << 16
 EPOCHS = 3
 MIN_STEPS = 2000
 LEARNING_RATE = 0.2
@@ -51,15 +53,12 @@ def _letter_codes() -> np.ndarray:
     return codes * is_letter
 
 
-def _subwords(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """For each length, the bucket of the subword that starts at each character; and the bounds of the texts.
+def _buckets(codes: np.ndarray) -> list[np.ndarray]:
+    """For each length, the bucket of the subword that starts at each character that enough others follow.
 
     A subword lies within a word, and may include the gap before and the gap after it. Bucket 0 stands for none.
     """
-    spelled = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
-    bounds = bounds_of([len(text) + 1 for text in spelled])
-    padded = " ".join(["", *spelled, " " * LONGEST_SUBWORD])
-    codes, size = _letter_codes().take(np.frombuffer(padded.encode("utf-32-le"), np.uint32)), bounds[-1]
+    size = len(codes) - LONGEST_SUBWORD + 1
     is_letter, hashes, by_length = codes > 0, np.ones(size, np.uint32), []
     for last in range(LONGEST_SUBWORD):
         hashes = (hashes * _MULTIPLIER + codes[last : size + last]) * _MULTIPLIER
@@ -69,14 +68,23 @@ def _subwords(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
         else:
             exists = np.all([is_letter[inner : size + inner] for inner in range(1, last)], axis=0)
         by_length.append((((hashes >> (32 - BUCKET_BITS)) + 1) * exists).astype(np.intp))
-    return by_length, bounds
+    return by_length
+
+
+def _subwords(texts: pa.Array) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The buckets of the texts laid end to end, a stretch at a time, and the bounds of the texts within the stretch."""
+    spelled = [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_pylist()]
+    bounds, padded = bounds_of([len(text) + 1 for text in spelled]), " ".join(["", *spelled, " " * LONGEST_SUBWORD])
+    for start in range(0, bounds[-1], CHARACTERS_AT_ONCE):
+        size = min(CHARACTERS_AT_ONCE, bounds[-1] - start)
+        stretch = np.frombuffer(padded[start : start + size + LONGEST_SUBWORD - 1].encode("utf-32-le"), np.uint32)
+        yield _buckets(_letter_codes().take(stretch)), np.clip(bounds - start, 0, size)
 
 
 def _bags(texts: pa.Array) -> tuple[Bags, np.ndarray]:
     """The relative frequencies of each text's subwords, and their number."""
-    by_length, bounds = _subwords(texts)
-    buckets, rows = np.concatenate(by_length), np.tile(owners(bounds), LONGEST_SUBWORD)
-    buckets, rows = buckets[buckets > 0], rows[buckets > 0]
+    found = [(buckets, owners(bounds)) for by_length, bounds in _subwords(texts) for buckets in by_length]
+    buckets, rows = np.hstack([(buckets[buckets > 0], rows[buckets > 0]) for buckets, rows in found])
     sizes = np.bincount(rows, minlength=len(texts))
     return Bags.count(rows, buckets, sizes), sizes
 
@@ -128,12 +136,13 @@ class LanguageModel:
         return columns
 
     def predict(self, texts: pa.Array, min_confidence: float = MIN_CONFIDENCE) -> pa.StructArray:
-        by_length, bounds = _subwords(texts)
-        sizes = sum(row_sums(buckets > 0, bounds) for buckets in by_length)
+        sizes, totals = np.zeros(len(texts)), np.zeros((len(self._columns), len(texts)))
+        for by_length, bounds in _subwords(texts):
+            sizes += row_sums(sum((buckets > 0).view(np.uint8) for buckets in by_length), bounds)
+            totals += [row_sums(sum(map(column.take, by_length)), bounds, np.float64) for column in self._columns]
         best, scores, rejected = np.full(len(texts), -1), np.zeros(len(texts)), sizes == 0
         if self.languages:
-            totals = [row_sums(sum(map(column.take, by_length)), bounds, np.float64) for column in self._columns]
-            means = np.column_stack(totals) / np.maximum(sizes, 1)[:, None]
+            means = (totals / np.maximum(sizes, 1)).T
             logits = means[:, 1:] if len(self.languages) <= DIMENSIONS else means[:, 1:] @ self.output
             probabilities = self.calibration.probabilities(logits, np.maximum(sizes, 1))
             best = np.where(rejected, -1, probabilities.argmax(axis=1))

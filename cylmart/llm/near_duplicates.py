@@ -33,6 +33,9 @@ from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import join_summary, stack
 from cylmart.sources.scratch import materialize
 
+# A document counts against the size of a block once for every so many shingles.
+SHINGLES_PER_PLACE = 1024
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -61,10 +64,6 @@ class Similarity:
         return chosen_path.trees_for_recall(self.recall, self.threshold, self.levels_per_descent * self.descents)
 
 
-# A document counts against the size of a block once for every so many shingles.
-SHINGLES_PER_PLACE = 1024
-
-
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batch: pa.RecordBatch) -> Results:
         shingles, bounds = shingle_sets(batch["text"], similarity.shingle_words)
@@ -94,11 +93,12 @@ def _descend(starts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _filed_in_blocks(members: DataFrame, representatives: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member's tokens and `block`. Documents that met the same lowest id share blocks, as few as will hold them."""
+    """Each member's tokens and `block`. Documents that met the same lowest id share as few blocks as will hold them."""
     related = representatives.join(summarize(members, ["doc_id"], family="min(pivot)"), "doc_id")
     blocks = f"ceil(sum(ceil(n_shingles / {SHINGLES_PER_PLACE})) / {similarity.block_size})"
     sized = join_summary(related, summarize(related, ["family"], blocks=blocks), "family")
-    return materialize(sized.selectExpr("doc_id", "tokens", "xxhash64(family, pmod(xxhash64(doc_id), blocks)) AS block"))
+    block = "xxhash64(family, pmod(xxhash64(doc_id), blocks)) AS block"
+    return materialize(sized.selectExpr("doc_id", "tokens", block))
 
 
 def _cells_of_crowds(crowded: DataFrame, components: DataFrame, node_size: int) -> DataFrame:
@@ -149,12 +149,12 @@ def _pivot_candidates(crowded: DataFrame, filed: DataFrame) -> DataFrame:
     """Like `_screen`, but each member's only candidates are the pivots of its nodes."""
     blocks = filed.select("doc_id", "block")
     pairs = crowded.select("doc_id", "pivot").distinct().join(blocks, "doc_id")
-    both_ways = "stack(2, doc_id, block, array(pivot_block), pivot, pivot_block, array(block)) AS (doc_id, block, partners)"
-    return pairs.join(blocks.toDF("pivot", "pivot_block"), "pivot").selectExpr(both_ways)
+    both_ways = "stack(2, doc_id, block, array(other), pivot, other, array(block)) AS (doc_id, block, partners)"
+    return pairs.join(blocks.toDF("pivot", "other"), "pivot").selectExpr(both_ways)
 
 
 def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Compare the full sets within each tile, and link each document to the lowest id that it is connected with there."""
+    """Compare the full sets within each tile, and link each document to the lowest id that it reaches there."""
     threshold = Fraction(similarity.threshold).limit_denominator(10**6)
 
     def full_sets(batch: pa.RecordBatch) -> Results:

@@ -1,12 +1,13 @@
 """Packing training examples into sequences under three limits at once: tokens, segments and loss-bearing tokens.
 
-That is vector bin packing, solved by the dot-product heuristic of Panigrahy et al., "Heuristics for Vector Bin Packing"
-(2011): of the pieces that still fit a sequence, take the one whose demand best matches the room that is left. Pieces are
-dealt at random into pools of bounded size, and each pool is packed by one task, at the cost of one part-filled sequence.
+That is vector bin packing, solved by the dot-product heuristic of Panigrahy et al., "Heuristics for Vector Bin
+Packing" (2011): of the pieces that still fit a sequence, take the one whose demand best matches the room that is
+left. Pieces are dealt at random into pools of bounded size, and each pool is packed by one task, at the cost of one
+part-filled sequence.
 
 An example is a doc_id and `segments`, an array of (text, loss) such as `format_conversations` makes. A null text is
-empty, a null flag is false, and an example without segments has just its end id. An example that exceeds a limit is cut,
-never shortened. Each row is packed, also if its doc_id is null or repeated. No rows give no rows.
+empty, a null flag is false, and an example without segments has just its end id. An example that exceeds a limit is
+cut, never shortened. Each row is packed, also if its doc_id is null or repeated. No rows give no rows.
 """
 
 from dataclasses import astuple, dataclass
@@ -60,7 +61,8 @@ def cut_examples(examples: DataFrame, tokenizer: str, end_id: int, limits: Limit
     """Encode each segment, end each example with `end_id`, and cut it into pieces that fit a sequence.
 
     One row per piece: doc_id, its `start` among the example's ids, length, loss_tokens, doc_tokens, its `ids` as
-    little-endian unsigned 32-bit integers, and a `loss_mask` of one byte per id. The end id bears loss if any segment does.
+    little-endian unsigned 32-bit integers, and a `loss_mask` of one byte per id. The end id bears loss if any segment
+    does.
     """
 
     def cut(batch: pa.RecordBatch) -> Results:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cylmart.llm.corpus import BYTE_TOKENIZER, packing_plan, read_table
 from cylmart.llm.decontamination import measure_contamination
 from cylmart.llm.embedding_duplicates import group_similar_vectors
 from cylmart.llm.language import fit_language_model, identify_languages
 from cylmart.llm.near_duplicates import Similarity, group_near_duplicates
-from cylmart.llm.packing import as_examples, cut_examples, pack_pieces
 from cylmart.llm.quality import fit_quality_model, score_quality
 from cylmart.llm.sharding import shard_documents
 from cylmart.llm.token_counts import count_section_tokens
@@ -15,13 +15,6 @@ from cylmart.llm.token_files import read_token_files, write_token_files
 from cylmart.llm.tokenizing import tokenizer_path
 from cylmart.sources.scratch import new_location
 
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-WORD_TOKENIZER = "word_bpe_49k.json"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
-
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The tokens in each paragraph of each document, which add up to those of the whole document."""
@@ -86,13 +79,6 @@ def token_files(
     return read_token_files(spark, location).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
-def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes in sequences of 4096 tokens. A checksum stands for the piece's ids."""
-    pieces = cut_examples(as_examples(documents), tokenizer_path(WORD_TOKENIZER, tokenizer_dir), end_id=2)
-    described = pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "loss_tokens")
-    return pack_pieces(described).selectExpr("* EXCEPT (loss_tokens)", "loss_tokens")
-
-
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into training sequences with little padding, and list the pieces."""
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)

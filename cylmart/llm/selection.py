@@ -31,8 +31,9 @@ def without_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
 def sample_texts(rows: DataFrame, stratum: Column, max_texts: int, max_bytes: int, seed: int) -> pa.RecordBatch:
     """Collect distinct texts to fit a model on: of each stratum at most `max_texts`, and at most `max_bytes` in all.
 
-    The result has the columns stratum and text, in random order. The draw is a hash of the text, so it does not depend
-    on partitioning, and a text with a million copies is no likelier than another. A text beyond `max_bytes` is not drawn.
+    The result has the columns stratum and text, in random order. The draw is a hash of the text, so it does not
+    depend on partitioning, and a text with a million copies is no likelier than another. A text beyond `max_bytes` is
+    not drawn.
     """
     texts = rows.select(stratum.alias("stratum"), F.col("text").cast("string")).where("stratum IS NOT NULL")
     sizes = summarize(texts, ["stratum"], size="count(*)").limit(MAX_STRATA + 1).collect()

@@ -1,12 +1,13 @@
 """Sharding by fixed virtual slots, with a stored, versioned map from slots to shards.
 
-A document's slot is a hash of its text, so copies share a shard, and a split by shards leaks none of them. Only a text
-whose copies would fill over half a shard is spread by doc_id instead; the map lists those. Bytes are summed per slot,
-and balancing just edits the map: a change in the number of shards, or growth of the corpus, moves few slots and rehashes
-nothing. All work on rows is done by Spark's built-in functions.
-
-A document's size is the UTF-8 bytes of its text plus one for a separator; a null text has no bytes. Every row is placed,
-also if its doc_id is null or it is repeated. No rows give no rows, and a map that deals the slots out in turn.
+A document's slot is a hash of its text, so copies share a shard, and a split by shards leaks none of them. Only a
+text whose copies would fill over half a shard is spread by doc_id instead; the map lists those. Bytes are summed per
+slot, and balancing just edits the map: a change in the number of shards, or growth of the corpus, moves few slots and
+rehashes nothing. All work on rows is done by Spark's built-in functions.
+
+A document's size is the UTF-8 bytes of its text plus one for a separator; a null text has no bytes. Every row is
+placed, also if its doc_id is null or it is repeated. No rows give no rows, and a map that deals the slots out in
+turn.
 """
 
 import json

@@ -4,12 +4,12 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
+from importlib.util import find_spec
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from cylmart.llm.arrays import portions
 from cylmart.sources import files
-from cylmart.sources.scratch import shared_folder
+from cylmart.sources.scratch import new_location
 
 # Arrays with an entry for each word or byte of this much text still fit a processor's cache.
 PORTION_BYTES = 1 << 19
@@ -26,20 +26,25 @@ PORTION_BYTES = 1 << 19
 Results = Iterable[Iterable[np.ndarray | pa.Array | list]]
 
 
+def _executors_have_library(spark: SparkSession) -> bool:
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"found": [find_spec("cylmart") is not None]}) for _ in batches)
+
+    return spark.range(0, 1, numPartitions=1).mapInArrow(look, "found boolean").collect()[0].found
+
+
 @cache
-def _ship_library(context: SparkContext) -> None:
-    """Let executors import this library, unless it came to the application as an archive already."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():
+def _ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors by way of the shared folder, unless they can import it already."""
+    if _executors_have_library(spark):
         return
-    content = io.BytesIO()
+    package, content = Path(__file__).parents[1], io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    spark = SparkSession.active()
-    location = f"{files.create_temporary_folder(spark, shared_folder(spark), 'cylmart-code')}/cylmart-tasks.zip"
+    location = files.absolute(spark, f"{new_location(spark, 'code')}.zip")
     files.create_file(spark, location, content.getvalue())
-    context.addPyFile(location)
+    spark.sparkContext.addPyFile(location)
 
 
 def _sizes(column: pa.Array) -> np.ndarray:
@@ -52,7 +57,7 @@ def text_portions(texts: pa.Array) -> Iterator[pa.Array]:
 
 def map_partitions(rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Results], schema: str) -> DataFrame:
     """Apply a step to the batches of each partition."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -121,7 +126,7 @@ def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function that applies `compute` to portions of whole texts."""
-    _ship_library(spark.sparkContext)
+    _ship_library(spark)
 
     def run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(portion) for portion in text_portions(texts)])

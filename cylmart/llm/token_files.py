@@ -4,7 +4,7 @@ Ids are replaced by their rank in the corpus, so that the 256 commonest take one
 VByte. A location holds:
 
     parts/          Parquet files that each cover a range of doc_id, in ascending order. A row is one document: doc_id,
-                    n_tokens, `control` bytes, `data` bytes, the number of its `part`, and its first token's `offset` there.
+                    n_tokens, `control` bytes, `data` bytes, its `part`, and its first token's `offset` there.
     manifest.json   the id of each rank, the number of tokens before each part, and the end id. It is written last, so
                     a location without it is unfinished.
 

@@ -1,6 +1,6 @@
 import pytest
 
-from cylmart.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from cylmart.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER
 from cylmart.llm.tokenizing import tokenizer_path
 
 

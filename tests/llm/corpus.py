@@ -28,7 +28,7 @@ ODD_TEXTS = [
 ]
 # Names that the operators give their own columns.
 CLASHING_NAMES = """score kept key node size component component_id block tokens shingle position shard content start
-    end section fault state segments prediction rejected row draw stratum vector digest pool serial offset ids""".split()
+    end section fault state segments prediction rejected row draw stratum vector digest pool serial offset""".split()
 
 
 def prose(seed: int, words: int, language: str = "north") -> str:
@@ -54,7 +54,8 @@ def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     """The rows in three partitions, with an extra column for each of the clashing names."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     given = spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
-    return given.repartition(3).withColumns({name: F.lit("extra") for name in CLASHING_NAMES if name not in fields.names})
+    extras = {name: F.lit("extra") for name in CLASHING_NAMES if name not in fields.names}
+    return given.repartition(3).withColumns(extras)
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:

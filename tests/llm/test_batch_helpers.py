@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cylmart.llm import arrays
-from cylmart.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
+from cylmart.llm.corpus import BYTE_TOKENIZER, WORD_TOKENIZER
 from cylmart.llm.tokenizing import Encoder, tokenizer_path
 from cylmart.llm.words import NOT_ALPHANUMERIC, Words, shingle_sets
 from tests.llm.corpus import ODD_TEXTS, lowest_reachable, prose
@@ -39,7 +39,7 @@ def test_words_are_those_of_the_pattern_and_only_equal_ones_share_a_hash(texts):
 @settings(deadline=None)
 def test_shingle_sets_overlap_as_the_words_do(texts):
     hashed = [set(row) for row in split_rows(*shingle_sets(pa.array([" ".join(words) for words in texts]), 3))]
-    exact = [{" ".join(words[at : at + 3]).lower() for at in range(max(len(words) - 2, bool(words)))} for words in texts]
+    exact = [{" ".join(text[at : at + 3]).lower() for at in range(max(len(text) - 2, bool(text)))} for text in texts]
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in exact for b in exact]
 
 
@@ -51,7 +51,8 @@ def test_each_node_finds_the_lowest_that_it_is_linked_with(links):
 
 
 def test_portions_respect_the_limit_and_give_a_heavy_row_its_own():
-    assert list(arrays.portions(np.array([2, 2, 9, 0, 3, 2]), 4)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
+    weights = np.array([2, 2, 9, 0, 3, 2])
+    assert list(arrays.portions(weights, 4)) == [slice(0, 2), slice(2, 3), slice(3, 5), slice(5, 6)]
 
 
 @cache

@@ -68,9 +68,12 @@ def test_state_and_position_carry_over_the_blocks_of_a_long_conversation(spark):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
-    found = read_back(format_conversations(table(spark, TURNS, [*rows, (None, 0, "user", "stray")])))
-    assert found == {1: [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")], None: [("user", "stray")]}
+    tied = [(1, 0, "user", text) for text in "baa"]
+    rows = [(1, None, "user", "last"), *tied, (1, 1, None, None), (None, 0, "user", "stray")]
+    assert read_back(format_conversations(table(spark, TURNS, rows))) == {
+        1: [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")],
+        None: [("user", "stray")],
+    }
     assert format_conversations(table(spark, TURNS, [])).count() == 0
 
 

@@ -14,8 +14,9 @@ def test_each_stage_drops_its_own_cases_and_clean_documents_are_packed(spark, tm
     clean = [(number, prose(number, 150, name), name) for number, name in enumerate(["north", "south"] * 30)]
     clean += [(60, prose(60, 30_000), None), (None, prose(61, 50), "north")]
     # Junk, a foreign sentence, copies and a leak, all made up for the test.
+    junk = [(102 + number, f"WIN{number}!!! $$$ " * 40, "north") for number in range(8)]
     planted = {
-        "quality": [(100, None, None), (101, "", "north"), *((102 + n, f"WIN{n}!!! $$$ " * 40, "north") for n in range(8))],
+        "quality": [(100, None, None), (101, "", "north"), *junk],
         "language": [(200, "Αυτή η πρόταση γράφτηκε μόνο για τη δοκιμή.", None)],
         "near_duplicates": [(300, clean[0][1], "north"), (301, edited(clean[1][1], 1, 2), "south")],
         "decontamination": [(400, f"{prose(400, 80)} {QUESTION}", "north")],

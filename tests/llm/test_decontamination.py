@@ -40,7 +40,8 @@ def test_the_query_matches_its_sql(spark, sample_dir):
 
 def test_hits_are_those_of_a_plain_search(spark):
     asked = QUESTION.split()
-    items = [(9, QUESTION), (10, " ".join(asked[5:])), (10, "Two, three!"), (None, "école"), (3, None), (4, "?!"), (9, QUESTION)]
+    items = [(9, QUESTION), (10, " ".join(asked[5:])), (10, "Two, three!")]
+    items += [(None, "école"), (3, None), (4, "?!"), (9, QUESTION)]
     texts = [
         prose(1, 40),
         f"{prose(2, 20)} {QUESTION.upper()} {prose(3, 20)}",

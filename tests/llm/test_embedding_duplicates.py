@@ -36,7 +36,8 @@ def test_odd_vectors_and_rows(spark, small_batches):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     alike = [(20, [1e300, 2e300]), (21, [1e-300, 2e-300]), (22, [1.0, 2.0]), (22, [1.0, 2.0])]
     apart = [(30, [1.0, 2.0, 0.0]), (31, [-1.0, -2.0])]
-    rows = table(spark, "vec_id int, embedding array<double>", [(None, [1.0, 2.0]), *enumerate(unusable), *alike, *apart])
+    every = [(None, [1.0, 2.0]), *enumerate(unusable), *alike, *apart]
+    rows = table(spark, "vec_id int, embedding array<double>", every)
     assert rows_of(group_similar_vectors(rows)) == [
         (None, 0, None, True),
         *((number, 0, number, True) for number in range(12)),

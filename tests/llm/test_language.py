@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cylmart.llm import queries
+from cylmart.llm.corpus import read_table
 from cylmart.llm.language import DIMENSIONS, Calibration, drop_unidentified, fit_language_model, identify_languages
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, in_order, prose
@@ -20,20 +21,23 @@ def model(spark):
 
 def test_unseen_texts_are_identified_and_strange_ones_rejected(spark, model):
     known = [(seed, prose(seed, 6, language), language) for seed in range(100, 130) for language in SYLLABLES]
-    known += [(None, prose(1, 9, "east").upper(), "east"), (7, f"{prose(1, 2000)} {prose(2, 90_000, 'south')}", "south")]
+    known += [(None, prose(1, 9, "east").upper(), "east")]
+    known += [(7, f"{prose(1, 2000)} {prose(2, 90_000, 'south')}", "south")]
     corpus = documents(spark, [*known, (-1, None), (-2, ""), (-3, "12 + 3 😀"), (-4, "这是为测试编造的句子")])
     found = identify_languages(corpus, model)
     assert model.languages == ("east", "north", "south")
-    assert rows_of(found.where("NOT rejected"), "doc_id", "lang_pred") == in_order((one, name) for one, _, name in known)
+    assert rows_of(found.where("NOT rejected"), "doc_id", "lang_pred") == in_order(row[::2] for row in known)
     assert rows_of(found.where("lang_pred = 'und'"), "doc_id", "score") == [(-3, 0), (-2, 0), (-1, 0)]
     assert found.where("score BETWEEN 0 AND 1").count() == len(known) + 4
     assert drop_unidentified(corpus, model).columns == corpus.columns
     assert rows_of(drop_unidentified(corpus, model), "doc_id", "text", "lang") == in_order(known)
 
 
-def test_a_prediction_does_not_depend_on_the_texts_beside_it(model):
+def test_a_prediction_depends_neither_on_other_texts_nor_on_where_stretches_end(model, monkeypatch):
     texts = pa.array(["ka", "да", *ODD_TEXTS, "ço"])
-    assert model.predict(texts).to_pylist() == [model.predict(texts[at : at + 1])[0].as_py() for at in range(len(texts))]
+    one_by_one = [model.predict(texts[at : at + 1])[0].as_py() for at in range(len(texts))]
+    monkeypatch.setattr("cylmart.llm.language.CHARACTERS_AT_ONCE", 5)
+    assert model.predict(texts).to_pylist() == [pytest.approx(prediction) for prediction in one_by_one]
 
 
 def test_more_languages_than_dimensions(spark):
@@ -63,7 +67,7 @@ def test_a_model_of_no_documents_rejects_only_texts_without_letters(spark):
 
 
 def test_the_query_is_accurate_on_documents_whose_labels_it_never_reads(spark, sample_dir, tmp_path):
-    corpus, predicted = queries.read_table(spark, sample_dir, "documents"), queries.document_languages(spark, sample_dir)
+    corpus, predicted = read_table(spark, sample_dir, "documents"), queries.document_languages(spark, sample_dir)
     rows = predicted.join(corpus, "doc_id").toPandas()
     assert rows.held_out.equals(rows.doc_id.map(lambda number: zlib.crc32(str(number).encode()) % 3 == 1))
     assert (rows.lang_pred == rows.lang)[rows.held_out].mean() > 0.98

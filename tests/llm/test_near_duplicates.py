@@ -35,7 +35,7 @@ def test_groups_equal_those_of_all_pairs_even_where_nodes_and_blocks_overflow(sp
     chain = [" ".join(numbers[start : start + 100]) for start in range(300, 150, -7)]
     crowd = [edited(prose(1, 200), seed, seed % 5) for seed in range(120)]
     same_passage = [f"{prose(2, 60)} {prose(seed, 25)}" for seed in range(100, 140)]
-    texts = [*at_the_threshold, *chain, *crowd, *same_passage, *ODD_TEXTS, *ODD_TEXTS, "ONE two three", long, long + " x"]
+    texts = [*at_the_threshold, *chain, *crowd, *same_passage, *ODD_TEXTS * 2, "ONE two three", long, long + " x"]
     expected = grouped_by_all_pairs(texts, 85)
     found = group_near_duplicates(documents(spark, enumerate(texts)), Similarity(0.85, node_size=16, block_size=16))
     assert [component for _, _, component, _ in expected[:3]] == [0, 0, 2]

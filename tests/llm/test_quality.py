@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 
 from cylmart.llm import queries
+from cylmart.llm.corpus import read_table
 from cylmart.llm.heuristics import Profile
 from cylmart.llm.label_model import LabelModel
 from cylmart.llm.quality import drop_low_quality, fit_quality_model, score_quality
@@ -62,7 +63,7 @@ def test_a_model_of_no_documents_passes_every_text_with_words(spark):
 
 
 def test_the_query_agrees_with_labels_that_it_never_saw(spark, sample_dir):
-    judged = queries.quality_scores(spark, sample_dir).join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
+    judged = queries.quality_scores(spark, sample_dir).join(read_table(spark, sample_dir, "labels"), "doc_id")
     kept_share = judged.toPandas().groupby("quality").kept.mean()
     assert kept_share[1] > 0.99
     assert kept_share[0] < 0.05

@@ -3,6 +3,7 @@ import zlib
 import pytest
 
 from cylmart.llm import queries
+from cylmart.llm.corpus import read_table
 from cylmart.llm.sharding import SLOTS, balance, load_slot_map, shard_documents, write_shards
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, in_order, prose, with_odd_rows
@@ -17,7 +18,7 @@ def assert_balanced_and_gapless(placed, shards: int, position: str = "position")
 
 def test_the_query_balances_bytes_and_keeps_copies_together(spark, sample_dir):
     result = queries.document_shards(spark, sample_dir)
-    placed = result.join(queries.read_table(spark, sample_dir, "documents"), "doc_id", "full").toPandas()
+    placed = result.join(read_table(spark, sample_dir, "documents"), "doc_id", "full").toPandas()
     encoded = placed.text.str.encode("utf-8")
     assert_balanced_and_gapless(placed, 16, "slot")
     assert placed["size"].equals(encoded.map(len) + 1)
@@ -28,7 +29,8 @@ def test_the_query_balances_bytes_and_keeps_copies_together(spark, sample_dir):
 def test_a_new_shard_takes_only_its_share_and_old_versions_stay(spark, tmp_path):
     texts = [prose(0, 30) if number % 3 == 0 else prose(number, 30) for number in range(3000)]
     corpus, location = documents(spark, enumerate(texts)), str(tmp_path / "map")
-    four, again, five = (shard_documents(corpus, n, location).toPandas().set_index("doc_id").sort_index() for n in (4, 4, 5))
+    runs = [shard_documents(corpus, shards, location).toPandas() for shards in (4, 4, 5)]
+    four, again, five = (run.set_index("doc_id").sort_index() for run in runs)
     assert_balanced_and_gapless(four, 4)
     assert_balanced_and_gapless(five, 5)
     assert again.equals(four)

@@ -5,6 +5,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from cylmart.llm import queries
+from cylmart.llm.corpus import read_table
 from cylmart.llm.token_counts import RULES, count_field_tokens, count_section_tokens
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, in_order, prose, table, with_odd_rows
@@ -50,6 +51,6 @@ def test_no_documents_give_no_rows_and_an_unknown_rule_is_refused(spark, tokeniz
 
 
 def test_the_paragraphs_of_the_sample_add_up_to_their_documents(spark, sample_dir, tokenizer):
-    library, texts = Tokenizer.from_file(tokenizer), queries.read_table(spark, sample_dir, "documents").collect()
+    library, texts = Tokenizer.from_file(tokenizer), read_table(spark, sample_dir, "documents").collect()
     expected = [(row.doc_id, len(library.encode(row.text, add_special_tokens=False))) for row in texts]
     assert rows_of(queries.token_counts(spark, sample_dir).groupBy("doc_id").sum("n_tokens")) == sorted(expected)

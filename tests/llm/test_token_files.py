@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from cylmart.llm import queries, stream_vbyte
 from cylmart.llm.arrays import bounds_of
+from cylmart.llm.corpus import read_table
 from cylmart.llm.token_files import read_token_files, write_token_files
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, in_order, prose, with_odd_rows
@@ -61,6 +62,6 @@ def test_no_documents_read_back_as_none(spark, tokenizer, tmp_path):
 
 
 def test_the_query_reads_back_the_whole_sample(spark, sample_dir, tokenizer):
-    rows = rows_of(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
+    rows = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
     expected = [(*place, zlib.crc32(ids)) for *place, ids in encoded_in_order(rows, tokenizer, 0)]
     assert rows_of(queries.token_files(spark, sample_dir)) == expected
