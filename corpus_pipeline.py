@@ -12,11 +12,11 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cylmart.llm.corpus import packing_plan, read_table
 from cylmart.llm.decontamination import drop_contaminated
 from cylmart.llm.language import drop_unidentified, fit_language_model
 from cylmart.llm.near_duplicates import drop_near_duplicates
 from cylmart.llm.quality import drop_low_quality, fit_quality_model
-from cylmart.llm.queries import packing_plan, read_table
 from cylmart.session import build_session
 from cylmart.sources.scratch import new_location, scratch_scope
 
