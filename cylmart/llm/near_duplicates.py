@@ -35,6 +35,9 @@ from cylmart.sources.scratch import materialize
 
 # A document counts against the size of a block once for every so many shingles.
 SHINGLES_PER_PLACE = 1024
+# What a document finds in this many cells of each of its nodes is merged in one place.
+CELLS_PER_LOT = 16
+_TILE = "xxhash64(least(block, other), greatest(block, other)) AS tile"
 
 
 @dataclass(frozen=True)
@@ -120,12 +123,15 @@ def _cells_of_crowds(crowded: DataFrame, components: DataFrame, node_size: int)
     )
     partners = "array_remove(sequence(0L, outer_chunks + if(chunk < outer_chunks, inner_chunks, 0) - 1), chunk)"
     return chunked.selectExpr("*", f"explode({partners}) AS partner").selectExpr(
-        "xxhash64(node, least(chunk, partner), greatest(chunk, partner)) AS cell", "doc_id", "component"
+        "xxhash64(node, least(chunk, partner), greatest(chunk, partner)) AS cell",
+        "doc_id",
+        "component",
+        f"partner DIV {CELLS_PER_LOT} AS lot",
     )
 
 
 def _screen(cells: DataFrame, threshold: float) -> DataFrame:
-    """Compare all documents of each cell by their tokens: doc_id, block, and the blocks that hold its candidates."""
+    """Compare all documents of each cell by their tokens, and give each (doc_id, tile) in which it has a candidate."""
     cutoff = chosen_path.screen_cutoff(threshold)
 
     def screen(batch: pa.RecordBatch, bounds: np.ndarray) -> Results:
@@ -140,17 +146,19 @@ def _screen(cells: DataFrame, threshold: float) -> DataFrame:
         rows, partners = np.divmod(np.concatenate(found), len(blocks))
         rows, counts = np.unique(rows, return_counts=True)
         partners = arrays.to_lists(blocks[partners], arrays.bounds_of(counts))
-        yield batch["doc_id"].take(rows), batch["block"].take(rows), partners
+        yield *batch.select(["doc_id", "block", "lot"]).take(rows).columns, partners
 
-    return map_groups(cells, ["cell"], screen, "doc_id bigint, block bigint, partners array<bigint>")
+    found = map_groups(cells, ["cell"], screen, "doc_id bigint, block bigint, lot bigint, partners array<bigint>")
+    merged = summarize(found, ["doc_id", "block", "lot"], partners="array_distinct(flatten(collect_set(partners)))")
+    return merged.selectExpr("doc_id", "block", "explode(partners) AS other").selectExpr("doc_id", _TILE)
 
 
 def _pivot_candidates(crowded: DataFrame, filed: DataFrame) -> DataFrame:
     """Like `_screen`, but each member's only candidates are the pivots of its nodes."""
     blocks = filed.select("doc_id", "block")
     pairs = crowded.select("doc_id", "pivot").distinct().join(blocks, "doc_id")
-    both_ways = "stack(2, doc_id, block, array(other), pivot, other, array(block)) AS (doc_id, block, partners)"
-    return pairs.join(blocks.toDF("pivot", "other"), "pivot").selectExpr(both_ways)
+    tiled = pairs.join(blocks.toDF("pivot", "other"), "pivot")
+    return tiled.selectExpr("explode(array(doc_id, pivot)) AS doc_id", _TILE)
 
 
 def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -173,13 +181,9 @@ def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) ->
         lowest = ids[np.concatenate([*linked_rows(*arrays.from_binary(batch["shingles"], np.uint64), tile_bounds)])]
         yield ids[ids != lowest], lowest[ids != lowest]
 
-    partners = "array_distinct(flatten(collect_set(partners)))"
-    wanted = materialize(summarize(candidates, ["doc_id", "block"], partners=partners))
-    suspects = with_keys(texts, F.col("doc_id"), wanted.select("doc_id"))
+    tiles = materialize(candidates.distinct())
+    suspects = with_keys(texts, F.col("doc_id"), materialize(tiles.select("doc_id").distinct()))
     sets = map_portions(suspects, full_sets, "doc_id bigint, shingles binary")
-    tiles = wanted.selectExpr("doc_id", "block", "explode(partners) AS partner").selectExpr(
-        "doc_id", "xxhash64(least(block, partner), greatest(block, partner)) AS tile"
-    )
     return map_groups(tiles.join(sets, "doc_id"), ["tile"], confirm, "doc_id bigint, linked_id bigint", ["doc_id"])
 
 
@@ -197,7 +201,8 @@ def _components(texts: DataFrame, representatives: DataFrame, similarity: Simila
             break
         starts = summarize(crowded, ["doc_id"], nodes="collect_set(node)").join(filed, "doc_id")
         depths.append(_descend(starts, similarity))
-    cells.append(stack(*depths).where(~is_crowded).selectExpr("node AS cell", "doc_id", "doc_id AS component"))
+    small_nodes = stack(*depths).where(~is_crowded)
+    cells.append(small_nodes.selectExpr("node AS cell", "doc_id", "doc_id AS component", "0L AS lot"))
     links.append(_confirm(_screen(stack(*cells).join(filed, "doc_id"), similarity.threshold), texts, similarity))
     return connected_components(stack(*(part.toDF("a", "b") for part in links))).toDF("doc_id", "component")
 

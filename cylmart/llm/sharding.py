@@ -53,10 +53,15 @@ class SlotMap:
         return _numbers(self.owners)[slot].cast("int")
 
 
+def _file_name(version: int) -> str:
+    return f"slots-{version:06}.json"
+
+
 def load_slot_map(spark: SparkSession, location: str, version: int | None = None) -> SlotMap | None:
     """A version of the map at a location, by default the latest; None if there is no such."""
-    path = files.last_match(spark, f"{location}/slots-{'*' if version is None else f'{version:06}'}.json")
-    return path and SlotMap(**json.loads(files.read_text(spark, path)))
+    wanted = "slots-" if version is None else _file_name(version)
+    names = [name for name in files.names_in(spark, location) if name.startswith(wanted)]
+    return SlotMap(**json.loads(files.read_text(spark, f"{location}/{names[-1]}"))) if names else None
 
 
 def balance(owners: Sequence[int], sizes: Sequence[int], shards: int) -> list[int]:
@@ -115,7 +120,7 @@ def shard_documents(
     slot_map = replace(slot_map, owners=balance(stored.owners, sizes, shards))
     if slot_map != stored:
         slot_map = replace(slot_map, version=stored.version + 1)
-        files.create_text(spark, f"{map_location}/slots-{slot_map.version:06}.json", json.dumps(asdict(slot_map)))
+        files.create_text(spark, f"{map_location}/{_file_name(slot_map.version)}", json.dumps(asdict(slot_map)))
     for slot, _, rows in usage:
         rows_in_shard[slot_map.owners[slot]] += rows
     placed = records.withColumn("shard", slot_map.shard(F.col("virtual_slot")))
