@@ -41,13 +41,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The last by name of the files that match a glob pattern, if there is any."""
-    system, path = _resolve(spark, pattern)
-    matches = system.globStatus(path)
-    return matches[-1].getPath().toString() if matches else None
-
-
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     system, path = _resolve(spark, location)
     return system.getContentSummary(path).getLength()

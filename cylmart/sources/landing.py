@@ -97,7 +97,8 @@ class LandingFolders:
         File names begin with what a customer typed, so these are submissions too. Tasks find and read them through
         Arrow's file systems, each time that the rows are computed.
         """
-        address, is_recursive = quote(self._root, safe="/:@"), not self.folders
+        address = re.sub(r"\As3[an]:", "s3:", quote(self._root, safe="/:@"))
+        is_recursive = not self.folders
 
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, root = fs.FileSystem.from_uri(address)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cylmart.sources import files
 
 _SINGLE_MACHINE = re.compile(r"local(-cluster)?(\[.*])?")
+_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _scope: ContextVar[tuple[SparkSession, str] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -57,5 +58,5 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """
     spark, folder = _scope.get() or _application_scope(rows.sparkSession)
     location = f"{folder}/{uuid4().hex}"
-    rows.write.parquet(location, compression=compression)
+    rows.write.option(_SUCCESS_MARKER, False).parquet(location, compression=compression)
     return spark.read.schema(rows.schema).parquet(location)

@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -22,6 +23,10 @@ def spark(tmp_path_factory):
         # On tables this small, most of the time goes into compiling code that runs only once.
         "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.artifact.isolation.enabled": "false",
+        # The rest goes into files, for each of which Hadoop starts a process unless it has its native library.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=vfork" if sys.platform == "linux" else "",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
