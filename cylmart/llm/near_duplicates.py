@@ -18,6 +18,7 @@ does a row without doc_id. Rows that share a doc_id share their links. No rows g
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -80,7 +81,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _descend(starts: DataFrame, similarity: Similarity) -> DataFrame:
     """From documents with an array of `nodes`, the members of the nodes below that hold two or more.
 
-    Each member comes with the `size` of its node, and the lowest id in it as the `pivot`.
+    Each member comes with the lowest id in its node as the `pivot`, and with whether the node `is_crowded`.
     """
 
     def descend(batch: pa.RecordBatch) -> Results:
@@ -92,28 +93,39 @@ def _descend(starts: DataFrame, similarity: Similarity) -> DataFrame:
 
     members = map_portions(starts.select("doc_id", "tokens", "nodes"), descend, "node bigint, doc_id bigint", "tokens")
     shared = summarize(members, ["node"], size="count(*)", pivot="min(doc_id)").where("size > 1")
+    shared = shared.selectExpr("node", "pivot", f"size > {similarity.node_size} AS is_crowded")
     return materialize(members.join(shared.hint("rebalance").hint("shuffle_hash"), "node"))
 
 
-def _filed_in_blocks(members: DataFrame, representatives: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each member's tokens and `block`. Documents that met the same lowest id share as few blocks as will hold them."""
-    related = representatives.join(summarize(members, ["doc_id"], family="min(pivot)"), "doc_id")
-    blocks = f"ceil(sum(ceil(n_shingles / {SHINGLES_PER_PLACE})) / {similarity.block_size})"
+def _filed_in_blocks(related: DataFrame, block_size: int) -> DataFrame:
+    """Deal the documents of each `family` into as few blocks as will hold them."""
+    blocks = f"ceil(sum(ceil(n_shingles / {SHINGLES_PER_PLACE})) / {block_size})"
     sized = join_summary(related, summarize(related, ["family"], blocks=blocks), "family")
     block = "xxhash64(family, pmod(xxhash64(doc_id), blocks)) AS block"
-    return materialize(sized.selectExpr("doc_id", "tokens", block))
+    return materialize(sized.selectExpr("doc_id", "n_shingles", "tokens", "family", "component", block))
 
 
-def _cells_of_crowds(crowded: DataFrame, components: DataFrame, node_size: int) -> DataFrame:
+def _filed_by_component(filed: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
+    """Note each document's component, and make each large component a family of its own.
+
+    The documents left outside then fill few blocks, so that the others are sent to few tiles.
+    """
+    labelled = filed.drop("component").join(components, "doc_id", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+    sized = join_summary(labelled, summarize(components, ["component"], members="count(*)"), "component", "left")
+    family = F.expr(f"if(members >= {block_size}, xxhash64(component), family)")
+    return _filed_in_blocks(materialize(sized.withColumn("family", family)), block_size)
+
+
+def _cells_of_crowds(crowded: DataFrame, filed: DataFrame, node_size: int) -> DataFrame:
     """Cells in which each member outside its node's largest component meets every other member.
 
     The outsiders, then the rest, are dealt into numbered chunks, and a cell is an outsiders' chunk with a later one.
     """
-    labelled = crowded.join(components.toDF("doc_id", "component"), "doc_id", "left")
-    labelled = labelled.selectExpr("node", "doc_id", "size", "coalesce(component, doc_id) AS component")
+    labelled = crowded.join(filed, "doc_id").select("node", "doc_id", "component")
     shares = summarize(labelled, ["node", "component"], members="count(*)")
-    largest = summarize(shares, ["node"], largest="max(struct(members, component))")
-    chunked = join_summary(labelled, largest, "node").where("size > largest.members")
+    largest = summarize(shares, ["node"], size="sum(members)", largest="max(struct(members, component))")
+    chunked = join_summary(labelled, largest.where("size > largest.members"), "node")
     chunked = chunked.selectExpr(
         "*",
         f"ceil((size - largest.members) / {node_size}) AS outer_chunks",
@@ -125,13 +137,15 @@ def _cells_of_crowds(crowded: DataFrame, components: DataFrame, node_size: int)
     return chunked.selectExpr("*", f"explode({partners}) AS partner").selectExpr(
         "xxhash64(node, least(chunk, partner), greatest(chunk, partner)) AS cell",
         "doc_id",
-        "component",
         f"partner DIV {CELLS_PER_LOT} AS lot",
     )
 
 
 def _screen(cells: DataFrame, threshold: float) -> DataFrame:
-    """Compare all documents of each cell by their tokens, and give each (doc_id, tile) in which it has a candidate."""
+    """Compare all documents of each cell by their tokens, and give each (doc_id, tile) in which it has a candidate.
+
+    Documents of one component need no further link, and are no candidates for each other.
+    """
     cutoff = chosen_path.screen_cutoff(threshold)
 
     def screen(batch: pa.RecordBatch, bounds: np.ndarray) -> Results:
@@ -187,24 +201,31 @@ def _confirm(candidates: DataFrame, texts: DataFrame, similarity: Similarity) ->
     return map_groups(tiles.join(sets, "doc_id"), ["tile"], confirm, "doc_id bigint, linked_id bigint", ["doc_id"])
 
 
-def _components(texts: DataFrame, representatives: DataFrame, similarity: Similarity) -> DataFrame:
-    """(doc_id, component) for each representative that is connected with a lower one."""
+def _grow_trees(representatives: DataFrame, similarity: Similarity) -> list[DataFrame]:
+    """The members of the shared nodes after each descent. Only crowded nodes branch further."""
     roots = F.array(*(F.xxhash64(F.lit(similarity.seed), F.lit(tree)) for tree in range(similarity.trees)))
-    is_crowded = F.col("size") > similarity.node_size
     depths = [_descend(representatives.withColumn("nodes", roots), similarity)]
-    filed = _filed_in_blocks(depths[0], representatives, similarity)
-    links, cells = [], []
-    while not (crowded := depths[-1].where(is_crowded)).isEmpty():
-        if len(depths) == similarity.descents:
-            links.append(connected_components(_confirm(_pivot_candidates(crowded, filed), texts, similarity)))
-            cells.append(_cells_of_crowds(crowded, links[0], similarity.node_size))
-            break
-        starts = summarize(crowded, ["doc_id"], nodes="collect_set(node)").join(filed, "doc_id")
+    while len(depths) < similarity.descents and not (crowded := depths[-1].where("is_crowded")).isEmpty():
+        starts = summarize(crowded, ["doc_id"], nodes="collect_set(node)").join(representatives, "doc_id")
         depths.append(_descend(starts, similarity))
-    small_nodes = stack(*depths).where(~is_crowded)
-    cells.append(small_nodes.selectExpr("node AS cell", "doc_id", "doc_id AS component", "0L AS lot"))
-    links.append(_confirm(_screen(stack(*cells).join(filed, "doc_id"), similarity.threshold), texts, similarity))
-    return connected_components(stack(*(part.toDF("a", "b") for part in links))).toDF("doc_id", "component")
+    return depths
+
+
+def _components(texts: DataFrame, representatives: DataFrame, similarity: Similarity) -> DataFrame:
+    """(doc_id, component) for each representative that is connected with a lower one."""
+    depths = _grow_trees(representatives, similarity)
+    # Documents that met the same lowest id are likely relatives.
+    related = representatives.join(summarize(depths[0], ["doc_id"], family="min(pivot)"), "doc_id")
+    filed = _filed_in_blocks(related.withColumn("component", F.col("doc_id")), similarity.block_size)
+    cells = stack(*depths).where("NOT is_crowded").selectExpr("node AS cell", "doc_id", "0L AS lot")
+    crowded, links = depths[-1].where("is_crowded"), []
+    if not crowded.isEmpty():
+        links.append(connected_components(_confirm(_pivot_candidates(crowded, filed), texts, similarity)))
+        filed = _filed_by_component(filed, links[0].toDF("doc_id", "component"), similarity.block_size)
+        cells = cells.union(_cells_of_crowds(crowded, filed, similarity.node_size))
+    candidates = _screen(cells.join(filed.drop("n_shingles", "family"), "doc_id"), similarity.threshold)
+    links.append(_confirm(candidates, texts, similarity))
+    return connected_components(reduce(DataFrame.union, links)).toDF("doc_id", "component")
 
 
 def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
