@@ -28,6 +28,7 @@ from cylmart.sources.scratch import materialize
 
 CELL_SIZE = 1024
 _PAIRS_AT_ONCE = 1 << 18
+_TABLES_CHECKED_EARLY = 4
 # A bucket's key holds its code in the low half, then the table in one byte, then the length of its vectors.
 _TABLE_SHIFT, _LENGTH_SHIFT = 32, 40
 
@@ -94,16 +95,25 @@ def _cells(hashed: DataFrame, hashing: Hashing, cell_size: int) -> DataFrame:
     )
 
 
-def _close_pairs(batch: pa.RecordBatch, bounds: np.ndarray, threshold: float, dtype: type) -> Iterator[np.ndarray]:
-    """The rows of the hosts and guests that reach the threshold within a cell, some cells at a time."""
+def _close_pairs(
+    batch: pa.RecordBatch, bounds: np.ndarray, homes: np.ndarray, tables: np.ndarray, threshold: float, dtype: type
+) -> Iterator[np.ndarray]:
+    """The rows of the hosts and guests that reach the threshold within a cell, some cells at a time.
+
+    Pairs whose own buckets, their `homes`, were the same in an earlier table have met there. Within a tight cluster
+    that is nearly all of them, so a few tables are checked before the pairs are even listed.
+    """
     values, vector_bounds = arrays.from_binary(batch["vector"], dtype)
     is_host, is_guest = (batch[name].to_numpy(zero_copy_only=False) for name in ("is_host", "is_guest"))
     waiting, count = [], 0
     for start, stop in zip(bounds.tolist(), bounds[1:].tolist()):
         units = unit_vectors(values[vector_bounds[start] : vector_bounds[stop]].reshape(stop - start, -1))
-        hosts, guests = np.flatnonzero(is_host[start:stop]), np.flatnonzero(is_guest[start:stop])
-        left, right = np.nonzero(units[hosts] @ units[guests].T >= threshold)
-        waiting.append(start + np.array([hosts[left], guests[right]]))
+        hosts, guests = start + np.flatnonzero(is_host[start:stop]), start + np.flatnonzero(is_guest[start:stop])
+        is_close = units[hosts - start] @ units[guests - start].T >= threshold
+        for earlier in range(min(tables[start], _TABLES_CHECKED_EARLY)):
+            is_close &= homes[hosts, earlier, None] != homes[guests, earlier]
+        left, right = np.nonzero(is_close)
+        waiting.append([hosts[left], guests[right]])
         count += len(left)
         if count >= _PAIRS_AT_ONCE or stop == batch.num_rows:
             yield np.hstack(waiting)
@@ -117,7 +127,7 @@ def _verified(cells: DataFrame, hashing: Hashing, threshold: float, dtype: type)
         keys, ids, copies = (batch[name].to_numpy() for name in ("key", "vec_id", "copies"))
         tables = batch["bucket"].to_numpy() >> _TABLE_SHIFT & 0xFF
         buckets = arrays.matrix_from_binary(batch["buckets"], np.int32).reshape(-1, hashing.tables, hashing.probes)
-        for pairs in _close_pairs(batch, bounds, threshold, dtype):
+        for pairs in _close_pairs(batch, bounds, buckets[..., 0], tables, threshold, dtype):
             pairs = pairs[:, first_meetings(buckets, keys, *pairs, tables[pairs[0]])]
             links = np.bincount(pairs.ravel(), copies[pairs[::-1].ravel()], len(keys)).astype(np.int64)
             linked = np.flatnonzero(links)
