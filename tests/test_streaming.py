@@ -1,19 +1,33 @@
 """The streams: at one go, in batches that come in the wrong order, and across failures."""
 
+from collections import Counter
+from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cylmart.complaints.queries import complaints_daily_load
 from cylmart.orders.duckdb_sql import NEW_DOCUMENT_REFERENCES, REFUSED_FILES
-from cylmart.schemas import CUSTOMERS, DOCUMENT_REFERENCES, LANDING_FILES, LOGISTICS, ORDER_LINES, ORDERS, QUARANTINE
+from cylmart.schemas import (
+    CUSTOMERS,
+    DOCUMENT_REFERENCES,
+    LANDING_FILES,
+    LOGISTICS,
+    ORDER_LINES,
+    ORDERS,
+    QUARANTINE,
+    STORED_TABLES,
+)
+from cylmart.session import in_parallel
 from cylmart.sources import store
 from cylmart.sources.store import open_tables
 from cylmart.streaming import duckdb_sql, queries, runner
+from cylmart.streaming.catalog import LANDING_STREAMS, STREAM_TABLES
 from cylmart.streaming.landing import GOOD_FILES
 from cylmart.warehouse.duckdb_sql import SALES
-from tests.builders import SMALL_BUSINESS, add_rows, complaint_file, customer_file, order_file, write_tables
+from tests.builders import SMALL_BUSINESS, add_rows, complaint_file, customer_file, landed, order_file, write_tables
 from tests.comparison import assert_matches_sql, each_query, rows_of
 from tests.failures import dies_at
 from tests.odd_business import ORDER_COUNT, odd_business
@@ -34,7 +48,7 @@ BATCHES = 3
 def run_in_batches(spark, query, folder: Path) -> list:
     """Let the rows arrive in parts, regardless of when they landed, and restart the stream for each.
 
-    The tables are moved into a few shards early on, so that the later batches find their keys there.
+    The tables are moved into their shards early on, so that the last batch finds its keys there.
     """
     rows = odd_business()
     arriving = ORDER_LINES if query is queries.stream_sales_fact else LANDING_FILES
@@ -117,6 +131,31 @@ def test_an_order_waits_for_its_customer_and_loses_its_lines_to_an_earlier_file(
     assert arrive(order_file("first", hour=1, OrderName="New Foundry", Prices={})) == [("first", 11, None)]
 
 
+@pytest.mark.parametrize(
+    ("stream", "file"),
+    [
+        ("orders", order_file("one more", hour=99, OrderName="Buyer 1", OrderDate="2024-02-01")),
+        ("complaints", complaint_file("one more", hour=99, ComplaintSerialNo="S1")),
+    ],
+)
+def test_a_batch_of_one_file_opens_one_folder_of_each_table(database, monkeypatch, stream, file):
+    job, spark, earlier = LANDING_STREAMS[stream], database.spark, []
+    for n in range(1, 7):
+        order = {"OrderName": f"Buyer {n}", "OrderDate": f"2024-0{n}-01", "DocumentReferenceNumber": f"DR-{n}"}
+        earlier += [customer_file(f"buyer {n}", n * 200, CustomerName=f"Buyer {n}"), order_file(f"order {n}", **order)]
+        earlier += [order_file(f"held {n}", OrderName=str(n)), complaint_file(f"fault {n}", ComplaintSerialNo=f"S{n}")]
+    with database.transaction() as transaction:
+        job.prepare(transaction)
+        job.apply(transaction, landed(spark, *earlier))
+        sharded = [table for table in (*STORED_TABLES, *STREAM_TABLES) if table.label and table in transaction]
+        in_parallel(spark, *(partial(transaction.compact, table) for table in sharded))
+        scanning = Mock(wraps=transaction._scan)
+        monkeypatch.setattr(transaction, "_scan", scanning)
+        job.apply(transaction, landed(spark, file))
+    opened = {(call.args[0].name, Path(path).name) for call in scanning.call_args_list for path in call.args[1]}
+    assert set(Counter(table for table, folder in opened if "=" in folder).values()) == {1}
+
+
 def test_a_stream_takes_over_from_daily_loads_without_repeating_their_files(spark, tmp_path):
     data_dir = write_tables(tmp_path / "input", {LANDING_FILES: [complaint_file("loaded", ComplaintDetails="first")]})
     output = str(tmp_path / "output")
