@@ -19,6 +19,8 @@ from cylmart.llm.arrays import bounds_of, from_binary, portions, ranges, row_sum
 # The remembered words are hashed again for each portion, so a portion should hold at least as many.
 ENCODING_PORTION_BYTES = 6 << 20
 REMEMBERED_WORDS = 600_000
+# In a script without spaces a "word" is a whole paragraph, which will not come again.
+LONGEST_REMEMBERED_BYTES = 32
 _BYTES_PER_CALL = 1 << 11
 # Sets of characters before which a text might be cut into words, from the most useful to none at all.
 _CUTS = (b" \n.,", b" \n", b" ", b"")
@@ -124,13 +126,13 @@ class Encoder:
         return Tokens(table, bounds_of(list(map(len, ids))))
 
     def _remember(self, words: pa.Array, tokens: Tokens, used: np.ndarray) -> None:
-        """Keep the most used words. Old uses fade, so that the memory follows a change of language or topic."""
+        """Keep the most used short words. Old uses fade, so the memory follows a change of language or topic."""
         uses = np.bincount(used, minlength=len(words)).astype(np.float32)
         uses[: len(self._uses)] += 0.95 * self._uses
-        if len(words) > self._capacity:
-            kept = np.sort(np.argpartition(-uses, self._capacity)[: self._capacity])
-            words, tokens, uses = words.take(kept), tokens.take(kept), uses[kept]
-        self._words, self._tokens, self._uses = words, tokens, uses
+        kept = np.flatnonzero(np.diff(from_binary(words)[1]) <= LONGEST_REMEMBERED_BYTES)
+        if len(kept) > self._capacity:
+            kept = np.delete(kept, np.argpartition(-uses[kept], self._capacity)[self._capacity :])
+        self._words, self._tokens, self._uses = words.take(kept), tokens.take(kept), uses[kept]
 
     def encode(self, texts: pa.Array) -> Tokens:
         """The tokens of each text. Null has none."""

@@ -73,6 +73,12 @@ def test_encoding_by_remembered_words_equals_encoding_whole_texts(name, with_spa
     assert split_rows(tokens.table.tolist(), tokens.bounds) == expected
 
 
+def test_text_without_spaces_does_not_fill_the_memory(tokenizer):
+    encoder = Encoder(tokenizer)
+    encoder.encode(pa.array([f"{'中' * 500}{number} end" for number in range(50)]))
+    assert encoder._words.to_pylist() == [b" end"]
+
+
 def test_a_tokenizer_that_merges_across_words_is_given_whole_texts(tokenizer, tmp_path):
     library = Tokenizer.from_file(tokenizer)
     library.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True, use_regex=False)
