@@ -2,9 +2,9 @@
 
 Type and category are nominal features. Customers are too many for that, or for a column each. But the
 best split of unordered categories in a regression tree is a cut through their order by mean outcome
-(Fisher 1958; Breiman et al. 1984). So a customer enters as two continuous estimates of the price: one from
-all that they have bought, and one from what they have paid for this product. In training, a line's estimates
-come from the other folds, so that its own price cannot give itself away.
+(Fisher 1958; Breiman et al. 1984). So a customer enters as two continuous, unbounded estimates of how far
+above or below the usual price they pay: one from all that they have bought, and one from this product alone. In
+training, a line's estimates come from the other folds, so that its own price cannot give itself away.
 
 Squared error needs only counts and sums, so the trees are grown on the real mean price of each product,
 customer and fold, weighted by its lines. Those sums are also the encoding, a table of any size.
@@ -16,7 +16,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cylmart.models.features import FEATURES
 from cylmart.operators.grouping import summarize
@@ -48,30 +47,30 @@ class Forest:
     """
 
     trees: int = 100
-    depth: int = 7
-    thresholds: int = 127
+    depth: int = 8
+    thresholds: int = 63
     min_lines_per_leaf: int = 10
 
 
 def _with_estimates(rows: DataFrame, purchases: DataFrame) -> DataFrame:
     """Add the two estimates, from the `lines` and `paid` of all the customer's rows but the row itself.
 
-    A customer has a row per product and fold at most, however much they buy. An unknown product starts from the
-    mean of all prices.
+    A customer has a row per product and fold at most, however much they buy.
     """
     usual = summarize(purchases, [_PRODUCT_KEY], usual=_MEAN_PRICE)
     priced = join_summary(rows.selectExpr("*", _PRODUCT_KEY), usual, "product", "left")
-    priced = priced.withColumn("usual", F.coalesce("usual", purchases.selectExpr(_MEAN_PRICE).scalar()))
 
-    def others(amount: str, keys: str = "customerid") -> str:
+    def others(amount: str, keys: str) -> str:
         return f"(sum({amount}) OVER (PARTITION BY {keys}) - ({amount}))"
 
-    premium = f"coalesce(try_divide({others('paid - usual * lines')}, {others('abs(usual) * lines')}), 0)"
-    trust = f"{others('lines')} / ({others('lines')} + {PRIOR_LINES})"
-    paid, lines = (others(amount, "customerid, product") for amount in ("paid", "lines"))
+    def premium(keys: str, prior: str) -> str:
+        found = f"try_divide({others('paid - usual * lines', keys)}, {others('abs(usual) * lines', keys)})"
+        lines = others("lines", keys)
+        return f"round((coalesce({found}, 0) * {lines} + {prior} * {PRIOR_LINES}) / ({lines} + {PRIOR_LINES}), 8)"
+
     return priced.selectExpr(
-        "*", f"round(usual + abs(usual) * {premium} * {trust}, 4) AS bycustomer", f"{others('lines')} = 0 isnewcustomer"
-    ).selectExpr("*", f"round(({paid} + {PRIOR_LINES} * bycustomer) / ({lines} + {PRIOR_LINES}), 4) AS bypurchase")
+        "*", f"{premium('customerid', '0')} AS bycustomer", f"{others('lines', 'customerid')} = 0 AS isnewcustomer"
+    ).selectExpr("*", f"{premium('customerid, product', 'bycustomer')} AS bypurchase")
 
 
 @dataclass(frozen=True)
@@ -122,9 +121,9 @@ def _grow(purchases: DataFrame, forest: Forest) -> PipelineModel:
         lambda: materialize(examples.selectExpr(*PRODUCT, *_ESTIMATES, "double(paid) / lines AS price", "lines")),
         purchases.selectExpr(*overview).first,
     )
-    # Spark needs a row for each value of a nominal feature, so one line at the mean price stands for unknown products.
-    at_mean = ", ".join(f":price AS {name}" for name in (*_ESTIMATES, "price"))
-    unknown = purchases.sparkSession.sql(f"SELECT {at_mean}, 1L AS lines", {"price": mean_price})
+    # Spark needs a row for each value of a nominal feature, so one of next to no weight stands for unknown products.
+    neutral = ", ".join(f"0D AS {name}" for name in _ESTIMATES)
+    unknown = purchases.sparkSession.sql(f"SELECT {neutral}, :price AS price, 1e-6D AS lines", {"price": mean_price})
     indexed = [f"{name}_index" for name in PRODUCT]
     regressor = RandomForestRegressor(
         labelCol="price",
