@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from cylmart.complaints.rules import RESOLUTION, changed_rows, latest_resolutions, number_complaints, rows_per_serial
+from cylmart.complaints.rules import RESOLUTION, changed_rows, latest_resolutions, number_complaints
 from cylmart.landing.forms import COMPLAINT_FORM, RESOLUTION_FORM, Form, accepted, documents_of, in_folders
 from cylmart.landing.ledger import record_outcomes, take_up
 from cylmart.operators.joins import stack
@@ -28,7 +28,7 @@ class ComplaintLoad:
 def _store_complaints(transaction: Transaction, parsed: DataFrame, forms: Sequence[Form]) -> ComplaintLoad:
     arrivals, answers = (accepted(documents_of(parsed, form)) for form in COMPLAINT_STORE_FORMS)
     stored = transaction.around(COMPLAINTS, stack(arrivals, answers))
-    complaints = materialize(number_complaints(arrivals, rows_per_serial(stored)))
+    complaints = materialize(number_complaints(arrivals, stored.selectExpr("serialno", "1L AS taken")))
     resolutions = latest_resolutions(answers)
     unresolved = complaints.selectExpr("*", *(f"NULL AS {name}" for name in RESOLUTION))
     changed = changed_rows(stored, complaints, resolutions) if RESOLUTION_FORM in forms else unresolved
