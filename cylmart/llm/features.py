@@ -27,9 +27,6 @@ class Bags:
         buckets, weights, sizes = zip(*((part.buckets, part.weights, np.diff(part.bounds)) for part in parts))
         return cls(np.concatenate(buckets), np.concatenate(weights), bounds_of(np.concatenate(sizes)))
 
-    def __len__(self) -> int:
-        return len(self.bounds) - 1
-
     def __getitem__(self, text: int) -> tuple[np.ndarray, np.ndarray]:
         own = slice(self.bounds[text], self.bounds[text + 1])
         return self.buckets[own], self.weights[own]

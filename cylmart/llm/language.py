@@ -11,10 +11,12 @@ language teach nothing. A model fitted to no text calls every text 'und', and re
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, cached_property
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -81,12 +83,12 @@ def _subwords(texts: pa.Array) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
         yield _buckets(_letter_codes().take(stretch)), np.clip(bounds - start, 0, size)
 
 
-def _bags(texts: pa.Array) -> tuple[Bags, np.ndarray]:
-    """The relative frequencies of each text's subwords, and their number."""
-    found = [(buckets, owners(bounds)) for by_length, bounds in _subwords(texts) for buckets in by_length]
-    buckets, rows = np.hstack([(buckets[buckets > 0], rows[buckets > 0]) for buckets, rows in found])
-    sizes = np.bincount(rows, minlength=len(texts))
-    return Bags.count(rows, buckets, sizes), sizes
+class Example(NamedTuple):
+    """A text as the buckets of its subwords, their relative frequencies, and the number of its subwords."""
+
+    buckets: np.ndarray
+    weights: np.ndarray
+    size: int
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -152,20 +154,20 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, scores, rejected], ["lang_pred", "score", "rejected"])
 
 
-def _train(bags: Bags, labels: np.ndarray, classes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def _train(labelled: list[tuple[Example, int]], classes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Stochastic gradient descent, one text at a time. AdaGrad step sizes let rare subwords learn as fast as others."""
     random = np.random.default_rng(seed)
     embeddings = np.zeros((1 + (1 << BUCKET_BITS), DIMENSIONS), np.float32)
     output = random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, classes)).astype(np.float32)
     squares, output_squares = np.full(len(embeddings), 1e-8, np.float32), 1.0
-    epochs = max(EPOCHS, -(-MIN_STEPS // len(bags)))
-    order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
+    epochs = max(EPOCHS, -(-MIN_STEPS // len(labelled)))
+    order = np.concatenate([random.permutation(len(labelled)) for _ in range(epochs)])
     targets = np.eye(classes, dtype=np.float32) * (1 - LABEL_SMOOTHING) + LABEL_SMOOTHING / classes
     for text, rate in zip(order, np.linspace(LEARNING_RATE, 0, len(order), dtype=np.float32)):
-        buckets, weights = bags[text]
+        (buckets, weights, _), label = labelled[text]
         rows = embeddings.take(buckets, axis=0)
         hidden = weights @ rows
-        errors = _softmax(hidden @ output) - targets[labels[text]]
+        errors = _softmax(hidden @ output) - targets[label]
         hidden_gradient, output_gradient = output @ errors, np.outer(hidden, errors)
         squares[buckets] += weights**2 * (hidden_gradient @ hidden_gradient)
         embeddings[buckets] = rows - np.outer(rate * weights / np.sqrt(squares[buckets]), hidden_gradient)
@@ -174,34 +176,42 @@ def _train(bags: Bags, labels: np.ndarray, classes: int, seed: int) -> tuple[np.
     return embeddings, output
 
 
-def _fit_sample(texts: pa.Array, names: np.ndarray, seed: int) -> LanguageModel:
-    parts = [_bags(portion) for portion in text_portions(texts)]
-    sizes = np.concatenate([[], *(sizes for _, sizes in parts)])
-    usable = np.flatnonzero(sizes)
-    if not len(usable):
-        return LanguageModel((), usable, np.empty((0, DIMENSIONS)), np.empty((DIMENSIONS, 0)))
-    bags, sizes = Bags.concatenate([bags for bags, _ in parts]).take(usable), sizes[usable]
-    languages, labels = np.unique(names[usable], return_inverse=True)
-    by_language = [np.flatnonzero(labels == label) for label in range(len(languages))]
-    held_out = np.concatenate([own[CALIBRATION_STRIDE - 1 :: CALIBRATION_STRIDE] for own in by_language])
-    training = np.setdiff1d(np.arange(len(labels)), held_out)
-    held_out = held_out if len(held_out) else training
-    embeddings, output = _train(bags.take(training), labels[training], len(languages), seed)
-    is_seen = np.bincount(bags.take(training).buckets, minlength=len(embeddings)) > 0
-    unseen_texts = [bags[text] for text in held_out]
-    logits = np.array([weights @ embeddings[buckets] @ output for buckets, weights in unseen_texts], np.float64)
-    usual_share = np.median([weights @ is_seen[buckets] for buckets, weights in unseen_texts])
-    calibration = Calibration.fit(logits, sizes[held_out], labels[held_out])
-    seen = np.flatnonzero(is_seen)
-    return LanguageModel(tuple(languages), seen, embeddings[seen], output, calibration, usual_share / 2)
+def _examples(texts: pa.ChunkedArray) -> Iterator[Example]:
+    for portion in text_portions(texts, CHARACTERS_AT_ONCE):
+        found = [(buckets, owners(bounds)) for by_length, bounds in _subwords(portion) for buckets in by_length]
+        buckets, rows = np.hstack([(buckets[buckets > 0], rows[buckets > 0]) for buckets, rows in found])
+        sizes = np.bincount(rows, minlength=len(portion))
+        bags = Bags.count(rows, buckets, sizes)
+        yield from (Example(*bags[row], size) for row, size in enumerate(sizes))
+
+
+def _fit_sample(sample: pa.Table, seed: int) -> LanguageModel:
+    by_language = defaultdict(list)
+    for language, example in zip(sample["stratum"].to_pylist(), _examples(sample["text"])):
+        if example.size:
+            by_language[language].append(example)
+    languages, training, held_out = tuple(sorted(by_language)), [], []
+    if not languages:
+        return LanguageModel((), np.empty(0, np.intp), np.empty((0, DIMENSIONS)), np.empty((DIMENSIONS, 0)))
+    for label, language in enumerate(languages):
+        for place, example in enumerate(by_language[language], 1):
+            (training if place % CALIBRATION_STRIDE else held_out).append((example, label))
+    embeddings, output = _train(training, len(languages), seed)
+    is_seen = np.zeros(len(embeddings), np.bool_)
+    for example, _ in training:
+        is_seen[example.buckets] = True
+    trials, labels = zip(*(held_out or training))
+    logits = np.array([trial.weights @ embeddings[trial.buckets] @ output for trial in trials], np.float64)
+    calibration = Calibration.fit(logits, np.array([trial.size for trial in trials]), np.array(labels))
+    usual_share = np.median([trial.weights @ is_seen[trial.buckets] for trial in trials])
+    return LanguageModel(languages, np.flatnonzero(is_seen), embeddings[is_seen], output, calibration, usual_share / 2)
 
 
 def fit_language_model(
     documents: DataFrame, sample_size: int = 1000, sample_bytes: int = 2 << 20, seed: int = 0
 ) -> LanguageModel:
     """Learn from the columns text and lang: of each language at most `sample_size` texts and `sample_bytes` bytes."""
-    sample = sample_texts(documents, F.col("lang").cast("string"), sample_size, sample_bytes, seed)
-    return _fit_sample(sample["text"], sample["stratum"].to_numpy(zero_copy_only=False), seed)
+    return _fit_sample(sample_texts(documents, F.col("lang").cast("string"), sample_size, sample_bytes, seed), seed)
 
 
 def _prediction(documents: DataFrame, model: LanguageModel, min_confidence: float) -> Column:

@@ -28,10 +28,10 @@ def without_keys(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     return _join_keys(rows, key, keys, "left_anti")
 
 
-def sample_texts(rows: DataFrame, stratum: Column, max_texts: int, max_bytes: int, seed: int) -> pa.RecordBatch:
+def sample_texts(rows: DataFrame, stratum: Column, max_texts: int, max_bytes: int, seed: int) -> pa.Table:
     """Collect distinct texts to fit a model on: of each stratum at most `max_texts`, and at most `max_bytes` in all.
 
-    The result has the columns stratum and text, in random order. The draw is a hash of the text, so it does not
+    The result has the columns stratum and text, in the order of the draw. That is a hash of the text, so it does not
     depend on partitioning, and a text with a million copies is no likelier than another. A text beyond `max_bytes` is
     not drawn.
     """
@@ -48,6 +48,5 @@ def sample_texts(rows: DataFrame, stratum: Column, max_texts: int, max_bytes: in
     drawn = drawn.where((F.col("draw") < rates[F.col("stratum")]) & F.octet_length("text").between(1, max_bytes))
     so_far = Window.partitionBy("stratum").orderBy("draw")
     fits = (F.row_number().over(so_far) <= max_texts) & (F.sum(F.octet_length("text")).over(so_far) <= max_bytes)
-    sample = drawn.distinct().withColumn("fits", fits).where("fits").toArrow()
-    sample = sample.sort_by([("draw", "ascending"), ("stratum", "ascending")])
-    return pa.record_batch({name: sample[name].combine_chunks() for name in ("stratum", "text")})
+    sample = drawn.distinct().withColumn("fits", fits).where("fits")
+    return sample.orderBy("draw", "stratum").select("stratum", "text").toArrow()

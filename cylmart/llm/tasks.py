@@ -51,8 +51,9 @@ def _sizes(column: pa.Array) -> np.ndarray:
     return (column if pa.types.is_integer(column.type) else pc.binary_length(column)).fill_null(0).to_numpy()
 
 
-def text_portions(texts: pa.Array) -> Iterator[pa.Array]:
-    return (texts[portion] for portion in portions(_sizes(texts), PORTION_BYTES))
+def text_portions(texts: pa.Array | pa.ChunkedArray, limit: int = PORTION_BYTES) -> Iterator[pa.Array]:
+    chunks = texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]
+    return (chunk[portion] for chunk in chunks for portion in portions(_sizes(chunk), limit))
 
 
 def map_partitions(rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Results], schema: str) -> DataFrame:
