@@ -47,7 +47,7 @@ class Forest:
     """
 
     trees: int = 100
-    depth: int = 8
+    depth: int = 7
     thresholds: int = 63
     min_lines_per_leaf: int = 10
 
