@@ -32,20 +32,21 @@ def sample_texts(rows: DataFrame, stratum: Column, max_texts: int, max_bytes: in
     """Collect distinct texts to fit a model on: of each stratum at most `max_texts`, and at most `max_bytes` in all.
 
     The result has the columns stratum and text, in the order of the draw. That is a hash of the text, so it does not
-    depend on partitioning, and a text with a million copies is no likelier than another. A text beyond `max_bytes` is
-    not drawn.
+    depend on partitioning, and a text with a million copies is no likelier than another and crowds out no other. A
+    text that is empty or beyond `max_bytes` is not drawn.
     """
     texts = rows.select(stratum.alias("stratum"), F.col("text").cast("string")).where("stratum IS NOT NULL")
-    sizes = summarize(texts, ["stratum"], size="count(*)").limit(MAX_STRATA + 1).collect()
+    texts = texts.where(F.octet_length("text").between(1, max_bytes))
+    sizes = summarize(texts, ["stratum"], size="approx_count_distinct(text)").limit(MAX_STRATA + 1).collect()
     if len(sizes) > MAX_STRATA:
         raise ValueError(f"There are more than {MAX_STRATA} classes to learn")
-    # Twice as many as needed, since some texts will be copies, null or too long.
+    # Twice as many as needed, since both the number of texts and that of lucky draws are only estimates.
     rates = F.map_from_arrays(
         F.lit([name for name, _ in sizes]).cast("array<string>"),
         F.lit([2 * max_texts / size for _, size in sizes]).cast("array<double>"),
     )
     drawn = texts.withColumn("draw", F.xxhash64(F.lit(seed), "text") / 2.0**64 + 0.5)
-    drawn = drawn.where((F.col("draw") < rates[F.col("stratum")]) & F.octet_length("text").between(1, max_bytes))
+    drawn = drawn.where(F.col("draw") < rates[F.col("stratum")])
     so_far = Window.partitionBy("stratum").orderBy("draw")
     fits = (F.row_number().over(so_far) <= max_texts) & (F.sum(F.octet_length("text")).over(so_far) <= max_bytes)
     sample = drawn.distinct().withColumn("fits", fits).where("fits")

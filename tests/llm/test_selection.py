@@ -29,3 +29,9 @@ def test_a_sample_keeps_its_bounds_in_each_stratum_whatever_the_partitioning(spa
     assert 1500 < len("".join(texts["wordy"])) <= 2000
     assert texts["rare"] == ["rare"]
     assert selection.sample_texts(rows.coalesce(1), F.col("lang"), 20, 2000, seed=1).equals(sample)
+
+
+def test_copies_and_missing_texts_crowd_no_text_out_of_a_sample(spark):
+    texts = [*(prose(number, 4) for number in range(60)), *["copied", None, ""] * 2000]
+    sample = selection.sample_texts(documents(spark, enumerate(texts)), F.lit("all"), 20, 2000, seed=1)
+    assert len(set(sample["text"].to_pylist())) == 20
