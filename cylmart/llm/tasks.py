@@ -56,6 +56,11 @@ def text_portions(texts: pa.Array | pa.ChunkedArray, limit: int = PORTION_BYTES)
     return (chunk[portion] for chunk in chunks for portion in portions(_sizes(chunk), limit))
 
 
+def row_portions(batches: Iterable[pa.RecordBatch], by: str, limit: int = PORTION_BYTES) -> Iterator[pa.RecordBatch]:
+    """Whole rows of at most `limit` bytes, or one longer row. Column `by` holds those bytes or their number."""
+    return (batch[portion] for batch in batches for portion in portions(_sizes(batch[by]), limit))
+
+
 def map_partitions(rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Results], schema: str) -> DataFrame:
     """Apply a step to the batches of each partition."""
     _ship_library(rows.sparkSession)
@@ -79,15 +84,11 @@ def map_portions(
     by: str = "text",
     limit: int = PORTION_BYTES,
 ) -> DataFrame:
-    """Apply a step to portions of whole rows: at most `limit` bytes, or one longer row.
-
-    Column `by` holds either those bytes or their number.
-    """
+    """Apply a step to each of the `row_portions` of the rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Results:
-        for batch in batches:
-            for portion in portions(_sizes(batch[by]), limit):
-                yield from step(batch[portion])
+        for portion in row_portions(batches, by, limit):
+            yield from step(portion)
 
     return map_partitions(rows, run, schema)
 

@@ -11,7 +11,8 @@ VByte. A location holds:
 Parquet is only the container: it lets Spark commit, split and prune the files on any file system.
 
 A null text is empty, and so has just the end id. Each row is written whole, also if it is repeated; rows without doc_id
-come first, and rows that share one are ordered by their bytes. No rows give a location that reads back empty.
+come first, and rows that share one are ordered by a hash of their ids, so that they may span many parts. No rows give a
+location that reads back empty.
 """
 
 import json
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer
 
 from cylmart.llm import stream_vbyte
 from cylmart.llm.arrays import bounds_of, from_binary, to_binary
-from cylmart.llm.tasks import Results, map_partitions, map_portions, texts_of
+from cylmart.llm.tasks import Results, map_partitions, map_portions, row_portions, texts_of
 from cylmart.llm.tokenizing import ENCODING_PORTION_BYTES, shared_encoder
 from cylmart.operators.grouping import summarize
 from cylmart.sources import files
@@ -33,8 +34,7 @@ from cylmart.sources.scratch import materialize, scratch_scope
 
 FORMAT = "ranked-stream-vbyte-1"
 TOKENS_PER_PART = 1 << 25
-_CODED = "doc_id bigint, n_tokens bigint, control binary, data binary"
-_STORED = f"{_CODED}, part int, offset bigint"
+_STORED = "doc_id bigint, n_tokens bigint, control binary, data binary, part int, offset bigint"
 
 
 def _tokenized(documents: DataFrame, tokenizer: str, end_id: int, dtype: np.dtype) -> DataFrame:
@@ -61,22 +61,25 @@ def _frequencies(tokenized: DataFrame, vocabulary_size: int, dtype: np.dtype) ->
     return frequencies
 
 
-def _coded(tokenized: DataFrame, id_of_rank: np.ndarray, dtype: np.dtype) -> DataFrame:
-    rank_of_id = np.argsort(id_of_rank).astype(np.uint32)
+def _in_parts(tokenized: DataFrame, parts: int) -> DataFrame:
+    """One sorted partition for each `part`. Finding their ranges reads the rows once more, so they should be stored."""
+    order = "doc_id", "tie_breaker"
+    ranged = tokenized.withColumn("tie_breaker", F.xxhash64("ids")).repartitionByRange(parts, *order)
+    return ranged.sortWithinPartitions(*order).select("doc_id", "ids", F.spark_partition_id().alias("part"))
 
-    def code(batch: pa.RecordBatch) -> Results:
-        ids, bounds = from_binary(batch["ids"], dtype)
-        yield batch["doc_id"], np.diff(bounds), *stream_vbyte.encode(rank_of_id.take(ids), bounds)
 
-    return map_portions(tokenized, code, _CODED, by="ids")
+def _coded(parts: DataFrame, id_of_rank: np.ndarray, dtype: np.dtype) -> DataFrame:
+    rank_of_id = np.argsort(id_of_rank).astype(np.uint32)
 
+    def code(batches: Iterator[pa.RecordBatch]) -> Results:
+        reached = 0
+        for batch in row_portions(batches, "ids"):
+            ids, bounds = from_binary(batch["ids"], dtype)
+            control, data = stream_vbyte.encode(rank_of_id.take(ids), bounds)
+            yield batch["doc_id"], np.diff(bounds), control, data, batch["part"], reached + bounds[:-1]
+            reached += len(ids)
 
-def _with_offsets(batches: Iterator[pa.RecordBatch]) -> Results:
-    reached = 0
-    for batch in batches:
-        offsets = reached + bounds_of(batch["n_tokens"].to_numpy())
-        reached = offsets[-1]
-        yield *batch.columns, offsets[:-1]
+    return map_partitions(parts, code, _STORED)
 
 
 def _read_parts(spark: SparkSession, location: str) -> DataFrame:
@@ -95,10 +98,7 @@ def write_token_files(
         frequencies = _frequencies(tokenized, vocabulary_size, dtype)
         id_of_rank = np.argsort(-frequencies, kind="stable")
         parts = max(-(-int(frequencies.sum()) // tokens_per_part), 1)
-        coded = _coded(tokenized, id_of_rank, dtype)
-        ordered = coded.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "data", "control")
-        stored = map_partitions(ordered.withColumn("part", F.spark_partition_id()), _with_offsets, _STORED)
-        stored.write.parquet(f"{location}/parts")
+        _coded(_in_parts(tokenized, parts), id_of_rank, dtype).write.parquet(f"{location}/parts")
     sizes = dict(summarize(_read_parts(spark, location), ["part"], tokens="sum(n_tokens)").collect())
     manifest = {
         "format": FORMAT,

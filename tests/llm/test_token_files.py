@@ -56,6 +56,15 @@ def test_files_hold_all_ids_in_order_and_rank_them_by_frequency(spark, tokenizer
     assert by_rank == sorted(by_rank, reverse=True)
 
 
+def test_rows_that_share_an_id_are_spread_over_parts(spark, tokenizer, tmp_path):
+    rows = [(None, prose(seed, 50)) for seed in range(200)]
+    write_token_files(documents(spark, rows), str(tmp_path), tokenizer, end_id=0, tokens_per_part=5000)
+    starts, counts, ids = zip(*rows_of(read_token_files(spark, str(tmp_path)), "start", "n_tokens", "ids"))
+    assert list(starts) == list(accumulate(counts[:-1], initial=0))
+    assert sorted(ids) == sorted(own for *_, own in encoded_in_order(rows, tokenizer, 0))
+    assert max(pq.read_metadata(path).num_rows for path in (tmp_path / "parts").glob("*.parquet")) < 70
+
+
 def test_no_documents_read_back_as_none(spark, tokenizer, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), tokenizer, end_id=0)
     assert read_token_files(spark, str(tmp_path)).count() == 0
