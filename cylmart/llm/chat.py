@@ -83,7 +83,7 @@ def _lookup(key: Column, values: Mapping[str, object], default: object) -> Colum
 
 
 def _in_order(turns: DataFrame) -> DataFrame:
-    """Give each turn its position, the machine's state before it, and whether it is the last.
+    """Give each turn its position, the machine's state before it, and its conversation's number of turns.
 
     A conversation is worked on in blocks of turn numbers, so that a huge one spreads over many tasks. Each block
     is headed by a row that brings in the state and count which the blocks before it leave.
@@ -104,7 +104,7 @@ def _in_order(turns: DataFrame) -> DataFrame:
         "block",
         F.lag("last_role", default=START).over(by_block).alias("role"),
         (F.sum("turns").over(by_block) - F.col("turns")).alias("turns_before"),
-        F.lead("block").over(by_block).isNull().alias("is_last_block"),
+        F.sum("turns").over(by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("all"),
     )
     by_turn = Window.partitionBy("conv_id", "block").orderBy(F.asc_nulls_last("turns_before"), "turn", "role", "text")
     ordered = rows.unionByName(heads, allowMissingColumns=True).select(
@@ -113,13 +113,13 @@ def _in_order(turns: DataFrame) -> DataFrame:
         "text",
         (F.first("turns_before").over(by_turn) + F.row_number().over(by_turn) - 2).alias("position"),
         F.lag("role").over(by_turn).alias("state"),
-        (F.first("is_last_block").over(by_turn) & F.lead("role").over(by_turn).isNull()).alias("is_last"),
+        F.first("all").over(by_turn).alias("n_turns"),
     )
     return ordered.where("text IS NOT NULL")
 
 
 def format_turns(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
-    """One row per turn: conv_id, position from 0, role, fault, and `segments`, an array of (text, loss).
+    """One row per turn: conv_id, position from 0 among `n_turns`, role, fault, and `segments`, an array of (text, loss).
 
     The fault is null, 'unknown_role', 'out_of_order' if the role may not follow the one before, or 'unfinished'
     if the conversation may not end with it. No task needs a whole conversation.
@@ -137,7 +137,7 @@ def format_turns(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     fault = (
         F.when(is_allowed.isNull(), "unknown_role")
         .when(~is_allowed, "out_of_order")
-        .when(F.col("is_last") & ~of_role("may_end", False), "unfinished")
+        .when(F.expr("position = n_turns - 1") & ~of_role("may_end", False), "unfinished")
     )
     before_name, after_name, other_closing = template.other_role
     opening = of_role("opening", F.concat(F.lit(before_name), template.escape(role), F.lit(after_name)))
@@ -146,7 +146,8 @@ def format_turns(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
         segment(template.escape(F.col("text")), of_role("loss", False)),
         segment(of_role("closing", other_closing), of_role("closing_loss", False)),
     )
-    return _in_order(turns).select("conv_id", "position", "role", fault.alias("fault"), segments.alias("segments"))
+    formatted = _in_order(turns).withColumns({"fault": fault, "segments": segments})
+    return formatted.select("conv_id", "position", "n_turns", "role", "fault", "segments")
 
 
 def format_conversations(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
