@@ -23,7 +23,7 @@ from cylmart.llm.cross_polytope import Hashing, first_meetings, unit_vectors
 from cylmart.llm.tasks import Results, map_groups, map_partitions, map_portions
 from cylmart.operators.components import connected_components
 from cylmart.operators.grouping import summarize
-from cylmart.operators.joins import stack
+from cylmart.operators.joins import join_summary, stack
 from cylmart.sources.scratch import materialize
 
 CELL_SIZE = 1024
@@ -63,20 +63,38 @@ def _hashed(distinct: DataFrame, hashing: Hashing, dtype: type) -> DataFrame:
     return materialize(hashed.withColumn("key", F.monotonically_increasing_id()))
 
 
-def _cells(hashed: DataFrame, hashing: Hashing, cell_size: int) -> DataFrame:
-    """(bucket, cell, key, is_host, is_guest): a cell joins a chunk of a bucket's hosts with a chunk of its guests."""
+def _visits(hashed: DataFrame, hashing: Hashing, probes: int) -> DataFrame:
+    """(bucket, key, is_own) for the first `probes` buckets of each vector in each table."""
 
     def list_visits(batch: pa.RecordBatch) -> Results:
         codes = arrays.matrix_from_binary(batch["buckets"], np.int32)
-        table, probe = np.divmod(np.arange(codes.shape[1]), hashing.probes)
-        buckets = codes | table << _TABLE_SHIFT | batch["length"].to_numpy()[:, None] << _LENGTH_SHIFT
+        table, probe = np.divmod(np.arange(hashing.tables * probes), probes)
+        lengths = batch["length"].to_numpy()[:, None]
+        buckets = codes[:, table * hashing.probes + probe] | table << _TABLE_SHIFT | lengths << _LENGTH_SHIFT
         yield buckets.ravel(), np.repeat(batch["key"].to_numpy(), len(probe)), np.tile(probe == 0, len(codes))
 
     sized = hashed.selectExpr("key", "buckets", "bigint(length(vector)) AS length")
-    visits = map_portions(sized, list_visits, "bucket bigint, key bigint, is_own boolean", by="buckets")
+    return map_portions(sized, list_visits, "bucket bigint, key bigint, is_own boolean", by="buckets")
+
+
+def _meetings(hashed: DataFrame, hashing: Hashing) -> DataFrame:
+    """The visits to buckets in which a host meets another vector.
+
+    Most probes find an empty bucket, so only hosts are counted beforehand and the probes are shuffled just once. A
+    bucket's only host is called in by its guests, if it has any.
+    """
+    homes = summarize(_visits(hashed, hashing, 1), ["bucket"], only_host="if(count(*) = 1, min(key), NULL)")
+    visits = _visits(hashed, hashing, hashing.probes).join(homes.hint("rebalance").hint("shuffle_hash"), "bucket")
+    met = materialize(visits.where("only_host IS NULL OR NOT is_own"))
+    called = met.where("only_host IS NOT NULL").selectExpr("bucket", "only_host AS key", "true AS is_own").distinct()
+    return met.drop("only_host").unionByName(called)
+
+
+def _cells(hashed: DataFrame, hashing: Hashing, cell_size: int) -> DataFrame:
+    """(bucket, cell, key, is_host, is_guest): a cell joins a chunk of a bucket's hosts with a chunk of its guests."""
+    visits = _meetings(hashed, hashing)
     census = summarize(visits, ["bucket"], hosts="count_if(is_own)", guests="count(*)")
-    meetings = census.where("hosts > 0 AND guests > 1").hint("rebalance").hint("shuffle_hash")
-    chunked = visits.join(meetings, "bucket").selectExpr(
+    chunked = join_summary(visits, census, "bucket").selectExpr(
         "bucket",
         "key",
         f"ceil(hosts / {cell_size}) AS host_chunks",
