@@ -75,13 +75,15 @@ class Hashing:
         padded = np.zeros((max(AXES, 1 << (units.shape[1] - 1).bit_length()), len(units)), np.float32)
         padded[: units.shape[1]] = units.T
         ranks = np.array(list(product(range(_NEAREST_VERTICES), repeat=self.hashes)))
+        # A choice of ranks comes after all that are nowhere higher, so most can never be among the first few.
+        ranks = ranks[(ranks + 1).prod(axis=1) <= self.probes]
         buckets = np.zeros((len(units), self.tables, self.probes), np.int32)
         for table in range(self.tables):
             vertices, shortfalls = self._nearest_vertices(padded, table)
             costs = sum(shortfalls[part, ranks[:, part]] for part in range(self.hashes))
-            best = ranks[np.argsort(costs.T, axis=1, kind="stable")[:, : self.probes]]
-            for part in range(self.hashes):
-                buckets[:, table] |= np.take_along_axis(vertices[part].T, best[..., part], 1) << (VERTEX_BITS * part)
+            codes = sum(vertices[part, ranks[:, part]] << (VERTEX_BITS * part) for part in range(self.hashes))
+            best = np.argsort(costs.T, axis=1, kind="stable")[:, : self.probes]
+            buckets[:, table] = np.take_along_axis(codes.T, best, 1)
         return buckets
 
 
