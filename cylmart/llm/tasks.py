@@ -21,6 +21,9 @@ from cylmart.sources.scratch import new_location
 
 # Arrays with an entry for each word or byte of this much text still fit a processor's cache.
 PORTION_BYTES = 1 << 19
+# A batch on its way to Python exists several times over, all outside the executor's heap. Spark's default is 64 MB.
+BATCH_BYTES = 5 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a step yields: any number of results, each a sequence of columns in the order of the step's schema.
 Results = Iterable[Iterable[np.ndarray | pa.Array | list]]
@@ -47,6 +50,19 @@ def _ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(location)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Make a session ready for Python tasks. It gets small batches, unless their size was chosen for it."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _release_memory() -> None:
+    """Hand what Arrow and the C allocator have freed back to the system, since the worker outlives its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _sizes(column: pa.Array) -> np.ndarray:
     return (column if pa.types.is_integer(column.type) else pc.binary_length(column)).fill_null(0).to_numpy()
 
@@ -63,7 +79,7 @@ def row_portions(batches: Iterable[pa.RecordBatch], by: str, limit: int = PORTIO
 
 def map_partitions(rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Results], schema: str) -> DataFrame:
     """Apply a step to the batches of each partition."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -72,7 +88,7 @@ def map_partitions(rows: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], R
             result = pa.record_batch(list(columns), schema=fields)
             if result.num_rows:
                 yield result
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(run, struct)
 
@@ -128,10 +144,12 @@ def text_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str
 ) -> Callable[[Column | str], Column]:
     """A column function that applies `compute` to portions of whole texts."""
-    _ship_library(spark)
+    _prepare(spark)
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(portion) for portion in text_portions(texts)])
+        results = pa.concat_arrays([compute(portion) for portion in text_portions(texts)])
+        _release_memory()
+        return results
 
     # Otherwise the optimizer would compute it once for a filter and once more for the result.
     return F.arrow_udf(run, result_type).asNondeterministic()
