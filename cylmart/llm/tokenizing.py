@@ -6,21 +6,26 @@ is that of encoding each text whole.
 """
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from cylmart.llm.arrays import bounds_of, from_binary, portions, ranges, row_sums, to_binary
+from cylmart.llm.arrays import bounds_of, from_binary, portions, ranges, row_sums, scramble, to_binary
 
-# The remembered words are hashed again for each portion, so a portion should hold at least as many.
-ENCODING_PORTION_BYTES = 6 << 20
-REMEMBERED_WORDS = 600_000
+# Each distinct word of a portion is looked up once, so longer portions than usual pay.
+ENCODING_PORTION_BYTES = 2 << 20
+REMEMBERED_WORDS = 1 << 20
 # In a script without spaces a "word" is a whole paragraph, which will not come again.
-LONGEST_REMEMBERED_BYTES = 32
+LONGEST_REMEMBERED_BYTES = 23
+MOST_REMEMBERED_TOKENS = 12
+# A word outlasts about this many rivals without being used again.
+_MOST_CREDIT = 15
 _BYTES_PER_CALL = 1 << 11
 # Sets of characters before which a text might be cut into words, from the most useful to none at all.
 _CUTS = (b" \n.,", b" \n", b" ", b"")
@@ -82,6 +87,71 @@ def _cut_into_words(texts: pa.Array, cuts: bytes) -> tuple[pa.Array, np.ndarray]
     return to_binary(content, word_bounds), np.searchsorted(word_bounds, text_bounds)
 
 
+def _word_keys(words: pa.Array) -> np.ndarray:
+    """A row of 64-bit numbers for each word: its bytes, zeros, and its length, or the width if it is too long."""
+    content, bounds = from_binary(words)
+    width = LONGEST_REMEMBERED_BYTES + 1
+    lengths = np.minimum(np.diff(bounds), width)
+    keys = sliding_window_view(np.pad(content, (0, width)), width)[bounds[:-1]]
+    keys *= np.tri(width + 1, width, -1, np.uint8).take(lengths, axis=0)
+    keys[:, -1] = lengths
+    return keys.view(np.uint64)
+
+
+class WordMemory:
+    """The tokens of much used short words, in a hash table of fixed size that compares the words themselves.
+
+    A word may lie in either of two slots. Each use earns it credit, and each rival for those slots takes some away,
+    so the table follows a change of language or topic.
+    """
+
+    def __init__(self, capacity: int, columns: int, largest_value: int):
+        slots = max(capacity // 2, 1) * 2
+        self._keys = np.zeros((slots, LONGEST_REMEMBERED_BYTES + 1), np.uint8).view(np.uint64)
+        self._table = np.zeros((slots * MOST_REMEMBERED_TOKENS, columns), np.min_scalar_type(largest_value))
+        self._counts, self._credit = np.zeros(slots, np.uint8), np.zeros(slots, np.uint8)
+
+    def words(self) -> list[bytes]:
+        return sorted(key[: key[-1]].tobytes() for key in self._keys[self._credit > 0].view(np.uint8))
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each word is here, and its slot or else the one that it competes for."""
+        hashes = reduce(lambda so_far, part: scramble(so_far + part), keys.T, np.uint64(0))
+        first = (hashes % len(self._keys)).view(np.int64)
+        in_first, in_second = ((self._keys.take(slots, axis=0) == keys).all(axis=1) for slots in (first, first ^ 1))
+        takes_second = in_second | ~in_first & (self._credit[first ^ 1] < self._credit[first])
+        return in_first | in_second, first ^ takes_second
+
+    def _offer(self, keys: np.ndarray, slots: np.ndarray, uses: np.ndarray, tokens: Tokens) -> None:
+        is_short = (keys.view(np.uint8)[:, -1] <= LONGEST_REMEMBERED_BYTES) & (tokens.counts <= MOST_REMEMBERED_TOKENS)
+        slots, rivals = np.unique(slots[is_short], return_index=True)
+        rivals = np.flatnonzero(is_short)[rivals]
+        self._credit[slots ^ 1] -= self._credit[slots ^ 1] > 1
+        credit_left = self._credit[slots] - uses[rivals]
+        self._credit[slots] = np.where(credit_left > 0, credit_left, np.minimum(uses[rivals], _MOST_CREDIT))
+        slots, winners = slots[credit_left <= 0], rivals[credit_left <= 0]
+        won = tokens.take(winners)
+        self._keys[slots], self._counts[slots] = keys[winners], won.counts
+        self._table[ranges(slots * MOST_REMEMBERED_TOKENS, won.counts)] = won.table
+
+    def tokens(self, words: pa.Array, encode: Callable[[pa.Array], Tokens]) -> Tokens:
+        """The tokens of each word, none of which may be empty. `encode` is asked once for each that is not here."""
+        numbered = words.dictionary_encode()
+        numbers, keys = numbered.indices.to_numpy(), _word_keys(numbered.dictionary)
+        uses, (is_known, slots) = np.bincount(numbers), self._find(keys)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        held, counts = slots[known], self._counts[slots[known]]
+        self._credit[held] = np.minimum(self._credit[held] + uses[known], _MOST_CREDIT)
+        recalled = self._table.take(ranges(held * MOST_REMEMBERED_TOKENS, counts), axis=0).astype(np.int32)
+        lexicon = [Tokens(recalled, bounds_of(counts))]
+        if len(new):
+            lexicon.append(encode(numbered.dictionary.take(new)))
+            self._offer(keys[new], slots[new], uses[new], lexicon[-1])
+        places = np.empty(len(keys), np.int64)
+        places[np.concatenate([known, new])] = np.arange(len(keys))
+        return _joined(lexicon).take(places[numbers])
+
+
 class Encoder:
     """A tokenizer that adds no special tokens, and never truncates or pads."""
 
@@ -94,10 +164,8 @@ class Encoder:
         self._tokenizer.post_processor = None
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self.cuts = next(cuts for cuts in _CUTS if not cuts or self._may_cut_before(cuts))
-        self._with_spans, self._capacity = with_spans, remembered_words if self.cuts else 0
-        self._words = pa.array([], pa.binary())
-        self._tokens = Tokens(np.empty((0, 3 if with_spans else 1), np.int32), bounds_of([]))
-        self._uses = np.empty(0, np.float32)
+        self._with_spans = with_spans
+        self.memory = WordMemory(remembered_words, 3 if with_spans else 1, max(self._tokenizer.get_vocab().values()))
 
     def _may_cut_before(self, cuts: bytes) -> bool:
         """Whether the tokenizer itself splits at all such cuts, judged by texts of letters, digits, marks and space."""
@@ -125,25 +193,14 @@ class Encoder:
             table = np.hstack([table, np.fromiter(spans, np.int32).reshape(-1, 2)])
         return Tokens(table, bounds_of(list(map(len, ids))))
 
-    def _remember(self, words: pa.Array, tokens: Tokens, used: np.ndarray) -> None:
-        """Keep the most used short words. Old uses fade, so the memory follows a change of language or topic."""
-        uses = np.bincount(used, minlength=len(words)).astype(np.float32)
-        uses[: len(self._uses)] += 0.95 * self._uses
-        kept = np.flatnonzero(np.diff(from_binary(words)[1]) <= LONGEST_REMEMBERED_BYTES)
-        if len(kept) > self._capacity:
-            kept = np.delete(kept, np.argpartition(-uses[kept], self._capacity)[self._capacity :])
-        self._words, self._tokens, self._uses = words.take(kept), tokens.take(kept), uses[kept]
+    def _encode_new(self, words: pa.Array) -> Tokens:
+        calls = portions(np.diff(from_binary(words)[1]), _BYTES_PER_CALL)
+        return _joined([self._encode_each(words[call]) for call in calls])
 
     def encode(self, texts: pa.Array) -> Tokens:
         """The tokens of each text. Null has none."""
         words, text_bounds = _cut_into_words(texts, self.cuts)
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        numbers, new = numbered.indices.to_numpy()[known:], numbered.dictionary[known:]
-        calls = portions(np.diff(from_binary(new)[1]), _BYTES_PER_CALL)
-        lexicon = _joined([self._tokens, *(self._encode_each(new[call]) for call in calls)])
-        tokens = lexicon.take(numbers)
-        self._remember(numbered.dictionary, lexicon, numbers)
+        tokens = self.memory.tokens(words, self._encode_new)
         if self._with_spans:
             places = bounds_of(character_counts(words))
             within_text = places[:-1] - np.repeat(places[text_bounds[:-1]], np.diff(text_bounds))

@@ -76,7 +76,25 @@ def test_encoding_by_remembered_words_equals_encoding_whole_texts(name, with_spa
 def test_text_without_spaces_does_not_fill_the_memory(tokenizer):
     encoder = Encoder(tokenizer)
     encoder.encode(pa.array([f"{'中' * 500}{number} end" for number in range(50)]))
-    assert encoder._words.to_pylist() == [b" end"]
+    assert encoder.memory.words() == [b" end"]
+
+
+def test_words_that_differ_only_in_length_or_far_from_their_start_are_told_apart(tokenizer):
+    texts = [f"{'a' * length}{end}" for length in range(19, 27) for end in ("", "b", "\0", "\0\0")]
+    encoder, whole = Encoder(tokenizer), Tokenizer.from_file(tokenizer).encode_batch(texts, add_special_tokens=False)
+    for _ in range(2):
+        tokens = encoder.encode(pa.array(texts))
+        assert split_rows(tokens.ids.tolist(), tokens.bounds) == [each.ids for each in whole]
+
+
+def test_a_much_used_word_outlasts_rare_ones_but_not_a_change_of_topic(tokenizer):
+    encoder = Encoder(tokenizer, remembered_words=2)
+    for number in range(20):
+        encoder.encode(pa.array([f" gas gas gas rare{number}"]))
+    assert b" gas" in encoder.memory.words()
+    for text in [" tea tea", " milk milk"] * 20:
+        encoder.encode(pa.array([text]))
+    assert encoder.memory.words() == [b" milk", b" tea"]
 
 
 def test_a_tokenizer_that_merges_across_words_is_given_whole_texts(tokenizer, tmp_path):
