@@ -22,7 +22,7 @@ from cylmart.sources.scratch import new_location
 # Arrays with an entry for each word or byte of this much text still fit a processor's cache.
 PORTION_BYTES = 1 << 19
 # A batch on its way to Python exists several times over, all outside the executor's heap. Spark's default is 64 MB.
-BATCH_BYTES = 5 << 20
+BATCH_BYTES = 1 << 20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # What a step yields: any number of results, each a sequence of columns in the order of the step's schema.
@@ -126,16 +126,23 @@ def map_groups(
         changes = np.any([np.diff(batch[key].to_numpy()) != 0 for key in keys], axis=0)
         return np.concatenate([[0], np.flatnonzero(changes) + 1, [batch.num_rows]])
 
+    def last_key(batch: pa.RecordBatch) -> list[pa.Scalar]:
+        return [batch[key][-1] for key in keys]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Results:
-        unfinished = None
+        unfinished = []
         for batch in batches:
-            batch = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+            if unfinished and last_key(batch) == last_key(unfinished[0]):
+                unfinished.append(batch)
+                continue
+            batch = pa.concat_batches([*unfinished, batch])
             finished = group_bounds(batch)[:-1]
-            unfinished = batch[finished[-1] :]
+            unfinished = [batch[finished[-1] :]]
             if finished[-1]:
                 yield from step(batch[: finished[-1]], finished)
-        if unfinished is not None:
-            yield from step(unfinished, group_bounds(unfinished))
+        if unfinished:
+            batch = pa.concat_batches(unfinished)
+            yield from step(batch, group_bounds(batch))
 
     return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys, *order_by), run, schema)
 

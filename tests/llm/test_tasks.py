@@ -1,4 +1,4 @@
-from cylmart.llm.tasks import BATCH_BYTES, map_partitions
+from cylmart.llm.tasks import BATCH_BYTES, map_groups, map_partitions
 
 TEXT_BYTES = 100_000
 
@@ -11,3 +11,14 @@ def test_long_texts_reach_python_whole_in_batches_of_bounded_size(spark):
     sizes, characters = zip(*map_partitions(texts, measure, "size bigint, characters bigint").collect())
     assert max(sizes) < BATCH_BYTES + 2 * TEXT_BYTES
     assert sum(characters) == 200 * TEXT_BYTES
+
+
+def test_groups_reach_a_step_whole_however_many_batches_they_span(spark, configure):
+    def list_groups(batch, bounds):
+        ids = batch["id"].to_pylist()
+        yield [[ids[start:stop] for start, stop in zip(bounds, bounds[1:])]]
+
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    rows = spark.range(100).selectExpr("id", "floor(sqrt(id)) AS root")
+    groups = map_groups(rows, ["root"], list_groups, "ids array<bigint>", ["id"]).collect()
+    assert sorted(group.ids for group in groups) == [list(range(root**2, (root + 1) ** 2)) for root in range(10)]
