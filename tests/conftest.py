@@ -8,6 +8,7 @@ from cylmart.session import build_session
 from cylmart.sources.store import Store
 from tests.builders import SMALL_BUSINESS, write_tables
 from tests.odd_business import odd_business
+from tests.traffic import busy_business
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -71,6 +72,11 @@ def small_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("small"), SMALL_BUSINESS)
 
 
+@pytest.fixture(scope="session")
+def busy_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("busy"), busy_business())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
