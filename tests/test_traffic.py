@@ -6,9 +6,14 @@ from cylmart.exports.gold import GoldZone
 from cylmart.exports.restatement import restate_exports
 from cylmart.exports.work import WorkZone
 from cylmart.functions.dates import Month
-from cylmart.schemas import AREAS, BRANCHES, PRODUCTS
-from cylmart.sources.store import open_tables
-from tests.traffic import LINE_COUNT, shuffled_rows
+from cylmart.orders.changes import changed_days, note_changed_orders, note_changes, position_of
+from cylmart.orders.job import load_order_database
+from cylmart.schemas import AREAS, BRANCHES, ORDERS, PRODUCTS
+from cylmart.sources.store import Store, open_tables
+from cylmart.warehouse.job import load_changes, load_warehouse
+from tests.builders import delivery_file, landed
+from tests.comparison import rows_of
+from tests.traffic import LINE_COUNT, LINES_PER_ORDER, shuffled_rows
 
 RUN_DATE, AUGUST = date(2024, 9, 19), Month(2024, 8)
 
@@ -19,3 +24,28 @@ def test_a_restatement_joins_the_extract_once_for_comparing_and_publishing(spark
     moved = shuffled_rows(spark, lambda: restate_exports(database, database, GoldZone(spark), work, RUN_DATE))
     assert work.read("customer_order", AUGUST).count() == LINE_COUNT / 4
     assert LINE_COUNT < moved < 4.5 * LINE_COUNT
+
+
+def reports_on_every_month(spark):
+    return landed(spark, *(delivery_file(f"report {number}", LogisticsID=str(number)) for number in range(4)))
+
+
+def test_one_late_report_in_every_month_does_not_recompute_all_history(spark, busy_dir):
+    database, warehouse, appended = Store(spark, seed=busy_dir), Store(spark), {}
+    load_warehouse(database.read(), warehouse, RUN_DATE)
+    load_order_database(reports_on_every_month(spark), database, RUN_DATE)
+    moved = shuffled_rows(spark, lambda: appended.update(load_changes(database.read(), warehouse, RUN_DATE)))
+    assert (appended["sales"].count(), appended["logistics"].count()) == (0, 4 * LINES_PER_ORDER)
+    assert moved < LINE_COUNT / 2
+
+
+def test_a_change_that_names_only_its_month_is_not_narrowed_to_days(spark, database):
+    start = position_of(database.read())
+    with database.transaction() as transaction:
+        note_changes(transaction, [AUGUST])
+        note_changed_orders(transaction, transaction[ORDERS])
+    later = position_of(database.read())
+    with database.transaction() as transaction:
+        note_changed_orders(transaction, transaction[ORDERS])
+    assert changed_days(database.read(), start) is None
+    assert rows_of(changed_days(database.read(), later)) == [("2024-08-05", 7)]
