@@ -1,5 +1,6 @@
 """How often the jobs send the rows of the large tables through a shuffle."""
 
+import re
 from datetime import date
 
 from cylmart.exports.gold import GoldZone
@@ -8,11 +9,14 @@ from cylmart.exports.work import WorkZone
 from cylmart.functions.dates import Month
 from cylmart.orders.changes import changed_days, note_changed_orders, note_changes, position_of
 from cylmart.orders.job import load_order_database
-from cylmart.schemas import AREAS, BRANCHES, ORDERS, PRODUCTS
+from cylmart.schemas import AREAS, BRANCHES, LOGISTICS_FACT, ORDER_LINES, ORDERS, PRODUCTS, SALES_FACT
 from cylmart.sources.store import Store, open_tables
+from cylmart.warehouse import facts
+from cylmart.warehouse.facts import order_facts
 from cylmart.warehouse.job import load_changes, load_warehouse
-from tests.builders import delivery_file, landed
+from tests.builders import delivery_file, frame, landed
 from tests.comparison import rows_of
+from tests.test_scale import LIKE_A_CLUSTER, plan_of
 from tests.traffic import LINE_COUNT, LINES_PER_ORDER, shuffled_rows
 
 RUN_DATE, AUGUST = date(2024, 9, 19), Month(2024, 8)
@@ -49,3 +53,26 @@ def test_a_change_that_names_only_its_month_is_not_narrowed_to_days(spark, datab
         note_changed_orders(transaction, transaction[ORDERS])
     assert changed_days(database.read(), start) is None
     assert rows_of(changed_days(database.read(), later)) == [("2024-08-05", 7)]
+
+
+def test_a_full_load_compares_the_facts_in_the_shuffle_that_groups_them(spark, busy_dir):
+    database, warehouse = open_tables(spark, busy_dir), Store(spark)
+    load_warehouse(database, warehouse, RUN_DATE)
+    assert shuffled_rows(spark, lambda: load_warehouse(database, warehouse, RUN_DATE)) < 5.5 * LINE_COUNT
+    assert warehouse.read()[SALES_FACT].count() == LINE_COUNT
+
+
+def test_stored_copies_are_not_added_up_and_hide_no_row_of_the_other_fact(spark, small_dir):
+    lines = frame(spark, ORDER_LINES, [(10, "A1", None), (10, "A1", None), (10, "B2", None)])
+    half, whole = [("20240805", 7, 1, 1, 1, product, 1, 1, None) for product in (1, 2)]
+    stored = frame(spark, SALES_FACT, [half, half, whole, whole])
+    new = order_facts(open_tables(spark, small_dir).with_rows({ORDER_LINES: lines}), [stored])
+    assert rows_of(new[SALES_FACT], "productid", "quantity", "revenue") == [(1, 2, None)]
+    assert rows_of(new[LOGISTICS_FACT], "productid", "deliveryquantity") == [(1, 2), (2, 1)]
+
+
+def test_lines_and_orders_are_not_sorted_to_meet_cylinders_and_deliveries(spark, busy_dir, configure, monkeypatch):
+    configure(LIKE_A_CLUSTER)
+    monkeypatch.setattr(facts, "materialize", lambda rows, *_: rows)
+    plan = plan_of(order_facts(open_tables(spark, busy_dir))[LOGISTICS_FACT])
+    assert sorted(re.findall(r"ShuffledHashJoin \[([a-z]+)", plan)) == ["logisticsid", "serialno"]
