@@ -21,14 +21,17 @@ _DATE_ID = f"{date_id('orderdate')} AS dateid"
 
 
 def with_only(database: Tables, orders: DataFrame) -> Tables:
-    """The database with only these orders.
+    """The database with only these orders, and with few lines and logistics rows besides theirs.
 
     Lines carry no date, but ids are given out as orders arrive, so the lines of orders from one period lie
     in a narrow range of ids. Looking that range up lets the scan skip the rest of the largest table instead
     of shuffling it. Where ids do not follow dates, the other orders' lines in that range are sifted out.
     """
     lines = sift(in_range_of(database[ORDER_LINES], orders, "orderid"), orders, "orderid")
-    return database.with_rows({ORDERS: orders, ORDER_LINES: lines})
+    narrowed = {ORDERS: orders, ORDER_LINES: lines}
+    if LOGISTICS in database:
+        narrowed[LOGISTICS] = sift(database[LOGISTICS], orders, "logisticsid")
+    return database.with_rows(narrowed)
 
 
 def on_days(rows: DataFrame, days: DataFrame) -> DataFrame:

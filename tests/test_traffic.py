@@ -3,21 +3,23 @@
 import re
 from datetime import date
 
-from cylmart.exports.gold import GoldZone
+from cylmart.exports.gold import GoldZone, export_gold
 from cylmart.exports.restatement import restate_exports
 from cylmart.exports.work import WorkZone
 from cylmart.functions.dates import Month
 from cylmart.orders.changes import changed_days, note_changed_orders, note_changes, position_of
 from cylmart.orders.job import load_order_database
-from cylmart.schemas import AREAS, BRANCHES, LOGISTICS_FACT, ORDER_LINES, ORDERS, PRODUCTS, SALES_FACT
+from cylmart.orders.views import ordered_in
+from cylmart.schemas import AREAS, BRANCHES, LOGISTICS, LOGISTICS_FACT, ORDER_LINES, ORDERS, PRODUCTS, SALES_FACT
 from cylmart.sources.store import Store, open_tables
 from cylmart.warehouse import facts
+from cylmart.warehouse.derived import DerivedWarehouse
 from cylmart.warehouse.facts import order_facts
 from cylmart.warehouse.job import load_changes, load_warehouse
 from tests.builders import delivery_file, frame, landed
 from tests.comparison import rows_of
 from tests.test_scale import LIKE_A_CLUSTER, plan_of
-from tests.traffic import LINE_COUNT, LINES_PER_ORDER, shuffled_rows
+from tests.traffic import LINE_COUNT, LINES_PER_ORDER, ORDER_COUNT, shuffled_rows
 
 RUN_DATE, AUGUST = date(2024, 9, 19), Month(2024, 8)
 
@@ -76,3 +78,11 @@ def test_lines_and_orders_are_not_sorted_to_meet_cylinders_and_deliveries(spark,
     monkeypatch.setattr(facts, "materialize", lambda rows, *_: rows)
     plan = plan_of(order_facts(open_tables(spark, busy_dir))[LOGISTICS_FACT])
     assert sorted(re.findall(r"ShuffledHashJoin \[([a-z]+)", plan)) == ["logisticsid", "serialno"]
+
+
+def test_a_monthly_export_shuffles_no_other_months_rows_although_ids_do_not_follow_dates(spark, busy_dir):
+    database, gold = open_tables(spark, busy_dir), GoldZone(spark)
+    moved = shuffled_rows(spark, lambda: export_gold(DerivedWarehouse(database, RUN_DATE), gold, RUN_DATE))
+    assert [gold.read(name, AUGUST).count() for name in ("sales", "logistics")] == [LINE_COUNT / 4] * 2
+    assert moved < 2 * LINE_COUNT
+    assert ordered_in(database, [AUGUST])[LOGISTICS].count() == ORDER_COUNT / 4
