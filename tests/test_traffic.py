@@ -7,6 +7,8 @@ from cylmart.exports.gold import GoldZone, export_gold
 from cylmart.exports.restatement import restate_exports
 from cylmart.exports.work import WorkZone
 from cylmart.functions.dates import Month
+from cylmart.operators import joins
+from cylmart.operators.joins import sift
 from cylmart.orders.changes import changed_days, note_changed_orders, note_changes, position_of
 from cylmart.orders.job import load_order_database
 from cylmart.orders.views import ordered_in
@@ -86,3 +88,12 @@ def test_a_monthly_export_shuffles_no_other_months_rows_although_ids_do_not_foll
     assert [gold.read(name, AUGUST).count() for name in ("sales", "logistics")] == [LINE_COUNT / 4] * 2
     assert moved < 2 * LINE_COUNT
     assert ordered_in(database, [AUGUST])[LOGISTICS].count() == ORDER_COUNT / 4
+
+
+def test_a_sieve_loses_no_wanted_row_however_crowded_it_is(spark, monkeypatch):
+    ids = [-(2**63), -65, -1, 0, 63, 64, 1000, 2**63 - 1]
+    wanted = frame(spark, "id bigint", [(number,) for number in (*ids, *ids, None)])
+    rows = wanted.union(spark.range(2000, 3000))
+    assert sorted(number for (number,) in sift(rows, wanted, "id").collect()) == sorted(2 * ids)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 3)
+    assert sorted(number for (number,) in sift(rows, wanted, "id").collect() if number in ids) == sorted(2 * ids)
