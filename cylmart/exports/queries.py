@@ -57,11 +57,12 @@ def work_read_month(
 ) -> DataFrame:
     """Publish an extract for all its months, then read the one asked for by table, month name and year."""
     database, work, requested = open_tables(spark, data_dir), WorkZone(spark, output), Month.named(month, year)
-    if work.table(table) == ORDER_EXTRACT:
-        rows, months = order_extract(database), ORDERS.months_in(database[ORDERS])
+    is_orders = work.table(table) == ORDER_EXTRACT
+    if is_orders:
+        rows, months = order_extract(database, by_day=True), ORDERS.months_in(database[ORDERS])
     else:
         rows, months = delivery_extract(database), DELIVERY_EXTRACT.months_in(database[LOGISTICS])
-    work.publish({table: rows}, sorted({*months, requested}))
+    work.publish({table: rows}, sorted({*months, requested}), gathered=is_orders)
     return work.serve(table, month, year)
 
 

@@ -2,8 +2,10 @@
 
 import re
 from datetime import date
+from unittest.mock import Mock
 
 from cylmart.exports.gold import GoldZone, export_gold
+from cylmart.exports.queries import work_read_month
 from cylmart.exports.restatement import restate_exports
 from cylmart.exports.work import WorkZone
 from cylmart.functions.dates import Month
@@ -13,7 +15,7 @@ from cylmart.orders.changes import changed_days, note_changed_orders, note_chang
 from cylmart.orders.job import load_order_database
 from cylmart.orders.views import ordered_in
 from cylmart.schemas import AREAS, BRANCHES, LOGISTICS, LOGISTICS_FACT, ORDER_LINES, ORDERS, PRODUCTS, SALES_FACT
-from cylmart.sources.store import Store, open_tables
+from cylmart.sources.store import Store, Transaction, open_tables
 from cylmart.warehouse import facts
 from cylmart.warehouse.derived import DerivedWarehouse
 from cylmart.warehouse.facts import order_facts
@@ -97,3 +99,11 @@ def test_a_sieve_loses_no_wanted_row_however_crowded_it_is(spark, monkeypatch):
     assert sorted(number for (number,) in sift(rows, wanted, "id").collect()) == sorted(2 * ids)
     monkeypatch.setattr(joins, "SIEVE_WORDS", 3)
     assert sorted(number for (number,) in sift(rows, wanted, "id").collect() if number in ids) == sorted(2 * ids)
+
+
+def test_the_extract_of_all_months_is_not_shuffled_again_with_its_texts(spark, busy_dir, monkeypatch):
+    saving = Mock(wraps=Transaction._save)
+    monkeypatch.setattr(Transaction, "_save", saving)
+    assert work_read_month(spark, busy_dir, month="august", year=2024).count() == LINE_COUNT / 4
+    plan = plan_of(saving.call_args_list[0].args[1])
+    assert plan.index("Join [productid") < plan.index("Exchange hashpartitioning")
