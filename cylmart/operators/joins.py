@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cylmart.operators.grouping import summarize
+from cylmart.sources.scratch import materialize
 
 # A key that is known to be hot is shared among up to this many tasks.
 SALTS = 1024
@@ -81,6 +82,22 @@ def sift(rows: DataFrame, wanted: DataFrame, number: str) -> DataFrame:
     return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND (_bits & {bit}) <> 0"), "left_semi")
 
 
+def join_flag(rows: DataFrame, other: DataFrame, id_column: str, flag: str) -> DataFrame:
+    """The rows whose id occurs in `other`, each with whether the column `flag` is true for any of its matches.
+
+    Each block of 64 consecutive ids becomes one row of two bitmaps, which loses nothing. If the blocks are few enough
+    to broadcast and the session allows broadcasts, `rows` are not shuffled.
+    """
+    key, bit = f"{id_column}_block", _bit_of(id_column)
+    block = f"shiftright({id_column}, 6) AS {key}"
+    blocks = materialize(summarize(other, [block], _known=f"bit_or({bit})", _flagged=f"bit_or(if({flag}, {bit}, 0L))"))
+    may_broadcast = not rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if may_broadcast and blocks.count() <= MAX_BROADCAST_IDS:
+        blocks = F.broadcast(blocks)
+    known = rows.selectExpr("*", block).join(blocks, key).where(f"(_known & {bit}) <> 0")
+    return known.selectExpr(*rows.columns, f"(_flagged & {bit}) <> 0 AS {flag}")
+
+
 def narrowed_to(rows: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
     """Drop rows whose id a stored table lacks, as far as no shuffle is needed: all if it is short, else by range."""
     if stored.count() > MAX_BROADCAST_IDS:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from cylmart.functions.dates import date_literal
 from cylmart.landing.forms import ARRIVAL, accepted
 from cylmart.operators.grouping import last_per_key, summarize
-from cylmart.operators.joins import in_range_of
+from cylmart.operators.joins import in_range_of, join_flag, sift
 from cylmart.orders.changes import note_changed_orders
 from cylmart.orders.lookups import resolve_reports
 from cylmart.schemas import CYLINDERS, DELIVERY_REPORTS, LOGISTICS, ORDER_LINES, ORDERS
@@ -56,13 +56,14 @@ def changed_logistics(logistics: DataFrame, reports: DataFrame) -> DataFrame:
 
 def orders_of(tables: Tables, logistics: DataFrame) -> DataFrame:
     """The orders that use these logistics rows, each with its row's columns. Files of other ids are skipped."""
-    orders = in_range_of(tables[ORDERS], logistics, "logisticsid")
+    orders = sift(in_range_of(tables[ORDERS], logistics, "logisticsid"), logistics, "logisticsid")
     return orders.select("orderid", "orderdate", "customerid", "logisticsid").join(logistics, "logisticsid")
 
 
 def apply_reports(transaction: Transaction, ids: DataFrame) -> None:
     """Bring the logistics rows with these ids in line with their latest report, also one older than the row."""
-    changed = materialize(changed_logistics(transaction.around(LOGISTICS, ids), _recorded_reports(transaction, ids)))
+    logistics = sift(transaction.around(LOGISTICS, ids), ids, "logisticsid")
+    changed = materialize(changed_logistics(logistics, _recorded_reports(transaction, ids)))
     in_parallel(
         transaction.spark,
         lambda: transaction.upsert(LOGISTICS, changed),
@@ -100,7 +101,9 @@ def cylinder_statuses(tables: Tables) -> DataFrame:
     One delivery that was never picked up makes it unavailable, however old. If all were picked up it is
     available. A cylinder that was never delivered keeps its stored status.
     """
-    history = summarize(delivered_lines(tables), ["serialno"], isout="max(pickupdate IS NULL)")
+    delivered = tables[LOGISTICS].where("deliverydate IS NOT NULL").selectExpr("*", "pickupdate IS NULL AS isout")
+    orders = join_flag(tables[ORDERS], delivered, "logisticsid", "isout")
+    history = summarize(join_flag(tables[ORDER_LINES], orders, "orderid", "isout"), ["serialno"], isout="max(isout)")
     return with_status(tables[CYLINDERS].join(history, "serialno", "left"), "isout").drop("isout")
 
 

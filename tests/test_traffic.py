@@ -4,17 +4,29 @@ import re
 from datetime import date
 from unittest.mock import Mock
 
+import pytest
+
 from cylmart.exports.gold import GoldZone, export_gold
 from cylmart.exports.queries import work_read_month
 from cylmart.exports.restatement import restate_exports
 from cylmart.exports.work import WorkZone
 from cylmart.functions.dates import Month
 from cylmart.operators import joins
-from cylmart.operators.joins import sift
+from cylmart.operators.joins import join_flag, sift
 from cylmart.orders.changes import changed_days, note_changed_orders, note_changes, position_of
 from cylmart.orders.job import load_order_database
 from cylmart.orders.views import ordered_in
-from cylmart.schemas import AREAS, BRANCHES, LOGISTICS, LOGISTICS_FACT, ORDER_LINES, ORDERS, PRODUCTS, SALES_FACT
+from cylmart.schemas import (
+    AREAS,
+    BRANCHES,
+    CYLINDERS,
+    LOGISTICS,
+    LOGISTICS_FACT,
+    ORDER_LINES,
+    ORDERS,
+    PRODUCTS,
+    SALES_FACT,
+)
 from cylmart.sources.store import Store, Transaction, open_tables
 from cylmart.warehouse import facts
 from cylmart.warehouse.derived import DerivedWarehouse
@@ -107,3 +119,19 @@ def test_the_extract_of_all_months_is_not_shuffled_again_with_its_texts(spark, b
     assert work_read_month(spark, busy_dir, month="august", year=2024).count() == LINE_COUNT / 4
     plan = plan_of(saving.call_args_list[0].args[1])
     assert plan.index("Join [productid") < plan.index("Exchange hashpartitioning")
+
+
+def test_a_daily_load_does_not_shuffle_the_stored_lines_by_order(spark, busy_dir):
+    database = Store(spark, seed=busy_dir)
+    moved = shuffled_rows(spark, lambda: load_order_database(reports_on_every_month(spark), database, RUN_DATE))
+    assert database.read()[CYLINDERS].where("cylinderstatus IS NULL").isEmpty()
+    assert moved < LINE_COUNT / 4
+
+
+@pytest.mark.parametrize("most_blocks", [0, 100])
+def test_flags_are_joined_exactly_with_and_without_a_broadcast(spark, monkeypatch, most_blocks):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", most_blocks)
+    flags = [(-1, True), (0, False), (0, True), (63, False), (64, None), (2**63 - 1, True), (None, True)]
+    rows = frame(spark, "id bigint", [(number,) for number in (-65, -1, 0, 0, 1, 63, 64, 127, 2**63 - 1, None)])
+    joined = join_flag(rows, frame(spark, "id bigint, isout boolean", flags), "id", "isout")
+    assert sorted(joined.collect()) == [(-1, True), (0, True), (0, True), (63, False), (64, False), (2**63 - 1, True)]
