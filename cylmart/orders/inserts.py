@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from cylmart.functions.dates import date_literal
 from cylmart.landing.forms import ARRIVAL, ORDER_FORM, accepted, documents_of
 from cylmart.operators.grouping import first_per_key, largest
+from cylmart.operators.joins import sift
 from cylmart.operators.ordering import number_and_count
 from cylmart.orders.changes import note_changed_orders
 from cylmart.orders.lookups import resolve_orders, resolve_registrations
@@ -86,6 +87,7 @@ def insert_document_references(transaction: Transaction, parsed: DataFrame) -> D
     named = first_document_references(parsed)
     used = transaction.around(STARTING_NUMBERS, named) if STARTING_NUMBERS in transaction else transaction[ORDERS]
     known = used.select(*DOCUMENT_KEY).union(transaction.around(DOCUMENT_REFERENCES, named).select(*DOCUMENT_KEY))
+    known = sift(known, documents_of(parsed, ORDER_FORM), f"xxhash64({', '.join(DOCUMENT_KEY)})")
     return transaction.append(DOCUMENT_REFERENCES, _unstored(named, known, DOCUMENT_KEY))
 
 

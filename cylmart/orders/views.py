@@ -76,11 +76,13 @@ def orders_after(database: Tables, orderid: int) -> DataFrame:
 def order_overview(database: Tables) -> DataFrame:
     """Every order with its customer's name, its delivery, and the number, value and status of its lines."""
     unavailable = database[CYLINDERS].where(f"cylinderstatus = '{UNAVAILABLE}'")
-    lines = join_cylinders(database[ORDER_LINES], unavailable, "left")
-    totals = summarize(lines, ["orderid"], **LINE_TOTALS, unavailablelines="count(cylinderstatus)")
+    # Prices are summed where an order's lines still lie together, and so stay out of the shuffle by serial.
+    totals = summarize(database[ORDER_LINES], ["orderid"], **LINE_TOTALS)
+    lines = join_cylinders(database[ORDER_LINES], unavailable)
     return (
         database[ORDERS]
         .join(totals, "orderid", "left")
+        .join(summarize(lines, ["orderid"], unavailablelines="count(*)"), "orderid", "left")
         .join(database[LOGISTICS], "logisticsid", "left")
         .join(database[CUSTOMERS], "customerid", "left")
         .selectExpr(

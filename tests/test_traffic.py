@@ -11,9 +11,12 @@ from cylmart.exports.queries import work_read_month
 from cylmart.exports.restatement import restate_exports
 from cylmart.exports.work import WorkZone
 from cylmart.functions.dates import Month
+from cylmart.landing.forms import ORDER_FORM
+from cylmart.landing.ledger import take_up
 from cylmart.operators import joins
 from cylmart.operators.joins import join_flag, sift
 from cylmart.orders.changes import changed_days, note_changed_orders, note_changes, position_of
+from cylmart.orders.inserts import insert_document_references
 from cylmart.orders.job import load_order_database
 from cylmart.orders.views import ordered_in
 from cylmart.schemas import (
@@ -32,7 +35,7 @@ from cylmart.warehouse import facts
 from cylmart.warehouse.derived import DerivedWarehouse
 from cylmart.warehouse.facts import order_facts
 from cylmart.warehouse.job import load_changes, load_warehouse
-from tests.builders import delivery_file, frame, landed
+from tests.builders import delivery_file, frame, landed, order_file
 from tests.comparison import rows_of
 from tests.test_scale import LIKE_A_CLUSTER, plan_of
 from tests.traffic import LINE_COUNT, LINES_PER_ORDER, ORDER_COUNT, shuffled_rows
@@ -135,3 +138,12 @@ def test_flags_are_joined_exactly_with_and_without_a_broadcast(spark, monkeypatc
     rows = frame(spark, "id bigint", [(number,) for number in (-65, -1, 0, 0, 1, 63, 64, 127, 2**63 - 1, None)])
     joined = join_flag(rows, frame(spark, "id bigint, isout boolean", flags), "id", "isout")
     assert sorted(joined.collect()) == [(-1, True), (0, True), (0, True), (63, False), (64, False), (2**63 - 1, True)]
+
+
+def test_new_document_numbers_are_found_without_shuffling_all_stored_ones(spark, busy_dir):
+    files, new = [order_file(number, DocumentReferenceNumber=number) for number in ("N-1", "unused")], []
+    with Store(spark, seed=busy_dir).transaction() as transaction:
+        parsed = take_up(transaction, landed(spark, *files), [ORDER_FORM])
+        moved = shuffled_rows(spark, lambda: new.extend(insert_document_references(transaction, parsed).collect()))
+    assert [row.documentreferencenumber for row in new] == ["unused"]
+    assert moved < ORDER_COUNT / 4
