@@ -16,9 +16,10 @@ from cylmart.exports.work import (
     order_extract,
 )
 from cylmart.functions.dates import REPORTING_DATE, Month
-from cylmart.schemas import FACTS, LOGISTICS, ORDERS
+from cylmart.schemas import FACTS, INVENTORY_FACT, LOGISTICS, ORDERS
 from cylmart.sources.store import open_tables
 from cylmart.warehouse.derived import DerivedWarehouse
+from cylmart.warehouse.facts import inventory_fact, order_facts
 
 
 def work_monthly_export(
@@ -88,6 +89,6 @@ def gold_backfill(
     database, gold = open_tables(spark, data_dir), GoldZone(spark, output)
     (first_order,) = database[ORDERS].selectExpr("min(orderdate)").first()
     months = Month.of(first_order or run_date).through(Month.before(run_date))
-    warehouse = DerivedWarehouse(database, run_date)
-    gold.publish({name: warehouse[table] for name, table in FACTS.items()}, months)
+    facts = {**order_facts(database), INVENTORY_FACT: inventory_fact(database, run_date)}
+    gold.publish({name: facts[table] for name, table in FACTS.items()}, months, gathered=True)
     return published_totals(gold)

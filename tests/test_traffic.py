@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 from cylmart.exports.gold import GoldZone, export_gold
-from cylmart.exports.queries import work_read_month
+from cylmart.exports.queries import gold_backfill, work_read_month
 from cylmart.exports.restatement import restate_exports
 from cylmart.exports.work import WorkZone
 from cylmart.functions.dates import Month
@@ -147,3 +147,9 @@ def test_new_document_numbers_are_found_without_shuffling_all_stored_ones(spark,
         moved = shuffled_rows(spark, lambda: new.extend(insert_document_references(transaction, parsed).collect()))
     assert [row.documentreferencenumber for row in new] == ["unused"]
     assert moved < ORDER_COUNT / 4
+
+
+def test_a_backfill_joins_and_gathers_the_lines_once_for_both_facts(spark, busy_dir):
+    totals = []
+    assert shuffled_rows(spark, lambda: totals.extend(gold_backfill(spark, busy_dir).collect())) < 3.5 * LINE_COUNT
+    assert sum(row.rowcount for row in totals) == 2 * LINE_COUNT
