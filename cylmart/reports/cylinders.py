@@ -14,6 +14,7 @@ from cylmart.functions.numbers import ratio
 from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import stack
 from cylmart.operators.ordering import running_totals, running_totals_in_blocks
+from cylmart.operators.spreading import spread
 from cylmart.orders.deliveries import LOAN_COLUMNS, delivered_lines, loans
 from cylmart.schemas import CUSTOMERS, CYLINDERS, ORDER_LINES
 from cylmart.sources.scratch import materialize
@@ -102,7 +103,8 @@ def double_bookings(database: Tables, busy_from: int = BUSY_SERIAL_LINES) -> Dat
 
     Instead of pairing loans, each delivery adds one to a running count and each pick-up takes one away.
     A day's pick-ups come before its deliveries. An ordinary serial's lines go to one task, which removes
-    repeats and counts without another shuffle. Serials with `busy_from` lines or more are counted in blocks.
+    repeats and counts without another shuffle; the more lines there are, the more such tasks.
+    Serials with `busy_from` lines or more are counted in blocks.
     """
     lines = database[ORDER_LINES]
     busy_serials = materialize(summarize(lines, ["serialno"], lines="count(*)").where(f"lines >= {busy_from}"))
@@ -110,7 +112,8 @@ def double_bookings(database: Tables, busy_from: int = BUSY_SERIAL_LINES) -> Dat
         database.with_rows({ORDER_LINES: lines.join(busy_serials, "serialno", how)}) for how in ("anti", "semi")
     )
     blocks, amounts = ["day", "isdelivery", "block"], {"totalout": "change", "totallost": "lost"}
-    events = _loan_events(delivered_lines(ordinary).select(*LOAN_COLUMNS).repartition("serialno").distinct())
+    by_serial = spread(delivered_lines(ordinary).select(*LOAN_COLUMNS), lines.count(), "serialno")
+    events = _loan_events(by_serial.distinct())
     counted = running_totals(events, ["serialno"], [*blocks, "orderid"], amounts)
     if not busy_serials.isEmpty():
         events = _loan_events(materialize(loans(busy)))

@@ -13,12 +13,13 @@ from cylmart.exports.work import WorkZone
 from cylmart.functions.dates import Month
 from cylmart.landing.forms import ORDER_FORM
 from cylmart.landing.ledger import take_up
-from cylmart.operators import joins
+from cylmart.operators import joins, spreading
 from cylmart.operators.joins import join_flag, sift
 from cylmart.orders.changes import changed_days, note_changed_orders, note_changes, position_of
 from cylmart.orders.inserts import insert_document_references
 from cylmart.orders.job import load_order_database
 from cylmart.orders.views import ordered_in
+from cylmart.reports.cylinders import double_bookings
 from cylmart.schemas import (
     AREAS,
     BRANCHES,
@@ -107,6 +108,13 @@ def test_a_monthly_export_shuffles_no_other_months_rows_although_ids_do_not_foll
     assert ordered_in(database, [AUGUST])[LOGISTICS].count() == ORDER_COUNT / 4
 
 
+def test_double_bookings_are_counted_by_more_tasks_the_more_lines_there_are(spark, busy_dir, monkeypatch):
+    monkeypatch.setattr(spreading, "MAX_TASK_ROWS", LINE_COUNT // 10)
+    database = open_tables(spark, busy_dir)
+    twice = database.with_rows({ORDER_LINES: database[ORDER_LINES].union(database[ORDER_LINES])})
+    assert [double_bookings(tables).rdd.getNumPartitions() for tables in (database, twice)] == [10, 20]
+
+
 def test_a_sieve_loses_no_wanted_row_however_crowded_it_is(spark, monkeypatch):
     ids = [-(2**63), -65, -1, 0, 63, 64, 1000, 2**63 - 1]
     wanted = frame(spark, "id bigint", [(number,) for number in (*ids, *ids, None)])
