@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 # A task groups or sorts this many rows in a few hundred megabytes, without spilling.
 MAX_TASK_ROWS = 500_000
 MIN_TASK_ROWS = 20_000
-# A day's rows are shared among up to this many tasks.
-DAY_PARTS = 16
+# A day is cut into at least this many parts, and into more as rows grow, so that no part outgrows a task.
+MIN_DAY_PARTS = 16
 DAY_PART = "_daypart"
 
 
@@ -23,5 +23,6 @@ def spread_by_day(rows: DataFrame, count: int, day: str, *together: str) -> Data
 
     Any grouping that includes `day` and DAY_PART then needs no further shuffle.
     """
-    parted = rows.selectExpr(f"pmod(hash({', '.join(together)}), {DAY_PARTS}) AS {DAY_PART}", "*")
+    parts = max(MIN_DAY_PARTS, count // (4 * MAX_TASK_ROWS))
+    parted = rows.selectExpr(f"pmod(hash({', '.join(together)}), {parts}) AS {DAY_PART}", "*")
     return spread(parted, count, day, DAY_PART)

@@ -36,10 +36,11 @@ from cylmart.sources.tables import Table, Tables
 SALES_TOTALS = {"quantity": "sum(quantity)", "revenue": money_sum("revenue")}
 LOGISTICS_TOTALS = {"deliveryquantity": "sum(deliveryquantity)", "pickupquantity": "sum(pickupquantity)"}
 
-_BOTH_KEYS = [*SALES_FACT.key, "driverid"]
-# What an order's lines have in common stands side by side, so that it compresses as one repeat in a shuffle.
-_LINE_COLUMNS = ["productid", "cylindertypeid", *SALES_TOTALS]
-_BOTH_COLUMNS = [*(name for name in _BOTH_KEYS if name not in _LINE_COLUMNS), *LOGISTICS_TOTALS, *_LINE_COLUMNS]
+# From what many rows share to what few do, so that neighbouring rows compress as one long repeat in a shuffle.
+_ORDER_KEYS = ["dateid", "areaid", "branchid", "paymentid", "customerid", "driverid"]
+_LINE_KEYS = ["productid", "cylindertypeid"]
+_BOTH_KEYS = [*_ORDER_KEYS, *_LINE_KEYS]
+_BOTH_COLUMNS = [*_ORDER_KEYS, *LOGISTICS_TOTALS, *_LINE_KEYS, *SALES_TOTALS]
 
 
 def _lines_of(database: Tables, orders: DataFrame) -> DataFrame:
@@ -88,14 +89,18 @@ def fact_lines(database: Tables) -> DataFrame:
         .join(database[BRANCHES], "branchid")
         .join(database[AREAS].selectExpr("areaid", "true AS issold"), "areaid", "left")
     )
-    return _lines_of(database, orders.where("issold OR ismoved")).selectExpr(
+    orders = orders.where("issold OR ismoved").selectExpr(
+        "*",
+        "if(ismoved, bigint(deliverydate <=> orderdate), NULL) AS deliveryquantity",
+        "if(ismoved, bigint(pickupdate <=> orderdate), NULL) AS pickupquantity",
+    )
+    return _lines_of(database, orders).selectExpr(
         *SALES_FACT.key,
         "driverid",
         "orderdate",
         "if(issold, 1L, NULL) AS quantity",
         "if(issold, price, NULL) AS revenue",
-        "if(ismoved, bigint(deliverydate <=> orderdate), NULL) AS deliveryquantity",
-        "if(ismoved, bigint(pickupdate <=> orderdate), NULL) AS pickupquantity",
+        *LOGISTICS_TOTALS,
     )
 
 
@@ -127,7 +132,8 @@ def order_facts(database: Tables, stored: Sequence[DataFrame] = ()) -> dict[Tabl
     groups = summarize(rows, [DAY_PART, "issales", "storedrow", *_BOTH_KEYS], **SALES_TOTALS, **LOGISTICS_TOTALS)
     if stored:
         groups = summarize(groups, [DAY_PART, "issales", *_BOTH_COLUMNS], copies="count(storedrow)").where("copies = 0")
-    both = materialize(groups.select("issales", *_BOTH_COLUMNS), "zstd")
+    # Sorted facts are smaller both in their files and in the shuffle of every later comparison.
+    both = materialize(groups.select("issales", *_BOTH_COLUMNS).sortWithinPartitions("issales", *_BOTH_KEYS), "zstd")
     return {
         SALES_FACT: both.where("issales").select(*SALES_FACT.columns),
         LOGISTICS_FACT: both.where("NOT issales").select(*LOGISTICS_FACT.columns),

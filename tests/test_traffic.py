@@ -161,3 +161,15 @@ def test_a_backfill_joins_and_gathers_the_lines_once_for_both_facts(spark, busy_
     totals = []
     assert shuffled_rows(spark, lambda: totals.extend(gold_backfill(spark, busy_dir).collect())) < 3.5 * LINE_COUNT
     assert sum(row.rowcount for row in totals) == 2 * LINE_COUNT
+
+
+def test_the_facts_are_written_in_the_order_that_compresses_them(spark, busy_dir):
+    for file in order_facts(open_tables(spark, busy_dir))[SALES_FACT].inputFiles():
+        keys = spark.read.parquet(file).where("issales").select("dateid", "customerid", "cylindertypeid").collect()
+        assert keys == sorted(keys)
+
+
+def test_a_day_is_cut_into_more_parts_as_the_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(spreading, "MAX_TASK_ROWS", 50)
+    rows = spreading.spread_by_day(spark.range(4000).selectExpr("id", "1 AS day"), 4000, "day", "id")
+    assert rows.select(spreading.DAY_PART).distinct().count() == 20
