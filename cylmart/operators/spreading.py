@@ -1,15 +1,20 @@
 """Sharing rows among as many tasks as their number calls for, so that a task's memory does not follow the table."""
 
+from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
 
+from cylmart.operators.grouping import summarize
+
 # A task groups or sorts this many rows in a few hundred megabytes, without spilling.
 MAX_TASK_ROWS = 500_000
 MIN_TASK_ROWS = 20_000
 # A day is cut into at least this many parts, and into more as rows grow, so that no part outgrows a task.
 MIN_DAY_PARTS = 16
 DAY_PART = "_daypart"
+# A key that would fill a task shows about this often among the rows that are drawn to look for one.
+_HOT_KEY_DRAWS = 200
 
 
 def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
@@ -18,6 +23,24 @@ def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     return rows.repartition(max(ceil(count / MAX_TASK_ROWS), min(count // MIN_TASK_ROWS, cores), 2), *keys)
 
 
+def _has_hot_key(rows: DataFrame, count: int, key: str) -> bool:
+    if count <= MAX_TASK_ROWS:
+        return False
+    drawn = rows.select(key).sample(_HOT_KEY_DRAWS / MAX_TASK_ROWS, seed=0)
+    return not summarize(drawn, [key], draws="count(*)").where(f"draws > {_HOT_KEY_DRAWS}").isEmpty()
+
+
+def spread_summary(rows: DataFrame, source: DataFrame, count: int, keys: Sequence[str], **measures: str) -> DataFrame:
+    """The summary of all `rows` by `keys`, spread by the first key. They stem from the `count` rows of `source`.
+
+    One shuffle serves both steps, unless a value of that key is so frequent in `source` that it would overfill its
+    task. Then the rows are reduced before they are spread. The result is the same either way.
+    """
+    if _has_hot_key(source, count, keys[0]):
+        return spread(summarize(rows, keys, **measures), count, keys[0])
+    return summarize(spread(rows, count, keys[0]), keys, **measures)
+
+
 def spread_by_day(rows: DataFrame, count: int, day: str, *together: str) -> DataFrame:
     """Gather each day's rows in a few parts, numbered in DAY_PART, without separating those equal in `together`.
 

@@ -50,13 +50,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None, file_rows: int | None = None) -> DataFrame:
     """Compute the rows once and continue from a Parquet copy in the shared folder.
 
     The copy outlives lost executors, cuts the lineage, and gives later steps column pruning and a true
     size to choose joins by. Outside a `scratch_scope` it lasts until the application ends.
+
+    Spark fills a reading task by bytes and by the number of files. Where rows compress to a few bytes each, a limit of
+    `file_rows` for each file is what keeps a task from getting too many of them.
     """
     spark, folder = _scope.get() or _application_scope(rows.sparkSession)
     location = f"{folder}/{uuid4().hex}"
-    rows.write.option(_SUCCESS_MARKER, False).parquet(location, compression=compression)
+    writer = rows.write.option("maxRecordsPerFile", file_rows) if file_rows else rows.write
+    writer.option(_SUCCESS_MARKER, False).parquet(location, compression=compression)
     return spark.read.schema(rows.schema).parquet(location)

@@ -14,10 +14,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from cylmart.functions.dates import business_today, date_id, date_literal
-from cylmart.functions.numbers import money_sum
+from cylmart.functions.numbers import PRICE, money, money_sum
 from cylmart.operators.grouping import summarize
 from cylmart.operators.joins import stack
-from cylmart.operators.spreading import DAY_PART, spread_by_day
+from cylmart.operators.spreading import DAY_PART, spread, spread_by_day, spread_summary
 from cylmart.orders.deliveries import AVAILABLE, UNAVAILABLE
 from cylmart.orders.lookups import join_cylinders
 from cylmart.schemas import (
@@ -41,6 +41,8 @@ _ORDER_KEYS = ["dateid", "areaid", "branchid", "paymentid", "customerid", "drive
 _LINE_KEYS = ["productid", "cylindertypeid"]
 _BOTH_KEYS = [*_ORDER_KEYS, *_LINE_KEYS]
 _BOTH_COLUMNS = [*_ORDER_KEYS, *LOGISTICS_TOTALS, *_LINE_KEYS, *SALES_TOTALS]
+# A task that files facts by month sorts all that it reads, which by Spark's defaults is at most 32 files.
+FACT_FILE_ROWS = 100_000
 
 
 def _lines_of(database: Tables, orders: DataFrame) -> DataFrame:
@@ -81,20 +83,32 @@ def logistics_fact(database: Tables) -> DataFrame:
     return _grouped(logistics_lines(database), LOGISTICS_FACT, LOGISTICS_TOTALS)
 
 
-def fact_lines(database: Tables) -> DataFrame:
-    """The lines of both facts from one pass. The measures of a fact that does not count a line are null."""
+def _counted_orders(database: Tables) -> DataFrame:
+    """The orders that either fact counts, with what each of their lines adds to the logistics fact, if anything."""
     orders = (
         database[ORDERS]
+        .select("orderdate", "paymentid", "branchid", "customerid", "orderid", "logisticsid")
         .join(database[LOGISTICS].selectExpr("*", "true AS ismoved"), "logisticsid", "left")
         .join(database[BRANCHES], "branchid")
         .join(database[AREAS].selectExpr("areaid", "true AS issold"), "areaid", "left")
     )
-    orders = orders.where("issold OR ismoved").selectExpr(
-        "*",
-        "if(ismoved, bigint(deliverydate <=> orderdate), NULL) AS deliveryquantity",
+    return orders.where("issold OR ismoved").selectExpr(
+        "issold",
+        "orderdate",
         "if(ismoved, bigint(pickupdate <=> orderdate), NULL) AS pickupquantity",
+        "if(ismoved, bigint(deliverydate <=> orderdate), NULL) AS deliveryquantity",
+        "paymentid",
+        "areaid",
+        "branchid",
+        "driverid",
+        "customerid",
+        "orderid",
     )
-    return _lines_of(database, orders).selectExpr(
+
+
+def fact_lines(database: Tables) -> DataFrame:
+    """The lines of both facts from one pass. The measures of a fact that does not count a line are null."""
+    return _lines_of(database, _counted_orders(database)).selectExpr(
         *SALES_FACT.key,
         "driverid",
         "orderdate",
@@ -104,6 +118,35 @@ def fact_lines(database: Tables) -> DataFrame:
     )
 
 
+def _order_sums(database: Tables, lines: DataFrame, line_count: int) -> DataFrame:
+    """The lines of both facts, summed by order, product and cylinder type in as many tasks as they call for.
+
+    Left to itself, Spark sizes these tasks by the narrow lines that go in. The much wider rows that come out then
+    overflow the buffer of the next shuffle, and reach the disk twice.
+    """
+    # Lines and orders stream past these two, and so are neither sorted nor spilled on their way to each other.
+    hashed = database.with_rows({table: database[table].hint("shuffle_hash") for table in (CYLINDERS, LOGISTICS)})
+    known = join_cylinders(lines, hashed[CYLINDERS])
+    sums = spread_summary(known, lines, line_count, ["orderid", *_LINE_KEYS], linecount="count(*)", amount="sum(price)")
+    return sums.join(spread(_counted_orders(hashed), line_count, "orderid"), "orderid").selectExpr(
+        f"{date_id('orderdate')} AS dateid",
+        *_BOTH_KEYS[1:],
+        "if(issold, linecount, NULL) AS quantity",
+        "if(issold, amount, NULL) AS revenue",
+        *(f"linecount * {name} AS {name}" for name in LOGISTICS_TOTALS),
+    )
+
+
+def _gathered_by_day(rows: DataFrame, count: int) -> DataFrame:
+    """Spread the rows by day and customer. Revenue travels in a third of its width, or as text if it is too large."""
+    narrow = f"try_cast(revenue AS {PRICE})"
+    overflow = f"if({narrow} IS NULL, string(revenue), NULL) AS overflow"
+    sent = rows.selectExpr("isstored", overflow, *_BOTH_COLUMNS[:-1], f"{narrow} AS revenue")
+    return spread_by_day(sent, count, "dateid", "customerid").selectExpr(
+        "* EXCEPT (overflow, revenue)", f"coalesce({money('revenue')}, {money('overflow')}) AS revenue"
+    )
+
+
 def _for_each_fact(rows: DataFrame) -> DataFrame:
     """Each row once for every fact that counts it, told apart by `issales`, without the other fact's values."""
     copies = rows.selectExpr("*", "explode(array(true, false)) AS issales")
@@ -120,20 +163,18 @@ def order_facts(database: Tables, stored: Sequence[DataFrame] = ()) -> dict[Tabl
     pass through the same shuffle as the lines, so that the comparison needs none of its own.
     """
     lines = database[ORDER_LINES]
-    # Lines and orders stream past these two, and so are neither sorted nor spilled on their way to each other.
-    hashed = {table: database[table].hint("shuffle_hash") for table in (CYLINDERS, LOGISTICS)}
-    rows = fact_lines(database.with_rows({ORDER_LINES: lines, **hashed}))
-    rows = rows.selectExpr("false AS isstored", f"{date_id('orderdate')} AS dateid", *_BOTH_COLUMNS[1:])
+    line_count = lines.count()
+    rows = _order_sums(database, lines, line_count).selectExpr("false AS isstored", "*")
     rows = stack(rows, *(held.selectExpr("true AS isstored", "*") for held in stored))
-    count = stack(*(part.select() for part in (lines, *stored))).count()
-    rows = _for_each_fact(spread_by_day(rows, count, "dateid", "customerid"))
+    rows = _for_each_fact(_gathered_by_day(rows, line_count + sum(held.count() for held in stored)))
     # Each stored row is a group of its own, so its sums are its values.
     rows = rows.selectExpr("*", "if(isstored, monotonically_increasing_id(), NULL) AS storedrow")
     groups = summarize(rows, [DAY_PART, "issales", "storedrow", *_BOTH_KEYS], **SALES_TOTALS, **LOGISTICS_TOTALS)
     if stored:
         groups = summarize(groups, [DAY_PART, "issales", *_BOTH_COLUMNS], copies="count(storedrow)").where("copies = 0")
     # Sorted facts are smaller both in their files and in the shuffle of every later comparison.
-    both = materialize(groups.select("issales", *_BOTH_COLUMNS).sortWithinPartitions("issales", *_BOTH_KEYS), "zstd")
+    in_order = groups.select("issales", *_BOTH_COLUMNS).sortWithinPartitions("dateid", "issales", *_BOTH_KEYS[1:])
+    both = materialize(in_order, "zstd", FACT_FILE_ROWS)
     return {
         SALES_FACT: both.where("issales").select(*SALES_FACT.columns),
         LOGISTICS_FACT: both.where("NOT issales").select(*LOGISTICS_FACT.columns),

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from decimal import Decimal
 from unittest.mock import Mock
 
 import pytest
@@ -39,7 +40,7 @@ from cylmart.warehouse.job import load_changes, load_warehouse
 from tests.builders import delivery_file, frame, landed, order_file
 from tests.comparison import rows_of
 from tests.test_scale import LIKE_A_CLUSTER, plan_of
-from tests.traffic import LINE_COUNT, LINES_PER_ORDER, ORDER_COUNT, shuffled_rows
+from tests.traffic import LINE_COUNT, LINES_PER_ORDER, ORDER_COUNT, last_shuffle, shuffled_rows
 
 RUN_DATE, AUGUST = date(2024, 9, 19), Month(2024, 8)
 
@@ -173,3 +174,37 @@ def test_a_day_is_cut_into_more_parts_as_the_rows_grow(spark, monkeypatch):
     monkeypatch.setattr(spreading, "MAX_TASK_ROWS", 50)
     rows = spreading.spread_by_day(spark.range(4000).selectExpr("id", "1 AS day"), 4000, "day", "id")
     assert rows.select(spreading.DAY_PART).distinct().count() == 20
+
+
+def test_lines_are_summed_by_order_in_more_tasks_the_more_there_are(spark, busy_dir, monkeypatch):
+    monkeypatch.setattr(spreading, "MAX_TASK_ROWS", LINE_COUNT // 10)
+    database = open_tables(spark, busy_dir)
+    twice = database.with_rows({ORDER_LINES: database[ORDER_LINES].union(database[ORDER_LINES])})
+    assert last_shuffle(spark, lambda: order_facts(database)) == (LINE_COUNT, 10)
+    assert last_shuffle(spark, lambda: order_facts(twice)) == (LINE_COUNT, 20)
+
+
+@pytest.mark.parametrize(("key", "groups", "shuffles"), [("id % 100", 100, 1), ("if(id % 2 = 0, 0, id % 100)", 51, 2)])
+def test_only_rows_with_a_hot_key_are_reduced_before_they_are_spread(spark, monkeypatch, key, groups, shuffles):
+    monkeypatch.setattr(spreading, "MAX_TASK_ROWS", 1000)
+    rows = spark.range(6000).selectExpr(f"{key} AS key", "id % 2 AS kind")
+    summary = spreading.spread_summary(rows, rows, 6000, ["key", "kind"], size="count(*)")
+    assert plan_of(summary).count("Exchange") == shuffles
+    sizes = [row.size for row in summary.collect()]
+    assert (len(sizes), sum(sizes)) == (groups, 6000)
+
+
+def test_the_facts_are_handed_on_in_files_of_bounded_length(spark, busy_dir, monkeypatch):
+    monkeypatch.setattr(facts, "FACT_FILE_ROWS", 3000)
+    sales = order_facts(open_tables(spark, busy_dir))[SALES_FACT]
+    assert max(spark.read.parquet(file).count() for file in sales.inputFiles()) == 3000
+    assert sales.count() == LINE_COUNT
+
+
+def test_revenue_beyond_the_largest_price_is_summed_and_compared_to_the_cent(spark, small_dir):
+    price = Decimal("9999999999999999.99")
+    lines = frame(spark, ORDER_LINES, 2 * [(10, "A1", str(price)), (10, "B2", str(price))])
+    revenues = {1: 2 * price, 2: 2 * price - Decimal("0.01")}
+    stored = frame(spark, SALES_FACT, [("20240805", 7, 1, 1, 1, key, 1, 2, str(revenues[key])) for key in revenues])
+    new = order_facts(open_tables(spark, small_dir).with_rows({ORDER_LINES: lines}), [stored])
+    assert new[SALES_FACT].select("productid", "revenue").collect() == [(2, 2 * price)]

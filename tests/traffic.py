@@ -27,8 +27,7 @@ def busy_business() -> dict:
     }
 
 
-def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
-    """The rows that a job writes to shuffles if, as with large tables, Spark finds no side small enough to send."""
+def _stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
     context, group, limit = spark.sparkContext, uuid4().hex, spark.conf.get(_BROADCAST_LIMIT)
     spark.conf.set(_BROADCAST_LIMIT, "1")
     context.setLocalProperty("spark.jobGroup.id", group)
@@ -40,4 +39,15 @@ def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
     stages = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    return [metrics.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def shuffled_rows(spark: SparkSession, job: Callable[[], object]) -> int:
+    """The rows that a job writes to shuffles if, as with large tables, Spark finds no side small enough to send."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, job))
+
+
+def last_shuffle(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
+    """The rows that such a job writes to its last shuffle, and the number of tasks that write them."""
+    last = max((stage for stage in _stages_of(spark, job) if stage.shuffleWriteRecords()), key=lambda s: s.stageId())
+    return last.shuffleWriteRecords(), last.numTasks()
