@@ -208,3 +208,15 @@ def test_revenue_beyond_the_largest_price_is_summed_and_compared_to_the_cent(spa
     stored = frame(spark, SALES_FACT, [("20240805", 7, 1, 1, 1, key, 1, 2, str(revenues[key])) for key in revenues])
     new = order_facts(open_tables(spark, small_dir).with_rows({ORDER_LINES: lines}), [stored])
     assert new[SALES_FACT].select("productid", "revenue").collect() == [(2, 2 * price)]
+
+
+def test_a_monthly_export_joins_the_lines_once_for_both_facts(spark, busy_dir):
+    warehouse, gold = DerivedWarehouse(open_tables(spark, busy_dir), RUN_DATE), GoldZone(spark)
+    assert shuffled_rows(spark, lambda: export_gold(warehouse, gold, RUN_DATE)) < 3.5 * LINE_COUNT / 4
+    for name, fact in {"sales": SALES_FACT, "logistics": LOGISTICS_FACT}.items():
+        assert sorted(gold.read(name, AUGUST).collect()) == sorted(warehouse.months(fact, [AUGUST]).collect())
+
+
+def test_a_sieve_tells_apart_series_of_ids_that_differ_in_their_high_bits(spark):
+    rows = spark.range(200_000).selectExpr("shiftleft(id DIV 20000, 30) + id % 20000 AS id", "id % 20000 AS position")
+    assert 20_000 <= sift(rows, rows.where("position >= 18000"), "id").count() < 25_000
